@@ -9,27 +9,28 @@ faster than `hour` or `minute`, because no calendar object is built per row.
 from __future__ import annotations
 
 import calendar
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 DAY_NAMES = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
 _EPOCH_WEEKDAY = DAY_NAMES.index("Thu")
-_SECONDS_FROM_YEAR_ONE = (date(1970, 1, 1) - date.min).days * 86400
+_SECONDS_FROM_YEAR_ONE = (date(1970, 1, 1) - date.min) // timedelta(seconds=1)
 
 
-def _elapsed(time: str, unit_seconds: int) -> str:
+def _elapsed(time: str, unit: timedelta) -> str:
     """SQL for the number of whole units from 1970 to `time`."""
     # unix_timestamp cuts fractions toward 1970, so earlier times are measured from the year 1.
     before_epoch = f"CAST({time} - TIMESTAMP_NTZ '0001-01-01' AS BIGINT) - {_SECONDS_FROM_YEAR_ONE}"
-    return f"floor(IF({time} < {EPOCH}, {before_epoch}, unix_timestamp({time})) / {unit_seconds})"
+    return f"floor(IF({time} < {EPOCH}, {before_epoch}, unix_timestamp({time})) / {unit.total_seconds()}D)"
 
 
 def _date(time: str) -> str:
-    return f"date_from_unix_date(CAST({_elapsed(time, 86400)} AS INT))"
+    return f"date_from_unix_date(CAST({_elapsed(time, DAY)} AS INT))"
 
 
 def wall_clock(moment: date) -> Column:
@@ -39,7 +40,7 @@ def wall_clock(moment: date) -> Column:
 
 def minutes_between(start: str, end: str) -> Column:
     """Signed count of minute boundaries: 10:00:59 to 10:01:01 is 1, and 10:00:00 to 10:00:59 is 0."""
-    return F.expr(f"{_elapsed(end, 60)} - {_elapsed(start, 60)}")
+    return F.expr(f"{_elapsed(end, MINUTE)} - {_elapsed(start, MINUTE)}")
 
 
 def date_of(time: str) -> Column:
@@ -54,17 +55,17 @@ def month_of(time: str) -> Column:
 
 def weekday_of(time: str) -> Column:
     """The weekday, from 0 for Sunday to 6."""
-    return F.expr(f"CAST(pmod({_elapsed(time, 86400)} + {_EPOCH_WEEKDAY}, 7) AS INT)")
+    return F.expr(f"CAST(pmod({_elapsed(time, DAY)} + {_EPOCH_WEEKDAY}, 7) AS INT)")
 
 
 def hour_of(time: str) -> Column:
     """The hour of the day, from 0 to 23."""
-    return F.expr(f"CAST(pmod({_elapsed(time, 3600)}, 24) AS INT)")
+    return F.expr(f"CAST(pmod({_elapsed(time, HOUR)}, 24) AS INT)")
 
 
-def slot_of(time: str, minutes: int) -> Column:
-    """The running number of the slot of `minutes` minutes that holds `time`."""
-    return F.expr(_elapsed(time, 60 * minutes))
+def slot_of(time: str, width: timedelta) -> Column:
+    """The running number of the slot that holds `time`. The `width` of a slot is whole seconds."""
+    return F.expr(_elapsed(time, width))
 
 
 def add_years(time: str, years: int | Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
-from tollgauge.functions.clock import slot_of
+from tollgauge.functions.clock import DAY, slot_of
 from tollgauge.operators.populations import compared_trips, mark_zone, plausible_trips
 from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.schemas import ROUTE
@@ -92,7 +92,7 @@ def toll_speed_effect(trips: DataFrame, zone: LocationSet, config: AuditConfig =
     which conjugate gradients do with one pass over the cells per step.
     """
     measured = mark_zone(plausible_trips(compared_trips(trips, config).dropna(subset=ROUTE), config), zone)
-    cells = measured.groupBy(*ROUTE, slot_of("pickup_time", 24 * 60).alias("day")).agg(
+    cells = measured.groupBy(*ROUTE, slot_of("pickup_time", DAY).alias("day")).agg(
         F.expr("count(*) AS trips"),
         F.expr("avg(ln(speed_mph)) AS outcome"),
         F.avg((rules.after_toll(config) & rules.ends_in_zone()).cast("int")).alias("treatment"),

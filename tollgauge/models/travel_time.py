@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -19,6 +22,14 @@ MEASURES = ["log_miles", "log_miles_squared"]
 PRIOR_TRIPS = 10.0
 
 
+class TravelTimeModel(NamedTuple):
+    """Log minutes are the intercept, plus a slope times each measure, plus an effect of each category."""
+
+    intercept: float
+    slopes: dict[str, float]
+    effects: dict[str, dict[int, float]]
+
+
 def _with_features(plausible: DataFrame) -> DataFrame:
     weekday = weekday_of("pickup_time")
     return plausible.withColumns(
@@ -34,7 +45,7 @@ def _with_features(plausible: DataFrame) -> DataFrame:
     )
 
 
-def fit_travel_time(plausible: DataFrame) -> PipelineModel | None:
+def fit_travel_time(plausible: DataFrame) -> TravelTimeModel | None:
     """Fit log minutes by ridge regression on the mean trip of each route and time. None without trips."""
     means = (F.expr(f"avg({name}) AS {name}") for name in (*MEASURES, "log_minutes"))
     cells = materialize(_with_features(plausible).groupBy(*CATEGORIES).agg(F.expr("count(*) AS trips"), *means))
@@ -48,13 +59,33 @@ def fit_travel_time(plausible: DataFrame) -> PipelineModel | None:
         VectorAssembler(inputCols=[*MEASURES, *dummies], outputCol="features"),
         LinearRegression(labelCol="log_minutes", weightCol="trips", regParam=PRIOR_TRIPS / trips, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(cells)
+    indexer, *_, regression = Pipeline(stages=stages).fit(cells).stages
+    coefficients = iter(regression.coefficients.toArray().tolist())
+    slopes = dict(zip(MEASURES, coefficients))
+    effects = {name: dict(zip(map(int, labels), coefficients)) for name, labels in zip(CATEGORIES, indexer.labelsArray)}
+    return TravelTimeModel(regression.intercept, slopes, effects)
+
+
+def _with_prediction(model: TravelTimeModel, described: DataFrame) -> DataFrame:
+    """Look the effects up by joins, which is several times faster than building a vector per trip."""
+    for name, effects in model.effects.items():
+        table = pa.table({name: list(effects), f"{name}_effect": list(effects.values())})
+        described = described.join(described.sparkSession.createDataFrame(table), name, "left")
+    terms = (
+        f"{model.intercept}D",
+        *(f"{slope}D * {name}" for name, slope in model.slopes.items()),
+        *(f"zeroifnull({name}_effect)" for name in model.effects),
+    )
+    return described.withColumn("prediction", F.expr(" + ".join(terms)))
+
 
+def predicted_against_actual(model: TravelTimeModel | None, plausible: DataFrame) -> DataFrame:
+    """Per monthly file, the geometric means of actual and predicted minutes, and the mean log error.
 
-def predicted_against_actual(model: PipelineModel | None, plausible: DataFrame) -> DataFrame:
-    """Per monthly file, the geometric means of actual and predicted minutes, and the mean log error."""
+    A location or time that training never saw has no effect of its own.
+    """
     described = _with_features(plausible)
-    scored = model.transform(described) if model else described.withColumn("prediction", F.expr("double(NULL)"))
+    scored = _with_prediction(model, described) if model else described.withColumn("prediction", F.expr("double(NULL)"))
     return scored.groupBy(*FILE_PERIOD).agg(
         F.expr("count(*) AS trips"),
         F.expr("exp(avg(log_minutes)) AS actual_minutes"),

@@ -1,62 +1,78 @@
-"""How many trips are under way at the same time."""
+"""How many trips are under way at the same time.
+
+Sorting all pickups and dropoffs by time would shuffle every trip twice. They are summed per slot of
+time instead, which fixes the number under way at each slot's `opening` and `closing`. A slot's peak
+is at least its closing level, and at most its opening level plus its pickups. That rules out most
+slots, and only the others are looked into.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgauge.functions.clock import slot_of
+from tollgauge.functions.clock import DAY, slot_of
 from tollgauge.operators.relational import join_summary
 from tollgauge.workspace import materialize
 
-SLOT_MINUTES = 5
-SLOTS_PER_DAY = 24 * 60 // SLOT_MINUTES
+WIDE_SLOT = timedelta(minutes=2)
+NARROW_SLOT = timedelta(seconds=1)
+
+# The most moments that one task is given to sort, which is all that a narrow slot can hold.
+MAX_SLOT_EVENTS = 1_000_000
 
 
 def _events(trips: DataFrame) -> DataFrame:
     """Two rows per trip: a `change` of +1 at its pickup `time` and of -1 at its dropoff."""
     start = "struct(pickup_time AS time, 1 AS pickups, 1 AS change)"
     end = "struct(dropoff_time AS time, 0 AS pickups, -1 AS change)"
-    events = trips.where("dropoff_time > pickup_time").selectExpr(f"inline(array({start}, {end}))")
-    return events.withColumn("slot", slot_of("time", SLOT_MINUTES))
+    return trips.where("dropoff_time > pickup_time").selectExpr(f"inline(array({start}, {end}))")
 
 
-def _net(events: DataFrame, *keys: str) -> DataFrame:
+def _net(events: DataFrame, *keys: Column | str) -> DataFrame:
     return events.groupBy(*keys).agg(F.expr("sum(pickups) AS pickups"), F.expr("sum(change) AS change"))
 
 
-def _contending_slots(events: DataFrame) -> DataFrame:
-    """The slots that may hold their day's peak, each with the number of trips under way at its `opening`.
+def _with_levels(slots: DataFrame) -> DataFrame:
+    """Carry the `opening` level of each `parent` through its slots, and keep the slots with pickups."""
+    closing = F.expr("opening + sum(change) OVER (PARTITION BY parent ORDER BY slot)")
+    return slots.withColumn("closing", closing).withColumn("opening", F.expr("closing - change")).where("pickups > 0")
 
-    A slot's peak is at most its opening level plus its pickups, and at least its closing level.
-    """
-    slots = materialize(_net(events, "slot").withColumn("day", F.expr(f"floor(slot / {SLOTS_PER_DAY})")))
+
+def _wide_slots(events: DataFrame) -> DataFrame:
+    slots = _net(events, slot_of("time", WIDE_SLOT).alias("slot"))
+    slots = materialize(slots.withColumn("day", F.floor(F.col("slot") / (DAY // WIDE_SLOT))))
     days = _net(slots, "day").selectExpr(
-        "day", "pickups AS day_pickups", "sum(change) OVER (ORDER BY day) - change AS at_midnight"
-    )
-    day = Window.partitionBy("day")
-    return (
-        slots.join(days, "day")
-        .withColumn("closing", F.col("at_midnight") + F.sum("change").over(day.orderBy("slot")))
-        .where("pickups > 0")
-        .withColumns({"opening": F.expr("closing - change"), "to_beat": F.max("closing").over(day)})
-        .where("opening + pickups >= to_beat")
-        .select("slot", "opening", "day_pickups")
+        "day", "day AS parent", "pickups AS day_pickups", "sum(change) OVER (ORDER BY day) - change AS opening"
     )
+    return _with_levels(slots.join(days, "day"))
+
+
+def _contenders(slots: DataFrame) -> DataFrame:
+    """The slots that may hold their day's peak."""
+    to_beat = F.max("closing").over(Window.partitionBy("day"))
+    return slots.withColumn("to_beat", to_beat).where("opening + pickups >= to_beat")
+
+
+def _split(events: DataFrame, slots: DataFrame, width: timedelta, part: Column) -> DataFrame:
+    """Divide `slots` of this `width` by `part`, in one more pass over the events."""
+    parents = slots.selectExpr("slot AS parent", "day", "day_pickups", "opening")
+    inside = join_summary(events.withColumn("parent", slot_of("time", width)), parents, ["parent"])
+    return _with_levels(_net(inside, *parents.columns, part.alias("slot")))
 
 
-def daily_peaks(trips: DataFrame) -> DataFrame:
+def daily_peaks(trips: DataFrame, max_slot_events: int = MAX_SLOT_EVENTS) -> DataFrame:
     """Per pickup date, the most trips under way at once and the first moment at which that was so.
 
     A trip is under way from its pickup up to, but not at, its dropoff, however many days later.
-    Sorting all pickups and dropoffs by time would shuffle every trip twice. A first pass instead
-    sums them per five minutes, which fixes the level at each slot's edges and rules out most
-    slots. The second pass orders only the moments within the remaining ones, each slot by itself.
     """
     events = _events(trips)
-    moments = _net(join_summary(events, _contending_slots(events), ["slot"]), "slot", "opening", "day_pickups", "time")
-    under_way = F.expr("opening + sum(change) OVER (PARTITION BY slot ORDER BY time)")
-    levels = moments.withColumn("under_way", under_way).where("pickups > 0").withColumn("date", F.expr("date(time)"))
-    place = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("under_way"), "time"))
-    peaks = levels.withColumn("place", place).where("place = 1")
-    return peaks.selectExpr("date", "day_pickups AS pickups", "under_way AS peak_trips", "time AS peak_time")
+    slots, width = materialize(_contenders(_wide_slots(events))), WIDE_SLOT
+    if not slots.where(f"2 * pickups - change > {max_slot_events}").isEmpty():
+        slots, width = _contenders(_split(events, slots, width, slot_of("time", NARROW_SLOT))), NARROW_SLOT
+    moments = _split(events, slots, width, F.col("time"))
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("closing"), "slot"))
+    peaks = moments.withColumn("place", place).where("place = 1")
+    return peaks.selectExpr("date(slot) AS date", "day_pickups AS pickups", "closing AS peak_trips", "slot AS peak_time")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.arithmetic import sum_or_zero
-from tollgauge.functions.clock import slot_of
+from tollgauge.functions.clock import HOUR, slot_of
 from tollgauge.sources.schemas import FILE_PERIOD, ROUTE, blank
 
 # HyperLogLog with 2^14 buckets takes 8 KiB and has a standard error of 0.8%.
@@ -19,7 +19,7 @@ def monthly_sketches(trips: DataFrame) -> DataFrame:
     served = trips.dropna(subset=["pickup_time", *ROUTE]).select(
         *FILE_PERIOD,
         F.xxhash64(*ROUTE).alias("routes"),
-        F.xxhash64(*ROUTE, slot_of("pickup_time", 60)).alias("route_hours"),
+        F.xxhash64(*ROUTE, slot_of("pickup_time", HOUR)).alias("route_hours"),
     )
     sketches = (F.expr(f"hll_sketch_agg({name}, {SKETCH_BITS}) AS {name}") for name in SKETCHES)
     return served.groupBy(*FILE_PERIOD).agg(F.expr("count(*) AS trips"), *sketches)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.operators.populations import plausible_trips
 from tollgauge.operators.regression import least_squares
-from tollgauge.operators.relational import join_summary, overall
+from tollgauge.operators.relational import MAX_BROADCAST_BYTES, fits_broadcast, join_summary, overall
 from tollgauge.sources.schemas import ROUTE
 from tollgauge.workspace import materialize
 
@@ -64,14 +64,23 @@ def vendor_fare_residuals(trips: DataFrame, config: AuditConfig = DEFAULTS) -> D
     )
 
 
-def refund_matching(trips: DataFrame) -> DataFrame:
+def _refunds_and_candidates(trips: DataFrame, max_bytes: int) -> DataFrame:
+    """Drop the charges that no refund can cancel, if the refunds are few enough to broadcast."""
+    fingerprint = F.xxhash64(*REFUND_KEY)
+    refunded = materialize(trips.where("fare < 0").select(fingerprint.alias("refunded")).distinct())
+    if not fits_broadcast(refunded, max_bytes):
+        return trips
+    return trips.join(F.broadcast(refunded), fingerprint == F.col("refunded"), "left_semi")
+
+
+def refund_matching(trips: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Per fleet and vendor, the refunds that cancel a charge and those that have none to cancel.
 
-    A charge cancels at most one refund. Both are counted per key instead of being joined, so a trip
+    A charge cancels at most one refund. Both are counted per key instead of being paired, so a trip
     that was sent a million times costs one row and not a million squared.
     """
     per_key = (
-        trips.where("fare != 0")
+        _refunds_and_candidates(trips.where("fare != 0"), max_broadcast_bytes)
         .groupBy(*REFUND_KEY, F.expr("abs(fare) AS amount"))
         .agg(
             F.expr("count_if(fare < 0) AS refunds"),

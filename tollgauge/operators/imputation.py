@@ -32,7 +32,8 @@ def impute_month(trips: DataFrame, config: AuditConfig = DEFAULTS, times: Sequen
     names that layout's time columns.
     """
     shares = " ".join(f"WHEN {year} THEN {share}D" for year, share in config.donors)
-    kept = bernoulli_sample(_donor_rows(trips, config), F.expr(f"CASE src_year {shares} END"), config.seed)
+    strata = {"donor": F.col("src_year"), "donor_day": F.xxhash64("src_year", date_of(times[0]))}
+    kept = bernoulli_sample(_donor_rows(trips, config), F.expr(f"CASE src_year {shares} END"), config.seed, strata)
     moved = shift_years(kept, config.after_year - F.col("src_year"), times)
     return moved.withColumn("donor_year", F.col("src_year")).withColumn("src_year", F.lit(config.after_year))
 

@@ -109,10 +109,16 @@ def drift_profile(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
-    """Each distinct trip once, with its number of `copies` and of monthly `files` that hold one."""
-    return trips.groupBy(*TRIP).agg(
-        F.expr("count(*) AS copies"), F.expr("bigint(size(collect_set(src_year * 12L + src_month))) AS files")
-    )
+    """Each distinct trip once, with its number of `copies` and of monthly `files` that hold one.
+
+    Counting distinct files would shuffle the trips a second time, and collecting them in a set would
+    force a sort. Each file is one bit instead, with the sixty months of five years to a number.
+    """
+    span = "floor(src_year / 5)"
+    spans = [row[0] for row in trips.selectExpr(span).distinct().collect()]
+    bit = "shiftleft(1L, pmod(src_year, 5) * 12 + src_month)"
+    files = " + ".join(f"bit_count(bit_or(IF({span} = {number}, {bit}, 0)))" for number in spans)
+    return trips.groupBy(*TRIP).agg(F.expr("count(*) AS copies"), F.expr(f"bigint({files or 0}) AS files"))
 
 
 def row_diff(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tollgauge.sources.layouts import union_by_name
 from tollgauge.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-JOIN_SALTS = 64
+JOIN_SALTS = 16
 
 
 def top_k(rows: DataFrame, k: int, by: str, tie_break: str) -> DataFrame:

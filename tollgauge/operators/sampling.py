@@ -1,12 +1,14 @@
 """Repeatable random samples of rows that have no key.
 
 A row's luck is a hash of its values, so a sample depends neither on how the input is split nor on
-which tasks were run twice. Identical rows would then all share one fate, which ruins the sample if
-a feed resent a trip a million times. Both samplers count the copies first and draw for each.
+which tasks were run twice. Identical rows then share one fate, which is harmless for an occasional
+repeat and ruins the sample if a feed resent a trip a million times. Both samplers allow for that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from tollgauge.functions.statistics import uniform_draw
 
 COPIES_PER_PIECE = 100_000
 
+# Standard deviations by which a stratum's count may stray from its expectation.
+BALANCE_LIMIT = 4.5
+
 
 def _count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
@@ -27,13 +32,29 @@ def repeat_rows(rows: DataFrame, times: str, piece_size: int = COPIES_PER_PIECE)
     return pieces.repartition(*values, "offset").withColumn("copy", copies).selectExpr(*values)
 
 
-def bernoulli_sample(rows: DataFrame, fraction: float | Column, seed: int) -> DataFrame:
+def _is_balanced(rows: DataFrame, chance: Column, is_drawn: Column, strata: Mapping[str, Column]) -> bool:
+    """Whether a draw looks like independent ones, overall and for every value of each stratum."""
+    cells = rows.groupBy(*(value.alias(name) for name, value in strata.items())).agg(
+        F.sum(is_drawn.cast("int") - chance).alias("excess"), F.sum(chance * (1 - chance)).alias("variance")
+    )
+    margins = cells.groupingSets([[], *([name] for name in strata)], *strata) if strata else cells.groupBy()
+    return margins.agg(F.expr(f"abs(sum(excess)) > {BALANCE_LIMIT} * sqrt(sum(variance)) + 1 AS strays")).where("strays").isEmpty()
+
+
+def bernoulli_sample(
+    rows: DataFrame, fraction: float | Column, seed: int, strata: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Keep each row with probability `fraction`, which may be an expression over its columns.
 
-    Of n identical rows, n * fraction are kept, rounded up or down at random.
+    The sample is a plain filter, without any shuffle, if a first pass finds that repeated rows do
+    not distort its size, overall or for any value of the named `strata` expressions. Otherwise the
+    copies are counted, and n * fraction of n identical rows are kept, rounded at random.
     """
-    kept = F.floor(F.col("copies") * fraction + uniform_draw(seed, *rows.columns))
-    return repeat_rows(_count_copies(rows).withColumn("copies", kept), "copies")
+    chance, draw = F.lit(fraction), uniform_draw(seed, *rows.columns)
+    is_drawn = chance + draw >= 1
+    if _is_balanced(rows, chance, is_drawn, strata or {}):
+        return rows.where(is_drawn)
+    return repeat_rows(_count_copies(rows).withColumn("copies", F.floor(F.col("copies") * chance + draw)), "copies")
 
 
 def sample_per_group(rows: DataFrame, group: str, size: int, seed: int) -> DataFrame:

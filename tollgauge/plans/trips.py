@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.operators import ghosts, populations
@@ -13,7 +14,7 @@ from tollgauge.operators.sampling import bernoulli_sample
 from tollgauge.sources.formats import stored
 from tollgauge.sources.inputs import open_data
 from tollgauge.sources.month_store import ReconciliationError
-from tollgauge.sources.schemas import FILE_PERIOD, ROUTE, TRIP
+from tollgauge.sources.schemas import FILE_KEY, FILE_PERIOD, ROUTE, TRIP
 from tollgauge.workspace import new_folder, run_together
 
 log = logging.getLogger(__name__)
@@ -64,7 +65,8 @@ def clean_trips(
 def trip_sample(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS, fraction: float = 0.3) -> DataFrame:
     """A random sample of all trips that is the same on every run, however the input is ordered or split."""
     trips = open_data(spark, data_dir, config).trips().selectExpr(*FILE_PERIOD, *TRIP)
-    return bernoulli_sample(trips, fraction, config.seed)
+    strata = {"file": F.xxhash64(*FILE_KEY), "vendor": F.col("vendor_id"), "location": F.col("pickup_loc")}
+    return bernoulli_sample(trips, fraction, config.seed, strata)
 
 
 def shift_trip_years(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:

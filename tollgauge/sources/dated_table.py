@@ -77,12 +77,11 @@ class DatedTable:
         """
         change_id = uuid.uuid4().hex if change_id is None else change_id
         self._publish_staged()
-        if files.exists(self.spark, f"{self._staging}/_{change_id}.published"):
-            return
         changes.persist()
         try:
+            # Even a repeated change is computed, as a stream saves its state only when its batch is.
             periods = [row[0] for row in changes.select(period_of(self._dated_by)).distinct().collect()]
-            if not periods:
+            if not periods or files.exists(self.spark, f"{self._staging}/_{change_id}.published"):
                 return
             touched = self._scan(changes.sparkSession, self.path).where(F.col(PERIOD).isin(periods)).drop(PERIOD)
             self._write(combine(touched, changes), self._staging)

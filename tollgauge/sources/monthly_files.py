@@ -9,6 +9,7 @@ import logging
 import re
 from collections import defaultdict
 from functools import partial
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 
 # The published path of a month, from its year, fleet and month number, and the way back from it.
 PATH_FORMAT = "%1$d/%2$s/%2$s_tripdata_%1$d-%3$02d.parquet"
-PATH_PATTERN = rf"/(\d{{4}})/({'|'.join(FLEETS)})/[^/_.][^/]*\d{{4}}-(0[1-9]|1[0-2])[^/]*\.parquet(?:/[^/]+)?$"
+PATH_PATTERN = re.compile(rf"/(\d{{4}})/({'|'.join(FLEETS)})/\2_tripdata_\1-(?:0[1-9]|1[0-2])(?:_\d+)?\.parquet$")
 
 
 def scan_parquet(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
@@ -34,8 +35,11 @@ def scan_parquet(spark: SparkSession, *paths: str, schema: StructType | None = N
 
 
 def monthly_paths(spark: SparkSession, root: str) -> list[str]:
-    """Everything under `root` that is named like a monthly file."""
-    return [path for path in files.glob(spark, f"{root}/*/*/*.parquet") if re.search(PATH_PATTERN, path)]
+    """The monthly files under `root`. Further files of one month end in `_1`, `_2` and so on."""
+    found = files.glob(spark, f"{root}/[0-9]*/{{{','.join(FLEETS)}}}/*.parquet")
+    for path in filterfalse(PATH_PATTERN.search, found):
+        log.warning("Passing over %s, whose name does not fit its folder", path)
+    return list(filter(PATH_PATTERN.search, found))
 
 
 def _stored_schema(footer_session: SparkSession, path: str) -> StructType | None:
@@ -60,10 +64,11 @@ def scan_layouts(spark: SparkSession, root: str) -> list[Layout]:
     groups = defaultdict(list)
     for path, schema in zip(paths, schemas):
         if schema:
-            year, fleet, _ = re.search(PATH_PATTERN, path).groups()
+            year, fleet = PATH_PATTERN.search(path).groups()
             groups[int(year), fleet, schema].append(path)
 
-    month = F.regexp_extract("_metadata.file_path", PATH_PATTERN, 3).cast("int")
+    # This runs for every row, where a regular expression would cost more than reading the row does.
+    month = F.expr("int(substr(substring_index(_metadata.file_path, '_tripdata_', -1), 6, 2))")
     return [
         Layout(fleet, scan_parquet(spark, *group, schema=schema).withColumns({"src_year": F.lit(year), "src_month": month}))
         for (year, fleet, schema), group in groups.items()

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgauge.functions.clock import slot_of
+from tollgauge.functions.clock import HOUR, slot_of
 from tollgauge.sources.dated_table import PERIOD, period_of
 
-GAP_MINUTES = 60
+MAX_GAP = HOUR
 SOURCE = {"vendor_id": "bigint", "pickup_loc": "bigint"}
 CHAIN = {**SOURCE, "first_pickup": "timestamp_ntz", "last_pickup": "timestamp_ntz", "ghost_count": "bigint"}
 
@@ -22,7 +22,7 @@ def short_chains(ghosts: DataFrame) -> DataFrame:
 
     Tasks form these before any shuffle, so even the busiest source has only 744 of them a month.
     """
-    slots = ghosts.dropna(subset=["pickup_time"]).groupBy(*SOURCE, slot_of("pickup_time", GAP_MINUTES).alias("slot"))
+    slots = ghosts.dropna(subset=["pickup_time"]).groupBy(*SOURCE, slot_of("pickup_time", MAX_GAP).alias("slot"))
     return slots.agg(
         F.expr("min(pickup_time) AS first_pickup"),
         F.expr("max(pickup_time) AS last_pickup"),
@@ -33,7 +33,7 @@ def short_chains(ghosts: DataFrame) -> DataFrame:
 def _joined(chains: DataFrame, *keys: str) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("first_pickup")
     reached = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.col("first_pickup") > reached + F.expr(f"INTERVAL {GAP_MINUTES} MINUTES")
+    after_gap = F.col("first_pickup") > reached + F.lit(MAX_GAP)
     numbered = chains.withColumn("after_gap", after_gap).withColumn("chain", F.count_if("after_gap").over(in_order))
     joined = numbered.groupBy(*keys, "chain").agg(
         F.expr("min(first_pickup) AS first_pickup"),

@@ -16,6 +16,9 @@ from tollgauge.sources.inputs import AuditData
 from tollgauge.sources.layouts import Layout, all_trips, default_surcharge
 from tollgauge.sources.schemas import TABLES, ddl
 
+# By default Spark ignores a new file that is a week older than the newest, as a restored one may be.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,7 +42,7 @@ def _arriving(data: AuditData, table: str, pace: Pace) -> DataFrame:
         folder, name = posixpath.split(path)
         path = f"{folder}/{{{name}}}"
     reader = data.spark.readStream.schema(ddl(TABLES[table]))
-    return reader.option("maxBytesPerTrigger", pace.max_bytes_per_batch).parquet(path)
+    return reader.options(maxBytesPerTrigger=pace.max_bytes_per_batch, maxFileAge=MAX_FILE_AGE).parquet(path)
 
 
 def arriving_trips(data: AuditData, pace: Pace = UNTIL_CAUGHT_UP, fleets: Sequence[str] = FLEETS) -> DataFrame:
