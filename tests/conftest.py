@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_tables
+from tests.support import write_tables
 from tollgauge import build_session
 
 
@@ -27,3 +29,18 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def output_dir(tmp_path):
+    return str(tmp_path / "output")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tollgauge.catalog import expand_sql
 from tollgauge.sources.layouts import COMMON_NAMES
@@ -146,3 +150,23 @@ def assert_matches_sql(result, data_dir: str, statement: str) -> None:
 def data_files(folder) -> set[Path]:
     """The Parquet part files below a folder. Spark never reuses a name, so a rewrite changes the set."""
     return set(Path(folder).rglob("part-*.parquet"))
+
+
+class SimulatedCrash(Exception):
+    """Raised by a test to stop a job at a chosen step."""
+
+
+@contextmanager
+def crashing(owner, name: str, on_call: int = 1, after: bool = False, raises=SimulatedCrash):
+    """Make the `on_call`-th call of `owner.name` crash before or after its work, and expect that to surface."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def sabotaged(*arguments, **keywords):
+        if next(calls) != on_call:
+            return original(*arguments, **keywords)
+        if after:
+            original(*arguments, **keywords)
+        raise SimulatedCrash("simulated crash")
+
+    with mock.patch.object(owner, name, sabotaged), pytest.raises(raises, match="simulated crash"):
+        yield
