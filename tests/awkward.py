@@ -11,7 +11,7 @@ from pathlib import Path
 
 from tests.support import at, trip, write_tables
 
-FILES = [(2023, 12), (2024, 1), (2024, 2), (2024, 3), (2024, 11), (2024, 12), (2025, 1), (2025, 2), (2025, 3), (2025, 11)]
+FILES = [(2023, 12), (2024, 12), *((year, month) for year in (2024, 2025) for month in (1, 2, 3, 11))]
 ODD_TIMES = [
     None,
     "1969-12-31 23:59:59.5",
@@ -88,6 +88,12 @@ def write_awkward_tables(folder: Path) -> str:
         weather_payloads=[_payload(rng, payload_id) for payload_id in range(40)],
         export_lines=[(n, "old.csv", text) for n, text in enumerate([line, line, line + "2.5", line + ",", "", None])],
         landing_files=[("2024/green/green_tripdata_2024-01.parquet", 1025), ("2024/green/notes.txt", 9)],
-        zone_lookup=[(1, "North", " Mill, \"Old\" "), (2, None, None), (3, "north", "Côte"), (4, "Core", "A"), (9, "Isle", "B")],
+        zone_lookup=[
+            (1, "North", ' Mill, "Old" '),
+            (2, None, None),
+            (3, "north", "Côte"),
+            (4, "Core", "A"),
+            (9, "Isle", "B"),
+        ],
         zone_borders=[(4, 1), (1, 4), (1, 4), (2, 1), (3, 7), (7, 2), (12, 5), (8, 9), (3, 3)],
     )

@@ -17,7 +17,7 @@ import pytest
 from tollgauge.catalog import expand_sql
 from tollgauge.sources.layouts import COMMON_NAMES
 from tollgauge.sources.locations import LocationSet
-from tollgauge.sources.schemas import FILE_PERIOD, TABLES, TRIP, TRIP_DETAILS
+from tollgauge.sources.schemas import CANONICAL_TRIP, TABLES
 
 INSIDE, ALSO_INSIDE, OUTSIDE, ALSO_OUTSIDE = 4, 12, 1, 2
 ZONE = LocationSet((INSIDE, ALSO_INSIDE))
@@ -73,7 +73,7 @@ def frame(spark, schema: dict[str, str] | str, rows):
 
 
 def trips_frame(spark, trips):
-    return frame(spark, {**FILE_PERIOD, **TRIP, **TRIP_DETAILS}, trips)
+    return frame(spark, CANONICAL_TRIP, trips)
 
 
 def published(table: str, trips) -> pa.Table:
@@ -96,7 +96,8 @@ def write_tables(folder: Path, trips=(), **tables) -> str:
     contents = {"toll_zone": [(member,) for member in ZONE.members], **by_fleet, **tables}
     for name, schema in TABLES.items():
         rows = contents.get(name, [])
-        pq.write_table(published(name, rows) if "vendorid" in schema else arrow_table(schema, rows), folder / f"{name}.parquet")
+        table = published(name, rows) if "vendorid" in schema else arrow_table(schema, rows)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -132,7 +133,8 @@ def _same(actual, expected) -> bool:
 
 def assert_rows(actual, expected) -> None:
     """Assert that two tables or lists of tuples hold the same rows equally often, in any order."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else tuples(rows), key=_order) for rows in (actual, expected))
+    listed = (rows if isinstance(rows, list) else tuples(rows) for rows in (actual, expected))
+    actual, expected = (sorted(rows, key=_order) for rows in listed)
     assert len(actual) == len(expected), f"{len(actual)} rows, such as {actual[:5]}, instead of {len(expected)}"
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} instead of {wanted}"

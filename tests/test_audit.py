@@ -33,15 +33,19 @@ def test_a_full_run_writes_every_result_and_separates_given_from_imputed(spark,
     assert {path.name for path in (folder / "velocity_grid").glob("src_*")} == {"src_year=2024", "src_year=2025"}
 
     names = ("trips_2025", "ghost_count", "revenue_2025", "q1_2024_vol", "q1_2025_vol")
-    (given,) = sql_rows(medium_dir, f"SELECT (SELECT count(*) FROM {{all_trips_view}}), {', '.join(names[1:])} FROM {{impact_summary}}")
+    columns = ", ".join(["(SELECT count(*) FROM {all_trips_view})", *names[1:]])
+    (given,) = sql_rows(medium_dir, f"SELECT {columns} FROM {{impact_summary}}")
     assert {figure: value for figure, value, *_ in figures} == dict(zip(names, given))
 
     imputed, total = ({row[0]: row[column] for row in figures} for column in (2, 3))
-    assert imputed["trips_2025"] == sum(spark.read.parquet(str(fleet)).count() for fleet in (folder / "imputed").iterdir()) > 0
+    stand_ins = [spark.read.parquet(str(fleet)) for fleet in (folder / "imputed").iterdir()]
+    assert imputed["trips_2025"] == sum(stand_in.count() for stand_in in stand_ins) > 0
     assert total["ghost_count"] == spark.read.csv(str(folder / "ghost_trip_audit"), header=True).count()
 
 
-def test_a_run_stops_at_a_failed_stage_and_a_restart_ends_like_a_clean_run(spark, medium_dir, output_dir, finished_run, caplog):
+def test_a_run_stops_at_a_failed_stage_and_a_restart_ends_like_a_clean_run(
+    spark, medium_dir, output_dir, finished_run, caplog
+):
     with crashing(stages, "impute_missing_month", after=True):
         audit.full_audit_run(spark, medium_dir, output_dir)
     assert not RESULTS & {path.name for path in Path(output_dir).iterdir()}
@@ -64,7 +68,8 @@ def test_a_missing_unfinished_or_damaged_result_blanks_only_its_own_figures(spar
     write_result(output_dir, "monthly_tips", "month,avg_surcharge,avg_tip_pct\n1,2.5,30\n2,lots,31\n")
     write_result(output_dir, "top_leakage", "<html>not found</html>\n")
 
-    blanked = ("rain_correlation", "rain_verdict", "top_border_loc", "tip_correlation", "crowding_out", "worst_leakage_loc")
+    blanked = ["rain_correlation", "rain_verdict", "top_border_loc"]
+    blanked += ["tip_correlation", "crowding_out", "worst_leakage_loc"]
     assert audit.read_dashboard(ResultFolder(spark, output_dir)).first().asDict() == whole | dict.fromkeys(blanked)
     assert sum(record.getMessage().startswith("Leaving") for record in caplog.records) == 4
 

@@ -1,12 +1,12 @@
 import pytest
 
 from tests.support import trip, tuples, write_tables
-from tollgauge import catalog, cli
+from tollgauge import catalog, cli, session
 
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master: spark.newSession())
 
 
 def test_list_describes_every_query(capsys):
@@ -30,6 +30,15 @@ def test_show_reads_what_an_earlier_run_stored(tmp_path, output_dir, capsys):
     assert "|revenue_2025 |7.5" in capsys.readouterr().out
 
 
+def test_shuffles_are_sized_by_the_input_unless_configured(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 10)
+    own = spark.newSession()
+    for size in (1000, 5000):
+        (tmp_path / "trips").write_bytes(bytes(size))
+        session.size_shuffles(own, str(tmp_path))
+        assert own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "100"
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "nothing", "--data", "anywhere"])

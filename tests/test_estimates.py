@@ -51,7 +51,8 @@ def test_the_speed_interval_matches_a_bootstrap_in_numpy(spark, data_dir):
     rng = np.random.default_rng(5)
     day_counts, means, resampled = [], [], []
     for year in (2024, 2025):
-        days = np.array(sql_rows(data_dir, f"SELECT sum(speed), count(*) FROM {{speed_facts}} WHERE src_year = {year} GROUP BY date"))
+        per_day = f"SELECT sum(speed), count(*) FROM {{speed_facts}} WHERE src_year = {year} GROUP BY date"
+        days = np.array(sorted(sql_rows(data_dir, per_day)))
         totals = days[rng.integers(len(days), size=(20_000, len(days)))].sum(axis=1)
         day_counts.append(len(days))
         means.append(days[:, 0].sum() / days[:, 1].sum())

@@ -28,7 +28,8 @@ BOUNDARY_CASES = [
 
 def boundary_trips():
     return [
-        trip(f"2025-02-03 {pickup}", dropoff_time=dropoff and at(f"2025-02-03 {dropoff}"), trip_distance=miles, fare=fare)
+        trip(f"2025-02-03 {pickup}", trip_distance=miles, fare=fare)
+        | {"dropoff_time": dropoff and at(f"2025-02-03 {dropoff}")}
         for pickup, dropoff, miles, fare, *_ in BOUNDARY_CASES
     ]
 
@@ -48,8 +49,23 @@ def test_own_rules_can_replace_the_standard_ones(spark):
     assert tuples(flagged.select("fraud_flag")) == [("Marathon",), ("Crawl",)]
 
 
+def test_only_trips_that_the_repeated_hour_clears_are_put_down_to_the_clock(spark):
+    trips = [
+        trip("2025-11-02 01:50", minutes=-45),
+        trip("2025-11-02 00:58", minutes=4, trip_distance=20.0),
+        trip("2025-11-02 01:50", minutes=-45, trip_distance=0.0),
+        trip("2025-11-02 00:50", minutes=-5),
+        trip("2025-11-02 02:50", minutes=-45),
+        trip("2025-11-02 01:10"),
+        trip("2025-03-09 01:50", minutes=-45),
+    ]
+    cleared = ghosts.clock_change_ghosts(trips_frame(spark, trips))
+    assert_rows(cleared.select("recorded_min", "elapsed_min"), [(-45, 15), (4, 64)])
+
+
 def test_tied_vendors_rank_by_id_with_the_null_vendor_last(spark):
-    flagged = ghosts.ghost_audit(trips_frame(spark, [ghost(vendor_id=vendor) for vendor in (None, None, 9, 9, 4, 3, 2, 1)]))
+    vendors = (None, None, 9, 9, 4, 3, 2, 1)
+    flagged = ghosts.ghost_audit(trips_frame(spark, [ghost(vendor_id=vendor) for vendor in vendors]))
     top = ghosts.top_ghost_vendors(ghosts.ghosts_by_vendor(flagged))
     assert tuples(top) == [(1, 9, 2), (2, None, 2), (3, 1, 1), (4, 2, 1), (5, 3, 1)]
 
@@ -78,5 +94,6 @@ def test_clean_trips_and_their_log_split_the_input(spark, tmp_path, output_dir):
 
 
 def test_the_audited_trips_are_open_to_sql_users(spark, tmp_path):
-    all_trips_view(spark, write_tables(tmp_path, [trip(congestion_surcharge=None), trip(fleet="green"), trip("2024-05-01")]))
+    trips = [trip(congestion_surcharge=None), trip(fleet="green"), trip("2024-05-01")]
+    all_trips_view(spark, write_tables(tmp_path, trips))
     assert_rows(spark.sql("SELECT fleet, congestion_surcharge FROM all_trips_2025"), [("yellow", 0.0), ("green", 2.5)])

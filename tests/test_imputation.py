@@ -23,7 +23,8 @@ def test_each_donor_gives_its_share_of_every_day(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     shifted = sql_rows(
         data_dir,
-        """SELECT src_year, vendor_id, fleet, pickup_time + to_years(2025 - src_year), dropoff_time + to_years(2025 - src_year),
+        """SELECT src_year, vendor_id, fleet,
+                  pickup_time + to_years(2025 - src_year), dropoff_time + to_years(2025 - src_year),
                   pickup_loc, dropoff_loc, trip_distance, fare, total_amount, recorded_surcharge
            FROM {trip_facts} WHERE src_month = 12""",
     )
@@ -31,7 +32,10 @@ def test_each_donor_gives_its_share_of_every_day(spark, request, folder):
 
     assert not Counter(imputed) - Counter(shifted)
     for by_day in (False, True):
-        given, kept = (Counter((row[0], row[2], by_day and row[3] and row[3].date()) for row in rows) for rows in (shifted, imputed))
+        given, kept = (
+            Counter((year, fleet, by_day and pickup and pickup.date()) for year, _, fleet, pickup, *_ in rows)
+            for rows in (shifted, imputed)
+        )
         for stratum, count in given.items():
             assert abs(kept[stratum] - SHARES[stratum[0]] * count) <= 5 * math.sqrt(0.21 * count) + 1
 
@@ -44,7 +48,8 @@ def test_a_much_resent_donor_trip_is_thinned_like_any_other(spark, tmp_path):
 def test_the_stand_in_has_the_fleets_own_columns_and_is_written_once(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, donors("green"))
     expected = [(2023, at("2025-12-24 18:15")), (2024, at("2026-01-01 00:05"))]
-    assert_rows(impute_missing_december(spark, data_dir, output_dir, KEEP_ALL).select("donor_year", "dropoff_time"), expected)
+    imputed = impute_missing_december(spark, data_dir, output_dir, KEEP_ALL)
+    assert_rows(imputed.select("donor_year", "dropoff_time"), expected)
     assert set(TABLES["green_trips"]) < set(spark.read.parquet(f"{output_dir}/imputed/green").columns)
 
     written = data_files(output_dir)
@@ -77,7 +82,8 @@ def test_the_real_december_replaces_the_stand_in_for_good(spark, tmp_path, outpu
     green = ("green", "imputed", 0, 0.0, 2)
 
     def december(reissues):
-        return imputed_december_replacement(spark, write_tables(tmp_path, trips, yellow_reissues=reissues), output_dir, KEEP_ALL)
+        data_dir = write_tables(tmp_path, trips, yellow_reissues=reissues)
+        return imputed_december_replacement(spark, data_dir, output_dir, KEEP_ALL)
 
     assert_rows(december([]), [("yellow", "imputed", 0, 0.0, 2), green])
     assert_rows(december(delivered), [("yellow", "published", 3, 5.0, 0), green])
@@ -88,4 +94,5 @@ def test_the_real_december_replaces_the_stand_in_for_good(spark, tmp_path, outpu
 
 def test_december_may_come_from_the_fleets_own_table_or_be_absent(spark, tmp_path):
     data_dir = write_tables(tmp_path, [*donors("green"), trip("2025-12-01", fleet="green"), donors("yellow")[0]])
-    assert_rows(imputed_december_replacement(spark, data_dir), [("yellow", "absent", 0, 0.0, 0), ("green", "published", 1, 2.5, 0)])
+    december = imputed_december_replacement(spark, data_dir)
+    assert_rows(december, [("yellow", "absent", 0, 0.0, 0), ("green", "published", 1, 2.5, 0)])

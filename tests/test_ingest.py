@@ -40,9 +40,11 @@ def test_a_file_needs_more_than_1024_bytes_and_its_exact_name(spark, tmp_path):
     path = "2024/green/green_tripdata_2024-{}.parquet".format
     listed = [(path("01"), 1025), (path("02"), 1024), (path("03"), 0), (path("4"), 5000), (path("05").upper(), 5000)]
     coverage = ingest.source_file_coverage(spark, write_tables(tmp_path, landing_files=listed))
-    assert tuples(coverage.selectExpr("count(*)", "count_if(for_analysis)", "count_if(for_unification)")) == [(70, 48, 66)]
+    needed = coverage.selectExpr("count(*)", "count_if(for_analysis)", "count_if(for_unification)")
+    assert tuples(needed) == [(70, 48, 66)]
     assert_rows(
-        coverage.where("status != 'missing'").select("src_month", "status"), [(1, "ok"), (2, "undersized"), (3, "undersized")]
+        coverage.where("status != 'missing'").select("src_month", "status"),
+        [(1, "ok"), (2, "undersized"), (3, "undersized")],
     )
 
 
@@ -76,7 +78,8 @@ def test_a_bad_value_or_layout_fails_only_its_own_export(spark, tmp_path, output
 
 
 def test_export_lines_are_accepted_only_in_their_strict_form(spark, tmp_path, output_dir):
-    accepted = [line(), ",".join(f'"{field}"' for field in FIELDS), ",,,,,,,", line(pickup_loc=str(-(2**63)), fare='""')]
+    quoted = ",".join(f'"{field}"' for field in FIELDS)
+    accepted = [line(), quoted, ",,,,,,,", line(pickup_loc=str(-(2**63)), fare='""')]
     # These lines are corrupted on purpose, and made up for the test.
     rejected = [
         line() + ",",
@@ -113,7 +116,7 @@ def test_export_lines_are_accepted_only_in_their_strict_form(spark, tmp_path, ou
 def test_a_weather_answer_is_used_whole_or_not_at_all(spark, tmp_path, output_dir, caplog):
     usable = [
         answer('["2024-02-29", "2024-02-29", "2025-01-02"]', "[3, null, 1e1]"),
-        json.dumps({"daily": {"precipitation_sum": [0.5], "other": 1, "time": ["2025-01-01"]}, "seal": [1]}, indent=2) + "\n",
+        '{\n "daily": {"precipitation_sum": [0.5], "other": 1, "time": ["2025-01-01"]},\n "seal": [1]\n}\n',
         answer("[]", "[]"),
     ]
     # These answers are corrupted on purpose, and made up for the test.
@@ -121,7 +124,8 @@ def test_a_weather_answer_is_used_whole_or_not_at_all(spark, tmp_path, output_di
         *(None, "", "null", "<html></html>", "{}", '{"daily": null}', '{"daily": []}'),
         *(answer()[:-1], answer() + " x", answer() + "]", answer() * 2, f"{answer()},{answer()}", f"[{answer()}]"),
         *(answer().replace('"', "'"), answer().replace("daily", "Daily")),
-        *(answer(days=days) for days in ('["2025-02-30"]', '["2025-1-1"]', "[20250101]", "[null]", '"2025-01-01"', "[]")),
+        *(answer(days=days) for days in ('["2025-02-30"]', '["2025-1-1"]', "[20250101]")),
+        *(answer(days=days) for days in ("[null]", '"2025-01-01"', "[]")),
         *(answer(amounts=amounts) for amounts in ('["1.5"]', '["NaN"]', "[NaN]", "[true]", "[[1]]", "[1, 2]", "1.5")),
     ]
     payloads = [(200, body) for body in usable + unusable] + [(503, answer()), (None, answer())]

@@ -15,7 +15,8 @@ def test_an_old_layout_becomes_the_eight_unified_columns(spark):
     raw = frame(spark, OLD_LAYOUT, [(9.5, 1_741_487_400_000_001_999, -1, 4.9, 7, 2, None, 1.0)])
     unified = layouts.standardize(raw, "yellow")
     assert unified.dtypes == list(UNIFIED.items())
-    assert tuples(unified) == [(at("2025-03-09 02:30:00.000001"), at("1969-12-31 23:59:59.999999"), 4, 7, 2.0, 9.5, None, 0.0)]
+    times = at("2025-03-09 02:30:00.000001"), at("1969-12-31 23:59:59.999999")
+    assert tuples(unified) == [(*times, 4, 7, 2.0, 9.5, None, 0.0)]
 
 
 def test_a_value_that_does_not_fit_fails_the_strict_conversion_only(spark):

@@ -11,7 +11,15 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.support import ALSO_OUTSIDE, INSIDE, ZONE, assert_rows, at, frame, sql_rows, trip, trips_frame, tuples
-from tollgauge.models import anomalies, demand_clusters, demand_forecast, fixed_effects, leakage_risk, toll_schedule, travel_time
+from tollgauge.models import (
+    anomalies,
+    demand_clusters,
+    demand_forecast,
+    fixed_effects,
+    leakage_risk,
+    toll_schedule,
+    travel_time,
+)
 from tollgauge.operators.populations import plausible_trips
 from tollgauge.plans.demand import location_demand_clusters, location_demand_forecast
 from tollgauge.plans.fares import anomalous_trip_scores
@@ -57,14 +65,16 @@ class TestLeakageRisk:
     def test_later_months_are_ranked_well_and_on_the_right_level(self, spark, medium_dir, output_dir, caplog):
         caplog.set_level(logging.INFO, "tollgauge")
         scored = leakage_risk_model(spark, medium_dir, output_dir)
-        later = "SELECT fleet, vendor_id, pickup_time, pickup_loc, dropoff_loc, leaks FROM {entering_facts} WHERE src_month > 8"
+        later = """SELECT fleet, vendor_id, pickup_time, pickup_loc, dropoff_loc, leaks
+                   FROM {entering_facts} WHERE src_month > 8"""
         assert_rows(scored.drop("risk"), sql_rows(medium_dir, later))
 
         leaked, risk = map(np.array, zip(*tuples(scored.select("leaked", "risk"))))
         area = (np.sign(risk[leaked][:, None] - risk[~leaked]).mean() + 1) / 2
         assert area > 0.7
         assert risk.mean() == pytest.approx(leaked.mean(), abs=0.04)
-        assert leakage_risk.risk_quality(scored).first() == pytest.approx((len(risk), leaked.mean(), risk.mean(), area), abs=1e-3)
+        quality = leakage_risk.risk_quality(scored).first()
+        assert quality == pytest.approx((len(risk), leaked.mean(), risk.mean(), area), abs=1e-3)
         assert "area_under_roc" in caplog.text
         assert PipelineModel.load(f"{output_dir}/leakage_risk_model").stages
 
@@ -101,16 +111,19 @@ class TestTravelTime:
             for destination, miles in enumerate([1, 2, 4, 8] * 10)
         ]
         model = travel_time.fit_travel_time(plausible_trips(trips_frame(spark, training * 10)))
-        later = [trip(src_month=month, pickup_loc=origin, dropoff_loc=999) for month, origin in enumerate((None, 7, 999), start=1)]
+        origins = {1: None, 2: 7, 3: 999}
+        later = [trip(src_month=month, pickup_loc=origin, dropoff_loc=999) for month, origin in origins.items()]
         found = travel_time.predicted_against_actual(model, plausible_trips(trips_frame(spark, later)))
-        assert dict(tuples(found.select("src_month", "predicted_minutes"))) == pytest.approx({1: 24, 2: 6, 3: 12}, rel=0.15)
+        predicted = dict(tuples(found.select("src_month", "predicted_minutes")))
+        assert predicted == pytest.approx({1: 24, 2: 6, 3: 12}, rel=0.15)
 
 
 class TestDemandForecast:
     def test_forecast_beats_repeating_the_last_week(self, spark, medium_dir):
         counts = sql_rows(
             medium_dir,
-            """SELECT pickup_loc, date, count(*), count(*) FILTER (src_year * 100 + src_month <= 202510 AND date < '2025-11-01')
+            """SELECT pickup_loc, date, count(*),
+                      count(*) FILTER (src_year * 100 + src_month <= 202510 AND date < '2025-11-01')
                FROM {trip_facts} WHERE pickup_loc IS NOT NULL AND date IS NOT NULL GROUP BY ALL""",
         )
         actual, history = (Counter({row[:2]: row[column] for row in counts if row[column]}) for column in (2, 3))
@@ -118,7 +131,8 @@ class TestDemandForecast:
         forecast = tuples(location_demand_forecast(spark, medium_dir))
 
         places = {place for place, _ in history}
-        assert_rows([row[:3] for row in forecast], [(place, day, actual[place, day]) for place in places for day in november])
+        calendar = [(place, day, actual[place, day]) for place in places for day in november]
+        assert_rows([row[:3] for row in forecast], calendar)
         assert min(row[3] for row in forecast) >= 0
         assert sum(row[3] for row in forecast) == pytest.approx(sum(row[2] for row in forecast), rel=0.1)
         last_week = {day: date(2025, 10, 25 + (day.day - 1) % 7) for day in november}
@@ -127,7 +141,11 @@ class TestDemandForecast:
 
     def test_steady_demand_continues_and_nothing_later_leaks_in(self, spark):
         history = [trip(at("2025-10-31 12:00") - timedelta(back)) for back in range(28)] * 3
-        not_history = [trip("2025-10-30", src_month=11), trip("2025-11-02", src_month=10), trip("2025-11-02", pickup_loc=8)] * 50
+        not_history = 50 * [
+            trip("2025-10-30", src_month=11),
+            trip("2025-11-02", src_month=10),
+            trip("2025-11-02", pickup_loc=8),
+        ]
         forecast = demand_forecast.forecast_month(trips_frame(spark, history + not_history), 2025, 11)
         assert_rows(forecast, [(1, date(2025, 11, day), 50 * (day == 2), 3.0) for day in range(1, 31)])
 
@@ -137,7 +155,8 @@ class TestDemandClusters:
     def test_every_location_is_nearest_to_the_centre_of_its_own_cluster(self, spark, request, folder):
         data_dir = request.getfixturevalue(folder)
         counts = defaultdict(lambda: np.zeros(24))
-        hourly = "SELECT pickup_loc, hour(pickup_time) AS hour, count(*) FROM {trip_facts} WHERE pickup_loc + hour >= 0 GROUP BY ALL"
+        hourly = """SELECT pickup_loc, hour(pickup_time), count(*) FROM {trip_facts}
+                    WHERE pickup_loc IS NOT NULL AND pickup_time IS NOT NULL GROUP BY ALL"""
         for place, hour, trips in sql_rows(data_dir, hourly):
             counts[place][hour] = trips
         found = tuples(location_demand_clusters(spark, data_dir))
@@ -157,9 +176,14 @@ class TestDemandClusters:
 
     @pytest.mark.parametrize("hours", [(8, 8, 8), (8, 8, 20, 20, 3)])
     def test_there_are_no_more_clusters_than_distinct_profiles(self, spark, hours):
-        trips = [trip(f"2025-02-03 {hour:02d}:00", pickup_loc=place) for place, hour in enumerate(hours) for _ in range(101 + place)]
+        trips = [
+            trip(f"2025-02-03 {hour:02d}:00", pickup_loc=place)
+            for place, hour in enumerate(hours)
+            for _ in range(101 + place)
+        ]
         clustered = demand_clusters.cluster_profiles(demand_clusters.hourly_profiles(trips_frame(spark, trips)))
-        assert set(tuples(clustered.select("cluster", "distance"))) == {(cluster, 0.0) for cluster in range(len(set(hours)))}
+        found = set(tuples(clustered.select("cluster", "distance")))
+        assert found == {(cluster, 0.0) for cluster in range(len(set(hours)))}
 
 
 class TestAnomalies:
@@ -168,10 +192,12 @@ class TestAnomalies:
 
         def ordinary(scale, **changes):
             miles, minutes, fare = (usual * scale * rng.uniform(0.9, 1.1) for usual in (3, 15, 15))
-            return trip(minutes=minutes, trip_distance=miles, fare=fare, total_amount=fare * rng.uniform(1.1, 1.3)) | changes
+            total = fare * rng.uniform(1.1, 1.3)
+            return trip(minutes=minutes, trip_distance=miles, fare=fare, total_amount=total) | changes
 
         honest = [ordinary(scale, pickup_loc=scale) for scale in (1, 2, 4) for _ in range(60)]
-        honest += [ordinary(3, pickup_loc=77), ordinary(2, pickup_loc=None), ordinary(1, fare=-15.0, total_amount=-18.0)]
+        honest += [ordinary(3, pickup_loc=77), ordinary(2, pickup_loc=None)]
+        honest.append(ordinary(1, fare=-15.0, total_amount=-18.0))
         planted = {
             "fare": ordinary(1, fare=60.0, total_amount=72.0),
             "distance": ordinary(1, trip_distance=12.0),
@@ -190,7 +216,10 @@ class TestAnomalies:
 
     def test_few_real_trips_are_suspect_and_ghosts_score_high(self, spark, medium_dir):
         trips, suspect_share, ghost_score, clean_score = anomalous_trip_scores(spark, medium_dir).selectExpr(
-            "count(score)", "avg(int(is_suspect))", "median(IF(is_ghost, score, NULL))", "median(IF(is_ghost, NULL, score))"
+            "count(score)",
+            "avg(int(is_suspect))",
+            "median(IF(is_ghost, score, NULL))",
+            "median(IF(is_ghost, NULL, score))",
         ).first()
         assert [(trips,)] == sql_rows(medium_dir, "SELECT count(*) FROM {trip_facts}")
         assert 0 < suspect_share < 0.03

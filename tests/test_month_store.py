@@ -12,7 +12,8 @@ from tollgauge.sources.schemas import FILE_PERIOD
 
 
 def delivery(spark, delivered_at, fares):
-    return frame(spark, {**FILE_PERIOD, **STORED_TRIP}, [trip(fare=fare, delivered_at=at(delivered_at)) for fare in fares])
+    trips = [trip(fare=fare, delivered_at=at(delivered_at)) for fare in fares]
+    return frame(spark, {**FILE_PERIOD, **STORED_TRIP}, trips)
 
 
 def stored_fares(store):
@@ -79,7 +80,8 @@ def test_a_correction_rewrites_only_its_month_and_the_store_stays_plain_parquet(
     reissues = [trip(pickup, delivered_at=at("2026-01-01")) for pickup in ("2025-02-10", "2025-02-11", "2025-12-01")]
     report = reissued_month_upsert(spark, write_tables(tmp_path, trips, yellow_reissues=reissues), output_dir)
 
-    assert_rows(report.select("src_month", "action", "trips"), [(1, "kept", 1), (2, "replaced", 2), (12, "inserted", 1)])
+    actions = report.select("src_month", "action", "trips")
+    assert_rows(actions, [(1, "kept", 1), (2, "replaced", 2), (12, "inserted", 1)])
     assert january and january <= data_files(output_dir)
     assert spark.read.parquet(f"{output_dir}/trips").count() == 4
 

@@ -49,8 +49,10 @@ def test_the_trips_are_scanned_once_and_combined_before_any_shuffle(spark, small
 def test_leakage_filters_and_columns_reach_the_parquet_reader(spark, small_dir, explain):
     plan = explain(leakage.top_leakage(spark, small_dir))
     pushed, read = (re.search(f"{label}: (.*)", plan)[1] for label in ("PushedFilters", "ReadSchema"))
-    assert all(test in pushed for test in ("EqualTo(src_year,2025)", "GreaterThanOrEqual(tpep_pickup", "In(dolocationid"))
-    assert re.findall(r"(\w+):", read) == ["tpep_pickup_datetime", "pulocationid", "dolocationid", "congestion_surcharge", "src_year"]
+    for test in ("EqualTo(src_year,2025)", "GreaterThanOrEqual(tpep_pickup", "In(dolocationid"):
+        assert test in pushed
+    needed = ["tpep_pickup_datetime", "pulocationid", "dolocationid", "congestion_surcharge", "src_year"]
+    assert re.findall(r"(\w+):", read) == needed
     assert "TakeOrderedAndProject" in plan
 
 

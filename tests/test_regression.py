@@ -14,7 +14,8 @@ CRITICAL_T = {1: 12.706205, 2: 4.302653, 3: 3.182446, 9: 2.262157, 10: 2.228139,
 
 def fit(spark, features, target):
     rows = np.column_stack([features, target]).tolist()
-    return least_squares(frame(spark, "a double, b double, c double, y double", rows).groupBy(), list("abc"), "y").first()
+    points = frame(spark, "a double, b double, c double, y double", rows)
+    return least_squares(points.groupBy(), ["a", "b", "c"], "y").first()
 
 
 def test_p_values_match_the_tables_of_the_t_distribution(spark):
@@ -38,7 +39,7 @@ def test_least_squares_agrees_with_numpy_far_from_the_origin(spark):
     assert found.r_squared == pytest.approx(1 - residual / (200 * target.var()))
 
 
-@pytest.mark.parametrize("redundant", [lambda a: 0.3 * a + 1, lambda a: np.full_like(a, 0.1)], ids=["collinear", "constant"])
+@pytest.mark.parametrize("redundant", [lambda a: 0.3 * a + 1, lambda a: 0 * a + 0.1], ids=["collinear", "constant"])
 def test_a_redundant_feature_is_reported_and_leaves_the_fitted_values_right(spark, redundant):
     a, c, noise = np.random.default_rng(4).normal(size=(3, 50))
     features, target = np.column_stack([a, redundant(a), c]), a + 2 * c + noise
@@ -55,7 +56,8 @@ def test_tip_regression_recovers_a_planted_effect_and_blanks_what_is_undefined(s
     def tipped(number, pickup, fleet, surcharge, tip=None):
         fare = 10.0 + number
         tip = 1 + 0.2 * fare - 0.4 * surcharge if tip is None else tip
-        return trip(pickup, fleet=fleet, fare=fare, trip_distance=1.0 + number % 3, congestion_surcharge=surcharge, tip_amount=tip)
+        amounts = {"fare": fare, "congestion_surcharge": surcharge, "tip_amount": tip}
+        return trip(pickup, fleet=fleet, trip_distance=1.0 + number % 3, **amounts)
 
     trips = [tipped(n, "2025-02-01", "yellow", 2.5 * (n % 2)) for n in range(11)]
     trips += [tipped(n, "2024-02-01", "yellow", 2.5) for n in range(11)]
@@ -71,5 +73,6 @@ def test_tip_regression_recovers_a_planted_effect_and_blanks_what_is_undefined(s
 
 
 def test_fare_residuals_exist_even_if_all_trips_have_one_length(spark):
-    residuals = vendor_fare_residuals(trips_frame(spark, [trip(vendor_id=None, fare=10.0), trip(vendor_id=1, fare=30.0)]))
+    trips = [trip(vendor_id=None, fare=10.0), trip(vendor_id=1, fare=30.0)]
+    residuals = vendor_fare_residuals(trips_frame(spark, trips))
     assert set(tuples(residuals)) == {(None, 1, 10.0, 20.0, 0.5), (1, 1, 30.0, 20.0, 1.5)}

@@ -16,7 +16,8 @@ def test_a_summary_joins_alike_whether_or_not_it_fits_a_broadcast(spark, how, ma
 @pytest.mark.parametrize("max_inline_ids", [0, 100], ids=["joined", "inline"])
 @pytest.mark.parametrize("members", [[4, 4, None, -(2**63)], []])
 def test_membership_is_null_for_an_unknown_location(spark, max_inline_ids, members):
-    places = LocationSet.from_table(frame(spark, "locationid bigint", [(member,) for member in members]), max_inline_ids)
+    table = frame(spark, "locationid bigint", [(member,) for member in members])
+    places = LocationSet.from_table(table, max_inline_ids)
     marked = places.mark(frame(spark, "place bigint", [(4,), (5,), (None,)]), {"place": "member"})
     assert_rows(marked, [(4, bool(members)), (5, False), (None, None)])
 

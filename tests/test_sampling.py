@@ -75,6 +75,7 @@ def test_each_vendor_gets_up_to_fifty_ghosts_that_stand_for_all(spark, request,
 
     assert not Counter((row[0], *row[3:]) for row in sample) - Counter(flagged)
     assert Counter(row[:3] for row in sample) == {
-        (vendor, count, count / min(count, 50)): min(count, 50) for vendor, count in Counter(row[0] for row in flagged).items()
+        (vendor, count, count / min(count, 50)): min(count, 50)
+        for vendor, count in Counter(row[0] for row in flagged).items()
     }
     assert_rows(vendor_audit_sample(spark, data_dir), sample)

@@ -86,7 +86,7 @@ def test_resent_trips_count_once_even_across_a_crash(spark, inbox, awkward_dir,
 def test_a_late_ghost_joins_two_bursts_across_the_turn_of_a_month(spark, inbox, output_dir):
     def bursts_after(*pickups):
         inbox.deliver_trips(*(trip(pickup, trip_distance=0.0, vendor_id=None) for pickup in pickups))
-        return jobs.stream_ghost_bursts(spark, inbox.folder, output_dir).select("first_pickup", "last_pickup", "ghost_count")
+        return jobs.stream_ghost_bursts(spark, inbox.folder, output_dir).drop("vendor_id", "pickup_loc")
 
     first, second = at("2025-01-31 22:30"), at("2025-01-31 23:30")
     third, too_late = at("2025-02-01 01:30"), at("2025-02-01 02:30:00.000001")
@@ -103,9 +103,18 @@ def test_a_file_with_an_old_modification_time_is_not_overlooked(spark, inbox, ou
     assert jobs.stream_trip_ingest(spark, inbox.folder, output_dir).count() == 2
 
 
+def test_a_stateful_job_leaves_the_sessions_settings_as_they_were(spark, inbox, output_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    inbox.deliver_trips(trip())
+    assert jobs.stream_hourly_compliance(session, inbox.folder, output_dir).count() == 1
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_polling_job_takes_up_files_until_it_is_stopped(spark, inbox, output_dir):
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(jobs.stream_trip_ingest, spark, inbox.folder, output_dir, Pace(poll_every="100 milliseconds"))
+        polling = Pace(poll_every="100 milliseconds")
+        running = pool.submit(jobs.stream_trip_ingest, spark, inbox.folder, output_dir, polling)
         while not spark.streams.active and not running.done():
             time.sleep(0.05)
         (query,) = spark.streams.active

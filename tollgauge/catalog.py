@@ -27,7 +27,23 @@ from tollgauge.plans import (
 )
 from tollgauge.streaming import jobs
 
-TOPICS = (audit, ingest, quality, store, imputation, trips, ghosts, fares, leakage, revenue, volume, speed, demand, tips, jobs)
+TOPICS = (
+    audit,
+    ingest,
+    quality,
+    store,
+    imputation,
+    trips,
+    ghosts,
+    fares,
+    leakage,
+    revenue,
+    volume,
+    speed,
+    demand,
+    tips,
+    jobs,
+)
 
 _SQL_PACKAGES = ("tollgauge.plans", "tollgauge.streaming")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tollgauge import catalog
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.plans.audit import read_dashboard, read_report
-from tollgauge.session import build_session
+from tollgauge.session import build_session, size_shuffles
 from tollgauge.sources.results import ResultFolder
 
 VIEWS = {"dashboard": read_dashboard, "report": read_report}
@@ -23,7 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--config", type=Path, help="JSON file with audit parameters that differ from the defaults")
     shared.add_argument("--master", help="Spark master, if spark-submit does not set one")
-    shared.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new path instead of showing it")
+    shared.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder, and show nothing")
     shared.add_argument("--rows", type=int, default=20, help="how many rows to show (default: %(default)s)")
 
     parser = argparse.ArgumentParser(prog="tollgauge", description="Audit a road toll from taxi trip records.")
@@ -46,6 +46,7 @@ def _result(options: argparse.Namespace) -> DataFrame:
     spark = build_session(options.master)
     if options.command == "show":
         return VIEWS[options.view](ResultFolder(spark, options.output, config))
+    size_shuffles(spark, options.data)
     query = catalog.queries()[options.query]
     offered = {"output_dir": options.output, "config": config}
     accepted = offered.keys() & inspect.signature(query).parameters.keys()

@@ -46,6 +46,9 @@ class AuditConfig:
     toll_dollars: float = 2.75
     zone_ids: tuple[int, ...] | None = None
 
+    # The zone of the meters' clocks. Only the check for clock changes needs it.
+    time_zone: str = "America/New_York"
+
     # The file years that are compared, and the first and last month of the comparison.
     before_year: int = 2024
     after_year: int = 2025

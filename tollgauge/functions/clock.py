@@ -73,6 +73,19 @@ def add_years(time: str, years: int | Column) -> Column:
     return F.col(time) + F.make_ym_interval(F.lit(years))
 
 
+def minutes_set_back(start: str, end: str, time_zone: str) -> Column:
+    """The minutes by which the clocks of `time_zone` can have been put back between two wall-clock times.
+
+    If both lie in the hour that occurs twice, the start is taken in its first pass and the end in its second.
+    """
+
+    def behind_utc(time: str) -> str:
+        return f"(convert_timezone('{time_zone}', 'UTC', {time}) - ({time}))"
+
+    growth = f"{behind_utc(f'{end} + INTERVAL 1 HOUR')} - {behind_utc(start)}"
+    return F.expr(f"greatest(({growth}) div INTERVAL 1 MINUTE, 0)")
+
+
 def day_name(weekday: str) -> Column:
     """The short English name of a weekday numbered as by `weekday_of`."""
     return F.get(F.lit(list(DAY_NAMES)), weekday)

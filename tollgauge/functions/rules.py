@@ -98,9 +98,14 @@ def from_year(year: int) -> Column:
     return F.expr(f"src_year = {year:d}")
 
 
+def months_late() -> Column:
+    """The calendar months from the pickup to the file that holds the trip; negative for a future pickup."""
+    return F.expr("src_year * 12L + src_month") - (F.year(date_of("pickup_time")) * 12 + month_of("pickup_time"))
+
+
 def in_own_month() -> Column:
     """Picked up in the month that the trip's file is named after."""
-    return (F.year(date_of("pickup_time")) == F.col("src_year")) & (month_of("pickup_time") == F.col("src_month"))
+    return months_late() == 0
 
 
 def leaks() -> Column:

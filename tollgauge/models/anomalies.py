@@ -12,7 +12,7 @@ from tollgauge.operators.relational import join_summary
 from tollgauge.sources.schemas import ROUTE
 from tollgauge.workspace import materialize
 
-# What is compared, on a log scale so that errors are relative. A refund is judged by its size.
+# What is compared, on a log scale so that errors are relative. A refund counts with its size.
 MEASURES = {
     "time": "log1p(IF(duration_min < 0, 0, duration_min))",
     "distance": "log1p(abs(trip_distance))",
@@ -65,7 +65,9 @@ def score_trips(trips: DataFrame, config: AuditConfig = DEFAULTS, suspect_above:
     """
     values = {f"{name}_value": F.expr(value) for name, value in MEASURES.items()}
     measured = trip_metrics(trips).withColumns({**values, "is_ghost": rules.is_ghost(config.ghost)})
-    usable = F.expr("NOT is_ghost AND fare > 0 AND total_amount > 0 AND pickup_loc IS NOT NULL AND dropoff_loc IS NOT NULL")
+    usable = F.expr(
+        "NOT is_ghost AND fare > 0 AND total_amount > 0 AND pickup_loc IS NOT NULL AND dropoff_loc IS NOT NULL"
+    )
     measured = measured.withColumn("is_typical", (usable & rules.is_plausible(config.plausible)).eqNullSafe(True))
 
     routes = materialize(

@@ -17,13 +17,16 @@ from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.schemas import ROUTE
 from tollgauge.workspace import materialize
 
+CELLS_PER_TASK = 100_000
 SOLVER_TOLERANCE = 1e-9
 
 # The effect is undetermined if routes and days explain all but this fraction of the treatment.
 UNDETERMINED_BELOW = 1e-9
 
 
-def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
     """Solve `multiply(x) = goal` for a positive semi-definite map whose diagonal is near `scale`."""
     solution, residual = np.zeros_like(goal), goal.copy()
     direction = residual / scale
@@ -59,7 +62,8 @@ def _fit(cells: DataFrame) -> dict[str, float | None]:
     days = _daily_sums(
         cells,
         trips="trips",
-        routes="int(opens_route)",
+        routes="route_share",
+        diagonal="trips * (1 - route_share)",
         treatment="trips * treatment",
         outcome="trips * outcome",
         square="trips * treatment * treatment",
@@ -71,13 +75,14 @@ def _fit(cells: DataFrame) -> dict[str, float | None]:
         shifted = cells.join(per_day, "day").withColumn("shift", _within_route("shift"))
         return _daily_sums(shifted, shift="trips * shift")["shift"]
 
-    explained = _conjugate_gradients(normal_matrix_times, days["treatment"], days["trips"])
+    scale = np.where(days["diagonal"] > 0, days["diagonal"], 1.0)
+    explained = _conjugate_gradients(normal_matrix_times, days["treatment"], scale)
     variation = days["square"].sum() - explained @ days["treatment"]
     covariation = days["product"].sum() - explained @ days["outcome"]
     determined = variation > UNDETERMINED_BELOW * max(days["square"].sum(), 1.0)
     return {
         "trips": int(days["trips"].sum()),
-        "routes": int(days["routes"].sum()),
+        "routes": round(days["routes"].sum()),
         "days": len(days["day"]),
         "effect": float(covariation / variation) if determined else None,
     }
@@ -97,11 +102,13 @@ def toll_speed_effect(trips: DataFrame, zone: LocationSet, config: AuditConfig =
         F.expr("avg(ln(speed_mph)) AS outcome"),
         F.avg((rules.after_toll(config) & rules.ends_in_zone()).cast("int")).alias("treatment"),
     )
-    within = materialize(cells).withColumns(
+    cells = materialize(cells)
+    # Cached by route, the cells go through every step of the solver without being shuffled again.
+    within = cells.repartition(cells.count() // CELLS_PER_TASK + 1, *ROUTE).withColumns(
         {
             "outcome": _within_route("outcome"),
             "treatment": _within_route("treatment"),
-            "opens_route": F.col("day") == F.min("day").over(Window.partitionBy(*ROUTE)),
+            "route_share": F.col("trips") / F.sum("trips").over(Window.partitionBy(*ROUTE)),
         }
     )
     within.persist()

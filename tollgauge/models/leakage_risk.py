@@ -37,7 +37,8 @@ def _with_features(entering: DataFrame) -> DataFrame:
 
 def fit_leakage_risk(entering: DataFrame) -> PipelineModel:
     """Fit a logistic regression to the trips, counted per combination of features and outcome."""
-    cells = _with_features(entering).groupBy(*FEATURES, F.expr("double(leaked) AS label")).agg(F.expr("count(*) AS trips"))
+    labelled = _with_features(entering).withColumn("label", F.expr("double(leaked)"))
+    cells = labelled.groupBy(*FEATURES, "label").agg(F.expr("count(*) AS trips"))
     # One featureless trip of each outcome keeps the fit finite when the data has only one, or none.
     prior = entering.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS trips")
     training = materialize(union_by_name([cells, prior]))

@@ -56,14 +56,16 @@ def _price_elasticity(hourly: DataFrame, config: AuditConfig) -> DataFrame:
         F.expr(f"sum(fares) FILTER (WHERE {tolled}) AS fares"),
     )
     counts = ("zone_now", "zone_then", "control_now", "control_then")
-    totals = pairs.dropna(subset=counts).selectExpr(*(f"nullifzero(sum({name})) AS {name}" for name in (*counts, "fares")))
+    sums = (f"nullifzero(sum({name})) AS {name}" for name in (*counts, "fares"))
+    totals = pairs.dropna(subset=counts).selectExpr(*sums)
     evidence = totals.selectExpr(
         f"log1p({config.toll_dollars}D * zone_now / fares) AS price_step",
         "ln(zone_now / zone_then) - ln(control_now / control_then) AS demand_step",
         f"{' + '.join(f'1 / {name}' for name in counts)} AS variance",
     )
     prior_weight = f"variance / {PRIOR_ELASTICITY_VARIANCE}D"
-    weighed = f"(price_step * demand_step + {PRIOR_ELASTICITY}D * {prior_weight}) / (pow(price_step, 2) + {prior_weight})"
+    pull = f"price_step * demand_step + {PRIOR_ELASTICITY}D * {prior_weight}"
+    weighed = f"({pull}) / (pow(price_step, 2) + {prior_weight})"
     return evidence.selectExpr(f"least(coalesce({weighed}, {PRIOR_ELASTICITY}D), 0)")
 
 
@@ -72,9 +74,14 @@ def _demand_by_rain(hourly: DataFrame, weather: DataFrame) -> DataFrame:
     level = rules.first_match({name: F.expr(test) for name, test in RAIN_LEVELS.items()}, "unknown")
     days = hourly.groupBy("date").agg(F.expr("sum(trips) AS trips")).join(weather, "date", "left")
     # A rainy Sunday is measured against other Sundays, so that the weekday does not pass for rain.
-    days = days.select("date", level.alias("rain_level"), F.expr("avg(trips) OVER (PARTITION BY weekday(date)) AS usual"))
+    usual = F.expr("avg(trips) OVER (PARTITION BY weekday(date))")
+    days = days.select("date", level.alias("rain_level"), usual.alias("usual"))
     levels = days.groupBy("rain_level").agg(F.expr("count(*) AS days"), F.expr("sum(usual) AS usual"))
-    seen = hourly.join(days, "date").groupBy("hour", "rain_level").agg(F.expr("sum(trips) AS trips"), F.expr("sum(fares) AS fares"))
+    seen = (
+        hourly.join(days, "date")
+        .groupBy("hour", "rain_level")
+        .agg(F.expr("sum(trips) AS trips"), F.expr("sum(fares) AS fares"))
+    )
 
     hours = hourly.sparkSession.range(24, numPartitions=1).selectExpr("int(id) AS hour")
     cells = hours.withColumn("rain_level", F.explode(F.lit([*RAIN_LEVELS, "unknown"])))
@@ -119,7 +126,9 @@ def recommend_tolls(
     demand = _demand_by_rain(hourly.where(f"date >= DATE '{config.toll_start}'"), weather).withColumns(
         {
             "price_elasticity": _price_elasticity(hourly, config).scalar(),
-            "usual_load": F.expr("try_divide(sum(days * pow(expected_trips, 2)) OVER (), sum(days * expected_trips) OVER ())"),
+            "usual_load": F.expr(
+                "try_divide(sum(days * pow(expected_trips, 2)) OVER (), sum(days * expected_trips) OVER ())"
+            ),
         }
     )
     today = f"{config.toll_dollars}D"

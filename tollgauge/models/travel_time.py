@@ -57,7 +57,9 @@ def fit_travel_time(plausible: DataFrame) -> TravelTimeModel | None:
         StringIndexer(inputCols=CATEGORIES, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexes, outputCols=dummies),
         VectorAssembler(inputCols=[*MEASURES, *dummies], outputCol="features"),
-        LinearRegression(labelCol="log_minutes", weightCol="trips", regParam=PRIOR_TRIPS / trips, standardization=False),
+        LinearRegression(
+            labelCol="log_minutes", weightCol="trips", regParam=PRIOR_TRIPS / trips, standardization=False
+        ),
     ]
     indexer, *_, regression = Pipeline(stages=stages).fit(cells).stages
     coefficients = iter(regression.coefficients.toArray().tolist())

@@ -75,4 +75,6 @@ def daily_peaks(trips: DataFrame, max_slot_events: int = MAX_SLOT_EVENTS) -> Dat
     moments = _split(events, slots, width, F.col("time"))
     place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("closing"), "slot"))
     peaks = moments.withColumn("place", place).where("place = 1")
-    return peaks.selectExpr("date(slot) AS date", "day_pickups AS pickups", "closing AS peak_trips", "slot AS peak_time")
+    return peaks.selectExpr(
+        "date(slot) AS date", "day_pickups AS pickups", "closing AS peak_trips", "slot AS peak_time"
+    )

@@ -16,16 +16,16 @@ from tollgauge.workspace import materialize
 YEAR_OF_WEEKS = 364
 
 
-def daily_trips(trips: DataFrame) -> DataFrame:
-    """The number of trips per pickup date that occurs. Trips without a pickup time have a null date."""
-    return trips.groupBy(date_of("pickup_time").alias("date")).agg(F.expr("count(*) AS trips"))
+def daily_trips(trips: DataFrame, *keys: str) -> DataFrame:
+    """The number of trips per pickup date that occurs, and per `keys`. Undated trips have a null date."""
+    return trips.groupBy(*keys, date_of("pickup_time").alias("date")).agg(F.expr("count(*) AS trips"))
 
 
 def weekly_year_on_year(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """For every pickup location and date of the toll's year, its last seven days against a year before."""
     first, last = date(config.after_year, 1, 1), date(config.after_year, 12, 31)
     dated = trips.dropna(subset=["pickup_time", "pickup_loc"])
-    counts = materialize(dated.groupBy("pickup_loc", date_of("pickup_time").alias("date")).agg(F.expr("count(*) AS trips")))
+    counts = materialize(daily_trips(dated, "pickup_loc"))
 
     needed_dates = each_date(first - timedelta(days=YEAR_OF_WEEKS + 6), last)
     calendar = counts.select("pickup_loc").distinct().withColumn("date", needed_dates)

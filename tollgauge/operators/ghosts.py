@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
 from tollgauge.functions.arithmetic import sum_or_zero
+from tollgauge.functions.clock import minutes_set_back
 from tollgauge.operators.populations import mark_zone, trip_metrics
 from tollgauge.operators.relational import top_k
 from tollgauge.operators.sampling import sample_per_group
@@ -37,6 +38,17 @@ def without_ghosts(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFram
     return trip_metrics(trips).where(~rules.is_ghost(config.ghost)).selectExpr(*trips.columns)
 
 
+def clock_change_ghosts(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """The ghosts that break no rule once the hour by which the clocks went back is added to their time.
+
+    On that night an honest trip can end before it starts. `elapsed_min` is the duration with that hour.
+    """
+    flagged = ghost_audit(trips, config).withColumnRenamed("duration_min", "recorded_min")
+    elapsed = F.col("recorded_min") + minutes_set_back("pickup_time", "dropoff_time", config.time_zone)
+    cleared = flagged.withColumn("duration_min", elapsed).where(~rules.is_ghost(config.ghost))
+    return cleared.selectExpr(*trips.columns, "fraud_flag", "recorded_min", "duration_min AS elapsed_min")
+
+
 def ghost_count(ghosts: DataFrame) -> DataFrame:
     """One row with the number of entries in an audit log."""
     return ghosts.selectExpr("count(fraud_flag) AS ghost_count")

@@ -66,7 +66,8 @@ def _walker_moves(edges: DataFrame, graph: Sequence[str], damping: float) -> Dat
     leaving = Window.partitionBy(*graph, "src")
     follow = edges.select(*graph, "src", "dst", damping * F.col("weight") / F.sum("weight").over(leaving))
 
-    ends = edges.selectExpr(*graph, "inline(array(struct(src AS node, true AS exits), struct(dst AS node, false AS exits)))")
+    both_ends = "inline(array(struct(src AS node, true AS exits), struct(dst AS node, false AS exits)))"
+    ends = edges.selectExpr(*graph, both_ends)
     nodes = ends.groupBy(*graph, "node").agg(F.expr("any(exits) AS exits"))
     sizes = nodes.groupBy(*graph).agg(F.expr("count(*) AS nodes"))
     jump = nodes.selectExpr(*graph, "node", "NULL", f"IF(exits, {1 - damping}D, 1D)")

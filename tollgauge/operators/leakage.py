@@ -37,7 +37,7 @@ def _worst(by_location: DataFrame, k: int, config: AuditConfig) -> DataFrame:
 
 
 def surcharge_leakage(by_location: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
-    """Compliance and leakage of the pickup locations that have enough trips to judge."""
+    """Compliance and leakage of the pickup locations that have enough trips for a reliable rate."""
     return _busy(by_location, config).selectExpr(
         "pickup_loc",
         "entering_trips AS total_trips",
@@ -56,7 +56,13 @@ def leakage_alert(by_location: DataFrame, locations: DataFrame, config: AuditCon
     """The first few locations of `top_leakage`, by name."""
     named = with_location_names(_worst(by_location, config.top_alerts, config), locations, "pickup_loc")
     return named.selectExpr(
-        "position", "pickup_loc", "borough", "zone_name", "entering_trips AS total_trips", "leaked_trips", "leakage_rate"
+        "position",
+        "pickup_loc",
+        "borough",
+        "zone_name",
+        "entering_trips AS total_trips",
+        "leaked_trips",
+        "leakage_rate",
     )
 
 

@@ -24,6 +24,7 @@ def expected_partitions(spark: SparkSession, config: AuditConfig = DEFAULTS) ->
     """
     donor_years = [year for year, _ in config.donors]
     year, imputed = F.col("src_year"), F.col("src_month") == config.imputed_month
+    analysed = F.when(imputed, year.isin(config.before_year, *donor_years)).otherwise(year.isin(*config.years))
     months = (
         spark.range(1, 13, numPartitions=1)
         .selectExpr("int(id) AS src_month")
@@ -33,7 +34,7 @@ def expected_partitions(spark: SparkSession, config: AuditConfig = DEFAULTS) ->
     return months.select(
         *FILE_KEY,
         F.format_string(PATH_FORMAT, "src_year", "fleet", "src_month").alias("file_path"),
-        F.when(imputed, year.isin(config.before_year, *donor_years)).otherwise(year.isin(*config.years)).alias("for_analysis"),
+        analysed.alias("for_analysis"),
         (~imputed).alias("for_unification"),
     ).where("for_analysis OR for_unification")
 
@@ -64,6 +65,18 @@ def file_inventory(published: DataFrame) -> DataFrame:
     )
 
 
+def publication_lag(trips: DataFrame, max_months: int = 12) -> DataFrame:
+    """Per fleet, the trips by how many months after their own they were published, and the share known by then.
+
+    A trip that is dated after its file, or more than `max_months` before it, has a wrong clock and is left out.
+    """
+    lags = trips.withColumn("months_late", rules.months_late()).where(F.col("months_late").between(0, max_months))
+    counts = lags.groupBy("fleet", "months_late").agg(F.expr("count(*) AS trips"))
+    fleet = Window.partitionBy("fleet")
+    known = F.sum("trips").over(fleet.orderBy("months_late"))
+    return counts.withColumn("known_share", known / F.sum("trips").over(fleet))
+
+
 def with_outcome(trips: DataFrame, known_locations: LocationSet) -> DataFrame:
     """Add `outcome`: the first fault that makes a trip unusable, else 'valid'."""
     marked = known_locations.mark(trips, {"pickup_loc": "pickup_known", "dropoff_loc": "dropoff_known"})

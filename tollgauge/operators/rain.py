@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
-from tollgauge.functions.clock import date_of
+from tollgauge.operators.demand import daily_trips
 from tollgauge.operators.regression import line_fit
 from tollgauge.workspace import materialize
 
@@ -47,7 +47,8 @@ def rain_regression(joined: DataFrame, config: AuditConfig = DEFAULTS) -> DataFr
 def rain_trendline(joined: DataFrame) -> DataFrame:
     """Add each day's `fitted` value on the least-squares line; null unless precipitation varies."""
     line = "regr_intercept(trips, precipitation) OVER () + regr_slope(trips, precipitation) OVER () * precipitation"
-    return joined.withColumn("fitted", F.expr(f"IF(min(precipitation) OVER () < max(precipitation) OVER (), {line}, NULL)"))
+    varies = "min(precipitation) OVER () < max(precipitation) OVER ()"
+    return joined.withColumn("fitted", F.expr(f"IF({varies}, {line}, NULL)"))
 
 
 def wettest_months(daily: DataFrame, weather: DataFrame) -> DataFrame:
@@ -74,8 +75,7 @@ def elasticity_by_location(trips: DataFrame, weather: DataFrame, config: AuditCo
     A location's days without pickups count as 0. They are never generated, because their part in
     each sum follows from their number.
     """
-    counts = trips.groupBy("pickup_loc", date_of("pickup_time").alias("date")).agg(F.expr("count(*) AS trips"))
-    counts = materialize(complete_days(trips_with_weather(counts, weather)))
+    counts = materialize(complete_days(trips_with_weather(daily_trips(trips, "pickup_loc"), weather)))
     rain = counts.select("date", "precipitation").distinct().agg(
         F.expr(
             "struct(count(*) AS days, avg(precipitation) AS mean,"

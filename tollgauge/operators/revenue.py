@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from tollgauge.operators.graph import both_directions
 from tollgauge.operators.populations import mark_zone
 from tollgauge.operators.relational import with_location_names
 from tollgauge.sources.locations import LocationSet
-from tollgauge.sources.schemas import FILE_KEY, ROUTE, blank
+from tollgauge.sources.schemas import FILE_KEY, OTHER_CHARGES, ROUTE, blank
+
+# The surcharge that each fleet's meters add, in dollars.
+FLEET_TOLLS = {"yellow": 2.50, "green": 2.75}
 
 
 def takings() -> list[Column]:
@@ -44,7 +49,8 @@ def revenue_rollup(tolled: DataFrame, locations: DataFrame) -> DataFrame:
     totals = padded.rollup("fleet", "src_month", "borough").agg(
         F.expr(f"{level} AS level"), sum_or_zero("trips").alias("trips"), sum_or_zero("revenue").alias("revenue")
     )
-    return totals.select("level", "fleet", "src_month", "borough", "trips", "revenue").where("trips > 0 OR level = 'total'")
+    real = totals.where("trips > 0 OR level = 'total'")
+    return real.select("level", "fleet", "src_month", "borough", "trips", "revenue")
 
 
 def daily_file_totals(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -56,6 +62,38 @@ def daily_file_totals(trips: DataFrame, zone: LocationSet, config: AuditConfig =
     )
 
 
+def billing_check(
+    trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS, tolls: Mapping[str, float] = FLEET_TOLLS
+) -> DataFrame:
+    """Per fleet and vendor, the paid trips since the toll began whose bill and surcharge disagree.
+
+    What a passenger was billed for the toll is the total less all other amounts. A toll is
+    `unrecorded` if a zone trip was billed one but shows none, so that it passes for leakage although
+    somebody holds the money. It is `unbilled` if it was recorded but left out of the total, and
+    `unowed` if it was recorded on a trip with both ends outside the zone.
+    """
+    other_charges = " + ".join(f"zeroifnull({name})" for name in OTHER_CHARGES)
+    fleet_tolls = " ".join(f"WHEN '{fleet}' THEN {toll}D" for fleet, toll in tolls.items())
+    paid = trips.where(rules.after_toll(config)).where("fare > 0 AND total_amount IS NOT NULL")
+    bills = mark_zone(paid, zone).select(
+        "fleet",
+        "vendor_id",
+        rules.touches_zone().alias("owed"),
+        F.expr(f"CASE fleet {fleet_tolls} END AS toll"),
+        F.expr("congestion_surcharge AS recorded"),
+        F.expr(f"rint(100 * (total_amount - fare - ({other_charges}))) / 100 AS billed"),
+    )
+    faults = {
+        "unrecorded": "IF(owed AND recorded <= 0 AND billed >= toll, toll, NULL)",
+        "unbilled": "IF(recorded > 0 AND billed <= 0, recorded, NULL)",
+        "unowed": "IF(recorded > 0 AND NOT owed, recorded, NULL)",
+    }
+    totals = [F.expr("count(*) AS trips")]
+    for fault, dollars in faults.items():
+        totals += [F.expr(f"count({dollars}) AS {fault}_trips"), sum_or_zero(F.expr(dollars)).alias(f"{fault}_dollars")]
+    return bills.groupBy("fleet", "vendor_id").agg(*totals)
+
+
 def rain_discount_cost(
     tolled: DataFrame, weather: DataFrame, above_mm: float = 10.0, discount: float = 1.0
 ) -> DataFrame:

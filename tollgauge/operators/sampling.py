@@ -38,7 +38,8 @@ def _is_balanced(rows: DataFrame, chance: Column, is_drawn: Column, strata: Mapp
         F.sum(is_drawn.cast("int") - chance).alias("excess"), F.sum(chance * (1 - chance)).alias("variance")
     )
     margins = cells.groupingSets([[], *([name] for name in strata)], *strata) if strata else cells.groupBy()
-    return margins.agg(F.expr(f"abs(sum(excess)) > {BALANCE_LIMIT} * sqrt(sum(variance)) + 1 AS strays")).where("strays").isEmpty()
+    strays = F.expr(f"abs(sum(excess)) > {BALANCE_LIMIT} * sqrt(sum(variance)) + 1 AS strays")
+    return margins.agg(strays).where("strays").isEmpty()
 
 
 def bernoulli_sample(

@@ -64,7 +64,9 @@ def speed_change(grid: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     return _change_per_period(grid, {"all": "true"}, config).drop("period")
 
 
-def peak_hour_change(grid: DataFrame, config: AuditConfig = DEFAULTS, peak_hours: Sequence[int] = PEAK_HOURS) -> DataFrame:
+def peak_hour_change(
+    grid: DataFrame, config: AuditConfig = DEFAULTS, peak_hours: Sequence[int] = PEAK_HOURS
+) -> DataFrame:
     """`speed_change` for the 'peak' hours and for the 'off_peak' ones."""
     peak = f"hour IN ({', '.join(map(str, peak_hours))})"
     return _change_per_period(grid, {"peak": peak, "off_peak": f"NOT {peak}"}, config)
@@ -131,8 +133,9 @@ def speed_change_interval(
     daily = measured.groupBy("src_year", date_of("pickup_time").alias("date")).agg(
         F.expr("count(*) AS trips"), F.expr("sum(speed_mph) AS speeds")
     )
-    year = Window.partitionBy("src_year")
-    days = materialize(daily.withColumns({"day": F.row_number().over(year.orderBy("date")), "days": F.count("*").over(year)}))
+    same_year = Window.partitionBy("src_year")
+    numbers = {"day": F.row_number().over(same_year.orderBy("date")), "days": F.count("*").over(same_year)}
+    days = materialize(daily.withColumns(numbers))
 
     before, after = (
         F.expr(f"sum(speeds) FILTER (WHERE src_year = {year}) / sum(trips) FILTER (WHERE src_year = {year})")
@@ -148,5 +151,7 @@ def speed_change_interval(
     tail = (1 - confidence) / 2
     return side_by_side(
         days.agg(*(F.expr(f"count_if(src_year = {year}) AS days_{year}") for year in config.years), delta),
-        deltas.agg(F.percentile("delta", tail).alias("lower_bound"), F.percentile("delta", 1 - tail).alias("upper_bound")),
+        deltas.selectExpr(
+            f"percentile(delta, {tail}D) AS lower_bound", f"percentile(delta, {1 - tail}D) AS upper_bound"
+        ),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,16 @@ from tollgauge.operators.volume import adds_to_zone_volume
 from tollgauge.sources.layouts import union_by_name
 from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.results import ELASTICITY_LABELS
-from tollgauge.workspace import materialize
 
 
-def headline_totals(trips: DataFrame, zone: LocationSet, key: str, config: AuditConfig = DEFAULTS) -> DataFrame:
-    """Per `key`, the audited year's trips, ghosts and revenue and both zone volumes, from one pass."""
+def headline_totals(
+    trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS, also_by: Sequence[str] = ()
+) -> DataFrame:
+    """Per vendor, the audited year's trips, ghosts and revenue and both zone volumes, from one pass."""
     audited = rules.from_year(config.after_year)
     return (
         mark_zone(trip_metrics(compared_trips(trips, config)), zone)
-        .groupBy(key)
+        .groupBy("vendor_id", *also_by)
         .agg(
             F.count_if(audited).alias(f"trips_{config.after_year}"),
             F.count_if(audited & rules.is_ghost(config.ghost)).alias("ghost_count"),
@@ -34,21 +37,24 @@ def headline_totals(trips: DataFrame, zone: LocationSet, key: str, config: Audit
     )
 
 
-def ghost_summary(by_vendor: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
+def ghost_summary(totals: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """One record with the sum of the vendors' `ghost_count`, and the `suspicious_vendors` that have most."""
+    by_vendor = totals.groupBy("vendor_id").agg(F.expr("sum(ghost_count) AS ghost_count"))
     return side_by_side(
-        by_vendor.selectExpr("zeroifnull(sum(ghost_count)) AS ghost_count"),
+        totals.selectExpr("zeroifnull(sum(ghost_count)) AS ghost_count"),
         as_list(top_ghost_vendors(by_vendor, config), "struct(vendor_id, ghost_count)", "suspicious_vendors"),
     )
 
 
-def impact_summary(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS) -> DataFrame:
-    """One record with the revenue, the change in zone volume, the ghosts and the vendors with most."""
-    by_vendor = materialize(headline_totals(trips, zone, "vendor_id", config))
+def impact_summary(totals: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """One record with revenue, change in zone volume, ghosts and suspect vendors.
+
+    `totals` is the result of `headline_totals`. It is read several times, so materialize it first.
+    """
     volumes = [f"q1_{year}_vol" for year in config.years]
     sums = (f"zeroifnull(sum({name})) AS {name}" for name in (f"revenue_{config.after_year}", *volumes))
-    totals = by_vendor.selectExpr(*sums).withColumn("q1_pct_change", pct_change(*volumes))
-    return side_by_side(totals, ghost_summary(by_vendor, config))
+    takings = totals.selectExpr(*sums).withColumn("q1_pct_change", pct_change(*volumes))
+    return side_by_side(takings, ghost_summary(totals, config))
 
 
 def year_comparison(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -73,7 +79,10 @@ def report_figures(summary: DataFrame, elasticity: DataFrame, config: AuditConfi
         for position, name in enumerate((f"revenue_{config.after_year}", "ghost_count", "q1_pct_change"), start=1)
     )
     vendors = """transform(suspicious_vendors, (vendor, index) -> struct(
-        'vendors' AS section, index + 1 AS position, string(vendor.vendor_id) AS label, double(vendor.ghost_count) AS value
+        'vendors' AS section,
+        index + 1 AS position,
+        string(vendor.vendor_id) AS label,
+        double(vendor.ghost_count) AS value
     ))"""
     position = F.array_position(F.lit(list(ELASTICITY_LABELS)), F.col("label")).cast("int")
     return union_by_name(

@@ -81,7 +81,8 @@ def tip_loss(trips: DataFrame, locations: DataFrame, config: AuditConfig = DEFAU
 def tip_surcharge_regression(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Per fleet and year, the fit of the recorded tip on fare, distance and surcharge; null if not unique."""
     tipped = plausible_trips(compared_trips(trips, config).where(rules.has_recorded_tip()), config)
-    fits = least_squares(tipped.groupBy("fleet", "src_year"), ["fare", "trip_distance", "congestion_surcharge"], "tip_amount")
+    features = ["fare", "trip_distance", "congestion_surcharge"]
+    fits = least_squares(tipped.groupBy("fleet", "src_year"), features, "tip_amount")
     results = {
         "intercept": "intercept",
         "fare_coef": "coef_fare",

@@ -55,7 +55,8 @@ def _count_names(config: AuditConfig) -> list[str]:
 def _dropoff_counts(trips: DataFrame, config: AuditConfig, *keys: Column | str) -> DataFrame:
     """Per key, each compared year's trips that ended in the compared months of any year."""
     dropoffs = period_filter(compared_trips(trips, config), "dropoff_time", months=config.compared_months)
-    return dropoffs.groupBy(*keys).agg(*(F.expr(f"count_if(src_year = {year}) AS count_{year}") for year in config.years))
+    counts = (F.expr(f"count_if(src_year = {year}) AS count_{year}") for year in config.years)
+    return dropoffs.groupBy(*keys).agg(*counts)
 
 
 def dropoffs_by_location(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -75,10 +76,10 @@ def border_effect(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame
 
 
 def top_border_increases(border: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
-    """The rows of `border_effect` that grew most, among those with a baseline large enough to judge."""
+    """The rows of `border_effect` that grew most, among those with a large enough baseline."""
     before, _ = _count_names(config)
-    judged = border.where(F.col(before) > config.min_location_trips).drop("diff")
-    return top_k(judged, config.top_borders, by="pct_change", tie_break="location_id")
+    established = border.where(F.col(before) > config.min_location_trips).drop("diff")
+    return top_k(established, config.top_borders, by="pct_change", tie_break="location_id")
 
 
 def border_rings(

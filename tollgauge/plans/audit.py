@@ -19,7 +19,6 @@ from tollgauge.operators.relational import side_by_side
 from tollgauge.plans import stages
 from tollgauge.sources.inputs import open_data
 from tollgauge.sources.layouts import conform, default_surcharge, union_by_name
-from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.month_store import ReconciliationError
 from tollgauge.sources.results import ResultFolder
 from tollgauge.sources.schemas import Schema, blank
@@ -32,9 +31,8 @@ def _results(spark: SparkSession, output_dir: str | None, config: AuditConfig) -
     return ResultFolder(spark, output_dir or new_folder(spark, "audit"), config)
 
 
-def _figures_by_origin(trips: DataFrame, zone: LocationSet, config: AuditConfig) -> DataFrame:
-    totals = summary.headline_totals(trips, zone, "donor_year", config)
-    figures = totals.unpivot("donor_year", None, "figure", "value").groupBy("figure")
+def _figures_by_origin(totals: DataFrame) -> DataFrame:
+    figures = totals.drop("vendor_id").unpivot("donor_year", None, "figure", "value").groupBy("figure")
     return figures.agg(
         F.expr("sum(value) FILTER (WHERE donor_year IS NULL) AS given_value"),
         F.expr("sum(value) FILTER (WHERE donor_year IS NOT NULL) AS imputed_value"),
@@ -42,8 +40,11 @@ def _figures_by_origin(trips: DataFrame, zone: LocationSet, config: AuditConfig)
 
 
 def _written_figures(results: ResultFolder) -> DataFrame:
-    trips = results.scan_table("daily_trips").selectExpr(f"zeroifnull(sum(trips)) AS trips_{results.config.after_year}")
-    record = side_by_side(trips, results.scan_summary_json().drop("q1_pct_change", "suspicious_vendors"))
+    record = side_by_side(
+        results.scan_table("daily_trips").selectExpr(f"zeroifnull(sum(trips)) AS trips_{results.config.after_year}"),
+        ghosts.ghost_count(results.scan_table("ghost_trip_audit")),
+        results.scan_summary_json().drop("q1_pct_change", "ghost_count", "suspicious_vendors"),
+    )
     return record.unpivot([], None, "figure", "total_value")
 
 
@@ -58,22 +59,16 @@ def full_audit_run(
     data = open_data(spark, data_dir, config)
     results = _results(spark, output_dir, config)
 
-    stages.report_coverage(data)
-    _, imputed = run_together(
+    *_, imputed = run_together(
         spark,
+        lambda: stages.report_coverage(data),
         lambda: stages.unify_files(data.layouts(), f"{results.path}/unified"),
         lambda: stages.impute_missing_month(data, f"{results.path}/imputed"),
     )
-    trips, zone = default_surcharge(union_by_name([data.trips_as_recorded(), imputed])), data.zone
-    *_, by_origin = run_together(
-        spark,
-        lambda: stages.write_ghost_log(trips, results),
-        lambda: stages.write_impact(trips, zone, results),
-        lambda: stages.write_economics(trips, data.weather(), results),
-        lambda: materialize(_figures_by_origin(trips, zone, config)),
-    )
+    trips = default_surcharge(union_by_name([data.trips_as_recorded(), imputed]))
+    totals = stages.write_results(trips, data, results)
 
-    figures = materialize(by_origin.join(_written_figures(results), "figure", "right").fillna(0))
+    figures = materialize(_figures_by_origin(totals).join(_written_figures(results), "figure", "right").fillna(0))
     for figure, given, from_stand_ins, total in figures.collect():
         if not math.isclose(given + from_stand_ins, total, abs_tol=1e-6):
             raise ReconciliationError(f"{figure} was written as {total}, but the trips give {given + from_stand_ins}")
@@ -138,13 +133,7 @@ def dashboard_figures(
     """Write the audit's results over the given trips, and derive the dashboard's figures from those files."""
     data = open_data(spark, data_dir, config)
     results = _results(spark, output_dir, config)
-    trips, zone = data.trips(), data.zone
-    run_together(
-        spark,
-        lambda: stages.write_ghost_log(trips, results),
-        lambda: stages.write_impact(trips, zone, results),
-        lambda: stages.write_economics(trips, data.weather(), results),
-    )
+    stages.write_results(data.trips(), data, results)
     return read_dashboard(results)
 
 
@@ -163,7 +152,7 @@ def report_figures(
     joined = rain.trips_with_weather(demand.daily_trips(audited_trips(trips, config)), data.weather())
     run_together(
         spark,
-        lambda: results.sink_summary_json(summary.impact_summary(trips, data.zone, config)),
+        lambda: stages.write_summary(trips, data.zone, results),
         lambda: results.sink_elasticity_text(rain.rain_regression(joined, config)),
     )
     return read_report(results)
@@ -172,7 +161,7 @@ def report_figures(
 def impact_summary(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The summary record alone, from one pass over the trips and without writing result files."""
     data = open_data(spark, data_dir, config)
-    return summary.impact_summary(data.trips(), data.zone, config)
+    return summary.impact_summary(materialize(summary.headline_totals(data.trips(), data.zone, config)), config)
 
 
 def year_comparison(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:

@@ -29,7 +29,9 @@ def daily_demand_year_on_year(spark: SparkSession, data_dir: str, config: AuditC
     return demand.weekly_year_on_year(open_data(spark, data_dir, config).trips(), config)
 
 
-def location_demand_forecast(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS, month: int = 11) -> DataFrame:
+def location_demand_forecast(
+    spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS, month: int = 11
+) -> DataFrame:
     """Daily pickups per location for one month of 2025, forecast from the trips before it, beside the real ones."""
     return demand_forecast.forecast_month(open_data(spark, data_dir, config).trips(), config.after_year, month)
 
@@ -38,7 +40,8 @@ def location_demand_clusters(spark: SparkSession, data_dir: str, config: AuditCo
     """Busy pickup locations in four groups by daily rhythm, to pair places inside and outside the zone."""
     data = open_data(spark, data_dir, config)
     clustered = demand_clusters.cluster_profiles(demand_clusters.hourly_profiles(data.trips(), config), config)
-    return data.zone.mark(clustered, {"pickup_loc": "in_zone"}).select("pickup_loc", "in_zone", "trips", "cluster", "distance")
+    marked = data.zone.mark(clustered, {"pickup_loc": "in_zone"})
+    return marked.select("pickup_loc", "in_zone", "trips", "cluster", "distance")
 
 
 def trips_with_weather(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:

@@ -10,7 +10,7 @@ from tollgauge.operators.populations import audited_trips
 from tollgauge.plans import stages
 from tollgauge.sources.inputs import open_data
 from tollgauge.sources.results import ResultFolder
-from tollgauge.sources.schemas import ROUTE
+from tollgauge.sources.schemas import ROUTE, TRIP
 from tollgauge.workspace import new_folder
 
 
@@ -53,6 +53,11 @@ def ghost_effect_on_findings(spark: SparkSession, data_dir: str, config: AuditCo
     return ghosts.effect_on_findings(audited_trips(data.trips(), config), data.zone, config)
 
 
+def clock_change_ghosts(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """The flagged trips of all years that the autumn clock change can explain, so that they prove no fraud."""
+    return ghosts.clock_change_ghosts(open_data(spark, data_dir, config).trips().selectExpr(*TRIP), config)
+
+
 def vendor_monthly_scorecard(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Each vendor's rate of impossible trips month by month, ranked against the other vendors."""
     return ghosts.vendor_scorecard(open_data(spark, data_dir, config).trips(), config)

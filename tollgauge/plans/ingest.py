@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tollgauge.config import DEFAULTS, FLEETS, AuditConfig
 from tollgauge.operators import quality
 from tollgauge.plans import stages
+from tollgauge.sources import files
 from tollgauge.sources.dated_table import DatedTable
 from tollgauge.sources.export_lines import parse_export_lines
 from tollgauge.sources.formats import sink_csv, stored
@@ -86,11 +87,15 @@ def weather_cache_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     given, readings = data.weather(), materialize(weather_from_json(data.table("weather_payloads")))
     cache = DatedTable(spark, f"{folder}/weather_cache", CACHED_WEATHER, dated_by="date")
 
+    def latest_wins(stored_days: DataFrame, new_days: DataFrame) -> DataFrame:
+        return latest_readings(union_by_name([stored_days, new_days]))
+
     def merge() -> None:
-        for changes in (given, readings.dropna(subset=["precipitation"])):
-            cache.apply(changes, lambda stored_days, new_days: latest_readings(union_by_name([stored_days, new_days])))
+        take_in = cache.apply if files.exists(spark, cache.path) else cache.start
+        take_in(given, latest_wins)
+        cache.apply(readings.dropna(subset=["precipitation"]), latest_wins)
 
     run_together(spark, merge, lambda: _report_rejected(readings, folder))
     before = given.selectExpr("date", "precipitation AS given_value", "true AS was_given")
-    action = "CASE WHEN was_given IS NULL THEN 'inserted' WHEN precipitation <=> given_value THEN 'kept' ELSE 'updated' END"
+    action = "IF(was_given, IF(precipitation <=> given_value, 'kept', 'updated'), 'inserted')"
     return cache.read().join(before, "date", "left").selectExpr(*WEATHER, "payload_id", f"{action} AS action")

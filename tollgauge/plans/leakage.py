@@ -78,10 +78,12 @@ def leakage_risk_model(
     entering = _entering(open_data(spark, data_dir, config))
     folder = output_dir or new_folder(spark, "risk")
     model_path = f"{folder}/leakage_risk_model"
-    leakage_risk.fit_leakage_risk(entering.where(f"src_month <= {last_training_month}")).write().overwrite().save(model_path)
+    model = leakage_risk.fit_leakage_risk(entering.where(f"src_month <= {last_training_month}"))
+    model.write().overwrite().save(model_path)
 
     later = entering.where(f"src_month > {last_training_month}")
     scored = leakage_risk.score_leakage_risk(PipelineModel.load(model_path), later)
-    scores = stored(scored.selectExpr("fleet", "vendor_id", "pickup_time", *ROUTE, "leaked", "risk"), f"{folder}/leakage_risk")
+    shown = scored.selectExpr("fleet", "vendor_id", "pickup_time", *ROUTE, "leaked", "risk")
+    scores = stored(shown, f"{folder}/leakage_risk")
     log.info("Quality on the scored months: %s", leakage_risk.risk_quality(scores).first().asDict())
     return scores

@@ -35,9 +35,9 @@ def trip_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
         raw = data.raw_trips(fleet)
         renamed = rename_fleet_columns(raw, fleet)
         check_layout(renamed)
-        judged = quality.with_outcome(renamed, known)
-        valid.append(canonical_trips(judged.where(is_valid), fleet).selectExpr(*FILE_PERIOD, *TRIP))
-        rejected = judged.toDF(*raw.columns, "outcome").where(~is_valid).withColumn("fleet", F.lit(fleet))
+        checked = quality.with_outcome(renamed, known)
+        valid.append(canonical_trips(checked.where(is_valid), fleet).selectExpr(*FILE_PERIOD, *TRIP))
+        rejected = checked.toDF(*raw.columns, "outcome").where(~is_valid).withColumn("fleet", F.lit(fleet))
         quarantines.append(partial(stored, rejected, f"{folder}/quarantine/{fleet}"))
 
     def store_valid() -> DataFrame:
@@ -54,6 +54,11 @@ def column_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.drift_profile(trips.withColumnRenamed("fare", "fare_amount"), PROFILED_COLUMNS)
 
 
+def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late trips are published, which tells how long to wait before a month's figures are final."""
+    return quality.publication_lag(open_data(spark, data_dir).trips_as_recorded())
+
+
 def duplicate_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each distinct trip once, and return those that were published more than once."""
     distinct = quality.distinct_trips(open_data(spark, data_dir).trips())

@@ -26,6 +26,12 @@ def surcharge_revenue_rollup(spark: SparkSession, data_dir: str, config: AuditCo
     return revenue.revenue_rollup(_tolled(data), data.table("zone_lookup"))
 
 
+def surcharge_billing_check(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Per vendor, the tolls that were billed but not recorded, recorded but not billed, or not owed at all."""
+    data = open_data(spark, data_dir, config)
+    return revenue.billing_check(audited_trips(data.trips(), config), data.zone, config)
+
+
 def rain_discount_cost(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Per month, what a dollar off the toll on days with over 10 mm of rain would have cost."""
     data = open_data(spark, data_dir, config)
@@ -35,7 +41,8 @@ def rain_discount_cost(spark: SparkSession, data_dir: str, config: AuditConfig =
 def zone_expansion_candidates(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The locations next to the zone, ranked by the revenue that taking each one in would add."""
     data = open_data(spark, data_dir, config)
-    return revenue.expansion_candidates(audited_trips(data.trips(), config), data.zone, data.table("zone_borders"), config)
+    trips = audited_trips(data.trips(), config)
+    return revenue.expansion_candidates(trips, data.zone, data.table("zone_borders"), config)
 
 
 def weather_toll_schedule(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:

@@ -1,5 +1,7 @@
 WITH audited AS (SELECT * FROM {trip_facts} WHERE src_year = 2025),
-limits AS (SELECT speed_limit, unnest([10, 20, 50]) AS fare_limit FROM unnest([45, 55, 65, 80, 100]) speeds(speed_limit)),
+limits AS (
+    SELECT speed_limit, unnest([10, 20, 50]) AS fare_limit FROM unnest([45, 55, 65, 80, 100]) speeds(speed_limit)
+),
 counts AS (
     SELECT speed_limit, fare_limit,
            (SELECT count(*) FROM audited

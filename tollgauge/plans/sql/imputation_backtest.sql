@@ -13,6 +13,7 @@ counts AS (
     FROM range(1, 32) calendar(day) LEFT JOIN pickups USING (day)
     GROUP BY day
 )
-SELECT date, donor_2023, donor_2024, 0.3::DOUBLE * donor_2023 + 0.7::DOUBLE * donor_2024 AS expected_trips, actual_trips,
+SELECT date, donor_2023, donor_2024,
+       0.3::DOUBLE * donor_2023 + 0.7::DOUBLE * donor_2024 AS expected_trips, actual_trips,
        expected_trips / nullif(actual_trips, 0) AS ratio
 FROM counts

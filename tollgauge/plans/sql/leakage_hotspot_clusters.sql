@@ -2,7 +2,9 @@ WITH RECURSIVE rates AS (
     SELECT pickup_loc, count(*) AS entering, count(*) FILTER (leaks) AS leaked FROM {entering_facts} GROUP BY pickup_loc
 ),
 hot AS (SELECT * FROM rates QUALIFY entering > 100 AND leaked * sum(entering) OVER () > entering * sum(leaked) OVER ()),
-edges(here, there) AS (SELECT locationid, neighbour_id FROM zone_borders UNION SELECT neighbour_id, locationid FROM zone_borders),
+edges(here, there) AS (
+    SELECT locationid, neighbour_id FROM zone_borders UNION SELECT neighbour_id, locationid FROM zone_borders
+),
 reach(pickup_loc, other) AS (
     SELECT pickup_loc, pickup_loc FROM hot
     UNION

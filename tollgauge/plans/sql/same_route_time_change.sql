@@ -1,5 +1,6 @@
 WITH matched AS (
-    SELECT *, avg(minutes) FILTER (src_year = 2024) OVER (PARTITION BY pickup_loc, dropoff_loc, hour(pickup_time)) AS usual
+    SELECT *, avg(minutes) FILTER (src_year = 2024)
+              OVER (PARTITION BY pickup_loc, dropoff_loc, hour(pickup_time)) AS usual
     FROM {speed_facts}
     WHERE pickup_loc IS NOT NULL
     QUALIFY src_year = 2025 AND usual IS NOT NULL

@@ -4,7 +4,8 @@ WITH months AS (
     FROM range(DATE '2023-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) calendar(first_day)
 ),
 expected AS (
-    SELECT *, printf('%d/%s/%s_tripdata_%d-%02d.parquet', src_year, fleet, fleet, src_year, src_month) AS file_path FROM months
+    SELECT *, printf('%d/%s/%s_tripdata_%d-%02d.parquet', src_year, fleet, fleet, src_year, src_month) AS file_path
+    FROM months
 ),
 counts AS (SELECT fleet, src_year, src_month, count(*) AS trips FROM {all_layouts} GROUP BY ALL)
 SELECT fleet, src_year, src_month, file_path, for_analysis, for_unification, size_bytes,

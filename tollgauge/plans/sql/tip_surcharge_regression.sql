@@ -20,7 +20,8 @@ solved AS (
            (ff * (dd * st - dt * ds) - fd * (fd * st - dt * fs) + ft * (fd * ds - dd * fs)) / divisor AS surcharge_coef
     FROM moments
 )
-SELECT fleet, src_year, trips, mean_t - fare_coef * mean_f - distance_coef * mean_d - surcharge_coef * mean_s AS intercept,
+SELECT fleet, src_year, trips,
+       mean_t - fare_coef * mean_f - distance_coef * mean_d - surcharge_coef * mean_s AS intercept,
        fare_coef, distance_coef, surcharge_coef,
        (fare_coef * ft + distance_coef * dt + surcharge_coef * st) / nullif(tt, 0) AS r_squared
 FROM solved

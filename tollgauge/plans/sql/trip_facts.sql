@@ -10,6 +10,7 @@ named AS (
     SELECT fleet, src_year, src_month, vendorid AS vendor_id, pickup_time, dropoff_time,
            pulocationid AS pickup_loc, dolocationid AS dropoff_loc, trip_distance, fare_amount AS fare, total_amount,
            coalesce(congestion_surcharge, 0) AS congestion_surcharge, congestion_surcharge AS recorded_surcharge,
+           list_sum([extra, tip_amount, tolls_amount, airport_fee]) AS other_charges,
            tip_amount, payment_type, ratecodeid, CAST(pickup_time AS DATE) AS date,
            date_diff('minute', date_trunc('minute', pickup_time), date_trunc('minute', dropoff_time)) AS minutes,
            pulocationid IN (SELECT locationid FROM toll_zone) AS pickup_in_zone,

@@ -2,7 +2,8 @@ WITH metered AS (SELECT * FROM {trip_facts} WHERE src_year = 2025 AND plausible
 -- Fit on distance first, then on the part of the minutes that distance does not explain.
 by_distance AS (
     SELECT vendor_id, fare,
-           regr_intercept(fare, trip_distance) OVER () + regr_slope(fare, trip_distance) OVER () * trip_distance AS fitted,
+           regr_intercept(fare, trip_distance) OVER ()
+           + regr_slope(fare, trip_distance) OVER () * trip_distance AS fitted,
            minutes - regr_intercept(minutes, trip_distance) OVER ()
                    - regr_slope(minutes, trip_distance) OVER () * trip_distance AS extra_minutes
     FROM metered

@@ -10,7 +10,9 @@ arrays AS (
 usable AS MATERIALIZED (
     SELECT * FROM arrays
     WHERE len(days) = len(amounts)
-      AND len(days) = len([day FOR day IN days IF regexp_full_match(day, '\d{4}-\d\d-\d\d') AND year(TRY_CAST(day AS DATE)) > 0])
+      AND len(days) = len([
+          day FOR day IN days IF regexp_full_match(day, '\d{4}-\d\d-\d\d') AND year(TRY_CAST(day AS DATE)) > 0
+      ])
       AND list_has_all(['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'], kinds)
 )
 SELECT payload_id, unnest(range(len(days)))::INT AS position, 'ok' AS status,

@@ -21,7 +21,7 @@ from tollgauge.sources.inputs import AuditData
 from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.month_store import Edition, Month, MonthStore, latest_editions
 from tollgauge.sources.results import ResultFolder
-from tollgauge.sources.schemas import FILE_PERIOD, TRIP, TRIP_DETAILS, UNIFIED, blank
+from tollgauge.sources.schemas import CANONICAL_TRIP, UNIFIED, blank
 from tollgauge.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,8 @@ def unify_files(published: Sequence[layouts.Layout], path: str) -> list[Export]:
     outcomes = layouts.union_by_name(checks).groupBy(*EXPORT_KEY).agg(F.count("*"), F.max("fault"))
     exports = sorted(Export(*row) for row in outcomes.collect())
     if usable:
-        sink_csv(layouts.union_by_name(usable).where(_in_written(exports)), path, list(EXPORT_KEY), keep_other_partitions=True)
+        convertible = layouts.union_by_name(usable).where(_in_written(exports))
+        sink_csv(convertible, path, list(EXPORT_KEY), keep_other_partitions=True)
     for year, fleet, trips, fault in exports:
         if fault:
             log.error("No export of %s %d: %s", fleet, year, fault)
@@ -111,7 +112,8 @@ def impute_missing_month(data: AuditData, path: str) -> DataFrame:
 
     def impute(target: Month) -> DataFrame:
         fleet = target.fleet
-        rows = impute_month(data.raw_trips(fleet), config, layouts.time_columns(fleet)).withColumn("fleet", F.lit(fleet))
+        raw = data.raw_trips(fleet).withColumn("fleet", F.lit(fleet))
+        rows = impute_month(raw, config, layouts.time_columns(fleet))
         store = MonthStore(spark, f"{path}/{fleet}", dict(rows.dtypes))
         store.replace(rows, store.due([Edition(target, imputed=True)]))
         return layouts.canonical_trips(store.read(), fleet, keep=["donor_year"])
@@ -120,7 +122,7 @@ def impute_missing_month(data: AuditData, path: str) -> DataFrame:
     published = {edition.month for edition in latest_editions(candidates)}
     targets = filter(None, (month_to_impute(fleet, published, config) for fleet in FLEETS))
     stand_ins = run_together(spark, *(partial(impute, target) for target in targets))
-    return layouts.union_by_name(stand_ins or [blank(spark, {**FILE_PERIOD, **TRIP, **TRIP_DETAILS, "donor_year": "int"})])
+    return layouts.union_by_name(stand_ins or [blank(spark, {**CANONICAL_TRIP, "donor_year": "int"})])
 
 
 def write_ghost_log(trips: DataFrame, results: ResultFolder) -> None:
@@ -132,22 +134,32 @@ def write_ghost_log(trips: DataFrame, results: ResultFolder) -> None:
     log.info("Flagged %d trips; most by vendor: %s", total, dict(vendors))
 
 
-def write_impact(trips: DataFrame, zone: LocationSet, results: ResultFolder) -> None:
-    """Write the summary record, the worst leakage, the velocity grid and the border effect."""
+def write_summary(trips: DataFrame, zone: LocationSet, results: ResultFolder) -> DataFrame:
+    """Write the summary record, and return the totals behind it: per vendor and, if any, per `donor_year`."""
+    origin = [name for name in trips.columns if name == "donor_year"]
+    totals = materialize(summary.headline_totals(trips, zone, results.config, also_by=origin))
+    results.sink_summary_json(summary.impact_summary(totals, results.config))
+    return totals
+
+
+def write_impact(trips: DataFrame, zone: LocationSet, results: ResultFolder) -> DataFrame:
+    """Write the worst leakage, the velocity grid and the border effect, alongside `write_summary`."""
     config = results.config
     traffic = trips.where(F.col("fleet").isin(*config.traffic_fleets))
 
-    def top_leakage() -> DataFrame:
-        entering = entering_trips(audited_trips(trips, config), zone, config)
-        return leakage.top_leakage(leakage.leakage_by_location(entering), config)
+    def write_leakage() -> None:
+        by_location = leakage.leakage_by_location(entering_trips(audited_trips(trips, config), zone, config))
+        results.sink_table("top_leakage", leakage.top_leakage(by_location, config))
 
-    run_together(
-        results.spark,
-        lambda: results.sink_summary_json(summary.impact_summary(trips, zone, config)),
-        lambda: results.sink_table("top_leakage", top_leakage()),
-        lambda: results.sink_table("velocity_grid", speed.velocity_grid(speed.speed_population(traffic, zone, config))),
-        lambda: results.sink_table("border_effect", volume.border_effect(traffic, config)),
-    )
+    def write_velocity() -> None:
+        results.sink_table("velocity_grid", speed.velocity_grid(speed.speed_population(traffic, zone, config)))
+
+    def write_borders() -> None:
+        results.sink_table("border_effect", volume.border_effect(traffic, config))
+
+    writes = (partial(write_summary, trips, zone, results), write_leakage, write_velocity, write_borders)
+    totals, *_ = run_together(results.spark, *writes)
+    return totals
 
 
 def write_economics(trips: DataFrame, weather: DataFrame, results: ResultFolder) -> DataFrame:
@@ -168,3 +180,14 @@ def write_economics(trips: DataFrame, weather: DataFrame, results: ResultFolder)
         lambda: results.sink_table("weather", weather),
     )
     return fit
+
+
+def write_results(trips: DataFrame, data: AuditData, results: ResultFolder) -> DataFrame:
+    """Run the ghost, impact and economics stages side by side, and return what `write_summary` does."""
+    totals, *_ = run_together(
+        results.spark,
+        lambda: write_impact(trips, data.zone, results),
+        lambda: write_ghost_log(trips, results),
+        lambda: write_economics(trips, data.weather(), results),
+    )
+    return totals

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
+from tollgauge.functions import rules
 from tollgauge.functions.arithmetic import sum_or_zero
-from tollgauge.functions.clock import date_of
 from tollgauge.operators import quality, revenue
 from tollgauge.sources.inputs import open_data
 from tollgauge.sources.layouts import default_surcharge, union_by_name
@@ -37,13 +37,12 @@ def trip_store_backfill(
     """
     store = trip_store(spark, output_dir)
     store.merge(open_data(spark, data_dir).trips(legacy=True), months_per_commit)
-    months_off = F.expr("(year(date) - src_year) * 12L + month(date) - src_month")
-    dated = store.read().withColumn("date", date_of("pickup_time")).withColumn("months_off", months_off)
+    dated = store.read().withColumn("months_late", rules.months_late())
     return dated.groupBy(*FILE_KEY).agg(
         F.expr("count(*) AS trips"),
-        F.expr("count_if(months_off < 0) AS early_rows"),
-        F.expr("count_if(months_off > 0) AS future_rows"),
-        F.expr("count_if(months_off IS NULL) AS undated_rows"),
+        F.expr("count_if(months_late > 0) AS early_rows"),
+        F.expr("count_if(months_late < 0) AS future_rows"),
+        F.expr("count_if(months_late IS NULL) AS undated_rows"),
         *_control_totals(),
     )
 
@@ -61,7 +60,7 @@ def reissued_month_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     before = quality.trips_per_file(originals).withColumnRenamed("trips", "trips_before")
     return now.join(before, list(FILE_KEY), "left").selectExpr(
         *FILE_PERIOD,
-        "CASE WHEN delivered_at IS NULL THEN 'kept' WHEN trips_before > 0 THEN 'replaced' ELSE 'inserted' END AS action",
+        "IF(delivered_at IS NULL, 'kept', IF(trips_before > 0, 'replaced', 'inserted')) AS action",
         "delivered_at",
         "zeroifnull(trips_before) AS trips_before",
         "trips",

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tollgauge.sources import files
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -15,8 +17,23 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parquet grows about fivefold in a shuffle, so this much input per partition stays within a task's memory.
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
+MAX_SHUFFLE_PARTITIONS = 50_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the choice is left to spark-submit."""
     builder = SparkSession.builder.appName("tollgauge").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Let shuffles start with enough partitions for all trips in `data_dir`, unless that is configured.
+
+    Only a few jobs shuffle whole trips. For the others, Spark merges the small partitions again.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        needed = min(files.size(spark, data_dir) // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(setting, max(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))

@@ -12,16 +12,22 @@ from tollgauge.sources.schemas import Schema, ddl
 CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def _overwriting(rows: DataFrame, partition_by: Sequence[str], keep_other_partitions: bool) -> DataFrameWriter:
-    mode = "dynamic" if keep_other_partitions else "static"
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by)
+def overwriting(
+    rows: DataFrame, partition_by: Sequence[str] = (), keep_other_partitions: bool = False
+) -> DataFrameWriter:
+    """A writer that replaces what is there and leaves a `_SUCCESS` file, whatever the cluster's defaults."""
+    options = {
+        "partitionOverwriteMode": "dynamic" if keep_other_partitions else "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
+    return rows.write.mode("overwrite").options(**options).partitionBy(*partition_by)
 
 
 def sink_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), keep_other_partitions: bool = False
 ) -> None:
     """Overwrite a Parquet table, or only those of its partitions that occur in `rows`."""
-    _overwriting(rows, partition_by, keep_other_partitions).parquet(path)
+    overwriting(rows, partition_by, keep_other_partitions).parquet(path)
 
 
 def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +38,7 @@ def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
 
 def sink_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), keep_other_partitions: bool = False) -> None:
     """Overwrite a folder of CSV files with headers, or only the partitions that occur in `rows`."""
-    writer = _overwriting(rows, partition_by, keep_other_partitions).option("timestampNTZFormat", CSV_TIME_FORMAT)
+    writer = overwriting(rows, partition_by, keep_other_partitions).option("timestampNTZFormat", CSV_TIME_FORMAT)
     writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 

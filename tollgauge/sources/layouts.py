@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.clock import EPOCH
-from tollgauge.sources.schemas import FILE_PERIOD, TRIP, TRIP_DETAILS, UNIFIED, Schema
+from tollgauge.sources.schemas import CANONICAL_TRIP, UNIFIED, Schema
 
 # Published column names, in lower case, and the prefix of each fleet's two time columns.
 COMMON_NAMES = {
@@ -84,7 +84,9 @@ def conform(rows: DataFrame, schema: Schema, keep: Sequence[str] = (), strict: b
     """
     stored = {name.lower(): kind for name, kind in rows.dtypes}
     cast = "CAST" if strict else "TRY_CAST"
-    converted = (f"{_conversion(name, stored.get(name.lower()), kind, cast)} AS `{name}`" for name, kind in schema.items())
+    converted = (
+        f"{_conversion(name, stored.get(name.lower()), kind, cast)} AS `{name}`" for name, kind in schema.items()
+    )
     return rows.selectExpr(*converted, *(f"`{name}`" for name in keep))
 
 
@@ -121,7 +123,7 @@ def standardize(raw: DataFrame, fleet: str, keep: Sequence[str] = ()) -> DataFra
 def canonical_trips(raw: DataFrame, fleet: str, keep: Sequence[str] = ()) -> DataFrame:
     """One layout under the column names and types that all operators read. Nulls stay null."""
     tagged = rename_fleet_columns(raw, fleet).withColumn("fleet", F.lit(fleet))
-    return conform(tagged, {**FILE_PERIOD, **TRIP, **TRIP_DETAILS}, keep)
+    return conform(tagged, CANONICAL_TRIP, keep)
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

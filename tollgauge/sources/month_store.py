@@ -7,6 +7,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tollgauge.sources import files
 from tollgauge.sources.formats import sink_parquet
 from tollgauge.sources.layouts import conform
-from tollgauge.sources.schemas import FILE_KEY, TRIP, Schema, blank, ddl
+from tollgauge.sources.schemas import FILE_KEY, FILE_PERIOD, TRIP, Schema, blank, ddl
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +60,11 @@ def latest_editions(trips: DataFrame) -> list[Edition]:
     """
     delivered_at = "delivered_at" if "delivered_at" in trips.columns else "CAST(NULL AS TIMESTAMP_NTZ)"
     counts = trips.groupBy(*FILE_KEY, F.expr(f"{delivered_at} AS delivered_at")).count()
-    editions = (Edition(Month(*key), count, delivered) for *key, delivered, count in counts.collect())
-    latest = {edition.month: edition for edition in sorted(editions, key=lambda edition: edition.rank)}
-    return sorted(latest.values(), key=lambda edition: (edition.month.year, edition.month.month, edition.month.fleet))
+    latest = counts.groupBy(*PARTITIONS).agg(F.expr("max(struct(delivered_at, count))"))
+    return [
+        Edition(Month(fleet, year, month), count, delivered)
+        for year, fleet, month, (delivered, count) in sorted(latest.collect(), key=attrgetter(*FILE_PERIOD, "fleet"))
+    ]
 
 
 def _months_sql(months: Iterable[Month]) -> str:
@@ -119,7 +122,7 @@ class MonthStore:
     def due(self, editions: Iterable[Edition]) -> list[Edition]:
         """Those of `editions` that would add a month or supersede a stored one."""
         stored = self.finished()
-        return [edition for edition in editions if edition.month not in stored or edition.rank > stored[edition.month].rank]
+        return [new for new in editions if new.month not in stored or new.rank > stored[new.month].rank]
 
     def read(self) -> DataFrame:
         """The rows of all finished months."""

@@ -12,7 +12,6 @@ from functools import partial
 from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollgauge.config import FLEETS
@@ -68,9 +67,9 @@ def scan_layouts(spark: SparkSession, root: str) -> list[Layout]:
             groups[int(year), fleet, schema].append(path)
 
     # This runs for every row, where a regular expression would cost more than reading the row does.
-    month = F.expr("int(substr(substring_index(_metadata.file_path, '_tripdata_', -1), 6, 2))")
+    month = "int(substr(substring_index(_metadata.file_path, '_tripdata_', -1), 6, 2)) AS src_month"
     return [
-        Layout(fleet, scan_parquet(spark, *group, schema=schema).withColumns({"src_year": F.lit(year), "src_month": month}))
+        Layout(fleet, scan_parquet(spark, *group, schema=schema).selectExpr("*", f"{year} AS src_year", month))
         for (year, fleet, schema), group in groups.items()
     ]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.sources import files
-from tollgauge.sources.formats import scan_csv, sink_csv
+from tollgauge.sources.formats import overwriting, scan_csv, sink_csv
 from tollgauge.sources.schemas import TRIP, WEATHER, Schema, blank, ddl
 
 ELASTICITY_LABELS = ("Correlation", "Slope")
@@ -80,7 +80,7 @@ class ResultFolder:
 
     def sink_summary_json(self, summary: DataFrame) -> None:
         """Overwrite the one-row summary."""
-        summary.write.json(f"{self.path}/summary", mode="overwrite", ignoreNullFields=False)
+        overwriting(summary).json(f"{self.path}/summary", ignoreNullFields=False)
 
     def scan_summary_json(self) -> DataFrame:
         """Read the summary. A number that it lacks is 0, and a vendor list that it lacks is empty."""
@@ -94,8 +94,8 @@ class ResultFolder:
 
     def sink_elasticity_text(self, fit: DataFrame) -> None:
         """Overwrite the `Label: value` lines. A fit without a row leaves no lines."""
-        lines = ", ".join(f"'{label}: ' || coalesce(string({label.lower()}), 'undefined')" for label in ELASTICITY_LABELS)
-        fit.selectExpr(f"explode(array({lines}))").write.mode("overwrite").text(f"{self.path}/elasticity")
+        lines = (f"'{label}: ' || coalesce(string({label.lower()}), 'undefined')" for label in ELASTICITY_LABELS)
+        overwriting(fit.selectExpr(f"explode(array({', '.join(lines)}))")).text(f"{self.path}/elasticity")
 
     def scan_elasticity_text(self) -> DataFrame:
         """The `label` and `value` of each non-blank line. Missing text gives no rows."""

@@ -22,7 +22,9 @@ UNIFIED: Schema = {
     "congestion_surcharge": "double",
 }
 TRIP: Schema = {"vendor_id": "bigint", "fleet": "string", **UNIFIED}
-TRIP_DETAILS: Schema = {"tip_amount": "double", "payment_type": "bigint", "rate_code": "bigint"}
+OTHER_CHARGES = ("extra", "tip_amount", "tolls_amount", "airport_fee")
+TRIP_DETAILS: Schema = {**dict.fromkeys(OTHER_CHARGES, "double"), "payment_type": "bigint", "rate_code": "bigint"}
+CANONICAL_TRIP: Schema = {**FILE_PERIOD, **TRIP, **TRIP_DETAILS}
 ROUTE = ("pickup_loc", "dropoff_loc")
 
 _METER: Schema = {

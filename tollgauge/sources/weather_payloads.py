@@ -38,13 +38,13 @@ def weather_from_json(payloads: DataFrame) -> DataFrame:
     usable = F.expr(
         "http_status = 200 AND array_size(date) = array_size(precipitation) AND forall(date, day -> day IS NOT NULL)"
     )
-    judged = dated.withColumn("days", F.when(usable, F.arrays_zip("date", "precipitation"))).select(
+    entries = dated.withColumn("days", F.when(usable, F.arrays_zip("date", "precipitation"))).select(
         "payload_id",
         "fetched_at",
         F.expr("IF(days IS NULL, 'rejected', 'ok') AS status"),
         F.posexplode_outer("days").alias("position", "day"),
     )
-    return judged.where("position IS NOT NULL OR status = 'rejected'").selectExpr(
+    return entries.where("position IS NOT NULL OR status = 'rejected'").selectExpr(
         "payload_id", "coalesce(position, -1) AS position", "status", "day.date", "day.precipitation", "fetched_at"
     )
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tollgauge.config import FLEETS
 from tollgauge.sources import files
-from tollgauge.sources.dated_table import Combine, DatedTable
+from tollgauge.sources.dated_table import Combine, DatedTable, replacing
 from tollgauge.sources.inputs import AuditData
 from tollgauge.sources.layouts import Layout, all_trips, default_surcharge
 from tollgauge.sources.schemas import TABLES, ddl
@@ -19,6 +21,8 @@ from tollgauge.sources.schemas import TABLES, ddl
 # By default Spark ignores a new file that is a week older than the newest, as a restored one may be.
 MAX_FILE_AGE = "36500d"
 
+MIN_STATE_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,15 +54,16 @@ def arriving_trips(data: AuditData, pace: Pace = UNTIL_CAUGHT_UP, fleets: Sequen
     return default_surcharge(all_trips(Layout(fleet, _arriving(data, f"{fleet}_trips", pace)) for fleet in fleets))
 
 
-def run(writer: DataStreamWriter, table_path: str, pace: Pace) -> None:
-    """Run a stream from the checkpoint that lies beside its table, until it has caught up or is stopped."""
+def start(writer: DataStreamWriter, table_path: str, pace: Pace) -> StreamingQuery:
+    """Start a stream, or resume it from the checkpoint that lies beside its table."""
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    writer.option("checkpointLocation", f"{table_path}.checkpoint").trigger(**trigger).start().awaitTermination()
+    return writer.option("checkpointLocation", f"{table_path}.checkpoint").trigger(**trigger).start()
 
 
 def append_exactly_once(rows: DataFrame, path: str, pace: Pace, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append a stream to a Parquet table and return the table. Spark's file log hides unfinished batches."""
-    run(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), path, pace)
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+    start(writer, path, pace).awaitTermination()
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
@@ -68,3 +73,25 @@ def store_batch(table: DatedTable, combine: Combine, changes: DataFrame, batch_i
         table.start(changes, combine)
     else:
         table.apply(changes, combine, batch_id)
+
+
+@contextmanager
+def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """A stream that starts meanwhile keeps this setting. Each partition costs it files in every batch."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
+def keep_totals(totals: DataFrame, path: str, keys: Sequence[str], pace: Pace) -> DataFrame:
+    """Upsert the changed rows of a streaming aggregate into a table, dated by its first key, and return it."""
+    table = DatedTable(totals.sparkSession, path, dict(totals.dtypes), dated_by=keys[0])
+    writer = totals.writeStream.outputMode("update").foreachBatch(partial(store_batch, table, replacing(*keys)))
+    with _one_state_partition_per_core(totals.sparkSession):
+        query = start(writer, path, pace)
+    query.awaitTermination()
+    return table.read()

@@ -5,8 +5,6 @@ Run again with the same `output_dir`, a job takes up only the files that have ar
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +12,10 @@ from tollgauge.config import DEFAULTS, FLEETS, AuditConfig
 from tollgauge.functions.clock import date_of
 from tollgauge.operators.ghosts import ghost_audit
 from tollgauge.operators.leakage import leak_counts
-from tollgauge.operators.populations import entering_trips, plausible_trips, tolled_trips, zone_filter
+from tollgauge.operators.populations import audited_trips, entering_trips, plausible_trips, tolled_trips, zone_filter
 from tollgauge.operators.relational import with_location_names
 from tollgauge.operators.revenue import takings
-from tollgauge.sources.dated_table import DatedTable, adding, replacing
+from tollgauge.sources.dated_table import DatedTable, adding
 from tollgauge.sources.inputs import AuditData
 from tollgauge.sources.schemas import FILE_PERIOD, TRIP
 from tollgauge.streaming import bursts, feed
@@ -30,20 +28,13 @@ def _table_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or new_folder(spark, 'stream')}/{name}"
 
 
-def _keep_totals(totals: DataFrame, path: str, keys: list[str], pace: Pace) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into a table that is dated by its first key."""
-    table = DatedTable(totals.sparkSession, path, dict(totals.dtypes), dated_by=keys[0])
-    upsert = partial(feed.store_batch, table, replacing(*keys))
-    feed.run(totals.writeStream.outputMode("update").foreachBatch(upsert), path, pace)
-    return table.read()
-
-
 def stream_trip_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Append both fleets' arriving trips to one table, partitioned by year and fleet, exactly once."""
     trips = arriving_trips(AuditData(spark, data_dir), pace).selectExpr(*FILE_PERIOD, *TRIP)
-    return feed.append_exactly_once(trips, _table_path(spark, output_dir, "ingested_trips"), pace, ["src_year", "fleet"])
+    path = _table_path(spark, output_dir, "ingested_trips")
+    return feed.append_exactly_once(trips, path, pace, partition_by=["src_year", "fleet"])
 
 
 def stream_ghost_alerts(
@@ -55,9 +46,18 @@ def stream_ghost_alerts(
 ) -> DataFrame:
     """Append an alert to a log for each impossible trip, with the name of its pickup location."""
     data = AuditData(spark, data_dir, config)
-    named = with_location_names(ghost_audit(arriving_trips(data, pace), config), data.table("zone_lookup"), "pickup_loc")
+    ghosts = ghost_audit(arriving_trips(data, pace), config)
+    named = with_location_names(ghosts, data.table("zone_lookup"), "pickup_loc")
     alerts = named.selectExpr(
-        "fleet", "vendor_id", "pickup_time", "dropoff_time", "pickup_loc", "zone_name", "trip_distance", "fare", "fraud_flag"
+        "fleet",
+        "vendor_id",
+        "pickup_time",
+        "dropoff_time",
+        "pickup_loc",
+        "zone_name",
+        "trip_distance",
+        "fare",
+        "fraud_flag",
     )
     return feed.append_exactly_once(alerts, _table_path(spark, output_dir, "ghost_alerts"), pace)
 
@@ -74,9 +74,15 @@ def stream_hourly_compliance(
     entering = entering_trips(arriving_trips(data, pace), data.zone, config)
     hours = entering.groupBy(F.window("pickup_time", "1 hour").start.alias("hour_start"), "vendor_id")
     totals = hours.agg(*leak_counts(), F.expr("sum(congestion_surcharge) AS revenue")).selectExpr(
-        "hour_start", "vendor_id", "entering_trips", "leaked_trips", "leaked_trips / entering_trips AS leakage_rate", "revenue"
+        "hour_start",
+        "vendor_id",
+        "entering_trips",
+        "leaked_trips",
+        "leaked_trips / entering_trips AS leakage_rate",
+        "revenue",
     )
-    return _keep_totals(totals, _table_path(spark, output_dir, "hourly_compliance"), ["hour_start", "vendor_id"], pace)
+    path = _table_path(spark, output_dir, "hourly_compliance")
+    return feed.keep_totals(totals, path, ["hour_start", "vendor_id"], pace)
 
 
 def stream_sliding_zone_speed(
@@ -88,12 +94,13 @@ def stream_sliding_zone_speed(
 ) -> DataFrame:
     """Keep the mean speed of the trips that reached the zone within an hour, for every quarter hour."""
     data = AuditData(spark, data_dir, config)
-    inbound = plausible_trips(zone_filter(arriving_trips(data, pace, config.traffic_fleets), data.zone, "ends_in"), config)
+    trips = arriving_trips(data, pace, config.traffic_fleets)
+    inbound = plausible_trips(zone_filter(trips, data.zone, "ends_in"), config)
     windows = inbound.groupBy(F.window("dropoff_time", "60 minutes", "15 minutes").start.alias("window_start"))
     totals = windows.agg(F.expr("count(*) AS trips"), F.expr("avg(speed_mph) AS avg_speed")).selectExpr(
         "window_start", "window_start + INTERVAL 60 MINUTES AS window_end", "trips", "avg_speed"
     )
-    return _keep_totals(totals, _table_path(spark, output_dir, "zone_speed"), ["window_start"], pace)
+    return feed.keep_totals(totals, _table_path(spark, output_dir, "zone_speed"), ["window_start"], pace)
 
 
 def stream_daily_demand_weather(
@@ -109,11 +116,11 @@ def stream_daily_demand_weather(
     new value even if no further trip arrives for it.
     """
     data = AuditData(spark, data_dir, config)
-    days = arriving_trips(data, pace).where(f"src_year = {config.after_year}").groupBy(date_of("pickup_time").alias("date"))
+    days = audited_trips(arriving_trips(data, pace), config).groupBy(date_of("pickup_time").alias("date"))
     totals = days.agg(
         *(F.expr(f"count_if(fleet = '{fleet}') AS {fleet}_count") for fleet in FLEETS), F.expr("count(*) AS trips")
     )
-    daily = _keep_totals(totals, _table_path(spark, output_dir, "daily_demand"), ["date"], pace)
+    daily = feed.keep_totals(totals, _table_path(spark, output_dir, "daily_demand"), ["date"], pace)
     return daily.join(data.weather(), "date", "left")
 
 
@@ -135,7 +142,7 @@ def stream_deduplicated_revenue(
         feed.store_batch(daily, adding("date"), added, batch_id)
 
     tolled = tolled_trips(arriving_trips(data, pace), data.zone, config).selectExpr(*TRIP)
-    feed.run(tolled.writeStream.foreachBatch(add_new_trips), path, pace)
+    feed.start(tolled.writeStream.foreachBatch(add_new_trips), path, pace).awaitTermination()
     return daily.read()
 
 
@@ -154,5 +161,6 @@ def stream_ghost_bursts(
         feed.store_batch(chains, bursts.join_within_months, bursts.short_chains(batch), batch_id)
 
     ghosts = ghost_audit(arriving_trips(AuditData(spark, data_dir, config), pace), config)
-    feed.run(ghosts.selectExpr(*bursts.SOURCE, "pickup_time").writeStream.foreachBatch(extend_chains), path, pace)
+    sightings = ghosts.selectExpr(*bursts.SOURCE, "pickup_time")
+    feed.start(sightings.writeStream.foreachBatch(extend_chains), path, pace).awaitTermination()
     return bursts.whole_bursts(chains.read())
