@@ -29,7 +29,7 @@ def write_result(folder, name, text):
 
 def test_a_full_run_writes_every_result_and_separates_given_from_imputed(spark, medium_dir, finished_run):
     folder, figures = finished_run
-    assert {path.name for path in folder.iterdir()} == RESULTS | {"unified", "imputed"}
+    assert {path.name for path in folder.iterdir()} == RESULTS | {"source_gaps", "unified", "imputed"}
     assert {path.name for path in (folder / "velocity_grid").glob("src_*")} == {"src_year=2024", "src_year=2025"}
 
     names = ("trips_2025", "ghost_count", "revenue_2025", "q1_2024_vol", "q1_2025_vol")

@@ -39,6 +39,14 @@ def test_shuffles_are_sized_by_the_input_unless_configured(spark, tmp_path, monk
         assert own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "100"
 
 
+def test_a_wrong_folder_or_parameter_ends_with_one_line(tmp_path):
+    with pytest.raises(SystemExit, match="no data folder"):
+        cli.main(["run", "daily_trips", "--data", str(tmp_path / "absent")])
+    (tmp_path / "audit.json").write_text('{"toll_begin": "2025-01-01"}')
+    with pytest.raises(SystemExit, match="Unknown parameters: toll_begin"):
+        cli.main(["run", "daily_trips", "--data", str(tmp_path), "--config", str(tmp_path / "audit.json")])
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "nothing", "--data", "anywhere"])

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from tests.support import sql_rows, tuples
-from tollgauge.operators.coverage import service_coverage
+from tests.support import assert_rows, sql_rows, tuples
+from tollgauge import open_data
+from tollgauge.operators.coverage import monthly_sketches, service_coverage
 from tollgauge.plans.speed import approx_speed_percentiles, speed_change_interval
 from tollgauge.plans.volume import approx_service_coverage
 
@@ -42,9 +43,14 @@ def test_service_coverage_is_within_five_percent_and_follows_from_the_stored_mon
         for year, month, trips, *distinct in exact
     }
 
-    sketches = spark.read.parquet(f"{output_dir}/monthly_sketches")
-    twice = service_coverage(sketches.union(sketches)).where("level = 'total'").first()
-    assert (twice.routes, twice.route_hours) == pytest.approx(estimates[None, None][1:], rel=0.02)
+    stored = service_coverage(spark.read.parquet(f"{output_dir}/monthly_sketches"))
+    assert {row[1:3]: row[3:] for row in tuples(stored)} == estimates
+
+
+def test_repeating_and_reordering_trips_changes_no_estimate(spark, data_dir):
+    trips = open_data(spark, data_dir).trips()
+    once, twice = (service_coverage(monthly_sketches(rows)) for rows in (trips, trips.union(trips).repartition(5)))
+    assert_rows(twice.drop("trips"), once.drop("trips"))
 
 
 def test_the_speed_interval_matches_a_bootstrap_in_numpy(spark, data_dir):

@@ -6,6 +6,14 @@ from tollgauge.operators import graph
 from tollgauge.plans.volume import location_flow_rank
 
 
+@pytest.fixture(params=["small", "large"])
+def either_graph_size(request, monkeypatch):
+    """Also run a test on the path for graphs that are too large to broadcast or to give to one task."""
+    if request.param == "large":
+        monkeypatch.setattr(graph, "fits_broadcast", lambda edges: False)
+        monkeypatch.setattr(graph, "EDGES_PER_TASK", 10)
+
+
 def borders(spark, pairs):
     return graph.both_directions(frame(spark, "locationid bigint, neighbour_id bigint", pairs))
 
@@ -30,22 +38,20 @@ def solved_ranks(edges):
     return ranks
 
 
-def test_hops_follow_a_long_chain_and_take_a_shortcut(spark):
+def test_hops_follow_a_long_chain_and_take_a_shortcut(spark, either_graph_size):
     chain = [(node + 1, node) for node in range(14)]
     found = graph.hop_distances(borders(spark, [*chain, (0, 3), (0, 3), (50, 51)]), nodes(spark, [0, 99]))
     assert_rows(found, [(0, 0), (99, 0), (1, 1), (2, 2), *((node, node - 2) for node in range(3, 15))])
 
 
-def test_components_do_not_connect_through_other_nodes(spark):
+def test_components_do_not_connect_through_other_nodes(spark, either_graph_size):
     path = [9, 3, 8, 4, 7, 5, 6, 11, 10, 2, 100, 1, 20]
     members = [node for node in path if node != 100] + [30]
     found = graph.connected_components(borders(spark, list(zip(path, path[1:]))), nodes(spark, members))
     assert_rows(found, [*((node, 2) for node in path[:10]), (1, 1), (20, 1), (30, 30)])
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_page_rank_with_dead_ends_loops_and_separate_parts(spark, monkeypatch, broadcast):
-    monkeypatch.setattr(graph, "fits_broadcast", lambda edges: broadcast)
+def test_page_rank_with_dead_ends_loops_and_separate_parts(spark, either_graph_size):
     star = [(1, 0, leaf, leaf) for leaf in range(1, 30)]
     tangle = [(2, 1, 2, 3), (2, 2, 1, 1), (2, 2, 2, 4), (2, 2, 3, 1), (2, 7, 8, 1), (2, 8, 7, 5), (2, 9, 7, 2)]
     edges = [*star, *tangle, (3, 5, 5, 1)]

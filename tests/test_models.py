@@ -117,6 +117,12 @@ class TestTravelTime:
         predicted = dict(tuples(found.select("src_month", "predicted_minutes")))
         assert predicted == pytest.approx({1: 24, 2: 6, 3: 12}, rel=0.15)
 
+    @pytest.mark.parametrize("training", [[], [trip()]], ids=["no trips", "one trip"])
+    def test_there_is_a_prediction_however_little_was_learned(self, spark, training):
+        model = travel_time.fit_travel_time(plausible_trips(trips_frame(spark, training)))
+        found = travel_time.predicted_against_actual(model, plausible_trips(trips_frame(spark, [trip(minutes=30)])))
+        assert_rows(found, [(2025, 2, 1, 30.0, 15.0, math.log(2))])
+
 
 class TestDemandForecast:
     def test_forecast_beats_repeating_the_last_week(self, spark, medium_dir):

@@ -14,6 +14,7 @@ from tollgauge import catalog
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.plans.audit import read_dashboard, read_report
 from tollgauge.session import build_session, size_shuffles
+from tollgauge.sources import files
 from tollgauge.sources.results import ResultFolder
 
 VIEWS = {"dashboard": read_dashboard, "report": read_report}
@@ -46,6 +47,8 @@ def _result(options: argparse.Namespace) -> DataFrame:
     spark = build_session(options.master)
     if options.command == "show":
         return VIEWS[options.view](ResultFolder(spark, options.output, config))
+    if not files.exists(spark, options.data):
+        raise FileNotFoundError(f"There is no data folder {options.data}")
     size_shuffles(spark, options.data)
     query = catalog.queries()[options.query]
     offered = {"output_dir": options.output, "config": config}
@@ -62,7 +65,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tollgauge").setLevel(logging.INFO)
-    result = _result(options)
+    try:
+        result = _result(options)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"tollgauge: {error}") from error
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 
 FLEETS = ("yellow", "green")
@@ -108,6 +108,8 @@ class AuditConfig:
             "donors": lambda pairs: tuple(map(tuple, pairs)),
         }
         given = {name: value for name, value in json.loads(text).items() if value is not None}
+        if unknown := given.keys() - {field.name for field in fields(cls)}:
+            raise ValueError(f"Unknown parameters: {', '.join(sorted(unknown))}")
         return cls(**{name: decoders[name](value) if name in decoders else value for name, value in given.items()})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,6 +31,10 @@ class TravelTimeModel(NamedTuple):
     effects: dict[str, dict[int, float]]
 
 
+# What is assumed if there is nothing to learn from: five minutes a mile.
+CITY_PACE = TravelTimeModel(intercept=math.log(5), slopes={"log_miles": 1.0}, effects={})
+
+
 def _with_features(plausible: DataFrame) -> DataFrame:
     weekday = weekday_of("pickup_time")
     return plausible.withColumns(
@@ -45,13 +50,13 @@ def _with_features(plausible: DataFrame) -> DataFrame:
     )
 
 
-def fit_travel_time(plausible: DataFrame) -> TravelTimeModel | None:
-    """Fit log minutes by ridge regression on the mean trip of each route and time. None without trips."""
+def fit_travel_time(plausible: DataFrame) -> TravelTimeModel:
+    """Fit log minutes by ridge regression on the mean trip of each route and time."""
     means = (F.expr(f"avg({name}) AS {name}") for name in (*MEASURES, "log_minutes"))
     cells = materialize(_with_features(plausible).groupBy(*CATEGORIES).agg(F.expr("count(*) AS trips"), *means))
     trips = cells.selectExpr("sum(trips)").first()[0]
     if not trips:
-        return None
+        return CITY_PACE
     indexes, dummies = ([f"{name}_{suffix}" for name in CATEGORIES] for suffix in ("index", "dummies"))
     stages = [
         StringIndexer(inputCols=CATEGORIES, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
@@ -81,13 +86,12 @@ def _with_prediction(model: TravelTimeModel, described: DataFrame) -> DataFrame:
     return described.withColumn("prediction", F.expr(" + ".join(terms)))
 
 
-def predicted_against_actual(model: TravelTimeModel | None, plausible: DataFrame) -> DataFrame:
+def predicted_against_actual(model: TravelTimeModel, plausible: DataFrame) -> DataFrame:
     """Per monthly file, the geometric means of actual and predicted minutes, and the mean log error.
 
     A location or time that training never saw has no effect of its own.
     """
-    described = _with_features(plausible)
-    scored = _with_prediction(model, described) if model else described.withColumn("prediction", F.expr("double(NULL)"))
+    scored = _with_prediction(model, _with_features(plausible))
     return scored.groupBy(*FILE_PERIOD).agg(
         F.expr("count(*) AS trips"),
         F.expr("exp(avg(log_minutes)) AS actual_minutes"),

@@ -71,7 +71,8 @@ def daily_peaks(trips: DataFrame, max_slot_events: int = MAX_SLOT_EVENTS) -> Dat
     events = _events(trips)
     slots, width = materialize(_contenders(_wide_slots(events))), WIDE_SLOT
     if not slots.where(f"2 * pickups - change > {max_slot_events}").isEmpty():
-        slots, width = _contenders(_split(events, slots, width, slot_of("time", NARROW_SLOT))), NARROW_SLOT
+        narrow = _split(events, slots, width, slot_of("time", NARROW_SLOT))
+        slots, width = materialize(_contenders(narrow)), NARROW_SLOT
     moments = _split(events, slots, width, F.col("time"))
     place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("closing"), "slot"))
     peaks = moments.withColumn("place", place).where("place = 1")

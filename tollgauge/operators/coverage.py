@@ -32,6 +32,8 @@ def service_coverage(sketches: DataFrame) -> DataFrame:
     merged = padded.rollup(*FILE_PERIOD).agg(
         F.expr("CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'total' END AS level"),
         sum_or_zero("trips").alias("trips"),
-        *(F.expr(f"hll_sketch_estimate(hll_union_agg({name}, true)) AS {name}") for name in SKETCHES),
+        *(F.expr(f"hll_union_agg({name}, true) AS {name}") for name in SKETCHES),
     )
-    return merged.select("level", *FILE_PERIOD, "trips", *SKETCHES).where("trips > 0 OR level = 'total'")
+    # Until a sketch is merged with another, if only itself, its estimate depends on the order of the rows.
+    estimates = (f"hll_sketch_estimate(hll_union({name}, {name})) AS {name}" for name in SKETCHES)
+    return merged.where("trips > 0 OR level = 'total'").selectExpr("level", *FILE_PERIOD, "trips", *estimates)

@@ -9,29 +9,42 @@ from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.operators.populations import plausible_trips
 from tollgauge.operators.regression import least_squares
 from tollgauge.operators.relational import MAX_BROADCAST_BYTES, fits_broadcast, join_summary, overall
+from tollgauge.sources.layouts import union_by_name
 from tollgauge.sources.schemas import ROUTE
 from tollgauge.workspace import materialize
 
 STANDARD_RATE_CODE = 1
+FARE_BUCKETS = 100_000
 
 # What a refund has in common with the charge that it cancels, besides the size of the fare.
 REFUND_KEY = ("fleet", "vendor_id", "pickup_time", "dropoff_time", *ROUTE)
 
 
-def route_median_fares(charged: DataFrame) -> DataFrame:
-    """Each route's number of trips and exact lower median fare.
+def _middle_buckets(charged: DataFrame, bucket: str) -> DataFrame:
+    """Per route, the range of fares, from `low` to `high`, in the bucket that holds its median."""
+    histogram = charged.groupBy(*ROUTE, F.expr(f"{bucket} AS bucket")).agg(
+        F.expr("count(*) AS trips"), F.expr("min(fare) AS low"), F.expr("max(fare) AS high")
+    )
+    route = Window.partitionBy(*ROUTE)
+    counts = {"up_to": F.sum("trips").over(route.orderBy("bucket")), "route_trips": F.sum("trips").over(route)}
+    middle = histogram.withColumns(counts).where("2 * up_to >= route_trips AND 2 * (up_to - trips) < route_trips")
+    return materialize(middle.select(*ROUTE, "route_trips", "low", "high"))
+
+
+def route_median_fares(charged: DataFrame, buckets: int = FARE_BUCKETS) -> DataFrame:
+    """Each route's number of trips and the exact lower median of its positive fares, without sorting them.
 
-    The window walks a route's distinct fares, of which a tariff in cents allows only so many. The
-    trips themselves are counted before any shuffle, so the busiest route costs no more than others.
+    Tasks count the fares into buckets, so even the busiest route is only a histogram. With a bucket
+    per cent, one pass normally settles every median. Where the middle bucket holds different fares,
+    another pass divides it further.
     """
-    route = Window.partitionBy(*ROUTE)
-    return (
-        charged.groupBy(*ROUTE, "fare")
-        .count()
-        .withColumns({"up_to": F.sum("count").over(route.orderBy("fare")), "route_trips": F.sum("count").over(route)})
-        .where("2 * up_to >= route_trips AND 2 * (up_to - count) < route_trips")
-        .selectExpr(*ROUTE, "fare AS median_fare", "route_trips")
-    )
+    middles = _middle_buckets(charged, f"least(rint(fare * 100), {buckets})")
+    passes = [middles]
+    while not (unsettled := middles.where("low < high")).isEmpty():
+        finer = f"IF(fare < low, -1, IF(fare > high, {buckets + 1}, floor((fare - low) / (high - low) * {buckets})))"
+        middles = _middle_buckets(join_summary(charged, unsettled, ROUTE), finer)
+        passes.append(middles)
+    return union_by_name(passes).where("low = high").selectExpr(*ROUTE, "low AS median_fare", "route_trips")
 
 
 def route_fare_outliers(trips: DataFrame, config: AuditConfig = DEFAULTS, factor: float = 2.0) -> DataFrame:
@@ -67,10 +80,10 @@ def vendor_fare_residuals(trips: DataFrame, config: AuditConfig = DEFAULTS) -> D
 def _refunds_and_candidates(trips: DataFrame, max_bytes: int) -> DataFrame:
     """Drop the charges that no refund can cancel, if the refunds are few enough to broadcast."""
     fingerprint = F.xxhash64(*REFUND_KEY)
-    refunded = materialize(trips.where("fare < 0").select(fingerprint.alias("refunded")).distinct())
+    refunded = trips.where("fare < 0").select(fingerprint.alias("refunded"))
     if not fits_broadcast(refunded, max_bytes):
         return trips
-    return trips.join(F.broadcast(refunded), fingerprint == F.col("refunded"), "left_semi")
+    return trips.join(F.broadcast(refunded.distinct()), fingerprint == F.col("refunded"), "left_semi")
 
 
 def refund_matching(trips: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tollgauge.operators.relational import fits_broadcast
 from tollgauge.workspace import materialize
 
-SPREAD_STEPS_PER_CHECKPOINT = 4
-RANK_STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 8
+EDGES_PER_TASK = 200_000
 
 
 def both_directions(borders: DataFrame) -> DataFrame:
@@ -24,19 +24,20 @@ def both_directions(borders: DataFrame) -> DataFrame:
     return borders.selectExpr(f"inline(array({forth}, {back}))").distinct()
 
 
-def _for_repeated_joins(edges: DataFrame) -> DataFrame:
+def _for_repeated_joins(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges, computed once, and the number of tasks that they warrant. A small graph needs no shuffles."""
     edges = materialize(edges)
-    return F.broadcast(edges) if fits_broadcast(edges) else edges
+    return F.broadcast(edges) if fits_broadcast(edges) else edges, edges.count() // EDGES_PER_TASK + 1
 
 
 def _spread_minimum(values: DataFrame, edges: DataFrame, cost: int) -> DataFrame:
     """Lower each `node`'s `value` to that of a neighbour plus `cost`, until nothing changes."""
-    edges = _for_repeated_joins(edges.selectExpr("src AS node", "dst"))
+    edges, tasks = _for_repeated_joins(edges.selectExpr("src AS node", "dst"))
     own = "struct(node, value, true AS own)"
     passed_on = f"struct(coalesce(dst, node) AS node, value + {cost} AS value, false AS own)"
     while True:
-        for _ in range(SPREAD_STEPS_PER_CHECKPOINT):
-            offers = values.join(edges, "node", "left").selectExpr(f"inline(array({own}, {passed_on}))")
+        for _ in range(STEPS_PER_CHECKPOINT):
+            offers = values.coalesce(tasks).join(edges, "node", "left").selectExpr(f"inline(array({own}, {passed_on}))")
             values = offers.groupBy("node").agg(
                 F.expr("min(value) AS value"), F.expr("min(value) FILTER (WHERE own) AS previous")
             )
@@ -82,14 +83,14 @@ def page_rank(edges: DataFrame, graph: Sequence[str], damping: float = 0.85, tol
     `edges` has non-null `src`, `dst` and positive `weight`. Iteration ends when one step moves the
     scores by less than `tolerance` in all.
     """
-    moves = _for_repeated_joins(_walker_moves(materialize(edges), graph, damping))
+    moves, tasks = _for_repeated_joins(_walker_moves(materialize(edges), graph, damping))
     scores = moves.where("node IS NULL").selectExpr(*graph, "dst AS node", "chance AS score")
     same_node = F.expr(" AND ".join(f"scores.{key} <=> moves.{key}" for key in (*graph, "node")))
     arrives = "struct(dst AS node, score * chance AS score, 0D AS previous)"
     departs = "struct(scores.node AS node, 0D AS score, score * chance AS previous)"
     while True:
-        for _ in range(RANK_STEPS_PER_CHECKPOINT):
-            flows = scores.alias("scores").join(moves.alias("moves"), same_node)
+        for _ in range(STEPS_PER_CHECKPOINT):
+            flows = scores.coalesce(tasks).alias("scores").join(moves.alias("moves"), same_node)
             scores = (
                 flows.selectExpr(*(f"scores.{key}" for key in graph), f"inline(array({arrives}, {departs}))")
                 .groupBy(*graph, "node")

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.sources.layouts import union_by_name
-from tollgauge.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 JOIN_SALTS = 16
 
 
 def top_k(rows: DataFrame, k: int, by: str, tie_break: str) -> DataFrame:
-    """The `k` rows with the highest `by`, numbered by `position`. Ties go to the smaller key, null last."""
-    order = [F.desc(by), F.asc_nulls_last(tie_break)]
-    return rows.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    """The `k` rows with the highest non-null `by`, numbered by `position`. Ties go to the smaller key, null last."""
+    top = rows.dropna(subset=[by]).orderBy(F.desc(by), F.asc_nulls_last(tie_break)).limit(k)
+    in_order = f"sort_array(collect_list(struct(-{by}, {tie_break} IS NULL, {tie_break}, struct(*) AS row))).row"
+    return top.selectExpr(f"posexplode({in_order}) AS (index, row)").selectExpr("index + 1 AS position", "row.*")
 
 
 def as_list(ranked: DataFrame, item: str, name: str) -> DataFrame:
@@ -54,13 +54,12 @@ def fits_broadcast(summary: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 def join_summary(
     trips: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Join trips, inner or left, to a numeric aggregate that has one row per key.
+    """Join trips, inner or left, to a materialized numeric aggregate that has one row per key.
 
     Spark learns the size of an aggregate only after it has begun to shuffle the other side. Here
-    the aggregate is computed and measured first. A small one is broadcast, and the trips stay where
-    they are. A large one is repeated under several salts, so that a hot key spreads over tasks.
+    the aggregate is measured first. A small one is broadcast, and the trips stay where they are. A
+    large one is repeated under several salts, so that a hot key spreads over tasks.
     """
-    summary = materialize(summary)
     if fits_broadcast(summary, max_bytes):
         return trips.join(F.broadcast(summary), list(keys), how)
     salted = trips.withColumn("salt", F.spark_partition_id() % JOIN_SALTS)

@@ -61,7 +61,7 @@ def full_audit_run(
 
     *_, imputed = run_together(
         spark,
-        lambda: stages.report_coverage(data),
+        lambda: stages.report_coverage(data, results),
         lambda: stages.unify_files(data.layouts(), f"{results.path}/unified"),
         lambda: stages.impute_missing_month(data, f"{results.path}/imputed"),
     )

@@ -38,12 +38,13 @@ class Export(NamedTuple):
     fault: str | None
 
 
-def report_coverage(data: AuditData) -> None:
-    """Warn about every needed monthly file that is missing or too small."""
+def report_coverage(data: AuditData, results: ResultFolder) -> None:
+    """List the needed monthly files that are missing or too small, and warn about them."""
     expected = quality.expected_partitions(data.spark, data.config)
-    gaps = quality.partition_coverage(expected, data.listing(), data.config).where("status != 'ok'")
-    for status, paths in gaps.groupBy("status").agg(F.sort_array(F.collect_list("file_path"))).collect():
-        log.warning("%d source files are %s: %s", len(paths), status, ", ".join(paths))
+    coverage = quality.partition_coverage(expected, data.listing(), data.config)
+    results.sink_table("source_gaps", coverage.where("status != 'ok'"))
+    for status, count in results.scan_table("source_gaps").groupBy("status").count().collect():
+        log.warning("%d source files are %s; see %s/source_gaps", count, status, results.path)
 
 
 def _in_written(exports: Sequence[Export]) -> Column:

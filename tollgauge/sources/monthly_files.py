@@ -12,6 +12,7 @@ from functools import partial
 from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollgauge.config import FLEETS
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 
 # The published path of a month, from its year, fleet and month number, and the way back from it.
 PATH_FORMAT = "%1$d/%2$s/%2$s_tripdata_%1$d-%3$02d.parquet"
-PATH_PATTERN = re.compile(rf"/(\d{{4}})/({'|'.join(FLEETS)})/\2_tripdata_\1-(?:0[1-9]|1[0-2])(?:_\d+)?\.parquet$")
+PATH_PATTERN = re.compile(rf"/(\d+)/({'|'.join(FLEETS)})/\2_tripdata_\1-(?:0[1-9]|1[0-2])(?:_\d+)?\.parquet$")
 
 
 def scan_parquet(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
@@ -48,6 +49,12 @@ def _stored_schema(footer_session: SparkSession, path: str) -> StructType | None
     return scan_parquet(footer_session, path).schema
 
 
+def _with_file_period(rows: DataFrame, year: str) -> DataFrame:
+    # This runs for every row, where a regular expression would cost more than reading the row does.
+    month = f"substr(substring_index(_metadata.file_path, '_tripdata_{year}-', -1), 1, 2)"
+    return rows.withColumns({"src_year": F.lit(int(year)), "src_month": F.expr(f"int({month})")})
+
+
 def scan_layouts(spark: SparkSession, root: str) -> list[Layout]:
     """One lazy scan for each combination of year, fleet and stored schema under `root`.
 
@@ -64,12 +71,10 @@ def scan_layouts(spark: SparkSession, root: str) -> list[Layout]:
     for path, schema in zip(paths, schemas):
         if schema:
             year, fleet = PATH_PATTERN.search(path).groups()
-            groups[int(year), fleet, schema].append(path)
+            groups[year, fleet, schema].append(path)
 
-    # This runs for every row, where a regular expression would cost more than reading the row does.
-    month = "int(substr(substring_index(_metadata.file_path, '_tripdata_', -1), 6, 2)) AS src_month"
     return [
-        Layout(fleet, scan_parquet(spark, *group, schema=schema).selectExpr("*", f"{year} AS src_year", month))
+        Layout(fleet, _with_file_period(scan_parquet(spark, *group, schema=schema), year))
         for (year, fleet, schema), group in groups.items()
     ]
 

@@ -17,6 +17,7 @@ _PARTITIONS = {"velocity_grid": ("src_year",)}
 
 def _csv_schemas(config: AuditConfig) -> dict[str, Schema]:
     return {
+        "source_gaps": {"file_path": "string", "size_bytes": "bigint", "status": "string", "for_analysis": "boolean"},
         "ghost_trip_audit": {**TRIP, "duration_min": "bigint", "speed_mph": "double", "fraud_flag": "string"},
         "top_leakage": {
             "position": "int",
