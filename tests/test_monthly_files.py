@@ -7,6 +7,7 @@ import pytest
 from tests.support import INSIDE, OUTSIDE, assert_rows, at
 from tollgauge import AuditConfig, open_data
 from tollgauge.plans import audit, ingest
+from tollgauge.sources.formats import READ_ERRORS
 
 
 def write_month(root, fleet, month, unit="us", ids=pa.int64(), suffix="", **optional):
@@ -37,6 +38,8 @@ def downloads(tmp_path_factory):
     write_month(root, "green", "2025-03", trip_type=[1.0, None], congestion_surcharge=[2.75, 0.0])
     (root / "2024/green").mkdir()
     (root / "2025/green/green_tripdata_2025-04.parquet").touch()
+    # The broken downloads below are made up for the test.
+    (root / "2025/green/green_tripdata_2025-07.parquet").write_text("<Error>Not found</Error>")
     (root / "2025/green/green_tripdata_2025-05.parquet.tmp").write_text("an unfinished download")
     (root / "2025/green/yellow_tripdata_2025-06.parquet").write_text("in the wrong folder")
     (root / "weather_2025.csv").write_text("date,precipitation\n2025-03-09,1.5\n2025-12-09,\n")
@@ -58,7 +61,7 @@ def test_inventory_aligns_columns_by_name_and_passes_over_strays(spark, download
             row("green", 2025, 3, 2, 2, 0, 1, 0.0),
         ],
     )
-    assert "2025-04.parquet, which is empty" in caplog.text
+    assert all(f"2025-0{month}.parquet, which is the stub" in caplog.text for month in (4, 7))
     assert "2025-06.parquet, whose name does not fit" in caplog.text
 
 
@@ -69,7 +72,16 @@ def test_a_filter_on_the_year_leaves_other_years_out_of_the_plan(spark, download
 
 def test_coverage_is_taken_from_the_folder_itself(spark, downloads):
     present = ingest.source_file_coverage(spark, downloads).where("fleet = 'green' AND status != 'missing'")
-    assert_rows(present.select("src_month", "status", "trips"), [(3, "ok", 2), (4, "undersized", 0)])
+    expected = [(3, "ok", 2), (4, "undersized", 0), (7, "undersized", 0)]
+    assert_rows(present.select("src_month", "status", "trips"), expected)
+
+
+def test_a_large_file_that_was_cut_off_is_an_error(spark, tmp_path):
+    write_month(tmp_path, "green", "2025-01")
+    (path,) = tmp_path.rglob("*.parquet")
+    path.write_bytes(path.read_bytes()[:-10])
+    with pytest.raises(READ_ERRORS, match="green_tripdata_2025-01"):
+        ingest.monthly_file_inventory(spark, str(tmp_path))
 
 
 def test_the_whole_audit_runs_on_a_download_folder(spark, downloads, output_dir):

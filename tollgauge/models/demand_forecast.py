@@ -30,7 +30,7 @@ def _city_trips_per_day(history: DataFrame, first: date, last: date) -> DataFram
     recent = f"age < {LEVEL_DAYS}"
     recent_then = f"age - {YEAR_OF_WEEKS} BETWEEN 0 AND {LEVEL_DAYS - 1}"
     sums = aged.selectExpr(
-        f"sum(trips) FILTER (WHERE {recent}) / (1 + max(age) FILTER (WHERE {recent})) AS level",
+        f"sum(trips) FILTER (WHERE {recent}) / greatest(1 + max(age) FILTER (WHERE {recent}), 7) AS level",
         "sum(trips) FILTER (WHERE in_month_then) AS month_then",
         f"avg(trips) FILTER (WHERE {recent_then}) * count_if(in_month_then) AS expected_then",
     )

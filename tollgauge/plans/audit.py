@@ -7,8 +7,6 @@ import math
 from collections.abc import Callable
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from tollgauge.operators import demand, ghosts, rain, speed, summary, tips, volu
 from tollgauge.operators.populations import audited_trips
 from tollgauge.operators.relational import side_by_side
 from tollgauge.plans import stages
+from tollgauge.sources.formats import READ_ERRORS
 from tollgauge.sources.inputs import open_data
 from tollgauge.sources.layouts import conform, default_surcharge, union_by_name
 from tollgauge.sources.month_store import ReconciliationError
@@ -89,7 +88,7 @@ def _panel(results: ResultFolder, schema: Schema, derive: Callable[[], DataFrame
     """Compute some figures now, so that a fault in their files blanks them and no others."""
     try:
         return materialize(conform(derive(), schema))
-    except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+    except READ_ERRORS as error:
         log.warning("Leaving %s blank: %s", ", ".join(schema), str(error).strip().partition("\n\t")[0])
         return blank(results.spark, schema)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tollgauge.sources.schemas import Schema, ddl
@@ -11,6 +13,9 @@ from tollgauge.sources.schemas import Schema, ddl
 # Spark's default format would cut times to milliseconds.
 CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# The forms in which a missing or damaged file surfaces.
+READ_ERRORS = (FileNotFoundError, PySparkException, Py4JJavaError)
+
 
 def overwriting(
     rows: DataFrame, partition_by: Sequence[str] = (), keep_other_partitions: bool = False

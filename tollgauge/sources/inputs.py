@@ -90,7 +90,7 @@ class DownloadedData(AuditData):
 
     @cached_property
     def _layouts(self) -> list[Layout]:
-        return monthly_files.scan_layouts(self.spark, self.folder)
+        return monthly_files.scan_layouts(self.spark, self.folder, self.config.min_file_bytes)
 
     def layouts(self) -> list[Layout]:
         return self._layouts

@@ -52,6 +52,17 @@ class Edition(NamedTuple):
         """Published beats imputed, and a later delivery beats an earlier one."""
         return not self.imputed, self.delivered_at or datetime.min
 
+    def to_json(self) -> str:
+        """One line of a store's list of finished months."""
+        return json.dumps(self._asdict(), default=datetime.isoformat)
+
+    @classmethod
+    def from_json(cls, line: str) -> Edition:
+        """The inverse of `to_json`."""
+        entry = json.loads(line)
+        delivered_at = entry["delivered_at"] and datetime.fromisoformat(entry["delivered_at"])
+        return cls(Month(*entry["month"]), entry["trips"], delivered_at, entry["imputed"])
+
 
 def latest_editions(trips: DataFrame) -> list[Edition]:
     """The latest edition of each monthly file among `trips`, oldest month first.
@@ -113,11 +124,8 @@ class MonthStore:
     def finished(self) -> dict[Month, Edition]:
         """The stored edition of each finished month."""
         lists = self._lists()
-        entries = json.loads(files.read_text(self.spark, lists[-1])) if lists else []
-        return {
-            Month(*month): Edition(Month(*month), trips, delivered_at and datetime.fromisoformat(delivered_at), imputed)
-            for month, trips, delivered_at, imputed in entries
-        }
+        lines = files.read_text(self.spark, lists[-1]).splitlines() if lists else []
+        return {edition.month: edition for edition in map(Edition.from_json, lines)}
 
     def due(self, editions: Iterable[Edition]) -> list[Edition]:
         """Those of `editions` that would add a month or supersede a stored one."""
@@ -174,5 +182,5 @@ class MonthStore:
     def _record(self, editions: Sequence[Edition]) -> None:
         lists = self._lists()
         number = int(lists[-1].rpartition("/")[2].removesuffix(".json")) + 1 if lists else 1
-        text = json.dumps(editions, default=datetime.isoformat)
+        text = "\n".join(edition.to_json() for edition in editions)
         files.create_text(self.spark, f"{self.path}/_finished/{number:08d}.json", text)

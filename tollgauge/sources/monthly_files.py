@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tollgauge.config import FLEETS
 from tollgauge.sources import files
+from tollgauge.sources.formats import READ_ERRORS
 from tollgauge.sources.layouts import Layout, conform, time_columns, union_by_name
 from tollgauge.sources.schemas import TABLES, blank
 from tollgauge.workspace import run_together
@@ -42,11 +43,14 @@ def monthly_paths(spark: SparkSession, root: str) -> list[str]:
     return list(filter(PATH_PATTERN.search, found))
 
 
-def _stored_schema(footer_session: SparkSession, path: str) -> StructType | None:
-    if not files.size(footer_session, path):
-        log.warning("Passing over %s, which is empty", path)
+def _stored_schema(footer_session: SparkSession, path: str, min_bytes: int) -> StructType | None:
+    try:
+        return scan_parquet(footer_session, path).schema
+    except READ_ERRORS:
+        if files.size(footer_session, path) > min_bytes:
+            raise
+        log.warning("Passing over %s, which is the stub of a failed download", path)
         return None
-    return scan_parquet(footer_session, path).schema
 
 
 def _with_file_period(rows: DataFrame, year: str) -> DataFrame:
@@ -55,17 +59,19 @@ def _with_file_period(rows: DataFrame, year: str) -> DataFrame:
     return rows.withColumns({"src_year": F.lit(int(year)), "src_month": F.expr(f"int({month})")})
 
 
-def scan_layouts(spark: SparkSession, root: str) -> list[Layout]:
+def scan_layouts(spark: SparkSession, root: str, min_bytes: int) -> list[Layout]:
     """One lazy scan for each combination of year, fleet and stored schema under `root`.
 
     Spark can merge neither whole numbers with doubles nor nanoseconds with microseconds, so one
     footer per month is read and months that agree share a scan. The year is a constant of each
     scan, which lets a filter on `src_year` drop the other years' files from the plan.
+
+    An unreadable file is passed over if it has at most `min_bytes`, and is an error otherwise.
     """
     footer_session = spark.newSession()
     footer_session.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     paths = monthly_paths(spark, root)
-    schemas = run_together(spark, *(partial(_stored_schema, footer_session, path) for path in paths))
+    schemas = run_together(spark, *(partial(_stored_schema, footer_session, path, min_bytes) for path in paths))
 
     groups = defaultdict(list)
     for path, schema in zip(paths, schemas):
