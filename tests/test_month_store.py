@@ -4,7 +4,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, at, crashing, data_files, frame, trip, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    crashing,
+    data_files,
+    frame,
+    trip,
+    trips_frame,
+    tuples,
+    write_tables,
+)
 from tollgauge.plans.store import daily_totals_refresh, reissued_month_upsert, trip_store, trip_store_backfill
 from tollgauge.sources import month_store
 from tollgauge.sources.month_store import STORED_TRIP, Edition, Month, MonthStore, ReconciliationError
@@ -43,6 +54,13 @@ def test_a_stopped_backfill_keeps_finished_months_and_redoes_the_rest(spark, awk
     assert data_files(output_dir) == resumed
 
 
+def test_a_limited_merge_takes_the_oldest_months_and_the_next_one_carries_on(spark, output_dir):
+    trips = trips_frame(spark, [trip(pickup) for pickup in ("2025-02-01", "2024-12-01", "2025-01-01")])
+    store = MonthStore(spark, output_dir)
+    loads = [[str(edition.month) for edition in store.merge(trips, max_months=2)] for _ in range(3)]
+    assert loads == [["yellow 2024-12", "yellow 2025-01"], ["yellow 2025-02"], []]
+
+
 @pytest.mark.parametrize("order", list(itertools.permutations(range(3))), ids=str)
 def test_the_latest_delivery_wins_in_any_order(spark, output_dir, order):
     deliveries = [(None, [1.0, 1.0, 1.0]), ("2026-03-08 02:30:00", [2.0]), ("2026-03-08 02:30:00.000001", [3.0, 3.0])]
@@ -100,3 +118,14 @@ def test_a_refresh_moves_stray_dates_and_does_not_sum_untouched_files_again(spar
             daily_totals_refresh(spark, data_dir, output_dir),
             [(date(2025, 1, 10), 2, 1, 5.0, 2.5), (date(2025, 2, 10), 0, 1, 0.0, 2.5)],
         )
+
+
+def test_a_second_delivery_replaces_the_first_and_the_original_sums_remain(spark, tmp_path, output_dir):
+    reissues = []
+    for day in (11, 12):
+        reissues += [trip(f"2025-02-{day}", delivered_at=at(f"2026-01-{day}"))] * 2
+        data_dir = write_tables(tmp_path, [trip("2025-02-10")], yellow_reissues=reissues)
+        assert_rows(
+            daily_totals_refresh(spark, data_dir, output_dir),
+            [(date(2025, 2, 10), 1, 0, 2.5, 0.0), (date(2025, 2, day), 0, 2, 0.0, 5.0)],
+        )

@@ -1,10 +1,12 @@
 import math
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, sql_rows, tuples
+from tollgauge.operators import sampling
 from tollgauge.operators.sampling import bernoulli_sample, repeat_rows, sample_per_group
 from tollgauge.plans.ghosts import vendor_audit_sample
 from tollgauge.plans.trips import trip_sample
@@ -37,6 +39,22 @@ def test_copies_cannot_distort_a_small_stratum(spark):
     assert is_binomial(sample.where("resent").count(), 200)
 
 
+def test_only_the_cell_of_a_much_resent_row_is_shuffled(spark):
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id) AS value")
+    strata = {"tens": F.expr("value % 10"), "sevens": F.expr("value % 7")}
+    with mock.patch.object(sampling, "count_copies", wraps=sampling.count_copies) as counting:
+        sample = tuples(bernoulli_sample(rows, 0.3, seed=1, strata=strata))
+    assert counting.call_args.args[0].count() == 30_000
+    assert sample.count((None,)) == 9_000 and is_binomial(len(sample) - 9_000, 60_000)
+    assert_rows(bernoulli_sample(rows.repartition(5), 0.3, seed=1, strata=strata), sample)
+
+
+def test_a_feed_that_was_resent_whole_is_thinned_in_every_stratum(spark):
+    rows = spark.range(50_000).selectExpr("id div 10 AS value")
+    sample = bernoulli_sample(rows, 0.3, seed=1, strata={"own": F.col("value"), "shared": F.expr("value % 50")})
+    assert all(is_binomial(kept, 1_000) for _, kept in tuples(sample.groupBy(F.expr("value % 50")).count()))
+
+
 def test_distinct_rows_are_sampled_without_a_shuffle(spark):
     sample = bernoulli_sample(spark.range(10_000), 0.3, seed=1)
     assert "Exchange" not in sample._jdf.queryExecution().executedPlan().toString()

@@ -15,6 +15,16 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.zeroifnull(F.sum(value))
 
 
+def sum_if(condition: Column, value: Column | str) -> Column:
+    """The sum over the rows that meet `condition`, or 0 if none does."""
+    return sum_or_zero(F.when(condition, _column(value)))
+
+
+def avg_if(condition: Column, value: Column | str) -> Column:
+    """The mean over the rows that meet `condition`, or null if none does."""
+    return F.avg(F.when(condition, _column(value)))
+
+
 def pct_change(before: Column | str, after: Column | str) -> Column:
     """The change in percent: 0 from a baseline of 0, and otherwise null if either side is."""
     before, after = _column(before), _column(after)

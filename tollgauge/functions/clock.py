@@ -79,11 +79,11 @@ def minutes_set_back(start: str, end: str, time_zone: str) -> Column:
     If both lie in the hour that occurs twice, the start is taken in its first pass and the end in its second.
     """
 
-    def behind_utc(time: str) -> str:
-        return f"(convert_timezone('{time_zone}', 'UTC', {time}) - ({time}))"
+    def minutes_behind_utc(time: Column) -> Column:
+        offset = F.convert_timezone(F.lit(time_zone), F.lit("UTC"), time) - time
+        return offset.cast("interval minute").cast("bigint")
 
-    growth = f"{behind_utc(f'{end} + INTERVAL 1 HOUR')} - {behind_utc(start)}"
-    return F.expr(f"greatest(({growth}) div INTERVAL 1 MINUTE, 0)")
+    return F.greatest(minutes_behind_utc(F.col(end) + F.lit(HOUR)) - minutes_behind_utc(F.col(start)), F.lit(0))
 
 
 def day_name(weekday: str) -> Column:

@@ -7,7 +7,7 @@ value is null, which filters and `count_if` treat as false.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -20,6 +20,11 @@ from tollgauge.functions.clock import date_of, month_of, wall_clock
 NO_FRAUD = "OK"
 
 
+def any_of(tests: Iterable[Column]) -> Column:
+    """Whether at least one test holds. False if there are none."""
+    return reduce(or_, tests, F.lit(False))
+
+
 def first_match(rules: Mapping[str, Column], otherwise: str) -> Column:
     """The label of the first rule that holds."""
     (label, holds), *later = rules.items()
@@ -56,7 +61,7 @@ def ghost_rules(limits: GhostLimits) -> dict[str, Column]:
 
 def is_ghost(limits: GhostLimits) -> Column:
     """Whether any ghost rule holds. Never null."""
-    return reduce(or_, ghost_rules(limits).values()).eqNullSafe(True)
+    return any_of(ghost_rules(limits).values()).eqNullSafe(True)
 
 
 def is_plausible(limits: PlausibleLimits) -> Column:
@@ -93,6 +98,11 @@ def after_toll(config: AuditConfig) -> Column:
     return F.col("pickup_time") >= wall_clock(config.toll_start)
 
 
+def owes_toll(config: AuditConfig) -> Column:
+    """Entered the zone since the toll began, so that a missing surcharge is leakage."""
+    return after_toll(config) & enters_zone()
+
+
 def from_year(year: int) -> Column:
     """Published in a file of `year`, whatever the trip's own dates say."""
     return F.expr(f"src_year = {year:d}")

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
-from tollgauge.functions.arithmetic import sum_or_zero
+from tollgauge.functions.arithmetic import sum_if, sum_or_zero
 from tollgauge.functions.clock import minutes_set_back
 from tollgauge.operators.populations import mark_zone, trip_metrics
-from tollgauge.operators.relational import top_k
-from tollgauge.operators.sampling import sample_per_group
+from tollgauge.operators.relational import fixed_rows, top_k
+from tollgauge.operators.sampling import count_copies, sample_per_group
 from tollgauge.sources.locations import LocationSet
 
 
@@ -44,8 +45,9 @@ def clock_change_ghosts(trips: DataFrame, config: AuditConfig = DEFAULTS) -> Dat
     On that night an honest trip can end before it starts. `elapsed_min` is the duration with that hour.
     """
     flagged = ghost_audit(trips, config).withColumnRenamed("duration_min", "recorded_min")
-    elapsed = F.col("recorded_min") + minutes_set_back("pickup_time", "dropoff_time", config.time_zone)
-    cleared = flagged.withColumn("duration_min", elapsed).where(~rules.is_ghost(config.ghost))
+    set_back = minutes_set_back("pickup_time", "dropoff_time", config.time_zone)
+    retimed = flagged.where(set_back > 0).withColumn("duration_min", F.col("recorded_min") + set_back)
+    cleared = retimed.where(~rules.is_ghost(config.ghost))
     return cleared.selectExpr(*trips.columns, "fraud_flag", "recorded_min", "duration_min AS elapsed_min")
 
 
@@ -88,20 +90,14 @@ def threshold_sweep(
     fare_limits: Sequence[int] = (10, 20, 50),
 ) -> DataFrame:
     """The number and rate of ghosts under each pair of limits, all counted in one pass."""
-    speeds, fares = dict(enumerate(speed_limits)), dict(enumerate(fare_limits))
-    tests = trip_metrics(trips).select(
-        rules.stationary_ride(config.ghost).alias("stationary"),
-        *(rules.impossible_speed(replace(config.ghost, speed_mph=speeds[s])).alias(f"fast_{s}") for s in speeds),
-        *(rules.teleporter(replace(config.ghost, teleport_fare=fares[f])).alias(f"dear_{f}") for f in fares),
+    too_fast = {limit: rules.impossible_speed(replace(config.ghost, speed_mph=limit)) for limit in speed_limits}
+    too_dear = {limit: rules.teleporter(replace(config.ghost, teleport_fare=limit)) for limit in fare_limits}
+    stationary = rules.stationary_ride(config.ghost)
+    settings = (
+        {"speed_limit": mph, "fare_limit": fare, "ghost_count": F.count_if(too_fast[mph] | too_dear[fare] | stationary)}
+        for mph, fare in product(speed_limits, fare_limits)
     )
-    settings = ", ".join(
-        f"struct({speeds[s]} AS speed_limit, {fares[f]} AS fare_limit,"
-        f" count_if(fast_{s} OR dear_{f} OR stationary) AS ghost_count)"
-        for s in speeds
-        for f in fares
-    )
-    counts = tests.selectExpr("count(*) AS trips", f"array({settings}) AS settings")
-    swept = counts.selectExpr("inline(settings)", "trips")
+    swept = trip_metrics(trips).agg(fixed_rows(settings), F.count("*").alias("trips"))
     return swept.withColumn("ghost_rate", F.try_divide("ghost_count", "trips")).drop("trips")
 
 
@@ -113,17 +109,19 @@ def effect_on_findings(trips: DataFrame, zone: LocationSet, config: AuditConfig
         rules.enters_zone().alias("enters"),
         rules.leaks().alias("leaks"),
     )
-    findings = ", ".join(
-        f"""struct(
-            '{population}' AS population,
-            count_if({member}) AS trips,
-            zeroifnull(sum(toll) FILTER (WHERE {member})) AS revenue,
-            count_if({member} AND enters) AS entering_trips,
-            try_divide(count_if({member} AND enters AND leaks), count_if({member} AND enters)) AS leakage_rate
-        )"""
-        for population, member in {"all": "true", "ghost": "ghost", "clean": "NOT ghost"}.items()
-    )
-    return facts.selectExpr(f"inline(array({findings}))")
+
+    def findings(population: str, member: Column) -> dict[str, Column | str]:
+        enters = member & F.col("enters")
+        return {
+            "population": population,
+            "trips": F.count_if(member),
+            "revenue": sum_if(member, "toll"),
+            "entering_trips": F.count_if(enters),
+            "leakage_rate": F.try_divide(F.count_if(enters & F.col("leaks")), F.count_if(enters)),
+        }
+
+    ghost = F.col("ghost")
+    return facts.agg(fixed_rows([findings("all", F.lit(True)), findings("ghost", ghost), findings("clean", ~ghost)]))
 
 
 def vendor_scorecard(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -144,7 +142,9 @@ def vendor_scorecard(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFr
 def audit_sample(ghosts: DataFrame, config: AuditConfig = DEFAULTS, per_vendor: int = 50) -> DataFrame:
     """A uniform sample of each vendor's ghosts. `weight` is the number of ghosts that a row stands for."""
     drawn = sample_per_group(ghosts, "vendor_id", per_vendor, config.seed)
-    totals = ghosts_by_vendor(ghosts).withColumnRenamed("vendor_id", "counted_vendor")
+    # The sampler counts copies too, so Spark reuses that shuffle and reads the trips only once.
+    vendors = count_copies(ghosts).groupBy(F.col("vendor_id").alias("counted_vendor"))
+    totals = vendors.agg(F.sum("copies").alias("ghost_count"))
     return drawn.join(totals, F.expr("vendor_id <=> counted_vendor")).selectExpr(
         "vendor_id",
         "ghost_count",

@@ -22,10 +22,19 @@ def leak_counts() -> list[Column]:
     return [F.expr("count(*) AS entering_trips"), F.count_if(rules.leaks()).alias("leaked_trips")]
 
 
+def _with_rate(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("leakage_rate", F.try_divide("leaked_trips", "entering_trips"))
+
+
 def leakage_by_location(entering: DataFrame) -> DataFrame:
     """Entering trips, leaked trips and their ratio for every pickup location, however small."""
-    counts = entering.groupBy("pickup_loc").agg(*leak_counts())
-    return counts.withColumn("leakage_rate", F.expr("leaked_trips / entering_trips"))
+    return _with_rate(entering.groupBy("pickup_loc").agg(*leak_counts()))
+
+
+def leakage_from_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """Add up finer counts of `entering_trips` and `leaked_trips` per `keys`, without reading trips again."""
+    sums = (F.sum(name).alias(name) for name in ("entering_trips", "leaked_trips"))
+    return _with_rate(totals.where("entering_trips > 0").groupBy(*keys).agg(*sums))
 
 
 def _busy(by_location: DataFrame, config: AuditConfig) -> DataFrame:

@@ -13,6 +13,7 @@ from tollgauge.functions import rules
 from tollgauge.functions.clock import minutes_between, month_of, wall_clock
 from tollgauge.sources.locations import LocationSet
 
+ZONE_FLAGS = {"pickup_loc": "pickup_in_zone", "dropoff_loc": "dropoff_in_zone"}
 ZONE_TESTS = {"touches": rules.touches_zone, "enters": rules.enters_zone, "ends_in": rules.ends_in_zone}
 
 
@@ -24,14 +25,14 @@ def trip_metrics(trips: DataFrame) -> DataFrame:
 
 def mark_zone(trips: DataFrame, zone: LocationSet) -> DataFrame:
     """Add `pickup_in_zone` and `dropoff_in_zone`, which are null where the location is."""
-    return zone.mark(trips, {"pickup_loc": "pickup_in_zone", "dropoff_loc": "dropoff_in_zone"})
+    return zone.mark(trips, ZONE_FLAGS)
 
 
 def zone_filter(trips: DataFrame, zone: LocationSet, mode: str) -> DataFrame:
     """Keep the trips that `mode` names: 'touches', 'enters' or 'ends_in' the zone."""
     if mode not in ZONE_TESTS:
         raise ValueError(f"Unknown zone test {mode!r}; expected one of {', '.join(ZONE_TESTS)}")
-    return mark_zone(trips, zone).where(ZONE_TESTS[mode]()).drop("pickup_in_zone", "dropoff_in_zone")
+    return mark_zone(trips, zone).where(ZONE_TESTS[mode]()).drop(*ZONE_FLAGS.values())
 
 
 def period_filter(
@@ -64,7 +65,7 @@ def tolled_trips(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFA
 
 def entering_trips(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The trips that surely owe the toll: since it began, from outside the zone into it."""
-    return zone_filter(period_filter(trips, "pickup_time", start=config.toll_start), zone, "enters")
+    return mark_zone(trips, zone).where(rules.owes_toll(config)).drop(*ZONE_FLAGS.values())
 
 
 def plausible_trips(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,15 @@ def side_by_side(*records: DataFrame) -> DataFrame:
     return stacked.selectExpr(*(f"any_value({name}, true) AS {name}" for name in stacked.columns))
 
 
+def fixed_rows(rows: Iterable[Mapping[str, Column | str | int]]) -> Column:
+    """For use in `agg`: one row per mapping of column names to labels and aggregates.
+
+    Unlike the groups of a `groupBy`, these rows may overlap, and each exists even if nothing falls in it.
+    """
+    records = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
+    return F.inline(F.array(*records))
+
+
 def overall(rows: DataFrame, aggregate: str) -> Column:
     """The value of a SQL aggregate over all of `rows`, as a scalar subquery."""
     return rows.selectExpr(aggregate).scalar()

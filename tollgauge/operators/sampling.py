@@ -7,12 +7,14 @@ repeat and ruins the sample if a feed resent a trip a million times. Both sample
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.functions.statistics import uniform_draw
+from tollgauge.operators.relational import fits_broadcast
+from tollgauge.workspace import materialize
 
 COPIES_PER_PIECE = 100_000
 
@@ -20,26 +22,36 @@ COPIES_PER_PIECE = 100_000
 BALANCE_LIMIT = 4.5
 
 
-def _count_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of `copies`."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def repeat_rows(rows: DataFrame, times: str, piece_size: int = COPIES_PER_PIECE) -> DataFrame:
     """Repeat each row as often as its column `times` says, spreading large counts over tasks."""
+    spark, count, piece = rows.sparkSession, F.col(times), F.lit(piece_size)
     values = [name for name in rows.columns if name != times]
-    pieces = rows.where(f"{times} > 0").withColumn("offset", F.expr(f"explode(sequence(0, {times} - 1, {piece_size}))"))
-    copies = F.expr(f"explode(sequence(1, least({times} - offset, {piece_size})))")
-    return pieces.repartition(*values, "offset").withColumn("copy", copies).selectExpr(*values)
+    pieces = rows.where(count > 0).withColumn("offset", F.explode(F.sequence(F.lit(0), count - 1, piece)))
+    # Pieces are small until they are unfolded, so Spark would merge them into few tasks if it were left the choice.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    copies = F.explode(F.sequence(F.lit(1), F.least(count - F.col("offset"), piece)))
+    return pieces.repartition(tasks, *values, "offset").withColumn("copy", copies).select(*values)
 
 
-def _is_balanced(rows: DataFrame, chance: Column, is_drawn: Column, strata: Mapping[str, Column]) -> bool:
-    """Whether a draw looks like independent ones, overall and for every value of each stratum."""
-    cells = rows.groupBy(*(value.alias(name) for name, value in strata.items())).agg(
-        F.sum(is_drawn.cast("int") - chance).alias("excess"), F.sum(chance * (1 - chance)).alias("variance")
-    )
+def _strays(excess: Column, variance: Column) -> Column:
+    """Whether more, or fewer, rows were drawn than independent draws can account for."""
+    return F.abs(excess) > BALANCE_LIMIT * F.sqrt(variance) + 1
+
+
+def _is_balanced(cells: DataFrame, strata: Sequence[str]) -> bool:
+    """Whether the draws in these cells look independent, overall and for every value of each stratum."""
     margins = cells.groupingSets([[], *([name] for name in strata)], *strata) if strata else cells.groupBy()
-    strays = F.expr(f"abs(sum(excess)) > {BALANCE_LIMIT} * sqrt(sum(variance)) + 1 AS strays")
-    return margins.agg(strays).where("strays").isEmpty()
+    return margins.agg(_strays(F.sum("excess"), F.sum("variance")).alias("strays")).where("strays").isEmpty()
+
+
+def _thin_copies(rows: DataFrame, chance: Column, draw: Column) -> DataFrame:
+    """Keep n * `chance` of n identical rows, rounded up or down by their `draw`."""
+    return repeat_rows(count_copies(rows).withColumn("copies", F.floor(F.col("copies") * chance + draw)), "copies")
 
 
 def bernoulli_sample(
@@ -47,15 +59,29 @@ def bernoulli_sample(
 ) -> DataFrame:
     """Keep each row with probability `fraction`, which may be an expression over its columns.
 
-    The sample is a plain filter, without any shuffle, if a first pass finds that repeated rows do
-    not distort its size, overall or for any value of the named `strata` expressions. Otherwise the
-    copies are counted, and n * fraction of n identical rows are kept, rounded at random.
+    A first pass checks whether repeated rows distort the size of the sample, overall or for any
+    value of the named `strata` expressions. If not, the sample is a plain filter. If so, copies are
+    counted and thinned, which takes a shuffle: of the cells at fault, a cell being one combination
+    of strata values, or of all rows if repeats are so common that no few cells are to blame.
     """
+    strata = strata or {}
     chance, draw = F.lit(fraction), uniform_draw(seed, *rows.columns)
     is_drawn = chance + draw >= 1
-    if _is_balanced(rows, chance, is_drawn, strata or {}):
+    cells = materialize(
+        rows.groupBy(*(value.alias(name) for name, value in strata.items())).agg(
+            F.sum(is_drawn.cast("int") - chance).alias("excess"), F.sum(chance * (1 - chance)).alias("variance")
+        )
+    )
+    if _is_balanced(cells, list(strata)):
         return rows.where(is_drawn)
-    return repeat_rows(_count_copies(rows).withColumn("copies", F.floor(F.col("copies") * chance + draw)), "copies")
+
+    is_distorted = _strays(F.col("excess"), F.col("variance"))
+    distorted = cells.where(is_distorted).select(F.xxhash64(F.struct(*strata)).alias("distorted_cell"))
+    if not (fits_broadcast(distorted) and _is_balanced(cells.where(~is_distorted), list(strata))):
+        return _thin_copies(rows, chance, draw)
+    in_cell = F.xxhash64(F.struct(*strata.values())) == F.col("distorted_cell")
+    inside, outside = (rows.join(F.broadcast(distorted), in_cell, how) for how in ("left_semi", "left_anti"))
+    return outside.where(is_drawn).unionByName(_thin_copies(inside, chance, draw))
 
 
 def sample_per_group(rows: DataFrame, group: str, size: int, seed: int) -> DataFrame:
@@ -65,7 +91,7 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int) -> DataF
     `size` arrivals among a row's copies can matter, and those are sums of independent gaps. Spark
     applies the rank limit before it shuffles, so a task forwards at most `size` rows per group.
     """
-    arrivals = _count_copies(rows).withColumns(
+    arrivals = count_copies(rows).withColumns(
         {"identity": F.xxhash64(*rows.columns), "arrival": F.expr(f"explode(sequence(0, least(copies, {size}) - 1))")}
     )
     wait = F.aggregate(

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
-from tollgauge.functions.arithmetic import pct_change, sum_or_zero
+from tollgauge.functions.arithmetic import avg_if, pct_change, sum_if, sum_or_zero
 from tollgauge.operators.ghosts import top_ghost_vendors
-from tollgauge.operators.populations import compared_trips, mark_zone, trip_metrics
-from tollgauge.operators.relational import as_list, side_by_side
+from tollgauge.operators.populations import audited_trips, mark_zone, trip_metrics
+from tollgauge.operators.relational import as_list, fixed_rows, side_by_side
 from tollgauge.operators.revenue import toll_paid
 from tollgauge.operators.volume import adds_to_zone_volume
 from tollgauge.sources.layouts import union_by_name
@@ -23,16 +23,37 @@ from tollgauge.sources.results import ELASTICITY_LABELS
 def headline_totals(
     trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS, also_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per vendor, the audited year's trips, ghosts and revenue and both zone volumes, from one pass."""
-    audited = rules.from_year(config.after_year)
-    return (
-        mark_zone(trip_metrics(compared_trips(trips, config)), zone)
-        .groupBy("vendor_id", *also_by)
+    """The sums behind the summary and the leakage ranking, per vendor, pickup location and `also_by`.
+
+    The earlier year adds only its zone volume. That gets rows of its own, so that just two columns
+    of one quarter are read for it.
+    """
+    before, after = config.years
+    marked, entering = mark_zone(trips, zone), rules.owes_toll(config)
+    audited = (
+        trip_metrics(audited_trips(marked, config))
+        .groupBy("vendor_id", "pickup_loc", *also_by)
         .agg(
-            F.count_if(audited).alias(f"trips_{config.after_year}"),
-            F.count_if(audited & rules.is_ghost(config.ghost)).alias("ghost_count"),
-            sum_or_zero(F.when(audited, toll_paid(config))).alias(f"revenue_{config.after_year}"),
-            *(F.count_if(adds_to_zone_volume(year, config)).alias(f"q1_{year}_vol") for year in config.years),
+            F.count("*").alias(f"trips_{after}"),
+            F.count_if(rules.is_ghost(config.ghost)).alias("ghost_count"),
+            sum_or_zero(toll_paid(config)).alias(f"revenue_{after}"),
+            F.count_if(adds_to_zone_volume(after, config)).alias(f"q1_{after}_vol"),
+            F.count_if(entering).alias("entering_trips"),
+            F.count_if(entering & rules.leaks()).alias("leaked_trips"),
+        )
+    )
+    baseline = marked.where(adds_to_zone_volume(before, config)).groupBy(*also_by)
+    return union_by_name([audited, baseline.agg(F.count("*").alias(f"q1_{before}_vol"))])
+
+
+def headline_figures(totals: DataFrame, config: AuditConfig = DEFAULTS, **parts: Column) -> DataFrame:
+    """One row per headline `figure`, with a column for each of the `parts` of `headline_totals` that a test picks."""
+    after = config.after_year
+    figures = (f"trips_{after}", "ghost_count", f"revenue_{after}", *(f"q1_{year}_vol" for year in config.years))
+    return totals.agg(
+        fixed_rows(
+            {"figure": figure, **{name: sum_if(member, figure).cast("double") for name, member in parts.items()}}
+            for figure in figures
         )
     )
 
@@ -41,7 +62,7 @@ def ghost_summary(totals: DataFrame, config: AuditConfig = DEFAULTS) -> DataFram
     """One record with the sum of the vendors' `ghost_count`, and the `suspicious_vendors` that have most."""
     by_vendor = totals.groupBy("vendor_id").agg(F.expr("sum(ghost_count) AS ghost_count"))
     return side_by_side(
-        totals.selectExpr("zeroifnull(sum(ghost_count)) AS ghost_count"),
+        by_vendor.agg(sum_or_zero("ghost_count").alias("ghost_count")),
         as_list(top_ghost_vendors(by_vendor, config), "struct(vendor_id, ghost_count)", "suspicious_vendors"),
     )
 
@@ -52,8 +73,8 @@ def impact_summary(totals: DataFrame, config: AuditConfig = DEFAULTS) -> DataFra
     `totals` is the result of `headline_totals`. It is read several times, so materialize it first.
     """
     volumes = [f"q1_{year}_vol" for year in config.years]
-    sums = (f"zeroifnull(sum({name})) AS {name}" for name in (f"revenue_{config.after_year}", *volumes))
-    takings = totals.selectExpr(*sums).withColumn("q1_pct_change", pct_change(*volumes))
+    sums = (sum_or_zero(name).alias(name) for name in (f"revenue_{config.after_year}", *volumes))
+    takings = totals.agg(*sums).withColumn("q1_pct_change", pct_change(*volumes))
     return side_by_side(takings, ghost_summary(totals, config))
 
 
@@ -65,29 +86,30 @@ def year_comparison(trips: DataFrame, zone: LocationSet, config: AuditConfig = D
         .agg(
             F.expr("count(*) AS trips"),
             F.avg(rules.is_ghost(config.ghost).cast("int")).alias("ghost_rate"),
-            F.avg(F.when(rules.is_plausible(config.plausible), F.col("speed_mph"))).alias("avg_speed"),
+            avg_if(rules.is_plausible(config.plausible), "speed_mph").alias("avg_speed"),
             (F.avg(rules.tip_share()) * 100).alias("avg_tip_pct"),
-            F.avg(F.when(rules.touches_zone(), F.col("congestion_surcharge"))).alias("surcharge_per_zone_trip"),
+            avg_if(rules.touches_zone(), "congestion_surcharge").alias("surcharge_per_zone_trip"),
         )
     )
 
 
 def report_figures(summary: DataFrame, elasticity: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The figures of the executive report, each with its `section` and its `position` within it."""
-    headlines = ", ".join(
-        f"struct('summary' AS section, {position} AS position, '{name}' AS label, double({name}) AS value)"
-        for position, name in enumerate((f"revenue_{config.after_year}", "ghost_count", "q1_pct_change"), start=1)
+
+    def section(name: str, figures: DataFrame, position: Column) -> DataFrame:
+        return figures.select(F.lit(name).alias("section"), position.cast("int").alias("position"), "label", "value")
+
+    def place_among(labels: Sequence[str]) -> Column:
+        return F.array_position(F.lit(list(labels)), F.col("label"))
+
+    headlines = [f"revenue_{config.after_year}", "ghost_count", "q1_pct_change"]
+    vendors = summary.select(F.posexplode("suspicious_vendors").alias("index", "vendor")).withColumns(
+        {"label": F.col("vendor.vendor_id").cast("string"), "value": F.col("vendor.ghost_count").cast("double")}
     )
-    vendors = """transform(suspicious_vendors, (vendor, index) -> struct(
-        'vendors' AS section,
-        index + 1 AS position,
-        string(vendor.vendor_id) AS label,
-        double(vendor.ghost_count) AS value
-    ))"""
-    position = F.array_position(F.lit(list(ELASTICITY_LABELS)), F.col("label")).cast("int")
     return union_by_name(
         [
-            summary.selectExpr(f"inline(array({headlines}) || {vendors})"),
-            elasticity.withColumns({"section": F.lit("elasticity"), "position": position}),
+            section("summary", summary.unpivot([], headlines, "label", "value"), place_among(headlines)),
+            section("vendors", vendors, F.col("index") + 1),
+            section("elasticity", elasticity, place_among(ELASTICITY_LABELS)),
         ]
     )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
-from tollgauge.functions.clock import month_of
+from tollgauge.functions.arithmetic import avg_if
+from tollgauge.functions.clock import date_of
 from tollgauge.operators.populations import compared_trips, plausible_trips
 from tollgauge.operators.regression import least_squares, line_fit
 from tollgauge.operators.relational import with_location_names
@@ -25,11 +26,27 @@ DISTANCE_BANDS = {
 }
 
 
+def daily_amounts(trips: DataFrame) -> DataFrame:
+    """Per pickup date, the number of `trips` and the sums from which any longer period's means follow."""
+    return trips.groupBy(date_of("pickup_time").alias("date")).agg(
+        F.count("*").alias("trips"),
+        F.sum("congestion_surcharge").alias("surcharges"),
+        F.sum(rules.tip_share()).alias("tip_shares"),
+        F.count(rules.tip_share()).alias("trips_with_tip_share"),
+    )
+
+
+def tips_by_month(amounts: DataFrame) -> DataFrame:
+    """`monthly_tips` from the result of `daily_amounts`."""
+    return amounts.groupBy(F.month("date").alias("month")).agg(
+        F.expr("sum(surcharges) / sum(trips) AS avg_surcharge"),
+        F.expr("100 * try_divide(sum(tip_shares), sum(trips_with_tip_share)) AS avg_tip_pct"),
+    )
+
+
 def monthly_tips(trips: DataFrame) -> DataFrame:
     """The mean surcharge and the mean tip percentage per pickup month number, of whatever year."""
-    return trips.groupBy(month_of("pickup_time").alias("month")).agg(
-        F.expr("avg(congestion_surcharge) AS avg_surcharge"), (F.avg(rules.tip_share()) * 100).alias("avg_tip_pct")
-    )
+    return tips_by_month(daily_amounts(trips))
 
 
 def tip_crowding_out(monthly: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -43,8 +60,8 @@ def tip_change_by_distance(trips: DataFrame, config: AuditConfig = DEFAULTS) ->
     band = rules.first_match({name: F.expr(test) for name, test in DISTANCE_BANDS.items()}, "unknown")
     banded = compared_trips(trips, config).withColumns({"band": band, "tip_share": rules.tip_share()})
     years = banded.groupBy("fleet", "band").agg(
-        *(F.expr(f"count_if(src_year = {year}) AS trips_{year}") for year in config.years),
-        *(F.expr(f"100 * avg(tip_share) FILTER (WHERE src_year = {year}) AS tip_pct_{year}") for year in config.years),
+        *(F.count_if(rules.from_year(year)).alias(f"trips_{year}") for year in config.years),
+        *((100 * avg_if(rules.from_year(year), "tip_share")).alias(f"tip_pct_{year}") for year in config.years),
     )
     return years.withColumn("change_points", F.expr(f"tip_pct_{config.after_year} - tip_pct_{config.before_year}"))
 

@@ -30,14 +30,6 @@ def _results(spark: SparkSession, output_dir: str | None, config: AuditConfig) -
     return ResultFolder(spark, output_dir or new_folder(spark, "audit"), config)
 
 
-def _figures_by_origin(totals: DataFrame) -> DataFrame:
-    figures = totals.drop("vendor_id").unpivot("donor_year", None, "figure", "value").groupBy("figure")
-    return figures.agg(
-        F.expr("sum(value) FILTER (WHERE donor_year IS NULL) AS given_value"),
-        F.expr("sum(value) FILTER (WHERE donor_year IS NOT NULL) AS imputed_value"),
-    )
-
-
 def _written_figures(results: ResultFolder) -> DataFrame:
     record = side_by_side(
         results.scan_table("daily_trips").selectExpr(f"zeroifnull(sum(trips)) AS trips_{results.config.after_year}"),
@@ -67,7 +59,9 @@ def full_audit_run(
     trips = default_surcharge(union_by_name([data.trips_as_recorded(), imputed]))
     totals = stages.write_results(trips, data, results)
 
-    figures = materialize(_figures_by_origin(totals).join(_written_figures(results), "figure", "right").fillna(0))
+    is_given = F.col("donor_year").isNull()
+    by_origin = summary.headline_figures(totals, config, given_value=is_given, imputed_value=~is_given)
+    figures = materialize(by_origin.join(_written_figures(results), "figure"))
     for figure, given, from_stand_ins, total in figures.collect():
         if not math.isclose(given + from_stand_ins, total, abs_tol=1e-6):
             raise ReconciliationError(f"{figure} was written as {total}, but the trips give {given + from_stand_ins}")

@@ -24,6 +24,7 @@ def ghost_trip_audit(
     """Write and return the audit log: each impossible trip of the 2025 files with the rule that it breaks."""
     results = ResultFolder(spark, output_dir or new_folder(spark, "audit"), config)
     stages.write_ghost_log(open_data(spark, data_dir, config).trips(), results)
+    stages.report_ghost_log(results)
     return results.scan_table("ghost_trip_audit")
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.config import FLEETS, AuditConfig
-from tollgauge.operators import demand, ghosts, leakage, quality, rain, speed, summary, tips, volume
+from tollgauge.functions.rules import any_of, from_year
+from tollgauge.operators import ghosts, leakage, quality, rain, speed, summary, tips, volume
 from tollgauge.operators.imputation import impute_month
-from tollgauge.operators.populations import audited_trips, entering_trips
+from tollgauge.operators.populations import audited_trips
 from tollgauge.operators.relational import chronological_order
 from tollgauge.sources import layouts
 from tollgauge.sources.formats import scan_csv, sink_csv
@@ -48,8 +49,7 @@ def report_coverage(data: AuditData, results: ResultFolder) -> None:
 
 
 def _in_written(exports: Sequence[Export]) -> Column:
-    tests = (f"(src_year = {year} AND fleet = '{fleet}')" for year, fleet, _, fault in exports if not fault)
-    return F.expr(" OR ".join(tests) or "false")
+    return any_of(from_year(year) & (F.col("fleet") == fleet) for year, fleet, _, fault in exports if not fault)
 
 
 def unify_files(published: Sequence[layouts.Layout], path: str) -> list[Export]:
@@ -127,16 +127,19 @@ def impute_missing_month(data: AuditData, path: str) -> DataFrame:
 
 
 def write_ghost_log(trips: DataFrame, results: ResultFolder) -> None:
-    """Write the audit log of the toll year's impossible trips, and report its size and its main vendors."""
-    config = results.config
-    results.sink_table("ghost_trip_audit", ghosts.ghost_audit(audited_trips(trips, config), config))
-    by_vendor = materialize(ghosts.ghosts_by_vendor(results.scan_table("ghost_trip_audit")))
-    total, vendors = summary.ghost_summary(by_vendor, config).first()
+    """Write the audit log of the toll year's impossible trips."""
+    results.sink_table("ghost_trip_audit", ghosts.ghost_audit(audited_trips(trips, results.config), results.config))
+
+
+def report_ghost_log(results: ResultFolder) -> None:
+    """Log the size of the written audit log, and the vendors that occur in it most."""
+    by_vendor = ghosts.ghosts_by_vendor(results.scan_table("ghost_trip_audit"))
+    total, vendors = summary.ghost_summary(by_vendor, results.config).first()
     log.info("Flagged %d trips; most by vendor: %s", total, dict(vendors))
 
 
 def write_summary(trips: DataFrame, zone: LocationSet, results: ResultFolder) -> DataFrame:
-    """Write the summary record, and return the totals behind it: per vendor and, if any, per `donor_year`."""
+    """Write the summary record, and return the `headline_totals` behind it, per `donor_year` if there is one."""
     origin = [name for name in trips.columns if name == "donor_year"]
     totals = materialize(summary.headline_totals(trips, zone, results.config, also_by=origin))
     results.sink_summary_json(summary.impact_summary(totals, results.config))
@@ -144,13 +147,15 @@ def write_summary(trips: DataFrame, zone: LocationSet, results: ResultFolder) ->
 
 
 def write_impact(trips: DataFrame, zone: LocationSet, results: ResultFolder) -> DataFrame:
-    """Write the worst leakage, the velocity grid and the border effect, alongside `write_summary`."""
+    """Write the summary, the worst leakage, the velocity grid and the border effect, and return the headline totals."""
     config = results.config
     traffic = trips.where(F.col("fleet").isin(*config.traffic_fleets))
 
-    def write_leakage() -> None:
-        by_location = leakage.leakage_by_location(entering_trips(audited_trips(trips, config), zone, config))
+    def write_summary_and_leakage() -> DataFrame:
+        totals = write_summary(trips, zone, results)
+        by_location = leakage.leakage_from_totals(totals, "pickup_loc")
         results.sink_table("top_leakage", leakage.top_leakage(by_location, config))
+        return totals
 
     def write_velocity() -> None:
         results.sink_table("velocity_grid", speed.velocity_grid(speed.speed_population(traffic, zone, config)))
@@ -158,33 +163,34 @@ def write_impact(trips: DataFrame, zone: LocationSet, results: ResultFolder) ->
     def write_borders() -> None:
         results.sink_table("border_effect", volume.border_effect(traffic, config))
 
-    writes = (partial(write_summary, trips, zone, results), write_leakage, write_velocity, write_borders)
-    totals, *_ = run_together(results.spark, *writes)
+    totals, *_ = run_together(results.spark, write_summary_and_leakage, write_velocity, write_borders)
     return totals
 
 
 def write_economics(trips: DataFrame, weather: DataFrame, results: ResultFolder) -> DataFrame:
-    """Write the daily and monthly series, the weather and the elasticity, and return the rain regression."""
-    audited = audited_trips(trips, results.config)
+    """Write the daily and monthly series, the weather and the elasticity, and return the rain regression.
+
+    All of them follow from one table of sums per day, so the trips are read once.
+    """
+    amounts = materialize(tips.daily_amounts(audited_trips(trips, results.config)))
 
-    def daily_series_and_fit() -> DataFrame:
-        results.sink_table("daily_trips", chronological_order(demand.daily_trips(audited), "date"))
-        joined = rain.trips_with_weather(results.scan_table("daily_trips"), weather)
-        fit = materialize(rain.rain_regression(joined, results.config))
+    def write_elasticity() -> DataFrame:
+        fit = materialize(rain.rain_regression(rain.trips_with_weather(amounts, weather), results.config))
         results.sink_elasticity_text(fit)
         return fit
 
     fit, *_ = run_together(
         results.spark,
-        daily_series_and_fit,
-        lambda: results.sink_table("monthly_tips", chronological_order(tips.monthly_tips(audited), "month")),
+        write_elasticity,
+        lambda: results.sink_table("daily_trips", chronological_order(amounts, "date")),
+        lambda: results.sink_table("monthly_tips", chronological_order(tips.tips_by_month(amounts), "month")),
         lambda: results.sink_table("weather", weather),
     )
     return fit
 
 
 def write_results(trips: DataFrame, data: AuditData, results: ResultFolder) -> DataFrame:
-    """Run the ghost, impact and economics stages side by side, and return what `write_summary` does."""
+    """Run the ghost, impact and economics stages side by side, and return the headline totals."""
     totals, *_ = run_together(
         results.spark,
         lambda: write_impact(trips, data.zone, results),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,15 @@ from tollgauge.functions.arithmetic import sum_or_zero
 from tollgauge.operators import quality, revenue
 from tollgauge.sources.inputs import open_data
 from tollgauge.sources.layouts import default_surcharge, union_by_name
-from tollgauge.sources.month_store import MonthStore, in_editions, in_months, latest_editions
+from tollgauge.sources.locations import LocationSet
+from tollgauge.sources.month_store import Edition, MonthStore, in_editions, in_months
 from tollgauge.sources.schemas import FILE_KEY, FILE_PERIOD
-from tollgauge.workspace import new_folder, run_together
+from tollgauge.workspace import new_folder
+
+log = logging.getLogger(__name__)
 
-DAILY_TOTALS = {"date": "date", "trips": "bigint", "revenue": "double"}
+# What one monthly file adds to one pickup date: as first published, and in its latest edition.
+DAILY_SUMS = {"trips_before": "bigint", "trips": "bigint", "revenue_before": "double", "revenue": "double"}
 
 
 def trip_store(spark: SparkSession, output_dir: str | None) -> MonthStore:
@@ -35,8 +41,11 @@ def trip_store_backfill(
     The load stops to count and record its work after every `months_per_commit` files, and resumes
     from that record, whether in the same run or after a crash.
     """
-    store = trip_store(spark, output_dir)
-    store.merge(open_data(spark, data_dir).trips(legacy=True), months_per_commit)
+    if months_per_commit < 1:
+        raise ValueError("months_per_commit must be at least 1")
+    store, trips = trip_store(spark, output_dir), open_data(spark, data_dir).trips(legacy=True)
+    while len(store.merge(trips, max_months=months_per_commit)) == months_per_commit:
+        log.info("Stopped after %d files; resuming from the store's record", months_per_commit)
     dated = store.read().withColumn("months_late", rules.months_late())
     return dated.groupBy(*FILE_KEY).agg(
         F.expr("count(*) AS trips"),
@@ -69,6 +78,27 @@ def reissued_month_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def _replace_totals(totals: MonthStore, sums: DataFrame, editions: list[Edition]) -> None:
+    one_file_per_month = sums.repartition(totals.spark.sparkContext.defaultParallelism, *FILE_KEY)
+    totals.replace(one_file_per_month, editions)
+
+
+def add_published_totals(totals: MonthStore, trips: DataFrame, zone: LocationSet, config: AuditConfig) -> None:
+    """Sum the first publication of each monthly file that `totals` does not hold yet."""
+    new = totals.due_among(trips)
+    sums = revenue.daily_file_totals(trips.where(in_editions(new)), zone, config)
+    _replace_totals(totals, sums.withColumns({"trips_before": sums["trips"], "revenue_before": sums["revenue"]}), new)
+
+
+def apply_delivered_totals(totals: MonthStore, deliveries: DataFrame, zone: LocationSet, config: AuditConfig) -> None:
+    """Swap in the sums of each delivery that supersedes its stored month, and keep that month's first sums."""
+    newer = totals.due_among(deliveries)
+    sums = revenue.daily_file_totals(deliveries.where(in_editions(newer)), zone, config)
+    superseded = totals.read().where(in_months(edition.month for edition in newer))
+    first_sums = superseded.where("trips_before > 0").drop("trips", "revenue")
+    _replace_totals(totals, union_by_name([first_sums, sums]), newer)
+
+
 def daily_totals_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
@@ -78,27 +108,8 @@ def daily_totals_refresh(
     every date, stray ones included, and the trips of a file that is already summed are not read.
     """
     data = open_data(spark, data_dir, config)
-    folder, zone = output_dir or new_folder(spark, "totals"), data.zone
-
-    def refreshed(name: str, trips: DataFrame) -> MonthStore:
-        totals = MonthStore(spark, f"{folder}/daily_totals/{name}", DAILY_TOTALS, trips_per_row="trips")
-        due = totals.due(latest_editions(trips))
-        sums = revenue.daily_file_totals(trips.where(in_editions(due)), zone, config)
-        totals.replace(sums.repartition(spark.sparkContext.defaultParallelism, *FILE_KEY), due)
-        return totals
-
-    original, delivered = run_together(
-        spark, lambda: refreshed("original", data.trips()), lambda: refreshed("delivered", data.deliveries())
-    )
-    shares = union_by_name(
-        [
-            original.read().withColumns({"before": F.lit(True), "now": ~in_months(delivered.finished())}),
-            delivered.read().withColumns({"before": F.lit(False), "now": F.lit(True)}),
-        ]
-    )
-    return shares.groupBy("date").agg(
-        F.expr("sum(IF(before, trips, 0)) AS trips_before"),
-        F.expr("sum(IF(now, trips, 0)) AS trips"),
-        F.expr("sum(IF(before, revenue, 0)) AS revenue_before"),
-        F.expr("sum(IF(now, revenue, 0)) AS revenue"),
-    )
+    folder = output_dir or new_folder(spark, "totals")
+    totals = MonthStore(spark, f"{folder}/daily_totals", {"date": "date", **DAILY_SUMS}, trips_per_row="trips")
+    add_published_totals(totals, data.trips(), data.zone, config)
+    apply_delivered_totals(totals, data.deliveries(), data.zone, config)
+    return totals.read().groupBy("date").agg(*(sum_or_zero(name).alias(name) for name in DAILY_SUMS))

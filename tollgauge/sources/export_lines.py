@@ -18,8 +18,6 @@ FIELD_FORMS = {
 }
 LINE_FORM = r"\A" + ",".join('(?:{0}|"(?:{0})?")?'.format(FIELD_FORMS[kind]) for kind in UNIFIED.values()) + r"\z"
 
-_CSV_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "columnNameOfCorruptRecord": "unparsed"}
-
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add a `status` of 'ok' or 'rejected' and the eight unified columns to each `line_text`.
@@ -30,7 +28,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     schema = ddl({**UNIFIED, "unparsed": "string"})
-    fields = F.when(text.rlike(LINE_FORM), F.from_csv(text, schema, _CSV_OPTIONS))
+    fields = F.when(text.rlike(LINE_FORM), F.from_csv(text, schema, {"columnNameOfCorruptRecord": "unparsed"}))
     parsed = lines.where(~text.isin("", HEADER)).withColumn("fields", fields)
     values = {name: f"fields.{name}" for name in UNIFIED}
     values["congestion_surcharge"] = "coalesce(fields.congestion_surcharge, 0)"

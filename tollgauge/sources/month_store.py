@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgauge.functions.clock import wall_clock
+from tollgauge.functions.rules import any_of, from_year
 from tollgauge.sources import files
 from tollgauge.sources.formats import sink_parquet
 from tollgauge.sources.layouts import conform
@@ -78,20 +80,15 @@ def latest_editions(trips: DataFrame) -> list[Edition]:
     ]
 
 
-def _months_sql(months: Iterable[Month]) -> str:
+def in_months(months: Iterable[Month]) -> Column:
+    """Whether a row belongs to one of these files, in a form that prunes partitions and row groups."""
     numbers = defaultdict(list)
     for fleet, year, month in months:
-        numbers[fleet, year].append(str(month))
-    tests = (
-        f"(fleet = '{fleet}' AND src_year = {year} AND src_month IN ({', '.join(listed)}))"
+        numbers[fleet, year].append(month)
+    return any_of(
+        (F.col("fleet") == fleet) & from_year(year) & F.col("src_month").isin(listed)
         for (fleet, year), listed in numbers.items()
     )
-    return " OR ".join(tests) or "false"
-
-
-def in_months(months: Iterable[Month]) -> Column:
-    """Whether a row belongs to one of these files, in a form that prunes partitions and row groups."""
-    return F.expr(_months_sql(months))
 
 
 def in_editions(editions: Iterable[Edition]) -> Column:
@@ -99,11 +96,9 @@ def in_editions(editions: Iterable[Edition]) -> Column:
     months = defaultdict(list)
     for edition in editions:
         months[edition.delivered_at].append(edition.month)
-    tests = (
-        f"({_months_sql(listed)})" + (f" AND delivered_at = TIMESTAMP_NTZ '{delivered_at}'" if delivered_at else "")
-        for delivered_at, listed in months.items()
-    )
-    return F.expr(" OR ".join(tests) or "false")
+    first_published = in_months(months.pop(None, []))
+    delivered = (in_months(listed) & (F.col("delivered_at") == wall_clock(time)) for time, listed in months.items())
+    return any_of([first_published, *delivered])
 
 
 class MonthStore:
@@ -132,6 +127,15 @@ class MonthStore:
         stored = self.finished()
         return [new for new in editions if new.month not in stored or new.rank > stored[new.month].rank]
 
+    def due_among(self, trips: DataFrame) -> list[Edition]:
+        """The `due` editions that `trips` holds. Files that are already stored are filtered out at the scan."""
+        stored = [edition for edition in self.finished().values() if not edition.imputed]
+        if "delivered_at" in trips.columns:
+            is_stored = in_editions(edition for edition in stored if edition.delivered_at)
+        else:
+            is_stored = in_months(edition.month for edition in stored)
+        return self.due(latest_editions(trips.where(~is_stored)))
+
     def read(self) -> DataFrame:
         """The rows of all finished months."""
         return self._scan(self.finished())
@@ -149,17 +153,13 @@ class MonthStore:
         self._record(untouched + self._reconciled(editions))
         log.info("Stored %s in %s", ", ".join(str(edition.month) for edition in editions), self.path)
 
-    def merge(self, trips: DataFrame, months_per_commit: int | None = None) -> list[Edition]:
+    def merge(self, trips: DataFrame, max_months: int | None = None) -> list[Edition]:
         """Store each month of `trips` that is new or supersedes the stored one, and return those.
 
-        With `months_per_commit`, progress is recorded after every so many months, which bounds the
-        work that a stop can cost.
+        With `max_months`, it stops after the oldest so many, and the next call carries on from there.
         """
-        due = self.due(latest_editions(trips))
-        step = months_per_commit or max(len(due), 1)
-        for start in range(0, len(due), step):
-            editions = due[start : start + step]
-            self.replace(trips.where(in_editions(editions)), editions)
+        due = self.due_among(trips)[:max_months]
+        self.replace(trips.where(in_editions(due)), due)
         return due
 
     def _scan(self, months: Iterable[Month]) -> DataFrame:
