@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -10,6 +12,16 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def looked_up(key: str, numbers: Mapping[str, float] | Mapping[int, float]) -> Column:
+    """The number that a small table of parameters holds for the `key` column, or null if it holds none."""
+    return F.map_from_arrays(F.lit(list(numbers)), F.lit([float(number) for number in numbers.values()]))[F.col(key)]
+
+
+def at_least(value: Column, floor: float) -> Column:
+    """The value, or `floor` in place of a smaller or a null one."""
+    return F.greatest(value, F.lit(floor))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The sum, with 0 in place of the null that Spark gives for no values."""
     return F.zeroifnull(F.sum(value))
@@ -25,6 +37,11 @@ def avg_if(condition: Column, value: Column | str) -> Column:
     return F.avg(F.when(condition, _column(value)))
 
 
+def sum_within(value: Column | str, *keys: Column | str) -> Column:
+    """The sum over all rows that share this row's `keys`. Those meet in one task, so use it on aggregates only."""
+    return F.sum(value).over(Window.partitionBy(*keys))
+
+
 def pct_change(before: Column | str, after: Column | str) -> Column:
     """The change in percent: 0 from a baseline of 0, and otherwise null if either side is."""
     before, after = _column(before), _column(after)

@@ -25,7 +25,7 @@ def any_of(tests: Iterable[Column]) -> Column:
     return reduce(or_, tests, F.lit(False))
 
 
-def first_match(rules: Mapping[str, Column], otherwise: str) -> Column:
+def first_match(rules: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first rule that holds."""
     (label, holds), *later = rules.items()
     chain = F.when(holds, label)
@@ -108,6 +108,11 @@ def from_year(year: int) -> Column:
     return F.expr(f"src_year = {year:d}")
 
 
+def filed_up_to(year: int, month: int) -> Column:
+    """Published in the file of this month or of an earlier one."""
+    return (F.col("src_year") < year) | (from_year(year) & (F.col("src_month") <= month))
+
+
 def months_late() -> Column:
     """The calendar months from the pickup to the file that holds the trip; negative for a future pickup."""
     return F.expr("src_year * 12L + src_month") - (F.year(date_of("pickup_time")) * 12 + month_of("pickup_time"))

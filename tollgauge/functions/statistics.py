@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 VARIANCE_NOISE = 1e-24
 
 
+def varies(variance: Column, mean: Column) -> Column:
+    """Whether a series is more than a constant with rounding errors."""
+    return variance > VARIANCE_NOISE * mean * mean
+
+
 def correlation_p_value(correlation: Column, observations: Column) -> Column:
     """Two-sided p-value of the t-test that a correlation, or the matching slope, is zero.
 

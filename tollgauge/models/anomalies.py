@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
+from tollgauge.functions.arithmetic import at_least
 from tollgauge.operators.populations import trip_metrics
-from tollgauge.operators.relational import join_summary
+from tollgauge.operators.relational import fixed_rows, join_summary
 from tollgauge.sources.schemas import ROUTE
 from tollgauge.workspace import materialize
 
@@ -23,35 +26,58 @@ MEASURES = {
 # The city-wide spread counts as this many trips in the spread of a route.
 PRIOR_TRIPS = 20
 
-# Meters are coarse, so no spread is taken to be below two percent.
+# Meters are coarse, so no spread is taken to be below two percent, not even that of a flat fare.
 MIN_VARIANCE = 0.02**2
 
 
-def _city_norms(routes: DataFrame) -> dict[str, tuple[float, float, float]]:
-    """Per measure: the mean of the route means, their variance, and the variance within routes."""
-    norms = routes.selectExpr(
-        *(
-            f"""struct(
-                zeroifnull(avg({name}_mean)),
-                greatest(var_pop({name}_mean), {MIN_VARIANCE}D),
-                greatest(try_divide(sum({name}_squares), sum(route_trips - 1)), {MIN_VARIANCE}D)
-            ) AS {name}"""
-            for name in MEASURES
-        )
+class CityNorm(NamedTuple):
+    """One measure over the whole city: the mean of the routes' means, and two variances."""
+
+    mean: float
+    between_routes: float
+    within_routes: float
+
+
+def _route_norms(typical: DataFrame) -> DataFrame:
+    """Per route, its trips and each measure's mean and sum of squared gaps from that mean."""
+    trips = F.count("*")
+    return typical.groupBy(*ROUTE).agg(
+        trips.alias("route_trips"),
+        *(F.avg(f"{name}_value").alias(f"{name}_mean") for name in MEASURES),
+        *((trips * F.var_pop(f"{name}_value")).alias(f"{name}_squares") for name in MEASURES),
     )
-    return norms.first().asDict()
 
 
-def _deviation(name: str, city_mean: float, between: float, within: float) -> str:
-    """SQL for the standard deviations between a trip and what the route's other trips predict."""
-    value, mean = f"{name}_value", f"zeroifnull({name}_mean)"
-    own_gap = f"IF(is_typical, {value} - {mean}, 0)"
-    peer_sum = f"(peers * {mean} - {own_gap})"
-    peer_squares = f"greatest(zeroifnull({name}_squares) - {own_gap} * {own_gap} * (peers + 1) / greatest(peers, 1), 0)"
-    city_weight = within / between
-    expected = f"({peer_sum} + {city_weight * city_mean}D) / (peers + {city_weight}D)"
-    spread = f"({peer_squares} + {PRIOR_TRIPS * within}D) / (greatest(peers - 1, 0) + {PRIOR_TRIPS})"
-    return f"({value} - {expected}) / sqrt({spread} + {within}D / (peers + {city_weight}D))"
+def _city_norms(routes: DataFrame) -> dict[str, CityNorm]:
+    freedom = F.sum(F.col("route_trips") - 1)
+    norms = fixed_rows(
+        {
+            "measure": name,
+            "mean": F.zeroifnull(F.avg(f"{name}_mean")),
+            "between_routes": at_least(F.var_pop(f"{name}_mean"), MIN_VARIANCE),
+            "within_routes": at_least(F.try_divide(F.sum(f"{name}_squares"), freedom), MIN_VARIANCE),
+        }
+        for name in MEASURES
+    )
+    return {name: CityNorm(*values) for name, *values in routes.agg(norms).collect()}
+
+
+def _deviation(name: str, city: CityNorm) -> Column:
+    """The standard deviations between a trip's measure and what its `peers`, the route's other trips, predict."""
+    value, peers = F.col(f"{name}_value"), F.col("peers")
+    route_mean, route_squares = F.zeroifnull(f"{name}_mean"), F.zeroifnull(f"{name}_squares")
+
+    # Take the trip's own part out of its route's sums.
+    own_gap = F.when(F.col("is_typical"), value - route_mean).otherwise(0.0)
+    peer_sum = peers * route_mean - own_gap
+    peer_squares = at_least(route_squares - own_gap * own_gap * (peers + 1) / at_least(peers, 1), 0.0)
+
+    # Blend the peers with the city, which weighs more where routes differ little from each other.
+    city_weight = city.within_routes / city.between_routes
+    expected = (peer_sum + city_weight * city.mean) / (peers + city_weight)
+    error_of_expected = city.within_routes / (peers + city_weight)
+    spread = (peer_squares + PRIOR_TRIPS * city.within_routes) / (at_least(peers - 1, 0) + PRIOR_TRIPS)
+    return (value - expected) / F.sqrt(at_least(spread, MIN_VARIANCE) + error_of_expected)
 
 
 def score_trips(trips: DataFrame, config: AuditConfig = DEFAULTS, suspect_above: float = 4.0) -> DataFrame:
@@ -70,22 +96,14 @@ def score_trips(trips: DataFrame, config: AuditConfig = DEFAULTS, suspect_above:
     )
     measured = measured.withColumn("is_typical", (usable & rules.is_plausible(config.plausible)).eqNullSafe(True))
 
-    routes = materialize(
-        measured.where("is_typical")
-        .groupBy(*ROUTE)
-        .agg(
-            F.expr("count(*) AS route_trips"),
-            *(F.expr(f"avg({name}_value) AS {name}_mean") for name in MEASURES),
-            *(F.expr(f"count(*) * var_pop({name}_value) AS {name}_squares") for name in MEASURES),
-        )
-    )
-    deviations = [f"{_deviation(name, *norm)} AS {name}_z" for name, norm in _city_norms(routes).items()]
-    compared = join_summary(measured, routes, ROUTE, "left").withColumn(
-        "peers", F.expr("zeroifnull(route_trips) - int(is_typical)")
-    )
-    return compared.selectExpr(*trips.columns, "duration_min", "is_ghost", "peers", *deviations).selectExpr(
-        "*",
-        f"greatest(0, {', '.join(f'abs({name}_z)' for name in MEASURES)}) AS score",
-        "CASE score " + " ".join(f"WHEN abs({name}_z) THEN '{name}'" for name in MEASURES) + " END AS reason",
-        f"score > {suspect_above} AND NOT is_ghost AS is_suspect",
+    routes = materialize(_route_norms(measured.where("is_typical")))
+    deviations = [_deviation(name, city).alias(f"{name}_z") for name, city in _city_norms(routes).items()]
+    sizes, score = {name: F.abs(f"{name}_z") for name in MEASURES}, F.col("score")
+    return (
+        join_summary(measured, routes, ROUTE, "left")
+        .withColumn("peers", F.zeroifnull("route_trips") - F.col("is_typical").cast("int"))
+        .select(*trips.columns, "duration_min", "is_ghost", "peers", *deviations)
+        .withColumn("score", F.zeroifnull(F.greatest(*sizes.values())))
+        .withColumn("reason", rules.first_match({name: size == score for name, size in sizes.items()}))
+        .withColumn("is_suspect", (score > suspect_above) & ~F.col("is_ghost"))
     )

@@ -49,8 +49,7 @@ def cluster_profiles(profiles: DataFrame, config: AuditConfig = DEFAULTS, cluste
     if k < 2:
         return points.selectExpr(*profiles.columns, "0 AS cluster", "0D AS distance")
     model = _converged_k_means(points, k, config.seed)
-    centres = ", ".join(f"array({', '.join(f'{value}D' for value in centre)})" for centre in model.clusterCenters())
-    squares = f"zip_with(profile, array({centres})[cluster], (own, centre) -> pow(own - centre, 2))"
-    return model.transform(points).selectExpr(
-        *profiles.columns, "cluster", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
-    )
+    centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("cluster")]
+    gaps = F.zip_with("profile", centre, lambda own, mean: own - mean)
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+    return model.transform(points).select(*profiles.columns, "cluster", distance.alias("distance"))

@@ -1,4 +1,8 @@
-"""A month of daily pickups per location, forecast from the trips before it."""
+"""A month of daily pickups per location, forecast from the trips before it.
+
+`history` has the `trips` of each pickup location and date, and that date's `age` in days at the
+time of the last known trip.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollgauge.functions import rules
+from tollgauge.functions.arithmetic import at_least, avg_if, sum_if, sum_within
 from tollgauge.functions.clock import date_of, each_date, month_bounds
 from tollgauge.operators.demand import YEAR_OF_WEEKS
+from tollgauge.operators.relational import fixed_rows, overall
 from tollgauge.workspace import materialize
 
 LEVEL_DAYS = 56
@@ -19,37 +26,35 @@ SEASON_PRIOR_TRIPS = 2000
 WEEKDAY_PRIOR_TRIPS = 2000
 
 
-def _city_trips_per_day(history: DataFrame, first: date, last: date) -> DataFrame:
-    """One value: the recent daily mean, times the step from those weeks into the month a year earlier."""
-    days = history.groupBy("date").agg(F.expr("sum(trips) AS trips"))
-    aged = days.selectExpr(
-        "trips",
-        "datediff(max(date) OVER (), date) AS age",
-        f"date + {YEAR_OF_WEEKS} BETWEEN DATE '{first}' AND DATE '{last}' AS in_month_then",
-    )
-    recent = f"age < {LEVEL_DAYS}"
-    recent_then = f"age - {YEAR_OF_WEEKS} BETWEEN 0 AND {LEVEL_DAYS - 1}"
-    sums = aged.selectExpr(
-        f"sum(trips) FILTER (WHERE {recent}) / greatest(1 + max(age) FILTER (WHERE {recent}), 7) AS level",
-        "sum(trips) FILTER (WHERE in_month_then) AS month_then",
-        f"avg(trips) FILTER (WHERE {recent_then}) * count_if(in_month_then) AS expected_then",
+def _city_trips_per_week(history: DataFrame, first: date, last: date) -> DataFrame:
+    """One value: the recent level, times the step from those weeks into the month a year earlier."""
+    age = F.col("age")
+    is_recent, was_recent = age < LEVEL_DAYS, (age - YEAR_OF_WEEKS).between(0, LEVEL_DAYS - 1)
+    was_in_month = F.date_add("date", YEAR_OF_WEEKS).between(first, last)
+    recent_weeks = at_least((F.max(F.when(is_recent, age)) + 1) / 7, 1.0)
+    days = history.groupBy("date", "age").agg(F.sum("trips").alias("trips"))
+    sums = days.agg(
+        (sum_if(is_recent, "trips") / recent_weeks).alias("level"),
+        sum_if(was_in_month, "trips").alias("actual_then"),
+        (avg_if(was_recent, "trips") * F.count_if(was_in_month)).alias("expected_then"),
     )
-    season = f"(month_then + {SEASON_PRIOR_TRIPS}) / (expected_then + {SEASON_PRIOR_TRIPS})"
+    level, actual_then, expected_then = map(F.col, sums.columns)
+    season = (actual_then + SEASON_PRIOR_TRIPS) / (expected_then + SEASON_PRIOR_TRIPS)
     # Demand does not halve or double with the season. Such a step means that a file is missing.
-    return sums.selectExpr(f"level * IF(month_then BETWEEN expected_then / 2 AND expected_then * 2, {season}, 1)")
+    is_credible = actual_then.between(expected_then / 2, expected_then * 2)
+    return sums.select(level * F.when(is_credible, season).otherwise(1.0))
 
 
 def _weekly_shares(history: DataFrame) -> DataFrame:
-    """Per location, the `shares` of the city's week that it has on each weekday, Monday first."""
-    weeks_ago = F.floor(F.datediff(history.selectExpr("max(date)").scalar(), "date") / 7)
-    weighted = history.withColumn("weight", F.col("trips") * F.pow(0.5, weeks_ago / HALF_LIFE_WEEKS))
-    week = f"array({', '.join(f'sum(IF(weekday(date) = {day}, weight, 0))' for day in range(7))})"
-    city = weighted.selectExpr(f"struct({week} AS week, sum(weight) AS total)").scalar()
-    locations = weighted.groupBy("pickup_loc").agg(F.expr(f"{week} AS week"), F.expr("sum(weight) AS total"))
-    pattern = f"(own + {WEEKDAY_PRIOR_TRIPS} * usual / city.total) / (total + {WEEKDAY_PRIOR_TRIPS})"
-    return locations.withColumn("city", city).selectExpr(
-        "pickup_loc", f"zip_with(week, city.week, (own, usual) -> total / city.total * {pattern}) AS shares"
-    )
+    """For each location and each of the seven weekdays, its `share` of the city's week."""
+    weight = F.col("trips") * F.pow(0.5, F.floor(F.col("age") / 7) / HALF_LIFE_WEEKS)
+    week = fixed_rows({"weekday": day, "weight": sum_if(F.weekday("date") == day, weight)} for day in range(7))
+    cells = history.groupBy("pickup_loc").agg(week, F.sum(weight).alias("location_weight"))
+    city_weight = sum_within("location_weight", "weekday")
+    city_pattern = sum_within("weight", "weekday") / city_weight
+    location_weight = F.col("location_weight")
+    pattern = (F.col("weight") + WEEKDAY_PRIOR_TRIPS * city_pattern) / (location_weight + WEEKDAY_PRIOR_TRIPS)
+    return cells.select("pickup_loc", "weekday", (location_weight / city_weight * pattern).alias("share"))
 
 
 def forecast_month(trips: DataFrame, year: int, month: int) -> DataFrame:
@@ -63,15 +68,13 @@ def forecast_month(trips: DataFrame, year: int, month: int) -> DataFrame:
     counts = materialize(
         trips.dropna(subset=["pickup_time", "pickup_loc"])
         .groupBy("pickup_loc", date_of("pickup_time").alias("date"))
-        .agg(
-            F.expr("count(*) AS actual_trips"),
-            F.expr(f"count_if(src_year * 12L + src_month < {year * 12 + month}) AS trips"),
-        )
+        .agg(F.count("*").alias("actual_trips"), F.count_if(rules.filed_up_to(year, month - 1)).alias("trips"))
     )
-    history = counts.where(f"trips > 0 AND date < DATE '{first}'")
-    weekly_volume = _city_trips_per_day(history, first, last).scalar() * 7
-    days = _weekly_shares(history).withColumn("date", each_date(first, last))
-    forecast = days.withColumn("forecast_trips", weekly_volume * F.expr("shares[weekday(date)]"))
-    return forecast.join(counts, ["pickup_loc", "date"], "left").selectExpr(
+    known = counts.where((F.col("trips") > 0) & (F.col("date") < first))
+    history = known.withColumn("age", F.datediff(overall(known, "max(date)"), "date"))
+    days = _weekly_shares(history).withColumn("date", each_date(first, last)).where("weekday(date) = weekday")
+    forecast = days.withColumn("forecast_trips", _city_trips_per_week(history, first, last).scalar() * F.col("share"))
+    actual = counts.where(F.col("date").between(first, last))
+    return forecast.join(actual, ["pickup_loc", "date"], "left").selectExpr(
         "pickup_loc", "date", "zeroifnull(actual_trips) AS actual_trips", "forecast_trips"
     )

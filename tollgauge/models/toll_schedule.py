@@ -1,12 +1,17 @@
-"""A toll for each hour of the day and level of rain, from how demand answers to rain and to price."""
+"""A toll for each hour of the day and level of rain, from how demand answers to rain and to price.
+
+One pass reduces the trips to a row per date and hour. Everything after it, windows included, works
+on tables that the calendar bounds.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
+from tollgauge.functions.arithmetic import sum_if, sum_within
 from tollgauge.functions.clock import date_of, hour_of
 from tollgauge.operators.demand import YEAR_OF_WEEKS
 from tollgauge.operators.ghosts import without_ghosts
@@ -21,6 +26,7 @@ RAIN_LEVELS = {
     "light": "precipitation > 0",
     "dry": "precipitation <= 0",
 }
+NO_WEATHER = "unknown"
 
 # What is assumed about the price elasticity of demand until the data says otherwise.
 PRIOR_ELASTICITY = -0.3
@@ -41,70 +47,75 @@ def _hourly_demand(trips: DataFrame, zone: LocationSet, config: AuditConfig) ->
     )
 
 
+def _matched_totals(hourly: DataFrame, config: AuditConfig) -> DataFrame:
+    """One row of sums over the days under the toll, and over the same weekdays a year earlier. Zero is null."""
+    day = F.col("date")
+    is_now = day >= config.toll_start
+    sums = {
+        "zone_now": sum_if(is_now, "trips"),
+        "zone_then": sum_if(~is_now, "trips"),
+        "control_now": sum_if(is_now, "control_trips"),
+        "control_then": sum_if(~is_now, "control_trips"),
+        "fares_now": sum_if(is_now, "fares"),
+    }
+    pairs = hourly.groupBy(F.when(is_now, day).otherwise(F.date_add(day, YEAR_OF_WEEKS))).agg(
+        (F.bool_or(is_now) & F.bool_or(~is_now)).alias("is_matched"),
+        *(total.alias(name) for name, total in sums.items()),
+    )
+    return pairs.where("is_matched").agg(*(F.nullifzero(F.sum(name)).alias(name) for name in sums))
+
+
 def _price_elasticity(hourly: DataFrame, config: AuditConfig) -> DataFrame:
     """One value: the growth that zone trips lost against other trips, per log unit of added price.
 
-    Each day under the toll is paired with the same weekday a year earlier. The estimate is weighed
-    against the prior by its Poisson variance, and is never above 0.
+    The estimate is weighed against the prior by its Poisson variance, and is never above 0.
     """
-    tolled = f"date >= DATE '{config.toll_start}'"
-    pairs = hourly.groupBy(F.expr(f"IF({tolled}, date, date + {YEAR_OF_WEEKS})")).agg(
-        F.expr(f"sum(trips) FILTER (WHERE {tolled}) AS zone_now"),
-        F.expr(f"sum(trips) FILTER (WHERE NOT {tolled}) AS zone_then"),
-        F.expr(f"sum(control_trips) FILTER (WHERE {tolled}) AS control_now"),
-        F.expr(f"sum(control_trips) FILTER (WHERE NOT {tolled}) AS control_then"),
-        F.expr(f"sum(fares) FILTER (WHERE {tolled}) AS fares"),
-    )
-    counts = ("zone_now", "zone_then", "control_now", "control_then")
-    sums = (f"nullifzero(sum({name})) AS {name}" for name in (*counts, "fares"))
-    totals = pairs.dropna(subset=counts).selectExpr(*sums)
-    evidence = totals.selectExpr(
-        f"log1p({config.toll_dollars}D * zone_now / fares) AS price_step",
-        "ln(zone_now / zone_then) - ln(control_now / control_then) AS demand_step",
-        f"{' + '.join(f'1 / {name}' for name in counts)} AS variance",
-    )
-    prior_weight = f"variance / {PRIOR_ELASTICITY_VARIANCE}D"
-    pull = f"price_step * demand_step + {PRIOR_ELASTICITY}D * {prior_weight}"
-    weighed = f"({pull}) / (pow(price_step, 2) + {prior_weight})"
-    return evidence.selectExpr(f"least(coalesce({weighed}, {PRIOR_ELASTICITY}D), 0)")
-
-
-def _demand_by_rain(hourly: DataFrame, weather: DataFrame) -> DataFrame:
-    """For all 24 hours and every rain level: the `rain_factor` on demand, and the `expected_trips`."""
-    level = rules.first_match({name: F.expr(test) for name, test in RAIN_LEVELS.items()}, "unknown")
-    days = hourly.groupBy("date").agg(F.expr("sum(trips) AS trips")).join(weather, "date", "left")
-    # A rainy Sunday is measured against other Sundays, so that the weekday does not pass for rain.
-    usual = F.expr("avg(trips) OVER (PARTITION BY weekday(date))")
-    days = days.select("date", level.alias("rain_level"), usual.alias("usual"))
-    levels = days.groupBy("rain_level").agg(F.expr("count(*) AS days"), F.expr("sum(usual) AS usual"))
+    totals = _matched_totals(hourly, config)
+    zone_now, zone_then, control_now, control_then, fares_now = map(F.col, totals.columns)
+    price_step = F.log1p(config.toll_dollars * zone_now / fares_now)
+    demand_step = F.log(zone_now / zone_then) - F.log(control_now / control_then)
+    variance = 1 / zone_now + 1 / zone_then + 1 / control_now + 1 / control_then
+
+    prior_weight = variance / PRIOR_ELASTICITY_VARIANCE
+    estimate = (price_step * demand_step + prior_weight * PRIOR_ELASTICITY) / (price_step**2 + prior_weight)
+    return totals.select(F.least(F.coalesce(estimate, F.lit(PRIOR_ELASTICITY)), F.lit(0.0)))
+
+
+def _rain_cells(hourly: DataFrame, weather: DataFrame) -> DataFrame:
+    """For all 24 hours and every rain level: the `trips` and `fares`, and the level's `days` and their `usual` trips.
+
+    What is usual is the weekday's mean, so that a quiet Sunday does not pass for an effect of rain.
+    """
+    level = rules.first_match({name: F.expr(test) for name, test in RAIN_LEVELS.items()}, NO_WEATHER)
+    usual = F.avg("trips").over(Window.partitionBy(F.weekday("date")))
+    daily = hourly.groupBy("date").agg(F.sum("trips").alias("trips")).join(weather, "date", "left")
+    days = daily.select("date", level.alias("rain_level"), usual.alias("usual"))
+    levels = days.groupBy("rain_level").agg(F.count("*").alias("days"), F.sum("usual").alias("usual"))
     seen = (
         hourly.join(days, "date")
         .groupBy("hour", "rain_level")
-        .agg(F.expr("sum(trips) AS trips"), F.expr("sum(fares) AS fares"))
+        .agg(F.sum("trips").alias("trips"), F.sum("fares").alias("fares"))
     )
-
     hours = hourly.sparkSession.range(24, numPartitions=1).selectExpr("int(id) AS hour")
-    cells = hours.withColumn("rain_level", F.explode(F.lit([*RAIN_LEVELS, "unknown"])))
-    cells = cells.join(seen, ["hour", "rain_level"], "left").join(levels, "rain_level", "left").fillna(0)
-    of_hour, of_level, prior = "OVER (PARTITION BY hour)", "OVER (PARTITION BY rain_level)", RAIN_PRIOR_TRIPS
-    pooled = cells.selectExpr(
-        "hour",
-        "rain_level",
-        "days",
-        "trips",
-        f"try_divide(sum(fares) {of_hour}, sum(trips) {of_hour}) AS mean_fare",
-        f"zeroifnull(try_divide(sum(trips) {of_hour}, sum(days) {of_hour})) AS hour_trips",
-        f"zeroifnull(try_divide(sum(trips) {of_hour}, sum(trips) OVER ())) * usual AS usual_trips",
-        f"(sum(trips) {of_level} + {prior}) / (usual + {prior}) AS level_factor",
-    )
-    return pooled.where("rain_level != 'unknown'").selectExpr(
-        "hour",
-        "rain_level",
-        "days",
-        "mean_fare",
-        f"(trips + {prior} * level_factor) / (usual_trips + {prior}) AS rain_factor",
-        "hour_trips * rain_factor AS expected_trips",
+    cells = hours.withColumn("rain_level", F.explode(F.lit([*RAIN_LEVELS, NO_WEATHER])))
+    return cells.join(seen, ["hour", "rain_level"], "left").join(levels, "rain_level", "left").fillna(0)
+
+
+def _demand_by_rain(cells: DataFrame) -> DataFrame:
+    """Each cell's `rain_factor` on demand, its `expected_trips` on one day, and its hour's `mean_fare`."""
+    trips, usual, hour_trips = F.col("trips"), F.col("usual"), sum_within("trips", "hour")
+    hour_share = F.zeroifnull(F.try_divide(hour_trips, sum_within("trips")))
+    whole_day_factor = (sum_within("trips", "rain_level") + RAIN_PRIOR_TRIPS) / (usual + RAIN_PRIOR_TRIPS)
+    rain_factor = (trips + RAIN_PRIOR_TRIPS * whole_day_factor) / (usual * hour_share + RAIN_PRIOR_TRIPS)
+    trips_per_day = F.zeroifnull(F.try_divide(hour_trips, sum_within("days", "hour")))
+    demand = cells.withColumns(
+        {
+            "rain_factor": rain_factor,
+            "expected_trips": trips_per_day * rain_factor,
+            "mean_fare": F.try_divide(sum_within("fares", "hour"), hour_trips),
+        }
     )
+    return demand.where(F.col("rain_level") != NO_WEATHER)
 
 
 def recommend_tolls(
@@ -123,27 +134,25 @@ def recommend_tolls(
     per hour under today's toll and under the recommended one.
     """
     hourly = materialize(_hourly_demand(trips, zone, config))
-    demand = _demand_by_rain(hourly.where(f"date >= DATE '{config.toll_start}'"), weather).withColumns(
+    cells = _rain_cells(hourly.where(F.col("date") >= config.toll_start), weather)
+    expected, fare, toll = F.col("expected_trips"), F.col("mean_fare"), F.col("recommended_toll")
+    cell_trips = F.col("days") * expected
+    demand = _demand_by_rain(cells).withColumns(
         {
             "price_elasticity": _price_elasticity(hourly, config).scalar(),
-            "usual_load": F.expr(
-                "try_divide(sum(days * pow(expected_trips, 2)) OVER (), sum(days * expected_trips) OVER ())"
-            ),
+            "usual_load": F.try_divide(sum_within(cell_trips * expected), sum_within(cell_trips)),
         }
     )
-    today = f"{config.toll_dollars}D"
-    remaining = f"expected_trips * coalesce(pow((mean_fare + toll) / (mean_fare + {today}), price_elasticity), 1)"
-    mismatch = f"abs(toll - {today} * coalesce({remaining} / usual_load, 1))"
-    tolls = f"transform(sequence(0, {int(ceiling / step)}), steps -> steps * {step}D)"
-    best = f"array_min(transform({tolls}, toll -> struct({mismatch} AS mismatch, toll AS toll, {remaining} AS trips)))"
-    return demand.withColumn("best", F.expr(best)).selectExpr(
-        "hour",
-        "rain_level",
-        "days",
-        "rain_factor",
-        "price_elasticity",
-        "expected_trips",
-        "best.toll AS recommended_toll",
-        "best.trips AS trips_at_toll",
-        "best.toll * best.trips AS revenue_at_toll",
+
+    response = F.pow((fare + toll) / (fare + config.toll_dollars), "price_elasticity")
+    warranted_toll = config.toll_dollars * F.coalesce(F.try_divide("trips_at_toll", "usual_load"), F.lit(1.0))
+    closest_first = Window.partitionBy("hour", "rain_level").orderBy(F.abs(toll - warranted_toll), toll)
+    candidates = [float(steps * step) for steps in range(int(ceiling / step) + 1)]
+    best = (
+        demand.withColumn("recommended_toll", F.explode(F.lit(candidates)))
+        .withColumn("trips_at_toll", expected * F.coalesce(response, F.lit(1.0)))
+        .withColumn("place", F.row_number().over(closest_first))
+        .where("place = 1")
     )
+    shown = ("hour", "rain_level", "days", "rain_factor", "price_elasticity", expected, toll, "trips_at_toll")
+    return best.select(*shown).withColumn("revenue_at_toll", toll * F.col("trips_at_toll"))

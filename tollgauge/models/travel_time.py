@@ -78,12 +78,9 @@ def _with_prediction(model: TravelTimeModel, described: DataFrame) -> DataFrame:
     for name, effects in model.effects.items():
         table = pa.table({name: list(effects), f"{name}_effect": list(effects.values())})
         described = described.join(described.sparkSession.createDataFrame(table), name, "left")
-    terms = (
-        f"{model.intercept}D",
-        *(f"{slope}D * {name}" for name, slope in model.slopes.items()),
-        *(f"zeroifnull({name}_effect)" for name in model.effects),
-    )
-    return described.withColumn("prediction", F.expr(" + ".join(terms)))
+    from_measures = sum(slope * F.col(name) for name, slope in model.slopes.items())
+    from_categories = sum(F.zeroifnull(f"{name}_effect") for name in model.effects)
+    return described.withColumn("prediction", model.intercept + from_measures + from_categories)
 
 
 def predicted_against_actual(model: TravelTimeModel, plausible: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
@@ -20,9 +20,9 @@ FARE_BUCKETS = 100_000
 REFUND_KEY = ("fleet", "vendor_id", "pickup_time", "dropoff_time", *ROUTE)
 
 
-def _middle_buckets(charged: DataFrame, bucket: str) -> DataFrame:
+def _middle_buckets(charged: DataFrame, bucket: Column) -> DataFrame:
     """Per route, the range of fares, from `low` to `high`, in the bucket that holds its median."""
-    histogram = charged.groupBy(*ROUTE, F.expr(f"{bucket} AS bucket")).agg(
+    histogram = charged.groupBy(*ROUTE, bucket.alias("bucket")).agg(
         F.expr("count(*) AS trips"), F.expr("min(fare) AS low"), F.expr("max(fare) AS high")
     )
     route = Window.partitionBy(*ROUTE)
@@ -38,10 +38,13 @@ def route_median_fares(charged: DataFrame, buckets: int = FARE_BUCKETS) -> DataF
     per cent, one pass normally settles every median. Where the middle bucket holds different fares,
     another pass divides it further.
     """
-    middles = _middle_buckets(charged, f"least(rint(fare * 100), {buckets})")
+    fare, low, high = F.col("fare"), F.col("low"), F.col("high")
+    inside = F.floor((fare - low) / (high - low) * buckets)
+    finer = F.when(fare < low, -1).when(fare > high, buckets + 1).otherwise(inside)
+
+    middles = _middle_buckets(charged, F.least(F.rint(fare * 100), F.lit(buckets)))
     passes = [middles]
     while not (unsettled := middles.where("low < high")).isEmpty():
-        finer = f"IF(fare < low, -1, IF(fare > high, {buckets + 1}, floor((fare - low) / (high - low) * {buckets})))"
         middles = _middle_buckets(join_summary(charged, unsettled, ROUTE), finer)
         passes.append(middles)
     return union_by_name(passes).where("low = high").selectExpr(*ROUTE, "low AS median_fare", "route_trips")

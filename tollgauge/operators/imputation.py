@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
+from tollgauge.functions.arithmetic import looked_up
 from tollgauge.functions.clock import add_years, date_of, each_date, month_bounds
 from tollgauge.operators.sampling import bernoulli_sample
 
@@ -20,9 +21,13 @@ def shift_years(trips: DataFrame, years: int | Column, times: Sequence[str] = TR
     return trips.withColumns({time: add_years(time, years) for time in times})
 
 
+def in_imputed_month(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """The rows of the monthly files that imputation stands in for."""
+    return trips.where(rules.from_year(config.after_year) & (F.col("src_month") == config.imputed_month))
+
+
 def _donor_rows(trips: DataFrame, config: AuditConfig) -> DataFrame:
-    years = ", ".join(str(year) for year, _ in config.donors)
-    return trips.where(f"src_month = {config.imputed_month} AND src_year IN ({years})")
+    return trips.where(F.col("src_year").isin(*dict(config.donors)) & (F.col("src_month") == config.imputed_month))
 
 
 def impute_month(trips: DataFrame, config: AuditConfig = DEFAULTS, times: Sequence[str] = TRIP_TIMES) -> DataFrame:
@@ -31,9 +36,8 @@ def impute_month(trips: DataFrame, config: AuditConfig = DEFAULTS, times: Sequen
     Every other column is carried along, so `trips` may be in a fleet's published layout if `times`
     names that layout's time columns.
     """
-    shares = " ".join(f"WHEN {year} THEN {share}D" for year, share in config.donors)
     strata = {"donor": F.col("src_year"), "donor_day": F.xxhash64("src_year", date_of(times[0]))}
-    kept = bernoulli_sample(_donor_rows(trips, config), F.expr(f"CASE src_year {shares} END"), config.seed, strata)
+    kept = bernoulli_sample(_donor_rows(trips, config), looked_up("src_year", dict(config.donors)), config.seed, strata)
     moved = shift_years(kept, config.after_year - F.col("src_year"), times)
     return moved.withColumn("donor_year", F.col("src_year")).withColumn("src_year", F.lit(config.after_year))
 
@@ -41,23 +45,22 @@ def impute_month(trips: DataFrame, config: AuditConfig = DEFAULTS, times: Sequen
 def imputation_backtest(trips: DataFrame, published: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """For each day of the imputed month, the trips that imputation yields on average and the real ones."""
     columns = ("src_year", "src_month", "pickup_time")
-    real = published.where(f"src_year = {config.after_year} AND src_month = {config.imputed_month}")
-    counted = {**{f"donor_{year}": year for year, _ in config.donors}, "actual_trips": config.after_year}
+    donors = {f"donor_{year}": year for year, _ in config.donors}
+    counted = {**donors, "actual_trips": config.after_year}
     counts = (
         _donor_rows(trips, config)
         .select(*columns)
-        .unionByName(real.select(*columns))
+        .unionByName(in_imputed_month(published, config).select(*columns))
         .where(rules.in_own_month())
         .groupBy(F.day(date_of("pickup_time")).alias("day"))
-        .agg(*(F.expr(f"count_if(src_year = {year}) AS {name}") for name, year in counted.items()))
+        .agg(*(F.count_if(rules.from_year(year)).alias(name) for name, year in counted.items()))
     )
     dates = each_date(*month_bounds(config.after_year, config.imputed_month))
     calendar = trips.sparkSession.range(1, numPartitions=1).select(dates.alias("date"))
-    days = calendar.join(counts, F.expr("day(date) = day"), "left").fillna(0)
-    return days.selectExpr(
-        "date",
-        *(f"donor_{year}" for year, _ in config.donors),
-        " + ".join(f"{share}D * donor_{year}" for year, share in config.donors) + " AS expected_trips",
-        "actual_trips",
-        "try_divide(expected_trips, actual_trips) AS ratio",
+    expected = sum(float(share) * F.col(f"donor_{year}") for year, share in config.donors)
+    return (
+        calendar.join(counts, F.expr("day(date) = day"), "left")
+        .fillna(0)
+        .select("date", *donors, expected.alias("expected_trips"), "actual_trips")
+        .withColumn("ratio", F.try_divide("expected_trips", "actual_trips"))
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, FLEETS, AuditConfig
 from tollgauge.functions import rules
+from tollgauge.functions.arithmetic import sum_within
+from tollgauge.operators.relational import fixed_rows
 from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.monthly_files import PATH_FORMAT
 from tollgauge.sources.schemas import FILE_KEY, FILE_PERIOD, TRIP
@@ -94,28 +96,28 @@ def with_outcome(trips: DataFrame, known_locations: LocationSet) -> DataFrame:
 def outcome_shares(outcomes: DataFrame) -> DataFrame:
     """Per monthly file and outcome, the number of trips and their share of the file."""
     counts = outcomes.groupBy(*FILE_KEY, "outcome").agg(F.expr("count(*) AS trips"))
-    return counts.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy(*FILE_KEY)))
+    return counts.withColumn("share", F.col("trips") / sum_within("trips", *FILE_KEY))
 
 
 def drift_profile(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A profile of each number column in each monthly file, beside its null share in the file before."""
-    profiles = ", ".join(
-        f"""struct(
-            '{name}' AS column_name,
-            count(*) AS trips,
-            count(*) - count({name}) AS null_count,
-            count_if({name} = 0) AS zero_count,
-            count_if({name} < 0) AS negative_count,
-            min({name}) AS min_value,
-            max({name}) AS max_value,
-            avg({name}) AS mean_value
-        )"""
+    profiles = fixed_rows(
+        {
+            "column_name": name,
+            "trips": F.count("*"),
+            "null_count": F.count("*") - F.count(name),
+            "zero_count": F.count_if(F.col(name) == 0),
+            "negative_count": F.count_if(F.col(name) < 0),
+            "min_value": F.min(name),
+            "max_value": F.max(name),
+            "mean_value": F.avg(name),
+        }
         for name in columns
     )
-    per_file = trips.groupBy(*FILE_KEY).agg(F.expr(f"array({profiles}) AS profiles"))
     history = Window.partitionBy("fleet", "column_name").orderBy(*FILE_PERIOD)
     return (
-        per_file.selectExpr(*FILE_KEY, "inline(profiles)")
+        trips.groupBy(*FILE_KEY)
+        .agg(profiles)
         .withColumn("null_share", F.expr("null_count / trips"))
         .withColumn("previous_null_share", F.lag("null_share").over(history))
     )
@@ -127,11 +129,11 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     Counting distinct files would shuffle the trips a second time, and collecting them in a set would
     force a sort. Each file is one bit instead, with the sixty months of five years to a number.
     """
-    span = "floor(src_year / 5)"
-    spans = [row[0] for row in trips.selectExpr(span).distinct().collect()]
-    bit = "shiftleft(1L, pmod(src_year, 5) * 12 + src_month)"
-    files = " + ".join(f"bit_count(bit_or(IF({span} = {number}, {bit}, 0)))" for number in spans)
-    return trips.groupBy(*TRIP).agg(F.expr("count(*) AS copies"), F.expr(f"bigint({files or 0}) AS files"))
+    span, file_bit = F.expr("floor(src_year / 5)"), F.expr("shiftleft(1L, pmod(src_year, 5) * 12 + src_month)")
+    spans = [row[0] for row in trips.select(span).distinct().collect()]
+    masks = (F.bit_or(F.when(span == number, file_bit).otherwise(0)) for number in spans)
+    files = sum(map(F.bit_count, masks), F.lit(0)).cast("bigint")
+    return trips.groupBy(*TRIP).agg(F.count("*").alias("copies"), files.alias("files"))
 
 
 def row_diff(before: DataFrame, after: DataFrame) -> DataFrame:

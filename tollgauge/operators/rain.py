@@ -69,41 +69,42 @@ def wettest_months(daily: DataFrame, weather: DataFrame) -> DataFrame:
     return months.select("month_start", "days", "precipitation_mm", wet_rank, "wet_day_trips", "dry_day_trips")
 
 
+def _squares(series: str, name: str) -> Column:
+    """The sum of squared gaps from the mean, which is exactly 0 for a constant series."""
+    return F.when(F.min(series) < F.max(series), F.count("*") * F.var_pop(series)).otherwise(0.0).alias(name)
+
+
 def elasticity_by_location(trips: DataFrame, weather: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The rain regression of every pickup location, over all days on which the city had trips.
 
-    A location's days without pickups count as 0. They are never generated, because their part in
-    each sum follows from their number.
+    A location's days without pickups count as 0. They are never generated: the sums of squares and
+    products are taken over its busy days, and the other days' part follows from their number.
     """
     counts = materialize(complete_days(trips_with_weather(daily_trips(trips, "pickup_loc"), weather)))
-    rain = counts.select("date", "precipitation").distinct().agg(
-        F.expr(
-            "struct(count(*) AS days, avg(precipitation) AS mean,"
-            " IF(min(precipitation) < max(precipitation), count(*) * var_pop(precipitation), NULL) AS sxx)"
-        )
-    )
-    busy_days = (
+    days = counts.select("date", "precipitation").distinct()
+    rain = F.struct(F.count("*").alias("days"), F.avg("precipitation").alias("mean"), _squares("precipitation", "sxx"))
+    locations = (
         counts.dropna(subset=["pickup_loc"])
         .groupBy("pickup_loc")
         .agg(
-            F.expr("count(*) AS days"),
-            F.expr("sum(trips) AS total"),
-            F.expr("avg(precipitation) AS mean_rain"),
-            F.expr("IF(min(trips) < max(trips), count(*) * var_pop(trips), 0) AS syy"),
-            F.expr("count(*) * covar_pop(trips, precipitation) AS sxy"),
+            F.expr("sum(trips) AS trips"),
+            F.expr("count(*) AS busy_days"),
+            F.expr("avg(precipitation) AS busy_mean_rain"),
+            F.expr("count(*) * covar_pop(trips, precipitation) AS busy_sxy"),
+            _squares("trips", "busy_syy"),
         )
+        .withColumn("rain", days.agg(rain).scalar())
     )
-    all_days = busy_days.withColumn("rain", rain.scalar()).withColumns(
-        {
-            "syy": F.expr("syy + pow(total, 2) * (rain.days - days) / (days * rain.days)"),
-            "sxy": F.expr("sxy + total * (mean_rain - rain.mean)"),
-        }
-    )
-    fits = all_days.where(F.col("rain.days") > config.min_regression_rows).selectExpr(
+    over_all_days = {
+        "syy": F.expr("busy_syy + pow(trips, 2) * (rain.days - busy_days) / (busy_days * rain.days)"),
+        "sxy": F.expr("busy_sxy + trips * (busy_mean_rain - rain.mean)"),
+    }
+    sums = locations.where(F.col("rain.days") > config.min_regression_rows).withColumns(over_all_days)
+    fits = sums.selectExpr(
         "pickup_loc",
-        "total AS trips",
-        "IF(syy > 0, sxy, 0) / rain.sxx AS slope",
-        "total / rain.days - slope * rain.mean AS intercept",
+        "trips",
+        "try_divide(IF(syy > 0, sxy, 0), rain.sxx) AS slope",
+        "trips / rain.days - slope * rain.mean AS intercept",
         "try_divide(sxy, sqrt(rain.sxx * syy)) AS correlation",
     )
     return fits.withColumn("verdict", _verdict(config))

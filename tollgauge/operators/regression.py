@@ -7,12 +7,11 @@ a numerically stable way, and the small system of equations is then solved by co
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tollgauge.functions.statistics import VARIANCE_NOISE, correlation_p_value
+from tollgauge.functions.statistics import correlation_p_value, varies
 
 # A feature is redundant if the features before it explain all but this fraction of its variance.
 REDUNDANT_BELOW = 1e-10
@@ -24,26 +23,44 @@ def line_fit(points: DataFrame, x: str, y: str) -> DataFrame:
     All statistics are null if `x` is constant. If only `y` is, the `slope` and its `std_err` are 0
     and the `correlation` and its `p_value` are null.
     """
-    moments = points.selectExpr(
-        *(f"regr_{name}({y}, {x}) AS {name}" for name in ("count", "avgx", "avgy", "sxx", "syy", "sxy"))
+    moments = points.agg(
+        F.regr_count(y, x).alias("points"),
+        F.regr_avgx(y, x).alias("mean_x"),
+        F.regr_avgy(y, x).alias("mean_y"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
     )
-    varies_x, varies_y = (f"s{v}{v} > {VARIANCE_NOISE} * count * avg{v} * avg{v}" for v in "xy")
-    fit = moments.selectExpr(
-        "count AS points",
-        f"IF({varies_x} AND {varies_y}, greatest(-1, least(1, sxy / sqrt(sxx * syy))), NULL) AS correlation",
-        f"IF({varies_x}, IF({varies_y}, sxy / sxx, 0), NULL) AS slope",
-        "avgy - slope * avgx AS intercept",
-        f"IF({varies_y}, sqrt(try_divide((1 - correlation * correlation) * syy, sxx * (count - 2))), slope) AS std_err",
+    count, mean_x, mean_y, sxx, syy, sxy = map(F.col, moments.columns)
+    x_varies, y_varies = varies(F.try_divide(sxx, count), mean_x), varies(F.try_divide(syy, count), mean_y)
+    pearson = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy)))
+    line = moments.withColumns(
+        {
+            "correlation": F.when(x_varies & y_varies, pearson),
+            "slope": F.when(x_varies & y_varies, sxy / sxx).when(x_varies, 0.0),
+        }
+    )
+    correlation, slope = F.col("correlation"), F.col("slope")
+    slope_variance = F.try_divide((1 - correlation * correlation) * syy, sxx * (count - 2))
+    return line.select(
+        count,
+        correlation,
+        slope,
+        (mean_y - slope * mean_x).alias("intercept"),
+        F.when(y_varies, F.sqrt(slope_variance)).when(x_varies, 0.0).alias("std_err"),
+        correlation_p_value(correlation, count).alias("p_value"),
     )
-    return fit.withColumn("p_value", correlation_p_value(F.col("correlation"), F.col("points")))
 
 
-def _covariance(a: str, b: str) -> str:
-    return "cov_" + "_with_".join(sorted((a, b)))
+def _eliminate(matrix: Column, pivot: int, usable: Column) -> Column:
+    """One step of Gauss-Jordan elimination. A pivot that is not `usable` has its row set to 0 instead."""
+    scaled = F.transform(matrix[pivot], lambda entry: F.when(usable, entry / matrix[pivot][pivot]).otherwise(0.0))
 
+    def reduced(row: Column, index: Column) -> Column:
+        cleared = F.zip_with(row, scaled, lambda entry, step: entry - row[pivot] * step)
+        return F.when(index == pivot, scaled).otherwise(cleared)
 
-def _varies(name: str) -> str:
-    return f"{_covariance(name, name)} > {VARIANCE_NOISE} * mean_{name} * mean_{name}"
+    return F.transform(matrix, reduced)
 
 
 def least_squares(groups: GroupedData, features: Sequence[str], target: str) -> DataFrame:
@@ -54,35 +71,29 @@ def least_squares(groups: GroupedData, features: Sequence[str], target: str) ->
     the coefficient 0, which leaves the fitted values right.
     """
     columns = [*features, target]
-    pairs = list(combinations_with_replacement(columns, 2))
+    # With each pair in sorted order, Spark sees that the two halves of the matrix are the same aggregates.
+    matrix = F.array(*(F.array(*(F.covar_pop(*sorted((a, b))) for b in columns)) for a in columns))
     moments = groups.agg(
-        F.expr("count(*) AS points"),
-        *(F.expr(f"avg({name}) AS mean_{name}") for name in columns),
-        *(F.expr(f"covar_pop({a}, {b}) AS {_covariance(a, b)}") for a, b in pairs),
-    )
-    kept = [name for name in moments.columns if name not in {_covariance(*pair) for pair in pairs}]
-
-    # Gauss-Jordan elimination. Cell i_j is the entry for column j in the equation of feature i.
-    cells = [(i, j) for i in range(len(features)) for j in range(len(columns))]
-    system = moments.selectExpr(
-        "*", "true AS is_unique", *(f"{_covariance(columns[i], columns[j])} AS cell_{i}_{j}" for i, j in cells)
-    )
-    for p, feature in enumerate(features):
-        usable = f"{_varies(feature)} AND cell_{p}_{p} > {REDUNDANT_BELOW} * {_covariance(feature, feature)}"
-        scaled = {j: f"IF({usable}, cell_{p}_{j} / cell_{p}_{p}, 0)" for j in range(p + 1, len(columns))}
-        reduced = {
-            f"cell_{i}_{j}": scaled[j] if i == p else f"cell_{i}_{j} - cell_{i}_{p} * {scaled[j]}"
-            for i, j in cells
-            if j > p
-        }
-        updates = {**reduced, "is_unique": f"is_unique AND {usable}"}
-        system = system.withColumns({name: F.expr(value) for name, value in updates.items()})
-
-    explained = " + ".join(f"coef_{feature} * {_covariance(feature, target)}" for feature in features)
-    return system.selectExpr(
-        *kept,
-        *(f"cell_{i}_{len(features)} AS coef_{feature}" for i, feature in enumerate(features)),
-        f"mean_{target} - ({' + '.join(f'coef_{feature} * mean_{feature}' for feature in features)}) AS intercept",
-        f"IF({_varies(target)}, ({explained}) / {_covariance(target, target)}, NULL) AS r_squared",
-        "is_unique",
+        F.count("*").alias("points"),
+        *(F.avg(name).alias(f"mean_{name}") for name in columns),
+        matrix.alias("covariances"),
     )
+    mean = {name: F.col(f"mean_{name}") for name in columns}
+    variance = {name: F.col("covariances")[index][index] for index, name in enumerate(columns)}
+
+    system = F.col("system")
+    solved = moments.withColumns({"system": F.col("covariances"), "is_unique": F.lit(True)})
+    for index, name in enumerate(features):
+        usable = varies(variance[name], mean[name]) & (system[index][index] > REDUNDANT_BELOW * variance[name])
+        step = {"system": _eliminate(system, index, usable), "is_unique": F.col("is_unique") & usable}
+        solved = solved.withColumns(step)
+
+    # The target's column now holds the coefficients, and below them the variance of the residuals.
+    *coefficients, unexplained = (system[index][len(features)] for index in range(len(columns)))
+    slopes = dict(zip(features, coefficients))
+    results = {
+        "intercept": mean[target] - sum(slope * mean[name] for name, slope in slopes.items()),
+        **{f"coef_{name}": slope for name, slope in slopes.items()},
+        "r_squared": F.when(varies(variance[target], mean[target]), 1 - unexplained / variance[target]),
+    }
+    return solved.withColumns(results).drop("covariances", "system")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
-from tollgauge.functions.arithmetic import sum_or_zero
+from tollgauge.functions.arithmetic import looked_up, sum_if, sum_or_zero
 from tollgauge.functions.clock import date_of
 from tollgauge.operators.graph import both_directions
 from tollgauge.operators.populations import mark_zone
@@ -72,26 +72,19 @@ def billing_check(
     somebody holds the money. It is `unbilled` if it was recorded but left out of the total, and
     `unowed` if it was recorded on a trip with both ends outside the zone.
     """
-    other_charges = " + ".join(f"zeroifnull({name})" for name in OTHER_CHARGES)
-    fleet_tolls = " ".join(f"WHEN '{fleet}' THEN {toll}D" for fleet, toll in tolls.items())
     paid = trips.where(rules.after_toll(config)).where("fare > 0 AND total_amount IS NOT NULL")
-    bills = mark_zone(paid, zone).select(
-        "fleet",
-        "vendor_id",
-        rules.touches_zone().alias("owed"),
-        F.expr(f"CASE fleet {fleet_tolls} END AS toll"),
-        F.expr("congestion_surcharge AS recorded"),
-        F.expr(f"rint(100 * (total_amount - fare - ({other_charges}))) / 100 AS billed"),
-    )
+    remainder = F.col("total_amount") - F.col("fare") - sum(map(F.zeroifnull, OTHER_CHARGES))
+    amounts = {"toll": looked_up("fleet", tolls), "billed": F.rint(100 * remainder) / 100}
+    toll, billed, recorded, owed = F.col("toll"), F.col("billed"), F.col("congestion_surcharge"), rules.touches_zone()
     faults = {
-        "unrecorded": "IF(owed AND recorded <= 0 AND billed >= toll, toll, NULL)",
-        "unbilled": "IF(recorded > 0 AND billed <= 0, recorded, NULL)",
-        "unowed": "IF(recorded > 0 AND NOT owed, recorded, NULL)",
+        "unrecorded": F.when(owed & (recorded <= 0) & (billed >= toll), toll),
+        "unbilled": F.when((recorded > 0) & (billed <= 0), recorded),
+        "unowed": F.when((recorded > 0) & ~owed, recorded),
     }
-    totals = [F.expr("count(*) AS trips")]
+    totals = [F.count("*").alias("trips")]
     for fault, dollars in faults.items():
-        totals += [F.expr(f"count({dollars}) AS {fault}_trips"), sum_or_zero(F.expr(dollars)).alias(f"{fault}_dollars")]
-    return bills.groupBy("fleet", "vendor_id").agg(*totals)
+        totals += [F.count(dollars).alias(f"{fault}_trips"), sum_or_zero(dollars).alias(f"{fault}_dollars")]
+    return mark_zone(paid, zone).withColumns(amounts).groupBy("fleet", "vendor_id").agg(*totals)
 
 
 def rain_discount_cost(
@@ -102,7 +95,7 @@ def rain_discount_cost(
     daily = tolled.groupBy(date_of("pickup_time").alias("date")).agg(
         *takings(),
         F.count_if(paid).alias("paying_trips"),
-        F.sum(F.when(paid, F.least("congestion_surcharge", F.lit(discount)))).alias("discounts"),
+        sum_if(paid, F.least("congestion_surcharge", F.lit(discount))).alias("discounts"),
     )
     heavy_rain = F.col("precipitation") > above_mm
     monthly = (
@@ -111,8 +104,8 @@ def rain_discount_cost(
         .agg(
             F.expr("sum(trips) AS trips"),
             F.expr("sum(revenue) AS revenue"),
-            sum_or_zero(F.when(heavy_rain, F.col("paying_trips"))).alias("discounted_trips"),
-            sum_or_zero(F.when(heavy_rain, F.col("discounts"))).alias("discount_cost"),
+            sum_if(heavy_rain, "paying_trips").alias("discounted_trips"),
+            sum_if(heavy_rain, "discounts").alias("discount_cost"),
         )
     )
     return monthly.withColumn("revenue_after", F.expr("revenue - discount_cost"))

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
-from tollgauge.functions.arithmetic import pct_change
+from tollgauge.functions.arithmetic import avg_if, pct_change, sum_if
 from tollgauge.functions.clock import date_of, day_name, hour_of, month_of, weekday_of
 from tollgauge.functions.statistics import uniform_draw
 from tollgauge.operators.populations import compared_trips, mark_zone, period_filter, plausible_trips, zone_filter
-from tollgauge.operators.relational import side_by_side
+from tollgauge.operators.relational import fixed_rows, side_by_side
 from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.schemas import ROUTE
 from tollgauge.workspace import materialize
@@ -45,39 +45,40 @@ def velocity_pivot(grid: DataFrame) -> DataFrame:
     return named.selectExpr("src_year", "dow", "day_name", *(f"`{hour}` AS h{hour:02d}" for hour in hours))
 
 
-def _change_per_period(grid: DataFrame, periods: Mapping[str, str], config: AuditConfig) -> DataFrame:
-    """One row for each `period name: SQL test on a cell`, even if no cell passes the test."""
-    rows = ", ".join(
-        f"""struct(
-            '{period}' AS period,
-            avg(avg_speed) FILTER (WHERE src_year = {config.before_year} AND {test}) AS avg_before,
-            avg(avg_speed) FILTER (WHERE src_year = {config.after_year} AND {test}) AS avg_after
-        )"""
-        for period, test in periods.items()
+def _change_per_period(grid: DataFrame, periods: Mapping[str, Column], config: AuditConfig) -> DataFrame:
+    """One row for each `period name: test on a cell`, even if no cell passes the test."""
+    is_before, is_after = map(rules.from_year, config.years)
+    means = fixed_rows(
+        {
+            "period": period,
+            "avg_before": avg_if(in_period & is_before, "avg_speed"),
+            "avg_after": avg_if(in_period & is_after, "avg_speed"),
+        }
+        for period, in_period in periods.items()
     )
     changes = {"delta": F.expr("avg_after - avg_before"), "pct": pct_change("avg_before", "avg_after")}
-    return grid.selectExpr(f"inline(array({rows}))").withColumns(changes)
+    return grid.agg(means).withColumns(changes)
 
 
 def speed_change(grid: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """One row that compares the years' mean cells. Every cell weighs the same, however few its trips."""
-    return _change_per_period(grid, {"all": "true"}, config).drop("period")
+    return _change_per_period(grid, {"all": F.lit(True)}, config).drop("period")
 
 
 def peak_hour_change(
     grid: DataFrame, config: AuditConfig = DEFAULTS, peak_hours: Sequence[int] = PEAK_HOURS
 ) -> DataFrame:
     """`speed_change` for the 'peak' hours and for the 'off_peak' ones."""
-    peak = f"hour IN ({', '.join(map(str, peak_hours))})"
-    return _change_per_period(grid, {"peak": peak, "off_peak": f"NOT {peak}"}, config)
+    is_peak = F.col("hour").isin(*peak_hours)
+    return _change_per_period(grid, {"peak": is_peak, "off_peak": ~is_peak}, config)
 
 
 def monthly_trend(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Per pickup month, the speed gain of trips into the zone, net of that of trips that stay outside."""
     measured = mark_zone(plausible_trips(compared_trips(trips, config), config), zone)
-    groups = {"zone": "dropoff_in_zone", "control": "NOT dropoff_in_zone"}
+    groups = {"zone": rules.ends_in_zone(), "control": ~rules.ends_in_zone()}
     means = (
-        F.expr(f"avg(speed_mph) FILTER (WHERE {member} AND src_year = {year}) AS {group}_{year}")
+        avg_if(member & rules.from_year(year), "speed_mph").alias(f"{group}_{year}")
         for group, member in groups.items()
         for year in config.years
     )
@@ -89,14 +90,14 @@ def monthly_trend(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEF
 
 def same_route_time_change(measured: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Per destination, the minutes that later trips took, against earlier trips of the same route and hour."""
-    before, after = config.years
+    is_before, is_after = map(rules.from_year, config.years)
     cells = (
         measured.dropna(subset=["pickup_loc"])
         .groupBy(*ROUTE, hour_of("pickup_time").alias("hour"))
         .agg(
-            F.expr(f"avg(duration_min) FILTER (WHERE src_year = {before}) AS usual_minutes"),
-            F.expr(f"count_if(src_year = {after}) AS trips"),
-            F.expr(f"sum(duration_min) FILTER (WHERE src_year = {after}) AS minutes"),
+            avg_if(is_before, "duration_min").alias("usual_minutes"),
+            F.count_if(is_after).alias("trips"),
+            sum_if(is_after, "duration_min").alias("minutes"),
         )
     )
     return (
@@ -104,7 +105,7 @@ def same_route_time_change(measured: DataFrame, config: AuditConfig = DEFAULTS)
         .groupBy("dropoff_loc")
         .agg(
             F.expr("count(*) AS matched_cells"),
-            F.expr(f"sum(trips) AS trips_{after}"),
+            F.sum("trips").alias(f"trips_{config.after_year}"),
             F.expr("sum(minutes) AS actual_minutes"),
             F.expr("sum(trips * usual_minutes) AS baseline_minutes"),
         )
@@ -137,10 +138,8 @@ def speed_change_interval(
     numbers = {"day": F.row_number().over(same_year.orderBy("date")), "days": F.count("*").over(same_year)}
     days = materialize(daily.withColumns(numbers))
 
-    before, after = (
-        F.expr(f"sum(speeds) FILTER (WHERE src_year = {year}) / sum(trips) FILTER (WHERE src_year = {year})")
-        for year in config.years
-    )
+    in_year = {year: rules.from_year(year) for year in config.years}
+    before, after = (F.try_divide(sum_if(test, "speeds"), sum_if(test, "trips")) for test in in_year.values())
     delta = (after - before).alias("delta")
     drawn_day = F.ceil(uniform_draw(config.seed, "src_year", "day", "resample") * F.col("days"))
     draws = days.withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))")).select(
@@ -148,10 +147,8 @@ def speed_change_interval(
     )
     deltas = draws.join(days, ["src_year", "day"]).groupBy("resample").agg(delta)
 
-    tail = (1 - confidence) / 2
+    lower, upper = F.percentile("delta", (1 - confidence) / 2), F.percentile("delta", (1 + confidence) / 2)
     return side_by_side(
-        days.agg(*(F.expr(f"count_if(src_year = {year}) AS days_{year}") for year in config.years), delta),
-        deltas.selectExpr(
-            f"percentile(delta, {tail}D) AS lower_bound", f"percentile(delta, {1 - tail}D) AS upper_bound"
-        ),
+        days.agg(*(F.count_if(test).alias(f"days_{year}") for year, test in in_year.items()), delta),
+        deltas.agg(lower.alias("lower_bound"), upper.alias("upper_bound")),
     )

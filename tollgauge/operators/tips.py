@@ -70,7 +70,7 @@ def tip_loss(trips: DataFrame, locations: DataFrame, config: AuditConfig = DEFAU
     """Per fleet and pickup borough, the dollars by which tips fell short of the earlier year's rate."""
     before, after = config.years
     sums = {
-        f"{total}_{year}": f"sum({amount}) FILTER (WHERE src_year = {year})"
+        f"{total}_{year}": F.sum(F.when(rules.from_year(year), F.col(amount)))
         for year in config.years
         for total, amount in {"fares": "fare", "tips": "tip_amount"}.items()
     }
@@ -78,12 +78,12 @@ def tip_loss(trips: DataFrame, locations: DataFrame, config: AuditConfig = DEFAU
         compared_trips(trips, config)
         .where(rules.has_recorded_tip())
         .groupBy("fleet", "pickup_loc")
-        .agg(*(F.expr(f"{value} AS {name}") for name, value in sums.items()))
+        .agg(*(total.alias(name) for name, total in sums.items()))
     )
     by_borough = (
         with_location_names(by_location, locations, "pickup_loc")
         .groupBy("fleet", "borough")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
     return by_borough.dropna(subset=list(sums)).selectExpr(
         "fleet",

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, FLEETS, AuditConfig
 from tollgauge.functions import rules
-from tollgauge.functions.arithmetic import pct_change
+from tollgauge.functions.arithmetic import pct_change, sum_if, sum_within
 from tollgauge.functions.clock import month_bounds, wall_clock
 from tollgauge.operators.graph import both_directions, hop_distances, page_rank
 from tollgauge.operators.populations import compared_trips, mark_zone, period_filter
-from tollgauge.operators.relational import top_k
+from tollgauge.operators.relational import fixed_rows, top_k
 from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.schemas import ROUTE
 
@@ -35,17 +35,13 @@ def zone_volume(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAU
 
 def volume_change(volumes: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Both years of `zone_volume` side by side with the change, for each fleet and for 'all'."""
-    names = [f"q1_{year}_vol" for year in config.years]
-
-    def row(fleet: str) -> str:
-        counts = (
-            f"zeroifnull(sum(trips) FILTER (WHERE src_year = {year} AND '{fleet}' IN (fleet, 'all'))) AS {name}"
-            for year, name in zip(config.years, names)
-        )
-        return f"struct('{fleet}' AS fleet, {', '.join(counts)})"
-
-    rows = volumes.selectExpr(f"inline(array({', '.join(map(row, (*FLEETS, 'all')))}))")
-    return rows.withColumn("q1_pct_change", pct_change(*names))
+    years = {f"q1_{year}_vol": rules.from_year(year) for year in config.years}
+    fleets = {**{fleet: F.col("fleet") == fleet for fleet in FLEETS}, "all": F.lit(True)}
+    rows = fixed_rows(
+        {"fleet": fleet, **{name: sum_if(in_fleet & in_year, "trips") for name, in_year in years.items()}}
+        for fleet, in_fleet in fleets.items()
+    )
+    return volumes.agg(rows).withColumn("q1_pct_change", pct_change(*years))
 
 
 def _count_names(config: AuditConfig) -> list[str]:
@@ -55,7 +51,7 @@ def _count_names(config: AuditConfig) -> list[str]:
 def _dropoff_counts(trips: DataFrame, config: AuditConfig, *keys: Column | str) -> DataFrame:
     """Per key, each compared year's trips that ended in the compared months of any year."""
     dropoffs = period_filter(compared_trips(trips, config), "dropoff_time", months=config.compared_months)
-    counts = (F.expr(f"count_if(src_year = {year}) AS count_{year}") for year in config.years)
+    counts = (F.count_if(rules.from_year(year)).alias(f"count_{year}") for year in config.years)
     return dropoffs.groupBy(*keys).agg(*counts)
 
 
@@ -98,7 +94,7 @@ def border_rings(
         .fillna(0, counts)
         .selectExpr("location_id", "zone_name", "IF(inside, 0, hops) AS ring", *counts)
     )
-    ring_totals = (F.sum(count).over(Window.partitionBy("ring")) for count in counts)
+    ring_totals = (sum_within(count, "ring") for count in counts)
     return rows.withColumns({"pct_change": pct_change(*counts), "ring_pct_change": pct_change(*ring_totals)})
 
 
@@ -110,8 +106,8 @@ def route_flow_change(trips: DataFrame, zone: LocationSet, config: AuditConfig =
         {"outside": rules.avoids_zone(), "enters": rules.enters_zone(), "within": rules.ends_in_zone()}, "leaves"
     )
     shares = (
-        F.expr(f"try_divide(count_{year}, sum(count_{year}) OVER (PARTITION BY pickup_loc)) AS share_{year}")
-        for year in config.years
+        F.try_divide(count, sum_within(count, "pickup_loc")).alias(f"share_{year}")
+        for year, count in zip(config.years, counts)
     )
     return routes.select(*ROUTE, crossing.alias("crossing"), *counts, pct_change(*counts).alias("pct_change"), *shares)
 

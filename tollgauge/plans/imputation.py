@@ -16,10 +16,6 @@ from tollgauge.sources.schemas import TRIP
 from tollgauge.workspace import new_folder
 
 
-def _in_imputed_month(trips: DataFrame, config: AuditConfig) -> DataFrame:
-    return trips.where(f"src_year = {config.after_year} AND src_month = {config.imputed_month}")
-
-
 def impute_missing_december(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
@@ -47,9 +43,9 @@ def imputed_december_replacement(
     store = trip_store(spark, output_dir)
     store.merge(data.trips())
     impute_into(store, config)
-    store.merge(default_surcharge(_in_imputed_month(data.deliveries(), config)))
+    store.merge(default_surcharge(imputation.in_imputed_month(data.deliveries(), config)))
 
-    stored = _in_imputed_month(store.read(), config).groupBy("fleet").agg(
+    stored = imputation.in_imputed_month(store.read(), config).groupBy("fleet").agg(
         F.expr("count_if(donor_year IS NULL) AS published_trips"),
         F.expr("sum(congestion_surcharge) FILTER (WHERE donor_year IS NULL) AS published_surcharge"),
         F.expr("count(donor_year) AS imputed_trips"),
@@ -66,6 +62,6 @@ def imputed_december_replacement(
 def imputation_backtest(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Day by day, the yellow trips that imputing December yields on average against the file delivered later."""
     data = open_data(spark, data_dir, config)
-    deliveries = _in_imputed_month(data.deliveries(), config)
+    deliveries = imputation.in_imputed_month(data.deliveries(), config)
     published = deliveries.where(in_editions(latest_editions(deliveries)))
     return imputation.imputation_backtest(data.trips_as_recorded(["yellow"]), published, config)

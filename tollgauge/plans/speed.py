@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
+from tollgauge.functions import rules
 from tollgauge.models import fixed_effects, travel_time
 from tollgauge.operators import speed
 from tollgauge.operators.populations import plausible_trips, zone_filter
@@ -74,8 +74,6 @@ def trip_time_counterfactual(
     """
     data = open_data(spark, data_dir, config)
     inbound = plausible_trips(zone_filter(data.trips(config.traffic_fleets), data.zone, "ends_in"), config)
-    is_training = F.expr(
-        f"src_year < {config.before_year} OR (src_year = {config.before_year} AND src_month <= {last_training_month})"
-    )
+    is_training = rules.filed_up_to(config.before_year, last_training_month)
     model = travel_time.fit_travel_time(inbound.where(is_training))
     return travel_time.predicted_against_actual(model, inbound.where(~is_training))
