@@ -10,7 +10,7 @@ from tollgauge.plans.volume import location_flow_rank
 def either_graph_size(request, monkeypatch):
     """Also run a test on the path for graphs that are too large to broadcast or to give to one task."""
     if request.param == "large":
-        monkeypatch.setattr(graph, "fits_broadcast", lambda edges: False)
+        monkeypatch.setattr(graph, "fits_broadcast", lambda edges, rows: False)
         monkeypatch.setattr(graph, "EDGES_PER_TASK", 10)
 
 

@@ -1,5 +1,6 @@
 """The models against brute force, planted effects and held-out months."""
 
+import itertools
 import logging
 import math
 import random
@@ -86,6 +87,16 @@ class TestLeakageRisk:
         scored = leakage_risk.score_leakage_risk(model, trips_frame(spark, [unseen, unpaid])).collect()
         assert 0 < scored[0].risk == scored[1].risk < 1
 
+    def test_one_much_resent_leak_does_not_taint_trips_that_share_some_of_its_features(self, spark):
+        ordinary = [
+            trip(f"2025-02-03 {hour:02d}:00", pickup_loc=place, vendor_id=vendor, congestion_surcharge=paid)
+            for hour, place, vendor in itertools.product(range(24), range(5), range(3))
+            for paid in [0.0] + [2.5] * 4
+        ]
+        model = leakage_risk.fit_leakage_risk(trips_frame(spark, ordinary + ordinary[:1] * 900))
+        scored = leakage_risk.score_leakage_risk(model, trips_frame(spark, ordinary))
+        assert leakage_risk.risk_quality(scored).first().mean_risk == pytest.approx(0.2, abs=0.02)
+
 
 class TestTravelTime:
     def test_held_out_months_are_predicted_far_better_than_by_the_mean(self, spark, medium_dir):
@@ -155,6 +166,18 @@ class TestDemandForecast:
         forecast = demand_forecast.forecast_month(trips_frame(spark, history + not_history), 2025, 11)
         assert_rows(forecast, [(1, date(2025, 11, day), 50 * (day == 2), 3.0) for day in range(1, 31)])
 
+    @pytest.mark.parametrize("resent_on", ["2025-07-15", "2025-10-20"])
+    def test_a_mass_resend_is_not_taken_for_demand(self, spark, resent_on):
+        days = [at("2025-10-31 12:00") - timedelta(back) for back in range(140)]
+        steady = [trip(day, pickup_loc=place) for day in days for place in (1, 2, 2)] * 5
+        forecast = demand_forecast.forecast_month(trips_frame(spark, steady + [trip(resent_on)] * 1000), 2025, 11)
+        assert all(predicted == pytest.approx(5 * place, rel=0.05) for place, *_, predicted in tuples(forecast))
+
+    def test_a_lasting_move_of_demand_outweighs_the_long_past(self, spark):
+        trips = [trip(at("2025-10-31 12:00") - timedelta(back), pickup_loc=int(back < 56)) for back in range(280)] * 20
+        forecast = demand_forecast.forecast_month(trips_frame(spark, trips), 2025, 11)
+        assert all(predicted == pytest.approx(20 * place, abs=0.1) for place, *_, predicted in tuples(forecast))
+
 
 class TestDemandClusters:
     @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
@@ -220,6 +243,10 @@ class TestAnomalies:
         assert_rows(scored.where("is_suspect").select("fleet", "reason"), [(reason, reason) for reason in planted])
         assert scored.where("is_ghost").first().score > 4
 
+    def test_a_few_cents_off_a_flat_fare_are_no_fraud(self, spark):
+        trips = [trip()] * 5000 + [trip(fare=15.25, total_amount=20.25), trip(fare=30.0, total_amount=40.0)]
+        assert tuples(anomalies.score_trips(trips_frame(spark, trips)).where("is_suspect").select("fare")) == [(30.0,)]
+
     def test_few_real_trips_are_suspect_and_ghosts_score_high(self, spark, medium_dir):
         trips, suspect_share, ghost_score, clean_score = anomalous_trip_scores(spark, medium_dir).selectExpr(
             "count(score)",

@@ -30,9 +30,10 @@ def hourly_profiles(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFra
 
 
 def _converged_k_means(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    """Run k-means until no point moves, and start over with another seed if a cluster ends up empty."""
+    """Run k-means until no point moves, and start over with a longer seeding if a cluster ends up empty."""
+    k_means = KMeans(k=k, tol=0.0, maxIter=MAX_ITERATIONS, predictionCol="cluster")
     for attempt in range(MAX_SEEDS):
-        model = KMeans(k=k, seed=seed + attempt, tol=0.0, maxIter=MAX_ITERATIONS, predictionCol="cluster").fit(points)
+        model = k_means.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model
     raise ArithmeticError(f"Found no split into {k} non-empty clusters")

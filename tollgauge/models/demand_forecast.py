@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.functions import rules
@@ -25,6 +25,19 @@ HALF_LIFE_WEEKS = 40
 SEASON_PRIOR_TRIPS = 2000
 WEEKDAY_PRIOR_TRIPS = 2000
 
+# A peak that a location has reached on no more than this many days is an accident, not its demand.
+SPIKE_DAYS = 3
+
+# The long past may move a location's recent count by at most this many standard deviations.
+MAX_CORRECTION = 2.0
+
+
+def _with_spikes_levelled(known: DataFrame) -> DataFrame:
+    """Learn from a day that towers over its location's busy days, as after a mass resend, as if it were twice those."""
+    all_days = Window.partitionBy("pickup_loc").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    busy_day = F.nth_value("trips", SPIKE_DAYS + 1).over(all_days.orderBy(F.desc("trips")))
+    return known.withColumn("trips", F.least("trips", 2 * at_least(busy_day, 1)))
+
 
 def _city_trips_per_week(history: DataFrame, first: date, last: date) -> DataFrame:
     """One value: the recent level, times the step from those weeks into the month a year earlier."""
@@ -47,14 +60,27 @@ def _city_trips_per_week(history: DataFrame, first: date, last: date) -> DataFra
 
 def _weekly_shares(history: DataFrame) -> DataFrame:
     """For each location and each of the seven weekdays, its `share` of the city's week."""
-    weight = F.col("trips") * F.pow(0.5, F.floor(F.col("age") / 7) / HALF_LIFE_WEEKS)
-    week = fixed_rows({"weekday": day, "weight": sum_if(F.weekday("date") == day, weight)} for day in range(7))
-    cells = history.groupBy("pickup_loc").agg(week, F.sum(weight).alias("location_weight"))
-    city_weight = sum_within("location_weight", "weekday")
-    city_pattern = sum_within("weight", "weekday") / city_weight
-    location_weight = F.col("location_weight")
-    pattern = (F.col("weight") + WEEKDAY_PRIOR_TRIPS * city_pattern) / (location_weight + WEEKDAY_PRIOR_TRIPS)
-    return cells.select("pickup_loc", "weekday", (location_weight / city_weight * pattern).alias("share"))
+    faded = F.col("trips") * F.pow(0.5, F.floor(F.col("age") / 7) / HALF_LIFE_WEEKS)
+    cells = history.groupBy("pickup_loc").agg(
+        fixed_rows({"weekday": day, "past_on_weekday": sum_if(F.weekday("date") == day, faded)} for day in range(7)),
+        F.sum(faded).alias("past"),
+        sum_if(F.col("age") < LEVEL_DAYS, "trips").alias("recent"),
+    )
+    past_on_weekday, past, recent = F.col("past_on_weekday"), F.col("past"), F.col("recent")
+
+    def citywide(value: Column | str) -> Column:
+        return sum_within(value, "weekday")
+
+    from_past, margin = past / citywide(past) * citywide(recent), MAX_CORRECTION * F.sqrt(recent + 1)
+    city_pattern = citywide(past_on_weekday) / citywide(past)
+    estimates = cells.withColumns(
+        {
+            "level": F.greatest(recent - margin, F.least(recent + margin, from_past)),
+            "pattern": (past_on_weekday + WEEKDAY_PRIOR_TRIPS * city_pattern) / (past + WEEKDAY_PRIOR_TRIPS),
+        }
+    )
+    share = F.col("level") / citywide("level") * F.col("pattern")
+    return estimates.select("pickup_loc", "weekday", share.alias("share"))
 
 
 def forecast_month(trips: DataFrame, year: int, month: int) -> DataFrame:
@@ -62,7 +88,8 @@ def forecast_month(trips: DataFrame, year: int, month: int) -> DataFrame:
 
     The history is what was both published and picked up before the month. A forecast is the city's
     expected weekly volume times the location's share of it on that weekday. The volume follows the
-    last eight weeks. The shares change slowly and are thin, so they draw on a much longer past.
+    last eight weeks. So do the shares, but where those weeks are too thin to tell, a much longer
+    past refines them.
     """
     first, last = month_bounds(year, month)
     counts = materialize(
@@ -71,7 +98,7 @@ def forecast_month(trips: DataFrame, year: int, month: int) -> DataFrame:
         .agg(F.count("*").alias("actual_trips"), F.count_if(rules.filed_up_to(year, month - 1)).alias("trips"))
     )
     known = counts.where((F.col("trips") > 0) & (F.col("date") < first))
-    history = known.withColumn("age", F.datediff(overall(known, "max(date)"), "date"))
+    history = _with_spikes_levelled(known).withColumn("age", F.datediff(overall(known, "max(date)"), "date"))
     days = _weekly_shares(history).withColumn("date", each_date(first, last)).where("weekday(date) = weekday")
     forecast = days.withColumn("forecast_trips", _city_trips_per_week(history, first, last).scalar() * F.col("share"))
     actual = counts.where(F.col("date").between(first, last))

@@ -6,13 +6,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
+from tollgauge.functions.arithmetic import sum_within
 from tollgauge.functions.clock import DAY, slot_of
 from tollgauge.operators.populations import compared_trips, mark_zone, plausible_trips
+from tollgauge.operators.relational import join_summary
 from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.schemas import ROUTE
 from tollgauge.workspace import materialize
@@ -46,8 +48,7 @@ def _conjugate_gradients(
 
 def _within_route(value: str) -> Column:
     """A cell's value less the mean over the trips of its route."""
-    route = Window.partitionBy(*ROUTE)
-    return F.col(value) - F.sum(F.col(value) * F.col("trips")).over(route) / F.sum("trips").over(route)
+    return F.col(value) - sum_within(F.col(value) * F.col("trips"), *ROUTE) / sum_within("trips", *ROUTE)
 
 
 def _daily_sums(cells: DataFrame, **terms: str) -> dict[str, np.ndarray]:
@@ -72,7 +73,7 @@ def _fit(cells: DataFrame) -> dict[str, float | None]:
 
     def normal_matrix_times(shifts: np.ndarray) -> np.ndarray:
         per_day = cells.sparkSession.createDataFrame(pa.table({"day": days["day"], "shift": shifts}))
-        shifted = cells.join(per_day, "day").withColumn("shift", _within_route("shift"))
+        shifted = join_summary(cells, per_day, ["day"], rows=len(shifts)).withColumn("shift", _within_route("shift"))
         return _daily_sums(shifted, shift="trips * shift")["shift"]
 
     scale = np.where(days["diagonal"] > 0, days["diagonal"], 1.0)
@@ -108,7 +109,7 @@ def toll_speed_effect(trips: DataFrame, zone: LocationSet, config: AuditConfig =
         {
             "outcome": _within_route("outcome"),
             "treatment": _within_route("treatment"),
-            "route_share": F.col("trips") / F.sum("trips").over(Window.partitionBy(*ROUTE)),
+            "route_share": F.col("trips") / sum_within("trips", *ROUTE),
         }
     )
     within.persist()

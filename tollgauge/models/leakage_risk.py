@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tollgauge.functions import rules
 from tollgauge.functions.clock import hour_of
+from tollgauge.operators.leakage import leak_counts
+from tollgauge.operators.relational import fixed_rows
 from tollgauge.sources.layouts import union_by_name
 from tollgauge.workspace import materialize
 
@@ -22,6 +24,10 @@ HASHED_FEATURES = 2**14
 # The ridge penalty, as the precision of a normal prior on each coefficient.
 PRIOR_PRECISION = 4.0
 
+# One combination of features, which may be a single trip resent, weighs in the fit like at most this share
+# of all trips. Its rate of leakage is still that of all its trips.
+MAX_CELL_SHARE = 0.02
+
 RISK_BINS = 10_000
 
 
@@ -35,19 +41,25 @@ def _with_features(entering: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_outcomes(cells: DataFrame, all_trips: int) -> DataFrame:
+    """Two rows per combination of features: the `weight` of its leaked trips, with `label` 1, and of the others."""
+    trips, leaked = F.col("entering_trips"), F.col("leaked_trips")
+    per_trip = F.least(F.lit(1.0), max(MAX_CELL_SHARE * all_trips, 1.0) / trips)
+    outcomes = [{"label": 1, "weight": leaked * per_trip}, {"label": 0, "weight": (trips - leaked) * per_trip}]
+    return cells.select(*FEATURES, fixed_rows(outcomes)).where("weight > 0")
+
+
 def fit_leakage_risk(entering: DataFrame) -> PipelineModel:
     """Fit a logistic regression to the trips, counted per combination of features and outcome."""
-    labelled = _with_features(entering).withColumn("label", F.expr("double(leaked)"))
-    cells = labelled.groupBy(*FEATURES, "label").agg(F.expr("count(*) AS trips"))
+    cells = materialize(_with_features(entering).groupBy(*FEATURES).agg(*leak_counts()))
+    trips = cells.agg(F.sum("entering_trips")).first()[0] or 1
     # One featureless trip of each outcome keeps the fit finite when the data has only one, or none.
-    prior = entering.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS trips")
-    training = materialize(union_by_name([cells, prior]))
-    trips = training.selectExpr("sum(trips)").first()[0]
+    prior = entering.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "1D AS weight")
     stages = [
         FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=HASHED_FEATURES, outputCol="features"),
-        LogisticRegression(weightCol="trips", regParam=PRIOR_PRECISION / trips, standardization=False, tol=1e-4),
+        LogisticRegression(weightCol="weight", regParam=PRIOR_PRECISION / trips, standardization=False, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(training)
+    return Pipeline(stages=stages).fit(union_by_name([_weighted_outcomes(cells, trips), prior]))
 
 
 def score_leakage_risk(model: PipelineModel, entering: DataFrame) -> DataFrame:

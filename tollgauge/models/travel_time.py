@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.clock import hour_of, weekday_of
+from tollgauge.operators.relational import join_summary
 from tollgauge.sources.schemas import FILE_PERIOD
 from tollgauge.workspace import materialize
 
@@ -77,7 +78,8 @@ def _with_prediction(model: TravelTimeModel, described: DataFrame) -> DataFrame:
     """Look the effects up by joins, which is several times faster than building a vector per trip."""
     for name, effects in model.effects.items():
         table = pa.table({name: list(effects), f"{name}_effect": list(effects.values())})
-        described = described.join(described.sparkSession.createDataFrame(table), name, "left")
+        lookup = described.sparkSession.createDataFrame(table)
+        described = join_summary(described, lookup, [name], "left", rows=len(effects))
     from_measures = sum(slope * F.col(name) for name, slope in model.slopes.items())
     from_categories = sum(F.zeroifnull(f"{name}_effect") for name in model.effects)
     return described.withColumn("prediction", model.intercept + from_measures + from_categories)

@@ -27,7 +27,8 @@ def both_directions(borders: DataFrame) -> DataFrame:
 def _for_repeated_joins(edges: DataFrame) -> tuple[DataFrame, int]:
     """The edges, computed once, and the number of tasks that they warrant. A small graph needs no shuffles."""
     edges = materialize(edges)
-    return F.broadcast(edges) if fits_broadcast(edges) else edges, edges.count() // EDGES_PER_TASK + 1
+    count = edges.count()
+    return F.broadcast(edges) if fits_broadcast(edges, rows=count) else edges, count // EDGES_PER_TASK + 1
 
 
 def _spread_minimum(values: DataFrame, edges: DataFrame, cost: int) -> DataFrame:

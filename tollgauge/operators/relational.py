@@ -36,10 +36,10 @@ def side_by_side(*records: DataFrame) -> DataFrame:
     return stacked.selectExpr(*(f"any_value({name}, true) AS {name}" for name in stacked.columns))
 
 
-def fixed_rows(rows: Iterable[Mapping[str, Column | str | int]]) -> Column:
-    """For use in `agg`: one row per mapping of column names to labels and aggregates.
+def fixed_rows(rows: Iterable[Mapping[str, Column | str | float]]) -> Column:
+    """Unfold a row, or a group in `agg`, into one row per mapping of column names to labels and expressions.
 
-    Unlike the groups of a `groupBy`, these rows may overlap, and each exists even if nothing falls in it.
+    Unlike the groups of a `groupBy`, such rows of aggregates may overlap, and each exists even if nothing falls in it.
     """
     records = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
     return F.inline(F.array(*records))
@@ -55,13 +55,21 @@ def with_location_names(rows: DataFrame, locations: DataFrame, location: str) ->
     return rows.join(locations.selectExpr(f"locationid AS {location}", "borough", "zone_name"), location, "left")
 
 
-def fits_broadcast(summary: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether a table of numbers, dates and flags is small enough to send to every executor."""
-    return summary.count() * 8 * (len(summary.columns) + 1) <= max_bytes
+def fits_broadcast(summary: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, rows: int | None = None) -> bool:
+    """Whether a table of numbers, dates and flags is small enough to send to every executor.
+
+    The table is counted, unless the caller knows its number of `rows`.
+    """
+    return (summary.count() if rows is None else rows) * 8 * (len(summary.columns) + 1) <= max_bytes
 
 
 def join_summary(
-    trips: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
+    trips: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_bytes: int = MAX_BROADCAST_BYTES,
+    rows: int | None = None,
 ) -> DataFrame:
     """Join trips, inner or left, to a materialized numeric aggregate that has one row per key.
 
@@ -69,7 +77,7 @@ def join_summary(
     the aggregate is measured first. A small one is broadcast, and the trips stay where they are. A
     large one is repeated under several salts, so that a hot key spreads over tasks.
     """
-    if fits_broadcast(summary, max_bytes):
+    if fits_broadcast(summary, max_bytes, rows):
         return trips.join(F.broadcast(summary), list(keys), how)
     salted = trips.withColumn("salt", F.spark_partition_id() % JOIN_SALTS)
     repeated = summary.withColumn("salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))"))
