@@ -1,7 +1,10 @@
+from unittest import mock
+
 import pytest
 
 from tests.support import trip, tuples, write_tables
 from tollgauge import catalog, cli, session
+from tollgauge.streaming import feed
 
 
 @pytest.fixture(autouse=True)
@@ -23,6 +26,21 @@ def test_run_applies_the_configuration_and_saves_the_result(spark, tmp_path, out
     assert tuples(spark.read.parquet(output_dir)) == [(1, 7, 1)]
 
 
+def test_run_passes_further_arguments_to_the_query_and_refuses_unknown_ones(spark, tmp_path, output_dir):
+    command = ["run", "trip_sample", "--data", write_tables(tmp_path, [trip()] * 400)]
+    cli.main([*command, "--set", "fraction=0.5", "--save", output_dir])
+    assert spark.read.parquet(output_dir).count() == 200
+    with pytest.raises(SystemExit, match="trip_sample takes no pace, share"):
+        cli.main([*command, "--set", "share=0.5", "--poll-every", "5 minutes"])
+
+
+def test_run_can_keep_a_stream_polling(spark, tmp_path, output_dir):
+    command = ["run", "stream_trip_ingest", "--data", write_tables(tmp_path), "--output", output_dir]
+    with mock.patch.object(feed, "append_exactly_once", return_value=spark.range(0)) as sink:
+        cli.main([*command, "--poll-every", "5 minutes"])
+    assert sink.call_args.args[1:] == (f"{output_dir}/ingested_trips", feed.Pace(poll_every="5 minutes"))
+
+
 def test_show_reads_what_an_earlier_run_stored(tmp_path, output_dir, capsys):
     cli.main(["run", "toll_impact_summary", "--data", write_tables(tmp_path, [trip()] * 3), "--output", output_dir])
     capsys.readouterr()

@@ -1,12 +1,17 @@
 import math
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.support import assert_rows, at, crashing, data_files, sql_rows, trip, tuples, write_tables
 from tollgauge import AuditConfig
-from tollgauge.plans.imputation import impute_missing_december, imputed_december_replacement
+from tollgauge.plans.imputation import (
+    imputation_method_comparison,
+    impute_missing_december,
+    imputed_december_replacement,
+)
 from tollgauge.sources.month_store import MonthStore
 from tollgauge.sources.schemas import TABLES
 
@@ -96,3 +101,18 @@ def test_december_may_come_from_the_fleets_own_table_or_be_absent(spark, tmp_pat
     data_dir = write_tables(tmp_path, [*donors("green"), trip("2025-12-01", fleet="green"), donors("yellow")[0]])
     december = imputed_december_replacement(spark, data_dir)
     assert_rows(december, [("yellow", "absent", 0, 0.0, 0), ("green", "published", 1, 2.5, 0)])
+
+
+def test_only_methods_that_keep_weekdays_reproduce_a_weekly_rhythm(spark, tmp_path):
+    days = [at("2025-12-31 12:00") - timedelta(back) for back in range(800)]
+    trips = [trip(day) for day in days for _ in range(3 if day.weekday() == 5 else 1)]
+    earlier = [row for row in trips if row["pickup_time"] < at("2025-12-01")]
+    december = [row | {"delivered_at": at("2026-02-01")} for row in trips if row["pickup_time"] >= at("2025-12-01")]
+    assert_rows(
+        imputation_method_comparison(spark, write_tables(tmp_path, earlier, yellow_reissues=december)),
+        [
+            ("same_date", 39.6, 39, 39.6 / 39, 16.6 / 31),
+            ("same_weekday", 39.0, 39, 1.0, 0.0),
+            ("last_four_weeks", 39.0, 39, 1.0, 0.0),
+        ],
+    )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +18,19 @@ from tollgauge.plans.audit import read_dashboard, read_report
 from tollgauge.session import build_session, size_shuffles
 from tollgauge.sources import files
 from tollgauge.sources.results import ResultFolder
+from tollgauge.streaming.feed import Pace
 
 VIEWS = {"dashboard": read_dashboard, "report": read_report}
 
 
+def _parameter(text: str) -> tuple[str, Any]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=NUMBER") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--config", type=Path, help="JSON file with audit parameters that differ from the defaults")
@@ -35,6 +46,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=catalog.queries(), metavar="QUERY", help="a name that `list` shows")
     run.add_argument("--data", required=True, help="folder of input tables or of monthly files")
     run.add_argument("--output", help="folder for the tables that the query stores")
+    run.add_argument("--poll-every", metavar="INTERVAL", help="keep a stream running, for example '5 minutes'")
+    run.add_argument(
+        "--set",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=NUMBER",
+        help="a further argument of the query's function, for example fraction=0.01; may be repeated",
+    )
 
     show = commands.add_parser("show", parents=[shared], help="derive figures from the results of an earlier run")
     show.add_argument("view", choices=VIEWS)
@@ -42,18 +62,29 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _query_arguments(query: Callable, options: argparse.Namespace, config: AuditConfig) -> dict[str, Any]:
+    """The query's keyword arguments. The output folder and the configuration go only to a query that takes them."""
+    accepted = inspect.signature(query).parameters.keys() - {"spark", "data_dir"}
+    asked = dict(options.set)
+    if options.poll_every:
+        asked["pace"] = Pace(poll_every=options.poll_every)
+    if unknown := asked.keys() - accepted:
+        raise ValueError(f"{options.query} takes no {', '.join(sorted(unknown))}")
+    offered = {"output_dir": options.output, "config": config}
+    return {name: value for name, value in offered.items() if name in accepted} | asked
+
+
 def _result(options: argparse.Namespace) -> DataFrame:
     config = AuditConfig.from_json(options.config.read_text()) if options.config else DEFAULTS
-    spark = build_session(options.master)
     if options.command == "show":
-        return VIEWS[options.view](ResultFolder(spark, options.output, config))
+        return VIEWS[options.view](ResultFolder(build_session(options.master), options.output, config))
+    query = catalog.queries()[options.query]
+    arguments = _query_arguments(query, options, config)
+    spark = build_session(options.master)
     if not files.exists(spark, options.data):
         raise FileNotFoundError(f"There is no data folder {options.data}")
     size_shuffles(spark, options.data)
-    query = catalog.queries()[options.query]
-    offered = {"output_dir": options.output, "config": config}
-    accepted = offered.keys() & inspect.signature(query).parameters.keys()
-    return query(spark, options.data, **{name: offered[name] for name in accepted})
+    return query(spark, options.data, **arguments)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -58,6 +58,9 @@ class AuditConfig:
     # The fleets on which speeds and the border effect are measured.
     traffic_fleets: tuple[str, ...] = ("yellow",)
 
+    # Whether a month's latest delivery takes the place of the file that was first published.
+    use_corrections: bool = False
+
     ghost: GhostLimits = GhostLimits()
     plausible: PlausibleLimits = PlausibleLimits()
 

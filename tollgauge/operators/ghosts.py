@@ -14,8 +14,8 @@ from tollgauge.functions import rules
 from tollgauge.functions.arithmetic import sum_if, sum_or_zero
 from tollgauge.functions.clock import minutes_set_back
 from tollgauge.operators.populations import mark_zone, trip_metrics
-from tollgauge.operators.relational import fixed_rows, top_k
-from tollgauge.operators.sampling import count_copies, sample_per_group
+from tollgauge.operators.relational import count_copies, fixed_rows, top_k
+from tollgauge.operators.sampling import sample_per_group
 from tollgauge.sources.locations import LocationSet
 
 

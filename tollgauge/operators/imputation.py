@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
-from tollgauge.functions.arithmetic import looked_up
+from tollgauge.functions.arithmetic import looked_up, sum_or_zero
 from tollgauge.functions.clock import add_years, date_of, each_date, month_bounds
+from tollgauge.operators.demand import YEAR_OF_WEEKS, daily_trips
+from tollgauge.operators.relational import fixed_rows
 from tollgauge.operators.sampling import bernoulli_sample
 
 TRIP_TIMES = ("pickup_time", "dropoff_time")
@@ -42,6 +44,12 @@ def impute_month(trips: DataFrame, config: AuditConfig = DEFAULTS, times: Sequen
     return moved.withColumn("donor_year", F.col("src_year")).withColumn("src_year", F.lit(config.after_year))
 
 
+def _calendar(spark: SparkSession, config: AuditConfig) -> DataFrame:
+    """Every `date` of the imputed month."""
+    dates = each_date(*month_bounds(config.after_year, config.imputed_month))
+    return spark.range(1, numPartitions=1).select(dates.alias("date"))
+
+
 def imputation_backtest(trips: DataFrame, published: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """For each day of the imputed month, the trips that imputation yields on average and the real ones."""
     columns = ("src_year", "src_month", "pickup_time")
@@ -55,12 +63,54 @@ def imputation_backtest(trips: DataFrame, published: DataFrame, config: AuditCon
         .groupBy(F.day(date_of("pickup_time")).alias("day"))
         .agg(*(F.count_if(rules.from_year(year)).alias(name) for name, year in counted.items()))
     )
-    dates = each_date(*month_bounds(config.after_year, config.imputed_month))
-    calendar = trips.sparkSession.range(1, numPartitions=1).select(dates.alias("date"))
     expected = sum(float(share) * F.col(f"donor_{year}") for year, share in config.donors)
     return (
-        calendar.join(counts, F.expr("day(date) = day"), "left")
+        _calendar(trips.sparkSession, config)
+        .join(counts, F.expr("day(date) = day"), "left")
         .fillna(0)
         .select("date", *donors, expected.alias("expected_trips"), "actual_trips")
         .withColumn("ratio", F.try_divide("expected_trips", "actual_trips"))
     )
+
+
+def _source_days(config: AuditConfig) -> dict[str, list[tuple[Column, float]]]:
+    """Per method, the earlier dates that stand in for a `date`, each with its weight."""
+    donors = [(config.after_year - year, float(share)) for year, share in config.donors]
+    week_of_month = F.ceil(F.day("date") / 7).cast("int")
+    return {
+        "same_date": [(F.add_months("date", -12 * years), share) for years, share in donors],
+        "same_weekday": [(F.date_sub("date", YEAR_OF_WEEKS * years), share) for years, share in donors],
+        "last_four_weeks": [(F.date_sub("date", 7 * (week_of_month + weeks)), 0.25) for weeks in range(4)],
+    }
+
+
+def compare_methods(trips: DataFrame, published: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Per way of filling the imputed month: its total against the real one, and its mean error on a day.
+
+    'same_date' is what `impute_month` does. 'same_weekday' moves the same donors by whole weeks, and
+    'last_four_weeks' repeats the weeks before the month. A source day without trips passes its weight
+    to the others.
+    """
+    sources = fixed_rows(
+        {"method": method, "source": source, "weight": weight}
+        for method, days in _source_days(config).items()
+        for source, weight in days
+    )
+    earlier = daily_trips(trips.where(rules.in_own_month())).toDF("source", "trips")
+    actual = daily_trips(in_imputed_month(published, config)).toDF("date", "actual")
+    known_weight = F.sum(F.when(F.col("trips").isNotNull(), F.col("weight")))
+    days = (
+        _calendar(trips.sparkSession, config)
+        .select("date", sources)
+        .join(earlier, "source", "left")
+        .groupBy("method", "date")
+        .agg(F.try_divide(sum_or_zero(F.col("trips") * F.col("weight")), known_weight).alias("expected"))
+        .join(actual, "date", "left")
+        .fillna(0)
+    )
+    return days.groupBy("method").agg(
+        F.expr("sum(expected) AS expected_trips"),
+        F.expr("sum(actual) AS actual_trips"),
+        F.expr("try_divide(sum(expected), sum(actual)) AS ratio"),
+        F.expr("avg(abs(expected - actual)) AS mean_daily_error"),
+    )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
 from tollgauge.functions.clock import date_of
-from tollgauge.operators.graph import both_directions, connected_components
+from tollgauge.operators.graph import both_directions, connected_components, hop_distances
 from tollgauge.operators.relational import as_list, overall, side_by_side, top_k, with_location_names
+from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.schemas import ROUTE
 from tollgauge.workspace import materialize
 
@@ -140,3 +141,22 @@ def hotspot_clusters(by_location: DataFrame, borders: DataFrame, config: AuditCo
     return members.join(totals, "cluster_id").select(
         "pickup_loc", "leakage_rate", "cluster_id", "cluster_size", "cluster_leaked_trips"
     )
+
+
+def leakage_by_zone_edge(entering: DataFrame, zone: LocationSet, borders: DataFrame) -> DataFrame:
+    """Leakage by how far outside the zone a trip began, `pickup_ring`, and how far inside it ended, `dropoff_depth`.
+
+    Both count borders, from 1 for a location on the zone's edge, and are null without a path to it.
+    If meters merely misplace themselves near the edge, leakage must fall as either one grows.
+    """
+    edges = both_directions(borders)
+    sides = zone.mark(edges, {"src": "src_inside", "dst": "dst_inside"})
+    on_edge = sides.where("src_inside != dst_inside").selectExpr("src AS node").distinct()
+    rings = hop_distances(edges, on_edge).selectExpr("node", "hops + 1")
+    by_route = (
+        entering.groupBy(*ROUTE)
+        .agg(*leak_counts())
+        .join(rings.toDF("pickup_loc", "pickup_ring"), "pickup_loc", "left")
+        .join(rings.toDF("dropoff_loc", "dropoff_depth"), "dropoff_loc", "left")
+    )
+    return leakage_from_totals(by_route, "pickup_ring", "dropoff_depth")

@@ -30,6 +30,11 @@ def chronological_order(rows: DataFrame, key: str) -> DataFrame:
     return rows.orderBy(F.asc_nulls_last(key))
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of `copies`. Tasks combine their own copies before the shuffle."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def side_by_side(*records: DataFrame) -> DataFrame:
     """One row with the columns of several tables of at most one row. An empty table gives nulls."""
     stacked = union_by_name(records)

@@ -15,10 +15,10 @@ from tollgauge.functions import rules
 from tollgauge.functions.arithmetic import looked_up, sum_if, sum_or_zero
 from tollgauge.functions.clock import date_of
 from tollgauge.operators.graph import both_directions
-from tollgauge.operators.populations import mark_zone
-from tollgauge.operators.relational import with_location_names
+from tollgauge.operators.populations import mark_zone, trip_metrics
+from tollgauge.operators.relational import count_copies, fixed_rows, with_location_names
 from tollgauge.sources.locations import LocationSet
-from tollgauge.sources.schemas import FILE_KEY, OTHER_CHARGES, ROUTE, blank
+from tollgauge.sources.schemas import FILE_KEY, OTHER_CHARGES, ROUTE, TRIP, blank
 
 # The surcharge that each fleet's meters add, in dollars.
 FLEET_TOLLS = {"yellow": 2.50, "green": 2.75}
@@ -53,6 +53,26 @@ def revenue_rollup(tolled: DataFrame, locations: DataFrame) -> DataFrame:
     return real.select("level", "fleet", "src_month", "borough", "trips", "revenue")
 
 
+def revenue_reconciliation(tolled: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Per fleet, the 'reported' revenue and the four lines that add up to it.
+
+    A row is on the first line that fits it: 'resent' for every copy of a trip after its first,
+    'refund' for a negative fare, 'ghost' for an impossible trip, and else 'sound'.
+    """
+    kind = rules.first_match({"refund": F.col("fare") < 0, "ghost": rules.is_ghost(config.ghost)}, "sound")
+    distinct = trip_metrics(count_copies(tolled.select(*TRIP))).withColumn("kind", kind)
+    rows_on_line = {
+        "reported": F.col("copies"),
+        "resent": F.col("copies") - 1,
+        **{line: (F.col("kind") == line).cast("bigint") for line in ("refund", "ghost", "sound")},
+    }
+    lines = fixed_rows(
+        {"line": line, "trips": F.sum(rows), "revenue": sum_or_zero(rows * F.col("congestion_surcharge"))}
+        for line, rows in rows_on_line.items()
+    )
+    return distinct.groupBy("fleet").agg(lines)
+
+
 def daily_file_totals(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS) -> DataFrame:
     """What each monthly file adds to the trips and the revenue of each pickup date."""
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.functions.statistics import uniform_draw
-from tollgauge.operators.relational import fits_broadcast
+from tollgauge.operators.relational import count_copies, fits_broadcast
 from tollgauge.workspace import materialize
 
 COPIES_PER_PIECE = 100_000
@@ -22,11 +22,6 @@ COPIES_PER_PIECE = 100_000
 BALANCE_LIMIT = 4.5
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with its number of `copies`."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
-
 def repeat_rows(rows: DataFrame, times: str, piece_size: int = COPIES_PER_PIECE) -> DataFrame:
     """Repeat each row as often as its column `times` says, spreading large counts over tasks."""
     spark, count, piece = rows.sparkSession, F.col(times), F.lit(piece_size)

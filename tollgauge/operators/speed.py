@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
-from tollgauge.functions.arithmetic import avg_if, pct_change, sum_if
+from tollgauge.functions.arithmetic import avg_if, pct_change, sum_if, sum_within
 from tollgauge.functions.clock import date_of, day_name, hour_of, month_of, weekday_of
 from tollgauge.functions.statistics import uniform_draw
 from tollgauge.operators.populations import compared_trips, mark_zone, period_filter, plausible_trips, zone_filter
@@ -73,21 +73,66 @@ def peak_hour_change(
     return _change_per_period(grid, {"peak": is_peak, "off_peak": ~is_peak}, config)
 
 
+def _zone_and_control_trips(trips: DataFrame, zone: LocationSet, config: AuditConfig) -> DataFrame:
+    """Zone-marked plausible trips of the compared files that end in the zone, or else stay clear of it."""
+    measured = mark_zone(plausible_trips(compared_trips(trips, config), config), zone)
+    return measured.where(rules.ends_in_zone() | rules.avoids_zone())
+
+
 def monthly_trend(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Per pickup month, the speed gain of trips into the zone, net of that of trips that stay outside."""
-    measured = mark_zone(plausible_trips(compared_trips(trips, config), config), zone)
     groups = {"zone": rules.ends_in_zone(), "control": ~rules.ends_in_zone()}
     means = (
         avg_if(member & rules.from_year(year), "speed_mph").alias(f"{group}_{year}")
         for group, member in groups.items()
         for year in config.years
     )
-    compared = measured.where(rules.ends_in_zone() | rules.avoids_zone())
+    compared = _zone_and_control_trips(trips, zone, config)
     before, after = config.years
     net_gain = F.expr(f"(zone_{after} - zone_{before}) - (control_{after} - control_{before})")
     return compared.groupBy(month_of("pickup_time").alias("month")).agg(*means).withColumn("net_gain", net_gain)
 
 
+def _gains_on_own_route(measured: DataFrame, config: AuditConfig) -> DataFrame:
+    """Per route and `week` since the toll began, its `trips` and the sum of their `gains` in log speed.
+
+    A gain is taken against the route's other weeks before the toll, so that a week before the toll
+    is judged in the same way as one after it. Cells without such weeks are left out.
+    """
+    week = F.floor(F.datediff(date_of("pickup_time"), F.lit(config.toll_start)) / 7).cast("int")
+    cells = measured.groupBy(*ROUTE, "dropoff_in_zone", week.alias("week")).agg(
+        F.expr("count(*) AS trips"), F.expr("sum(ln(speed_mph)) AS log_speeds")
+    )
+
+    def in_other_untolled_weeks(name: str) -> Column:
+        own_part = F.when(F.col("week") < 0, F.col(name)).otherwise(0)
+        return sum_within(own_part, *ROUTE) - own_part
+
+    usual = F.try_divide(in_other_untolled_weeks("log_speeds"), in_other_untolled_weeks("trips"))
+    return cells.withColumn("gains", F.col("log_speeds") - F.col("trips") * usual).dropna(subset=["gains"])
+
+
+def weekly_toll_effect(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Per week, the `pct_gain` in speed of trips into the zone, on equal routes and net of trips that stay outside.
+
+    Week 0 begins with the toll. Earlier weeks should show no gain, or else the two groups were already
+    drifting apart. A gain `stands_out` if it is more than twice their root mean square in size.
+    """
+    measured = _zone_and_control_trips(trips, zone, config).dropna(subset=ROUTE).where(rules.in_own_month())
+    groups = {"zone": rules.ends_in_zone(), "control": ~rules.ends_in_zone()}
+    zone_gain, control_gain = (F.try_divide(sum_if(test, "gains"), sum_if(test, "trips")) for test in groups.values())
+    weeks = (
+        _gains_on_own_route(measured, config)
+        .groupBy("week", F.date_add(F.lit(config.toll_start), F.col("week") * 7).alias("week_start"))
+        .agg(
+            *(sum_if(test, "trips").alias(f"{group}_trips") for group, test in groups.items()),
+            (100 * F.expm1(zone_gain - control_gain)).alias("pct_gain"),
+        )
+    )
+    noise = F.sqrt(avg_if(F.col("week") < 0, F.col("pct_gain") ** 2).over(Window.partitionBy()))
+    return weeks.withColumn("stands_out", F.abs("pct_gain") > 2 * noise)
+
+
 def same_route_time_change(measured: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Per destination, the minutes that later trips took, against earlier trips of the same route and hour."""
     is_before, is_after = map(rules.from_year, config.years)

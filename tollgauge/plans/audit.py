@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
+from tollgauge.functions.arithmetic import pct_change
 from tollgauge.operators import demand, ghosts, rain, speed, summary, tips, volume
 from tollgauge.operators.populations import audited_trips
 from tollgauge.operators.relational import side_by_side
@@ -18,7 +19,7 @@ from tollgauge.plans import stages
 from tollgauge.sources.formats import READ_ERRORS
 from tollgauge.sources.inputs import open_data
 from tollgauge.sources.layouts import conform, default_surcharge, union_by_name
-from tollgauge.sources.month_store import ReconciliationError
+from tollgauge.sources.month_store import ReconciliationError, in_editions, in_months
 from tollgauge.sources.results import ResultFolder
 from tollgauge.sources.schemas import Schema, blank
 from tollgauge.workspace import materialize, new_folder, run_together
@@ -157,6 +158,20 @@ def impact_summary(spark: SparkSession, data_dir: str, config: AuditConfig = DEF
     return summary.impact_summary(materialize(summary.headline_totals(data.trips(), data.zone, config)), config)
 
 
+def restated_findings(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Each headline figure as first published and with the latest deliveries, to tell if the report needs reissuing."""
+    data = open_data(spark, data_dir, config).as_first_published()
+    is_superseded = in_months(edition.month for edition in data.corrections)
+    originals = data.trips().withColumn("standing", F.when(is_superseded, "superseded").otherwise("kept"))
+    delivered = data.deliveries().where(in_editions(data.corrections)).withColumn("standing", F.lit("delivered"))
+    totals = summary.headline_totals(union_by_name([originals, delivered]), data.zone, config, also_by=["standing"])
+    standing = F.col("standing")
+    figures = summary.headline_figures(
+        totals, config, published_value=standing != "delivered", restated_value=standing != "superseded"
+    )
+    return figures.withColumn("pct_change", pct_change("published_value", "restated_value"))
+
+
 def year_comparison(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The file years side by side: trips, ghost rate, speed, tips and surcharge per zone trip."""
     data = open_data(spark, data_dir, config)

@@ -39,7 +39,7 @@ def imputed_december_replacement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """Fill the trip store, impute December, swap in a delivered December, and say which each fleet now has."""
-    data = open_data(spark, data_dir, config)
+    data = open_data(spark, data_dir, config).as_first_published()
     store = trip_store(spark, output_dir)
     store.merge(data.trips())
     impute_into(store, config)
@@ -59,9 +59,18 @@ def imputed_december_replacement(
     return spark.sql(f"VALUES {listed} AS origins(fleet, origin)").join(stored, "fleet", "left").fillna(0)
 
 
+def _earlier_and_delivered(spark: SparkSession, data_dir: str, config: AuditConfig) -> tuple[DataFrame, DataFrame]:
+    """The yellow trips as first published, and those in the latest delivery of the imputed month."""
+    data = open_data(spark, data_dir, config).as_first_published()
+    deliveries = imputation.in_imputed_month(data.deliveries(), config)
+    return data.trips_as_recorded(["yellow"]), deliveries.where(in_editions(latest_editions(deliveries)))
+
+
 def imputation_backtest(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Day by day, the yellow trips that imputing December yields on average against the file delivered later."""
-    data = open_data(spark, data_dir, config)
-    deliveries = imputation.in_imputed_month(data.deliveries(), config)
-    published = deliveries.where(in_editions(latest_editions(deliveries)))
-    return imputation.imputation_backtest(data.trips_as_recorded(["yellow"]), published, config)
+    return imputation.imputation_backtest(*_earlier_and_delivered(spark, data_dir, config), config)
+
+
+def imputation_method_comparison(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Three ways of standing in for December, each scored against the daily trips of the file delivered later."""
+    return imputation.compare_methods(*_earlier_and_delivered(spark, data_dir, config), config)

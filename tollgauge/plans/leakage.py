@@ -64,6 +64,12 @@ def leakage_hotspot_clusters(spark: SparkSession, data_dir: str, config: AuditCo
     return leakage.hotspot_clusters(_by_location(data), data.table("zone_borders"), config)
 
 
+def leakage_by_zone_edge(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Leakage by each end's distance from the zone's edge, to test if position errors at the edge explain it."""
+    data = open_data(spark, data_dir, config)
+    return leakage.leakage_by_zone_edge(_entering(data), data.zone, data.table("zone_borders"))
+
+
 def leakage_risk_model(
     spark: SparkSession,
     data_dir: str,

@@ -69,10 +69,9 @@ def duplicate_trips(spark: SparkSession, data_dir: str, output_dir: str | None =
 def reissue_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the latest delivery of a corrected month added or removed. An edit shows as both."""
     data = open_data(spark, data_dir)
-    deliveries = data.deliveries()
-    latest = latest_editions(deliveries)
-    originals = data.trips_as_recorded().where(in_months(edition.month for edition in latest))
+    originals = data.trips_as_recorded().where(in_months(edition.month for edition in data.corrections))
     first_published = {edition.month for edition in latest_editions(originals)}
-    corrections = deliveries.where(in_editions(edition for edition in latest if edition.month in first_published))
+    replacements = (edition for edition in data.corrections if edition.month in first_published)
+    corrections = data.deliveries().where(in_editions(replacements))
     compared = (*FILE_PERIOD, "vendor_id", *UNIFIED)
     return quality.row_diff(originals.selectExpr(*compared), corrections.selectExpr(*compared))

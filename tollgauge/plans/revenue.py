@@ -26,6 +26,11 @@ def surcharge_revenue_rollup(spark: SparkSession, data_dir: str, config: AuditCo
     return revenue.revenue_rollup(_tolled(data), data.table("zone_lookup"))
 
 
+def revenue_reconciliation(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Each fleet's reported toll revenue, split into resent copies, refunds, impossible trips and sound ones."""
+    return revenue.revenue_reconciliation(_tolled(open_data(spark, data_dir, config)), config)
+
+
 def surcharge_billing_check(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Per vendor, the tolls that were billed but not recorded, recorded but not billed, or not owed at all."""
     data = open_data(spark, data_dir, config)

@@ -43,6 +43,12 @@ def monthly_speed_trend(spark: SparkSession, data_dir: str, config: AuditConfig
     return speed.monthly_trend(data.trips(config.traffic_fleets), data.zone, config)
 
 
+def weekly_toll_effect(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """The net speed gain week by week, before the toll too, to see whether it began with the toll and not earlier."""
+    data = open_data(spark, data_dir, config)
+    return speed.weekly_toll_effect(data.trips(config.traffic_fleets), data.zone, config)
+
+
 def same_route_time_change(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Travel time on the same routes at the same hours, so that a changed mix of trips cannot explain a gain."""
     return speed.same_route_time_change(_measured(spark, data_dir, config), config)

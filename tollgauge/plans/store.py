@@ -107,7 +107,7 @@ def daily_totals_refresh(
     Totals are stored per monthly file and date. A delivery therefore swaps its own file's share of
     every date, stray ones included, and the trips of a file that is already summed are not read.
     """
-    data = open_data(spark, data_dir, config)
+    data = open_data(spark, data_dir, config).as_first_published()
     folder = output_dir or new_folder(spark, "totals")
     totals = MonthStore(spark, f"{folder}/daily_totals", {"date": "date", **DAILY_SUMS}, trips_per_row="trips")
     add_published_totals(totals, data.trips(), data.zone, config)

@@ -7,15 +7,18 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULT_ZONE_IDS, DEFAULTS, FLEETS, AuditConfig
 from tollgauge.sources import files, monthly_files
 from tollgauge.sources.formats import scan_csv
-from tollgauge.sources.layouts import Layout, all_trips, canonical_trips, default_surcharge
+from tollgauge.sources.layouts import Layout, all_trips, canonical_trips, default_surcharge, union_by_name
 from tollgauge.sources.locations import LocationSet
+from tollgauge.sources.month_store import Edition, in_editions, in_months, latest_editions
 from tollgauge.sources.schemas import TABLES, WEATHER, ddl
 
 LEGACY_TABLE = "yellow_legacy"
+REISSUES_TABLE = "yellow_reissues"
 
 
 class AuditData:
@@ -41,6 +44,9 @@ class AuditData:
         """A table under its declared schema, which spares Spark the job that infers one."""
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
 
+    def _declared_trips(self, fleet: str) -> DataFrame:
+        return self.table(f"{fleet}_trips")
+
     def raw_trips(self, fleet: str) -> DataFrame:
         """A fleet's current files with all the columns and types they are stored with."""
         return self.spark.read.parquet(self.path(f"{fleet}_trips"))
@@ -52,7 +58,7 @@ class AuditData:
 
     def trips_as_recorded(self, fleets: Sequence[str] = FLEETS, legacy: bool = False) -> DataFrame:
         """Trips under the common column names, with a null surcharge left null."""
-        layouts = [Layout(fleet, self.table(f"{fleet}_trips")) for fleet in fleets]
+        layouts = [Layout(fleet, self._declared_trips(fleet)) for fleet in fleets]
         if legacy and "yellow" in fleets and self.has(LEGACY_TABLE):
             layouts.append(Layout("yellow", self.table(LEGACY_TABLE)))
         return all_trips(layouts)
@@ -63,7 +69,16 @@ class AuditData:
 
     def deliveries(self) -> DataFrame:
         """Files that were published later, as recorded, each row with its `delivered_at`."""
-        return canonical_trips(self.table("yellow_reissues"), "yellow", keep=["delivered_at"])
+        return canonical_trips(self.table(REISSUES_TABLE), "yellow", keep=["delivered_at"])
+
+    @cached_property
+    def corrections(self) -> list[Edition]:
+        """The latest delivery of each month that has one."""
+        return latest_editions(self.deliveries())
+
+    def as_first_published(self) -> AuditData:
+        """The same folder without corrections, for the jobs that apply or compare deliveries themselves."""
+        return self
 
     @cached_property
     def zone(self) -> LocationSet:
@@ -85,6 +100,27 @@ class AuditData:
         return self.table("landing_files")
 
 
+class CorrectedData(AuditData):
+    """A folder of tables in which each month's latest delivery replaces, or adds, that month's file."""
+
+    def _declared_trips(self, fleet: str) -> DataFrame:
+        return self._corrected(super()._declared_trips(fleet), fleet)
+
+    def raw_trips(self, fleet: str) -> DataFrame:
+        return self._corrected(super().raw_trips(fleet), fleet)
+
+    def as_first_published(self) -> AuditData:
+        return AuditData(self.spark, self.folder, self.config)
+
+    def _corrected(self, first_published: DataFrame, fleet: str) -> DataFrame:
+        latest = [edition for edition in self.corrections if edition.month.fleet == fleet]
+        if not latest:
+            return first_published
+        kept = first_published.withColumn("fleet", F.lit(fleet)).where(~in_months(edition.month for edition in latest))
+        delivered = self.table(REISSUES_TABLE).withColumn("fleet", F.lit(fleet)).where(in_editions(latest))
+        return union_by_name([kept, delivered]).select(*first_published.columns)
+
+
 class DownloadedData(AuditData):
     """A folder whose trips are monthly files under `{year}/{fleet}/`. Other tables lie beside them."""
 
@@ -114,5 +150,7 @@ def open_data(spark: SparkSession, folder: str, config: AuditConfig = DEFAULTS)
     """Open a folder of tables, or of monthly files if it has those and no trip table."""
     tables = AuditData(spark, folder, config)
     if tables.has("yellow_trips") or not monthly_files.monthly_paths(spark, tables.folder):
-        return tables
+        return CorrectedData(spark, folder, config) if config.use_corrections else tables
+    if config.use_corrections:
+        raise ValueError("use_corrections needs a folder of tables; in a download folder, replace the monthly file")
     return DownloadedData(spark, folder, config)
