@@ -5,8 +5,9 @@ import re
 import pytest
 
 from tests.support import assert_matches_sql
-from tollgauge import catalog
-from tollgauge.plans import ghosts, leakage
+from tollgauge import catalog, open_data
+from tollgauge.operators import summary
+from tollgauge.plans import ghosts, leakage, stages
 
 ONE_PASS_QUERIES = [
     "border_effect",
@@ -18,12 +19,14 @@ ONE_PASS_QUERIES = [
     "monthly_speed_trend",
     "peak_hour_speed_change",
     "rain_trendline",
+    "revenue_reconciliation",
     "route_flow_change",
     "same_route_time_change",
     "surcharge_revenue_rollup",
     "tip_surcharge_regression",
     "vendor_leakage_streaks",
     "vendor_monthly_scorecard",
+    "weekly_toll_effect",
     "zone_expansion_candidates",
     "zone_volume_change",
 ]
@@ -46,6 +49,18 @@ def test_the_trips_are_scanned_once_and_combined_before_any_shuffle(spark, small
     assert after_scan.index("partial_") < after_scan.index(") Exchange")
 
 
+def test_the_check_before_an_export_sorts_no_trips(spark, small_dir, explain):
+    steps = re.findall(r"^\(\d+\) (\w+)", explain(stages.export_outcomes(open_data(spark, small_dir).layouts())), re.M)
+    assert steps.index("HashAggregate") < steps.index("Sort")
+
+
+def test_the_summary_reads_only_dropoffs_of_the_earlier_year(spark, small_dir, explain):
+    data = open_data(spark, small_dir)
+    plan = explain(summary.headline_totals(data.trips(["yellow"]), data.zone))
+    (read,) = re.findall(r"PushedFilters: .*EqualTo\(src_year,2024\).*\nReadSchema: (.*)", plan)
+    assert re.findall(r"(\w+):", read) == ["tpep_dropoff_datetime", "dolocationid", "src_year"]
+
+
 def test_leakage_filters_and_columns_reach_the_parquet_reader(spark, small_dir, explain):
     plan = explain(leakage.top_leakage(spark, small_dir))
     pushed, read = (re.search(f"{label}: (.*)", plan)[1] for label in ("PushedFilters", "ReadSchema"))

@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_rows, at, crashing, published, trip
+from tests.support import assert_matches_sql, assert_rows, at, crashing, published, trip, trips_frame
+from tollgauge.sources.schemas import TRIP
 from tollgauge.streaming import feed, jobs
 from tollgauge.streaming.feed import Pace
+from tollgauge.streaming.seen_trips import SeenTrips
 
 TRIP_TABLES = ("yellow_trips", "green_trips")
 JOBS = [name for name in vars(jobs) if name.startswith("stream_")]
@@ -83,6 +85,20 @@ def test_resent_trips_count_once_even_across_a_crash(spark, inbox, awkward_dir,
     assert_matches_sql(revenue, awkward_dir, "FROM {stream_deduplicated_revenue}")
 
 
+def test_a_late_row_is_compared_with_its_own_original_and_not_with_its_whole_day(spark, output_dir):
+    def batch(*trips):
+        return trips_frame(spark, trips).select(*TRIP)
+
+    january = [trip("2025-01-10", fare=float(fare), vendor_id=None) for fare in range(50)]
+    seen = SeenTrips(output_dir)
+    seen.admit(batch(*january), 0)
+
+    february = batch(trip("2025-02-10"), january[7], january[0] | {"fare": -0.0}, trip("2025-01-10", fare=99.0))
+    assert_rows(seen.possible_originals(february, 1).select("fare"), [(0.0,), (7.0,)])
+    assert_rows(seen.admit(february, 1).select("fare"), [(15.0,), (99.0,)])
+    assert seen.admit(batch(), 2).count() == 0
+
+
 def test_a_late_ghost_joins_two_bursts_across_the_turn_of_a_month(spark, inbox, output_dir):
     def bursts_after(*pickups):
         inbox.deliver_trips(*(trip(pickup, trip_distance=0.0, vendor_id=None) for pickup in pickups))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.operators.populations import plausible_trips
 from tollgauge.operators.regression import least_squares
-from tollgauge.operators.relational import MAX_BROADCAST_BYTES, fits_broadcast, join_summary, overall
+from tollgauge.operators.relational import MAX_BROADCAST_BYTES, join_summary, overall, possible_matches
 from tollgauge.sources.layouts import union_by_name
 from tollgauge.sources.schemas import ROUTE
 from tollgauge.workspace import materialize
@@ -80,15 +80,6 @@ def vendor_fare_residuals(trips: DataFrame, config: AuditConfig = DEFAULTS) -> D
     )
 
 
-def _refunds_and_candidates(trips: DataFrame, max_bytes: int) -> DataFrame:
-    """Drop the charges that no refund can cancel, if the refunds are few enough to broadcast."""
-    fingerprint = F.xxhash64(*REFUND_KEY)
-    refunded = trips.where("fare < 0").select(fingerprint.alias("refunded"))
-    if not fits_broadcast(refunded, max_bytes):
-        return trips
-    return trips.join(F.broadcast(refunded.distinct()), fingerprint == F.col("refunded"), "left_semi")
-
-
 def refund_matching(trips: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Per fleet and vendor, the refunds that cancel a charge and those that have none to cancel.
 
@@ -96,7 +87,7 @@ def refund_matching(trips: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_B
     that was sent a million times costs one row and not a million squared.
     """
     per_key = (
-        _refunds_and_candidates(trips.where("fare != 0"), max_broadcast_bytes)
+        possible_matches(trips.where("fare != 0"), trips.where("fare < 0"), REFUND_KEY, max_broadcast_bytes)
         .groupBy(*REFUND_KEY, F.expr("abs(fare) AS amount"))
         .agg(
             F.expr("count_if(fare < 0) AS refunds"),

@@ -1,50 +1,65 @@
 """Iterative algorithms on graphs of locations.
 
 Each step is a join of node values to edges, followed by an aggregate. A few steps run as one Spark
-plan, and a checkpoint then cuts the lineage, so a lost executor costs at most those few steps.
+plan, and a checkpoint then cuts the lineage, so a lost executor costs at most those few steps. A
+step carries each node's `previous` value along, so that convergence is seen without another join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgauge.operators.relational import fits_broadcast
+from tollgauge.functions.arithmetic import sum_or_zero, sum_within
+from tollgauge.operators.relational import fits_broadcast, fixed_rows
+from tollgauge.sources.layouts import union_by_name
 from tollgauge.workspace import materialize
 
 STEPS_PER_CHECKPOINT = 8
 EDGES_PER_TASK = 200_000
 
+# The share of the walkers at the hub that wait there for a step, which keeps scores from swinging back and forth.
+HELD_AT_HUB = 0.25
+
 
 def both_directions(borders: DataFrame) -> DataFrame:
     """The distinct `src` and `dst` pairs of a border table, in both directions."""
-    forth, back = "struct(locationid AS src, neighbour_id AS dst)", "struct(neighbour_id AS src, locationid AS dst)"
-    return borders.selectExpr(f"inline(array({forth}, {back}))").distinct()
+    here, there = F.col("locationid"), F.col("neighbour_id")
+    return borders.select(fixed_rows([{"src": here, "dst": there}, {"src": there, "dst": here}])).distinct()
 
 
-def _for_repeated_joins(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The edges, computed once, and the number of tasks that they warrant. A small graph needs no shuffles."""
+def _iterate(
+    values: DataFrame, edges: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame], is_settled: Column
+) -> DataFrame:
+    """Replace `values` by `step(values, edges)` until the aggregate `is_settled` holds."""
     edges = materialize(edges)
-    count = edges.count()
-    return F.broadcast(edges) if fits_broadcast(edges, rows=count) else edges, count // EDGES_PER_TASK + 1
-
-
-def _spread_minimum(values: DataFrame, edges: DataFrame, cost: int) -> DataFrame:
-    """Lower each `node`'s `value` to that of a neighbour plus `cost`, until nothing changes."""
-    edges, tasks = _for_repeated_joins(edges.selectExpr("src AS node", "dst"))
-    own = "struct(node, value, true AS own)"
-    passed_on = f"struct(coalesce(dst, node) AS node, value + {cost} AS value, false AS own)"
+    edge_count = edges.count()
+    if fits_broadcast(edges, rows=edge_count):
+        edges = F.broadcast(edges)
+    tasks = edge_count // EDGES_PER_TASK + 1
     while True:
         for _ in range(STEPS_PER_CHECKPOINT):
-            offers = values.coalesce(tasks).join(edges, "node", "left").selectExpr(f"inline(array({own}, {passed_on}))")
-            values = offers.groupBy("node").agg(
-                F.expr("min(value) AS value"), F.expr("min(value) FILTER (WHERE own) AS previous")
-            )
+            values = step(values.coalesce(tasks), edges)
         values = materialize(values)
-        if values.where("value IS DISTINCT FROM previous").isEmpty():
-            return values.drop("previous")
+        if values.agg(is_settled).first()[0]:
+            return values
+
+
+def _spread_minimum(start: DataFrame, edges: DataFrame, cost: int) -> DataFrame:
+    """Lower each `node`'s `value` to that of a neighbour plus `cost`, until nothing changes."""
+    node, value = F.col("node"), F.col("value")
+    kept = {"node": node, "value": value, "previous": value}
+    passed_on = {"node": F.coalesce("dst", node), "value": value + cost, "previous": F.lit(None)}
+    offers = fixed_rows([kept, passed_on])
+
+    def step(values: DataFrame, outgoing: DataFrame) -> DataFrame:
+        offered = values.join(outgoing, "node", "left").select(offers)
+        return offered.groupBy("node").agg(F.min("value").alias("value"), F.min("previous").alias("previous"))
+
+    unchanged = F.count_if(~value.eqNullSafe(F.col("previous"))) == 0
+    return _iterate(start, edges.selectExpr("src AS node", "dst"), step, unchanged).drop("previous")
 
 
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -59,23 +74,21 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _walker_moves(edges: DataFrame, graph: Sequence[str], damping: float) -> DataFrame:
-    """The `chance` of each move from a `node` to a `dst`, with random jumps routed through a hub.
+    """The `chance` of each move from a `src` to a `dst`, with random jumps routed through a hub.
 
-    The hub is the null node. It turns the jumps from every node to every node into two edges per
-    node. It also holds on to some walkers, which keeps scores from swinging back and forth.
+    The hub is the null node. It turns the jumps from every node to every node into two edges per node.
     """
-    held = 0.25
-    leaving = Window.partitionBy(*graph, "src")
-    follow = edges.select(*graph, "src", "dst", damping * F.col("weight") / F.sum("weight").over(leaving))
+    ends = fixed_rows([{"node": F.col("src"), "has_exit": True}, {"node": F.col("dst"), "has_exit": False}])
+    nodes = edges.select(*graph, ends).groupBy(*graph, "node").agg(F.bool_or("has_exit").alias("has_exit"))
+    sizes = nodes.groupBy(*graph).agg(F.count("*").alias("nodes"))
 
-    both_ends = "inline(array(struct(src AS node, true AS exits), struct(dst AS node, false AS exits)))"
-    ends = edges.selectExpr(*graph, both_ends)
-    nodes = ends.groupBy(*graph, "node").agg(F.expr("any(exits) AS exits"))
-    sizes = nodes.groupBy(*graph).agg(F.expr("count(*) AS nodes"))
-    jump = nodes.selectExpr(*graph, "node", "NULL", f"IF(exits, {1 - damping}D, 1D)")
-    land = nodes.join(sizes, list(graph)).selectExpr(*graph, "NULL", "node", f"{1 - held}D / nodes")
-    wait = sizes.selectExpr(*graph, "NULL", "NULL", f"{held}D")
-    return follow.union(jump).union(land).union(wait).toDF(*graph, "node", "dst", "chance")
+    follow = edges.withColumn("chance", damping * F.col("weight") / sum_within("weight", *graph, "src"))
+    jump = nodes.withColumns({"src": F.col("node"), "chance": F.when(F.col("has_exit"), 1 - damping).otherwise(1.0)})
+    land = nodes.join(sizes, list(graph)).withColumns(
+        {"dst": F.col("node"), "chance": (1 - HELD_AT_HUB) / F.col("nodes")}
+    )
+    wait = sizes.withColumn("chance", F.lit(HELD_AT_HUB))
+    return union_by_name([follow, jump, land, wait]).select(*graph, "src", "dst", "chance")
 
 
 def page_rank(edges: DataFrame, graph: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -84,22 +97,20 @@ def page_rank(edges: DataFrame, graph: Sequence[str], damping: float = 0.85, tol
     `edges` has non-null `src`, `dst` and positive `weight`. Iteration ends when one step moves the
     scores by less than `tolerance` in all.
     """
-    moves, tasks = _for_repeated_joins(_walker_moves(materialize(edges), graph, damping))
-    scores = moves.where("node IS NULL").selectExpr(*graph, "dst AS node", "chance AS score")
-    same_node = F.expr(" AND ".join(f"scores.{key} <=> moves.{key}" for key in (*graph, "node")))
-    arrives = "struct(dst AS node, score * chance AS score, 0D AS previous)"
-    departs = "struct(scores.node AS node, 0D AS score, score * chance AS previous)"
-    while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            flows = scores.coalesce(tasks).alias("scores").join(moves.alias("moves"), same_node)
-            scores = (
-                flows.selectExpr(*(f"scores.{key}" for key in graph), f"inline(array({arrives}, {departs}))")
-                .groupBy(*graph, "node")
-                .agg(F.expr("sum(score) AS score"), F.expr("sum(previous) AS previous"))
-            )
-        scores = materialize(scores)
-        if scores.selectExpr("zeroifnull(sum(abs(score - previous)))").first()[0] < tolerance:
-            break
-    visits = scores.where("node IS NOT NULL")
-    totals = visits.groupBy(*graph).agg(F.expr("sum(score) AS total"))
+    flow = F.col("score") * F.col("chance")
+    arrives = {"node": F.col("dst"), "score": flow, "previous": 0.0}
+    departs = {"node": F.col("src"), "score": 0.0, "previous": flow}
+    both_ends = fixed_rows([arrives, departs])
+    from_node = [F.expr("node <=> src"), *(F.expr(f"scores.{key} <=> moves.{key}") for key in graph)]
+
+    def step(scores: DataFrame, moves: DataFrame) -> DataFrame:
+        flows = scores.alias("scores").join(moves.alias("moves"), from_node)
+        by_node = flows.select(*(f"scores.{key}" for key in graph), both_ends).groupBy(*graph, "node")
+        return by_node.agg(F.sum("score").alias("score"), F.sum("previous").alias("previous"))
+
+    moves = _walker_moves(materialize(edges), graph, damping)
+    start = moves.where("src IS NULL").selectExpr(*graph, "dst AS node", "chance AS score")
+    settled = _iterate(start, moves, step, sum_or_zero(F.expr("abs(score - previous)")) < tolerance)
+    visits = settled.where("node IS NOT NULL")
+    totals = visits.groupBy(*graph).agg(F.sum("score").alias("total"))
     return visits.join(totals, list(graph)).selectExpr(*graph, "node", "score / total AS score")

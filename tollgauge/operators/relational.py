@@ -68,6 +68,25 @@ def fits_broadcast(summary: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, row
     return (summary.count() if rows is None else rows) * 8 * (len(summary.columns) + 1) <= max_bytes
 
 
+def possible_matches(
+    trips: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    max_bytes: int = MAX_BROADCAST_BYTES,
+    rows: int | None = None,
+) -> DataFrame:
+    """Drop, without a shuffle, trips whose `keys` occur in no row of `wanted`. Null equals null.
+
+    This only spares an exact comparison most of its input. It compares hashes, so a few strangers
+    may stay, and it drops nothing if those hashes are too many to broadcast.
+    """
+    fingerprint = F.xxhash64(*keys)
+    fingerprints = wanted.select(fingerprint.alias("wanted"))
+    if not fits_broadcast(fingerprints, max_bytes, rows):
+        return trips
+    return trips.join(F.broadcast(fingerprints.distinct()), fingerprint == F.col("wanted"), "left_semi")
+
+
 def join_summary(
     trips: DataFrame,
     summary: DataFrame,

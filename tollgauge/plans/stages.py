@@ -52,28 +52,31 @@ def _in_written(exports: Sequence[Export]) -> Column:
     return any_of(from_year(year) & (F.col("fleet") == fleet) for year, fleet, _, fault in exports if not fault)
 
 
+def export_outcomes(published: Sequence[layouts.Layout]) -> DataFrame:
+    """Per year and fleet, its `trips` and any `fault` that bars its export. Reads only columns that change type."""
+    checked = (
+        rows.select("src_year", F.lit(fleet).alias("fleet"), layouts.conversion_fault(rows).alias("fault"))
+        for fleet, rows in map(layouts.Layout.renamed, published)
+    )
+    # Counting per fault comes first, because Spark would sort all trips to take the maximum of a text.
+    per_fault = layouts.union_by_name(checked).groupBy(*EXPORT_KEY, "fault").count()
+    return per_fault.groupBy(*EXPORT_KEY).agg(F.sum("count").alias("trips"), F.max("fault").alias("fault"))
+
+
 def unify_files(published: Sequence[layouts.Layout], path: str) -> list[Export]:
     """Overwrite one eight-column CSV export per year and fleet, and say how each fared.
 
-    A first pass, which reads only the columns that change type, finds the years and fleets that
-    cannot be converted. Those are left out, and one job then writes all the others.
+    A first pass finds the years and fleets that cannot be converted. Those are left out, and one
+    job then writes all the others.
     """
-    checks, usable = [], []
-    for fleet, rows in published:
-        renamed = layouts.rename_fleet_columns(rows, fleet).withColumn("fleet", F.lit(fleet))
-        try:
-            usable.append(layouts.standardize(renamed, fleet, keep=list(EXPORT_KEY)))
-            fault = F.when(layouts.is_unconvertible(renamed), "a value does not fit its type")
-        except layouts.LayoutError as error:
-            fault = F.lit(str(error))
-        checks.append(renamed.select(*EXPORT_KEY, fault.alias("fault")))
-    if not checks:
-        return []
-
-    outcomes = layouts.union_by_name(checks).groupBy(*EXPORT_KEY).agg(F.count("*"), F.max("fault"))
-    exports = sorted(Export(*row) for row in outcomes.collect())
-    if usable:
-        convertible = layouts.union_by_name(usable).where(_in_written(exports))
+    exports = sorted(Export(*row) for row in export_outcomes(published).collect()) if published else []
+    unified = [
+        layouts.standardize(rows, fleet, keep=["src_year"]).withColumn("fleet", F.lit(fleet))
+        for fleet, rows in map(layouts.Layout.renamed, published)
+        if not layouts.layout_fault(rows, allow_text=True)
+    ]
+    if unified:
+        convertible = layouts.union_by_name(unified).where(_in_written(exports))
         sink_csv(convertible, path, list(EXPORT_KEY), keep_other_partitions=True)
     for year, fleet, trips, fault in exports:
         if fault:
@@ -114,9 +117,9 @@ def impute_missing_month(data: AuditData, path: str) -> DataFrame:
     def impute(target: Month) -> DataFrame:
         fleet = target.fleet
         raw = data.raw_trips(fleet).withColumn("fleet", F.lit(fleet))
-        rows = impute_month(raw, config, layouts.time_columns(fleet))
-        store = MonthStore(spark, f"{path}/{fleet}", dict(rows.dtypes))
-        store.replace(rows, store.due([Edition(target, imputed=True)]))
+        store = MonthStore(spark, f"{path}/{fleet}", dict(raw.dtypes, donor_year="int"))
+        if due := store.due([Edition(target, imputed=True)]):
+            store.replace(impute_month(raw, config, layouts.time_columns(fleet)), due)
         return layouts.canonical_trips(store.read(), fleet, keep=["donor_year"])
 
     candidates = data.trips_as_recorded().where(f"src_month = {config.imputed_month}")

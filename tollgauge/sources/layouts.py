@@ -42,6 +42,10 @@ class Layout(NamedTuple):
     fleet: str
     rows: DataFrame
 
+    def renamed(self) -> Layout:
+        """The same rows and types under the common column names."""
+        return Layout(self.fleet, rename_fleet_columns(self.rows, self.fleet))
+
 
 def time_columns(fleet: str) -> tuple[str, str]:
     """The published names of a fleet's pickup and dropoff times."""
@@ -90,16 +94,21 @@ def conform(rows: DataFrame, schema: Schema, keep: Sequence[str] = (), strict: b
     return rows.selectExpr(*converted, *(f"`{name}`" for name in keep))
 
 
-def check_layout(renamed: DataFrame, allow_text: bool = False) -> None:
-    """Raise `LayoutError` unless the unified columns are times and numbers, and the required ones exist."""
+def layout_fault(renamed: DataFrame, allow_text: bool = False) -> str:
+    """Which required columns are absent, and which unified ones are neither times nor numbers. Empty if none."""
     stored = dict(renamed.dtypes)
     faults = [f"{name} is absent" for name in REQUIRED if name not in stored]
     for name in UNIFIED.keys() & stored.keys():
         usable = _TIME_TYPES if UNIFIED[name] == "timestamp_ntz" else _NUMBER_TYPES
         if stored[name].partition("(")[0] not in usable and not (allow_text and stored[name] == "string"):
             faults.append(f"{name} is of type {stored[name]}")
-    if faults:
-        raise LayoutError("; ".join(sorted(faults)))
+    return "; ".join(sorted(faults))
+
+
+def check_layout(renamed: DataFrame, allow_text: bool = False) -> None:
+    """Raise `LayoutError` if there is a `layout_fault`."""
+    if fault := layout_fault(renamed, allow_text):
+        raise LayoutError(fault)
 
 
 def is_unconvertible(renamed: DataFrame) -> Column:
@@ -113,6 +122,13 @@ def is_unconvertible(renamed: DataFrame) -> Column:
     return F.expr(" OR ".join(lost) or "false")
 
 
+def conversion_fault(renamed: DataFrame) -> Column:
+    """Why `standardize` would fail on a row, for its layout or for its values; null if it would not."""
+    if fault := layout_fault(renamed, allow_text=True):
+        return F.lit(fault)
+    return F.when(is_unconvertible(renamed), "a value does not fit its type")
+
+
 def standardize(raw: DataFrame, fleet: str, keep: Sequence[str] = ()) -> DataFrame:
     """The eight unified columns, strictly typed. Only the surcharge may be absent."""
     renamed = rename_fleet_columns(raw, fleet)

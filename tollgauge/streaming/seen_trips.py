@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.functions.clock import date_of
+from tollgauge.operators.demand import daily_trips
+from tollgauge.operators.relational import possible_matches
 from tollgauge.sources.dated_table import PERIOD, period_of, without_keys_of
 from tollgauge.sources.formats import sink_parquet
 from tollgauge.sources.schemas import TRIP, ddl
@@ -29,17 +31,28 @@ class SeenTrips:
         A replayed batch overwrites its own record and returns the same trips. Pickup times must not
         be null.
         """
-        spark = batch.sparkSession
         new = batch.distinct()
         if batch_id > 0:
-            dates = [row[0] for row in batch.select(date_of("pickup_time")).distinct().collect()]
-            periods = {date.year * 100 + date.month for date in dates}
-            earlier = self._scan(spark).where(F.col(PERIOD).isin(periods) & F.col("date").isin(dates))
-            new = without_keys_of(new, earlier.where(f"batch < {batch_id}"), list(TRIP))
+            new = without_keys_of(new, self.possible_originals(batch, batch_id), list(TRIP))
         dated = new.withColumn("date", date_of("pickup_time"))
         record = dated.withColumns({PERIOD: period_of("date"), "batch": F.lit(batch_id)})
         sink_parquet(record, self.path, [PERIOD, "batch"], keep_other_partitions=batch_id > 0)
-        return self._scan(spark).where(f"batch = {batch_id}")
+        return self._scan(batch.sparkSession).where(F.col("batch") == batch_id)
+
+    def possible_originals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The trips of earlier batches that this one may repeat.
+
+        A new file is mostly about new dates, but its few late rows touch months of old ones. Those
+        rows pick out their matches during the scan, so that the old months are not shuffled.
+        """
+        arriving = dict(daily_trips(batch).collect())
+        periods = {day.year * 100 + day.month for day in arriving}
+        earlier = self._scan(batch.sparkSession).where(
+            (F.col("batch") < batch_id) & F.col(PERIOD).isin(periods) & F.col("date").isin(list(arriving))
+        )
+        shared_dates = [row.date for row in earlier.select("date").distinct().collect()]
+        overlap = batch.where(date_of("pickup_time").isin(shared_dates))
+        return possible_matches(earlier, overlap, list(TRIP), rows=sum(arriving[day] for day in shared_dates))
 
     def _scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ddl(_SCHEMA)).parquet(self.path)
