@@ -282,6 +282,14 @@ class TestTollSchedule:
         assert wet_rush.trips_at_toll < wet_rush.expected_trips
         assert all(0 <= row.recommended_toll <= 10 and row.recommended_toll % 0.25 == 0 for row in cells.values())
 
+    def test_a_mass_resend_on_a_wet_day_does_not_raise_the_toll_for_rain(self, spark):
+        weather = [(date(2025, 2, 1) + timedelta(number), 20.0 * (number % 2)) for number in range(84)]
+        steady = [trip(f"{day} 18:00") for day, _ in weather] * 100
+        trips = trips_frame(spark, steady + steady[1:2] * 4200)
+        schedule = toll_schedule.recommend_tolls(trips, ZONE, frame(spark, WEATHER, weather))
+        tolls = schedule.where("hour = 18 AND days > 0").select("rain_level", "recommended_toll")
+        assert_rows(tolls, [("dry", 2.75), ("heavy", 2.75)])
+
     def test_without_trips_todays_toll_stays(self, spark):
         schedule = toll_schedule.recommend_tolls(trips_frame(spark, []), ZONE, frame(spark, WEATHER, []))
         assert tuples(schedule.groupBy("recommended_toll").count()) == [(2.75, 96)]

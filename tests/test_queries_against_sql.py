@@ -1,4 +1,7 @@
-"""Every query with an exact result, against its SQL statement run in DuckDB."""
+"""Every query against its documented columns and, if its result is exact, its SQL statement run in DuckDB."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -7,6 +10,16 @@ from tollgauge import catalog
 
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
+DOCUMENTED_COLUMNS = {
+    name: re.findall(r"`(\w+)`", columns)
+    for name, columns in re.findall(r"^### (\w+).*?^Columns: (.*?)\.$", QUERY_GUIDE.read_text(), re.M | re.S)
+}
+
+
+def test_the_guide_describes_every_query():
+    assert DOCUMENTED_COLUMNS.keys() == catalog.queries().keys()
+
 
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", catalog.queries_with_sql())
@@ -14,6 +27,7 @@ def test_query_returns_what_its_sql_states(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     result = catalog.queries()[name](spark, data_dir)
     assert_matches_sql(result, data_dir, catalog.expected_sql(name))
+    assert result.columns == DOCUMENTED_COLUMNS[name]
 
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in NEVER_IN_A_PLAN if node in plan]
@@ -23,4 +37,5 @@ def test_query_returns_what_its_sql_states(spark, request, name, folder):
 @pytest.mark.parametrize("name", sorted(catalog.queries().keys() - catalog.queries_with_sql()))
 def test_query_without_sql_copes_with_odd_or_no_rows(spark, request, name, folder):
     result = catalog.queries()[name](spark, request.getfixturevalue(folder)).toArrow()
+    assert result.column_names == DOCUMENTED_COLUMNS[name]
     assert all(value == value for row in result.to_pylist() for value in row.values())

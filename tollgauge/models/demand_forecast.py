@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions import rules
 from tollgauge.functions.arithmetic import at_least, avg_if, sum_if, sum_within
 from tollgauge.functions.clock import date_of, each_date, month_bounds
-from tollgauge.operators.demand import YEAR_OF_WEEKS
+from tollgauge.operators.demand import YEAR_OF_WEEKS, spikes_levelled
 from tollgauge.operators.relational import fixed_rows, overall
 from tollgauge.workspace import materialize
 
@@ -25,20 +25,10 @@ HALF_LIFE_WEEKS = 40
 SEASON_PRIOR_TRIPS = 2000
 WEEKDAY_PRIOR_TRIPS = 2000
 
-# A peak that a location has reached on no more than this many days is an accident, not its demand.
-SPIKE_DAYS = 3
-
 # The long past may move a location's recent count by at most this many standard deviations.
 MAX_CORRECTION = 2.0
 
 
-def _with_spikes_levelled(known: DataFrame) -> DataFrame:
-    """Learn from a day that towers over its location's busy days, as after a mass resend, as if it were twice those."""
-    all_days = Window.partitionBy("pickup_loc").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busy_day = F.nth_value("trips", SPIKE_DAYS + 1).over(all_days.orderBy(F.desc("trips")))
-    return known.withColumn("trips", F.least("trips", 2 * at_least(busy_day, 1)))
-
-
 def _city_trips_per_week(history: DataFrame, first: date, last: date) -> DataFrame:
     """One value: the recent level, times the step from those weeks into the month a year earlier."""
     age = F.col("age")
@@ -98,7 +88,8 @@ def forecast_month(trips: DataFrame, year: int, month: int) -> DataFrame:
         .agg(F.count("*").alias("actual_trips"), F.count_if(rules.filed_up_to(year, month - 1)).alias("trips"))
     )
     known = counts.where((F.col("trips") > 0) & (F.col("date") < first))
-    history = _with_spikes_levelled(known).withColumn("age", F.datediff(overall(known, "max(date)"), "date"))
+    age = F.datediff(overall(known, "max(date)"), "date")
+    history = known.withColumns({"trips": spikes_levelled("trips", "pickup_loc"), "age": age})
     days = _weekly_shares(history).withColumn("date", each_date(first, last)).where("weekday(date) = weekday")
     forecast = days.withColumn("forecast_trips", _city_trips_per_week(history, first, last).scalar() * F.col("share"))
     actual = counts.where(F.col("date").between(first, last))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
-from tollgauge.functions.arithmetic import sum_if, sum_within
+from tollgauge.functions.arithmetic import avg_if, sum_if, sum_within
 from tollgauge.functions.clock import date_of, hour_of
-from tollgauge.operators.demand import YEAR_OF_WEEKS
+from tollgauge.operators.demand import YEAR_OF_WEEKS, spikes_levelled
 from tollgauge.operators.ghosts import without_ghosts
 from tollgauge.operators.populations import compared_trips, mark_zone
 from tollgauge.sources.locations import LocationSet
@@ -39,12 +39,18 @@ RAIN_PRIOR_TRIPS = 2000
 def _hourly_demand(trips: DataFrame, zone: LocationSet, config: AuditConfig) -> DataFrame:
     """Real, paid trips per date and hour. Rows outside their file's month would fake near-empty days."""
     real = without_ghosts(compared_trips(trips, config).where("fare > 0").where(rules.in_own_month()), config)
-    marked = mark_zone(real, zone).withColumn("tolled", rules.touches_zone())
-    return marked.groupBy(date_of("pickup_time").alias("date"), hour_of("pickup_time").alias("hour")).agg(
-        F.expr("count_if(tolled) AS trips"),
-        F.expr("count_if(NOT tolled) AS control_trips"),
-        F.expr("sum(fare) FILTER (WHERE tolled) AS fares"),
+    tolled = rules.touches_zone()
+    hourly = (
+        mark_zone(real, zone)
+        .groupBy(date_of("pickup_time").alias("date"), hour_of("pickup_time").alias("hour"))
+        .agg(
+            F.count_if(tolled).alias("trips"),
+            F.count_if(~tolled).alias("control_trips"),
+            avg_if(tolled, "fare").alias("mean_fare"),
+        )
     )
+    levelled = hourly.withColumns({count: spikes_levelled(count, "hour") for count in ("trips", "control_trips")})
+    return levelled.withColumn("fares", F.col("trips") * F.col("mean_fare")).drop("mean_fare")
 
 
 def _matched_totals(hourly: DataFrame, config: AuditConfig) -> DataFrame:

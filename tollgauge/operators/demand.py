@@ -4,23 +4,36 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
-from tollgauge.functions.arithmetic import pct_change
+from tollgauge.functions.arithmetic import at_least, pct_change
 from tollgauge.functions.clock import date_of, each_date
 from tollgauge.workspace import materialize
 
 # Fifty-two weeks, so that a date is compared with the same weekday.
 YEAR_OF_WEEKS = 364
 
+# A peak that was reached on no more than this many days is an accident, and says nothing about demand.
+SPIKE_DAYS = 3
+
 
 def daily_trips(trips: DataFrame, *keys: str) -> DataFrame:
     """The number of trips per pickup date that occurs, and per `keys`. Undated trips have a null date."""
     return trips.groupBy(*keys, date_of("pickup_time").alias("date")).agg(F.expr("count(*) AS trips"))
 
 
+def spikes_levelled(count: str, series: str) -> Column:
+    """A daily `count` as a model should learn from it: at most twice that of a busy day of its `series`.
+
+    One trip that was resent a million times would otherwise pass for demand.
+    """
+    all_days = Window.partitionBy(series).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    busy_day = F.nth_value(count, SPIKE_DAYS + 1).over(all_days.orderBy(F.desc(count)))
+    return F.least(count, 2 * at_least(busy_day, 1))
+
+
 def weekly_year_on_year(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """For every pickup location and date of the toll's year, its last seven days against a year before."""
     first, last = date(config.after_year, 1, 1), date(config.after_year, 12, 31)
