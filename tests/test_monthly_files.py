@@ -76,6 +76,11 @@ def test_coverage_is_taken_from_the_folder_itself(spark, downloads):
     assert_rows(present.select("src_month", "status", "trips"), expected)
 
 
+def test_a_download_folder_has_no_deliveries_to_use(spark, downloads):
+    with pytest.raises(ValueError, match="replace the monthly file"):
+        open_data(spark, downloads, AuditConfig(use_corrections=True))
+
+
 def test_a_large_file_that_was_cut_off_is_an_error(spark, tmp_path):
     write_month(tmp_path, "green", "2025-01")
     (path,) = tmp_path.rglob("*.parquet")

@@ -33,8 +33,7 @@ def both_directions(borders: DataFrame) -> DataFrame:
 def _iterate(
     values: DataFrame, edges: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame], is_settled: Column
 ) -> DataFrame:
-    """Replace `values` by `step(values, edges)` until the aggregate `is_settled` holds."""
-    edges = materialize(edges)
+    """Replace `values` by `step(values, edges)` until the aggregate `is_settled` holds. Materialize `edges` first."""
     edge_count = edges.count()
     if fits_broadcast(edges, rows=edge_count):
         edges = F.broadcast(edges)
@@ -59,7 +58,7 @@ def _spread_minimum(start: DataFrame, edges: DataFrame, cost: int) -> DataFrame:
         return offered.groupBy("node").agg(F.min("value").alias("value"), F.min("previous").alias("previous"))
 
     unchanged = F.count_if(~value.eqNullSafe(F.col("previous"))) == 0
-    return _iterate(start, edges.selectExpr("src AS node", "dst"), step, unchanged).drop("previous")
+    return _iterate(start, materialize(edges.selectExpr("src AS node", "dst")), step, unchanged).drop("previous")
 
 
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -108,7 +107,7 @@ def page_rank(edges: DataFrame, graph: Sequence[str], damping: float = 0.85, tol
         by_node = flows.select(*(f"scores.{key}" for key in graph), both_ends).groupBy(*graph, "node")
         return by_node.agg(F.sum("score").alias("score"), F.sum("previous").alias("previous"))
 
-    moves = _walker_moves(materialize(edges), graph, damping)
+    moves = materialize(_walker_moves(materialize(edges), graph, damping))
     start = moves.where("src IS NULL").selectExpr(*graph, "dst AS node", "chance AS score")
     settled = _iterate(start, moves, step, sum_or_zero(F.expr("abs(score - previous)")) < tolerance)
     visits = settled.where("node IS NOT NULL")

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A task meets only a few months, so partitioned writes can do without sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A full audit generates nearly 300 classes. With the default of 100, every further run compiles them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

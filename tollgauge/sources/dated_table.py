@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +22,14 @@ def period_of(moment: str) -> Column:
     return F.expr(f"coalesce(year({moment}) * 100 + month({moment}), 0)")
 
 
-def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `others`. Null equals null."""
-    same_key = F.expr(" AND ".join(f"mine.{key} <=> other.{key}" for key in keys))
-    return rows.alias("mine").join(others.alias("other"), same_key, "left_anti")
+def replacing(*keys: str) -> Combine:
+    """An upsert: a changed row takes the place of the stored row with its key. Null equals null."""
 
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
+        return stored.alias("stored").join(changes.alias("changed"), same_key, "left_anti").unionByName(changes)
 
-def replacing(*keys: str) -> Combine:
-    """An upsert: a changed row takes the place of the stored row with its key."""
-    return lambda stored, changes: without_keys_of(stored, changes, keys).unionByName(changes)
+    return combine
 
 
 def adding(*keys: str) -> Combine:

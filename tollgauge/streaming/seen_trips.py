@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollgauge.functions.clock import date_of
 from tollgauge.operators.demand import daily_trips
 from tollgauge.operators.relational import possible_matches
-from tollgauge.sources.dated_table import PERIOD, period_of, without_keys_of
+from tollgauge.sources.dated_table import PERIOD, period_of
 from tollgauge.sources.formats import sink_parquet
 from tollgauge.sources.schemas import TRIP, ddl
 
@@ -31,9 +31,12 @@ class SeenTrips:
         A replayed batch overwrites its own record and returns the same trips. Pickup times must not
         be null.
         """
-        new = batch.distinct()
+        trips = batch.withColumn("seen", F.lit(False))
         if batch_id > 0:
-            new = without_keys_of(new, self.possible_originals(batch, batch_id), list(TRIP))
+            originals = self.possible_originals(batch, batch_id)
+            trips = trips.unionByName(originals.select(*TRIP, F.lit(True).alias("seen")))
+        # One grouping drops both the batch's own repeats and those of earlier trips, where a join would shuffle again.
+        new = trips.groupBy(*TRIP).agg(F.bool_or("seen").alias("seen")).where("NOT seen").drop("seen")
         dated = new.withColumn("date", date_of("pickup_time"))
         record = dated.withColumns({PERIOD: period_of("date"), "batch": F.lit(batch_id)})
         sink_parquet(record, self.path, [PERIOD, "batch"], keep_other_partitions=batch_id > 0)
