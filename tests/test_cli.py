@@ -48,13 +48,13 @@ def test_show_reads_what_an_earlier_run_stored(tmp_path, output_dir, capsys):
     assert "|revenue_2025 |7.5" in capsys.readouterr().out
 
 
-def test_shuffles_are_sized_by_the_input_unless_configured(spark, tmp_path, monkeypatch):
+def test_shuffles_widen_with_the_input_and_never_narrow(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 10)
     own = spark.newSession()
-    for size in (1000, 5000):
+    for size, partitions in ((10, None), (1000, "100"), (5000, "500"), (1000, "500")):
         (tmp_path / "trips").write_bytes(bytes(size))
         session.size_shuffles(own, str(tmp_path))
-        assert own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "100"
+        assert own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) == partitions
 
 
 def test_a_wrong_folder_or_parameter_ends_with_one_line(tmp_path):

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support import assert_rows, frame, tuples
-from tollgauge.operators.relational import join_summary, side_by_side
+from tollgauge.operators.relational import join_summary, possible_matches, side_by_side
 from tollgauge.sources.locations import LocationSet
 
 
@@ -25,3 +25,11 @@ def test_membership_is_null_for_an_unknown_location(spark, max_inline_ids, membe
 def test_records_line_up_and_an_absent_one_leaves_nulls(spark):
     records = frame(spark, "a int", [(1,)]), frame(spark, "b string", []), frame(spark, "c int, d int", [(None, 4)])
     assert tuples(side_by_side(*records)) == [(1, None, None, 4)]
+
+
+@pytest.mark.parametrize(("max_bytes", "most_strangers"), [(0, 19_000), (2**13, 400), (2**20, 0)])
+def test_a_prefilter_of_any_size_loses_no_match(spark, max_bytes, most_strangers):
+    rows = spark.range(20_000).selectExpr("id", "nullif(id, 0) AS key")
+    passed = possible_matches(rows, rows.where("id < 1000"), ["key"], max_bytes)
+    matches, strangers = passed.selectExpr("count_if(id < 1000)", "count_if(id >= 1000)").first()
+    assert matches == 1000 and strangers <= most_strangers

@@ -11,6 +11,9 @@ from tollgauge.sources.layouts import union_by_name
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 JOIN_SALTS = 16
+BLOOM_BLOCK_WORDS = 8
+# What a block takes in a broadcast table: its words, its number and the hash table's own share.
+BLOOM_BLOCK_BYTES = 128
 
 
 def top_k(rows: DataFrame, k: int, by: str, tie_break: str) -> DataFrame:
@@ -69,22 +72,27 @@ def fits_broadcast(summary: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, row
 
 
 def possible_matches(
-    trips: DataFrame,
-    wanted: DataFrame,
-    keys: Sequence[str],
-    max_bytes: int = MAX_BROADCAST_BYTES,
-    rows: int | None = None,
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Drop, without a shuffle, trips whose `keys` occur in no row of `wanted`. Null equals null.
+    """Drop, without a shuffle, most rows whose `keys` occur in no row of `wanted`. Null equals null.
 
-    This only spares an exact comparison most of its input. It compares hashes, so a few strangers
-    may stay, and it drops nothing if those hashes are too many to broadcast.
+    This only spares an exact comparison most of its input. It broadcasts a split-block Bloom filter, which stays
+    within `max_bytes` however many keys there are. At the default size, one stranger in a hundred passes among
+    25 million keys, and the share rises gradually from there.
     """
-    fingerprint = F.xxhash64(*keys)
-    fingerprints = wanted.select(fingerprint.alias("wanted"))
-    if not fits_broadcast(fingerprints, max_bytes, rows):
-        return trips
-    return trips.join(F.broadcast(fingerprints.distinct()), fingerprint == F.col("wanted"), "left_semi")
+    block = F.pmod(F.xxhash64(*keys), F.lit(max(1, max_bytes // BLOOM_BLOCK_BYTES)))
+    picks = F.xxhash64(F.lit(1), *keys)
+    bits = {
+        f"bloom_word_{word}": F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(picks, word))
+        for word in range(BLOOM_BLOCK_WORDS)
+    }
+    blocks = wanted.groupBy(block.alias("bloom_block")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    passes = [block == F.col("bloom_block"), *(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())]
+    return rows.join(F.broadcast(blocks), passes, "left_semi")
+
+
+def _six_bits(value: Column, group: int) -> Column:
+    return F.shiftright(value, 6 * group).bitwiseAND(63).cast("int")
 
 
 def join_summary(

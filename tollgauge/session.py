@@ -30,12 +30,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def size_shuffles(spark: SparkSession, data_dir: str) -> None:
-    """Let shuffles start with enough partitions for all trips in `data_dir`, unless that is configured.
+def size_shuffles(spark: SparkSession, path: str) -> None:
+    """Let the session's shuffles start with enough partitions for all the data at `path`. This never lowers them.
 
-    Only a few jobs shuffle whole trips. For the others, Spark merges the small partitions again.
+    Only a few jobs shuffle whole rows. For the others, Spark merges the small partitions again.
     """
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        needed = min(files.size(spark, data_dir) // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
-        spark.conf.set(setting, max(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    needed = min(files.size(spark, path) // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if needed > int(spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(setting, needed)

@@ -55,7 +55,7 @@ class SeenTrips:
         )
         shared_dates = [row.date for row in earlier.select("date").distinct().collect()]
         overlap = batch.where(date_of("pickup_time").isin(shared_dates))
-        return possible_matches(earlier, overlap, list(TRIP), rows=sum(arriving[day] for day in shared_dates))
+        return possible_matches(earlier, overlap, list(TRIP))
 
     def _scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ddl(_SCHEMA)).parquet(self.path)
