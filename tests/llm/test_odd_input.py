@@ -50,7 +50,7 @@ OPERATORS = {
 # Half a million words in many lines, each of which stands twice. Work that is quadratic in a text would not end.
 VERY_LONG = "\n".join(prose(5, seed) for seed in range(50_000)) * 2
 ROWS = [*enumerate([*ODD_TEXTS, VERY_LONG]), *[(21, "twice")] * 2, (21, "same id"), (None, "no id"), (None, None)]
-WORKING_NAMES = "digest DIGEST_0 salt salt_0 found_0 fields_0 summary text_no node row id others order_0 label a.b".split()
+WORKING_NAMES = "digest DIGEST_0 salt_0 found_0 fields_0 summary text_no node row id others order_0 label a.b".split()
 
 
 def with_extras(docs, names):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.llm.columns import record
-from tollgauge.llm.grouping import compacted, with_group_totals
+from tollgauge.llm.grouping import with_group_totals, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("one", "other").where("one != other")
     edges = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
     while True:
-        edges, _ = compacted(edges.distinct())
+        edges = written(edges.distinct())
         if _only_stars(edges):
             return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges))

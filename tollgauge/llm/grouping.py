@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tollgauge.llm.columns import record, text_or_empty, unused_name, with_fields
 from tollgauge.operators.relational import possible_matches
-from tollgauge.workspace import materialize
+from tollgauge.sources.formats import stored
+from tollgauge.workspace import materialize, new_folder
 
 SALTS = 1024
 ROWS_PER_TASK = 200_000
@@ -48,11 +49,13 @@ def text_digest() -> Column:
     return F.substring(F.unhex(F.sha2(text_or_empty(), 256)), 1, 16)
 
 
-def compacted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """A checkpoint of narrow rows, read by no more tasks than they are worth, and their number."""
-    stored = materialize(rows)
-    count = stored.count()
-    return stored.coalesce(count // ROWS_PER_TASK + 1), count
+def written(rows: DataFrame) -> DataFrame:
+    """Write narrow rows as a table in the shared folder, and read them with no more tasks than they are worth.
+
+    Loops cut their lineage with this. A checkpoint would keep the size estimate of its plan, which each join squares.
+    """
+    table = stored(rows, new_folder(rows.sparkSession, "step"))
+    return table.coalesce(table.count() // ROWS_PER_TASK + 1)
 
 
 class DistinctTexts:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import chain, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tollgauge.llm.columns import WHITE_SPACE, record, text_or_empty
 from tollgauge.llm.components import connected_components
-from tollgauge.llm.grouping import DistinctTexts, compacted, join_spread, with_group_totals
+from tollgauge.llm.grouping import DistinctTexts, join_spread, with_group_totals, written
 from tollgauge.llm.minhash import MinHasher
 from tollgauge.llm.workers import each_value, text_bytes
 from tollgauge.workspace import materialize
 
-# Further stars in a bucket at each sweep. Up to a rank of 1,000, Spark cuts a ranking down before it shuffles.
-STAR_GROWTH = 16
-MAX_STARS_PER_SWEEP = 1000
+# The stars per bucket, besides the hub's, in the first two sweeps and in each later one. Up to a rank of 1,000,
+# Spark cuts a ranking down before it shuffles.
+EARLY_STARS, LATER_STARS = (0, 32), 1000
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     """Link the documents that are near copies, and name the groups that the links form.
 
     Texts that agree in a band share a bucket. Each member of a bucket is compared, on the full sets, with the
-    bucket's centre. Where that leaves several groups in a bucket, further stars follow until no link can be hidden
-    there. The groups are thus those that comparing all pairs of each bucket would give.
+    bucket's centre. Where that leaves several groups in a bucket, its other members might still be linked among
+    themselves, and an exact search settles those. No link between two members of a bucket is thus lost.
 
     Adds `n_shingles`, `component_id`, which is the smallest `doc_id` that links lead to, and `kept`, which tells
     whether that is the row's own id. A null or wordless text has no shingles and is linked with nothing. A null
@@ -82,7 +83,7 @@ def _linked_texts(docs: DataFrame, likeness: Likeness) -> tuple[DistinctTexts, D
 
     placed = texts.table.select(F.col("text_no").alias("node"), F.explode("summary.buckets").alias("bucket"))
     totals = F.min("node").alias("centre"), F.count("*").alias("members")
-    members, _ = compacted(with_group_totals(placed, "bucket", "node", *totals, having=F.col("members") > 1))
+    members = written(with_group_totals(placed, "bucket", "node", *totals, having=F.col("members") > 1))
 
     shingles = each_value(lambda text: hasher.shingles(text).view(np.int64), "array<long>", text_bytes())
     candidates = texts.fetch(members.selectExpr("node AS text_no").distinct())
@@ -94,36 +95,43 @@ def _linked_texts(docs: DataFrame, likeness: Likeness) -> tuple[DistinctTexts, D
 
 
 def _components_of_buckets(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Draw stars until, in every bucket, the members that were never a centre lie in one component."""
+    """The components of the confirmed stars, joined by all links among the members of buckets that stay mixed.
+
+    Those members are dealt anew by their rarest shingles. Stars are drawn in the new buckets until, in each, the
+    members that were never a centre lie in one component.
+    """
     spokes = members.where("node != centre")
     components = connected_components(_confirmed(spokes, sets, threshold))
-    waiting, count = compacted(_in_mixed_buckets(spokes.select("bucket", "node"), components))
-    if count:
-        hopeful = _with_reach(waiting, sets).where(_reaches(F.col("reach"), F.col("size"), threshold))
-        waiting, count = compacted(_in_mixed_buckets(materialize(hopeful), components))
-
-    stars = 1
-    while count:
-        stars = min(stars * STAR_GROWTH, MAX_STARS_PER_SWEEP)
-        spokes, rest = _further_stars(waiting, stars, threshold)
-        links, found = compacted(_confirmed(spokes, sets, threshold))
-        if found:
+    unsettled = _in_mixed_buckets(_labelled(spokes, components)).select("node", "component").distinct()
+    waiting = written(_by_rarest_shingles(written(unsettled).join(sets, "node"), threshold))
+
+    for stars in chain(EARLY_STARS, repeat(LATER_STARS)):
+        hopeful = written(_hopeful_members(_labelled(waiting, components), threshold))
+        if hopeful.where("component != hub.component").isEmpty():
+            break
+        centres = _next_centres(hopeful, stars)
+        links = written(_confirmed(_possible_spokes(hopeful, centres, threshold), sets, threshold))
+        if not links.isEmpty():
             components = connected_components(components.union(links))
-        waiting, count = compacted(_in_mixed_buckets(rest, components))
+        waiting = hopeful.drop("hub").join(centres, ["bucket", "node"], "left_anti")
     return components
 
 
-def _reaches(common: Column, union: Column, threshold: Fraction) -> Column:
-    return common.cast("long") * threshold.denominator >= union.cast("long") * threshold.numerator
+def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
+
+
+def _is_enough(common: Column, both_sizes: Column, threshold: Fraction) -> Column:
+    return _reaches(common, both_sizes, threshold / (1 + threshold))
 
 
 def _confirmed(spokes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of `node` and `centre` whose full sets are similar enough."""
-    candidates, _ = compacted(spokes.select("node", "centre").distinct())
+    candidates = written(spokes.select("node", "centre").distinct())
     pairs = join_spread(candidates, sets.toDF("centre", "centre_shingles"), "centre", "node").join(sets, "node")
     common = F.size(F.array_intersect("shingles", "centre_shingles"))
-    both = F.size("shingles") + F.size("centre_shingles")
-    return pairs.where(_reaches(common, both, threshold / (1 + threshold))).select("node", "centre")
+    linked = _is_enough(common, F.size("shingles") + F.size("centre_shingles"), threshold)
+    return pairs.where(linked).select("node", "centre")
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -131,45 +139,43 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _in_mixed_groups(rows: DataFrame, key: str) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, *totals: Column) -> DataFrame:
     mixed = (F.min("component") != F.max("component")).alias("mixed")
-    return with_group_totals(rows, key, "node", mixed, having=F.col("mixed")).drop("mixed")
+    return with_group_totals(members, "bucket", "node", mixed, *totals, having=F.col("mixed")).drop("mixed")
 
 
-def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    return _in_mixed_groups(_labelled(members, components), "bucket")
+def _by_rarest_shingles(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Put each set into the `bucket` of each shingle that could be the rarest one it shares with a near copy.
 
-
-def _with_reach(waiting: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the `size` of each set and its `reach`: how many of its shingles a text of another component has.
-
-    No new link can have more shingles in common. That rules out, without a comparison, the many texts which
-    share a bucket only because of a common passage.
+    Its `reach` there counts that shingle and its more frequent ones, so the two can share no more (Xiao et al.,
+    2008). Texts that are alike only in a common passage thereby drop out without ever being compared.
     """
-    nodes = waiting.select("node", "component").distinct().join(sets, "node")
-    shingles = nodes.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
-    reaches = _in_mixed_groups(shingles, "shingle").groupBy("node", "size").agg(F.count("*").alias("reach"))
-    return waiting.join(reaches, "node")
+    shingles = nodes.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS bucket")
+    shared = _in_mixed_buckets(shingles, F.count("*").alias("frequency"))
+    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "bucket"))
+    placed = shared.select("bucket", "node", "size", reach.alias("reach"))
+    return placed.where(_reaches(F.col("reach"), F.col("size"), threshold))
 
 
-def _further_stars(waiting: DataFrame, stars: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The spokes of the next stars in each bucket, and the members that still wait after them.
+def _hopeful_members(waiting: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members of mixed buckets that might yet be linked there, with the `hub`: that of fewest rarer shingles."""
+    size, reach = F.col("size"), F.col("reach")
+    hub = F.min(record(rarer=size - reach, node=F.col("node"), component=F.col("component")))
+    members = _in_mixed_buckets(waiting, hub.alias("hub"), F.min(size).alias("smallest"))
+    despite_rarer = _reaches(reach, size + F.col("hub.rarer"), threshold)
+    return members.where(despite_rarer & _is_enough(reach, size + F.col("smallest"), threshold)).drop("smallest")
 
-    The centres are the hub, which has the fewest shingles of its own, and up to `stars` members from outside the
-    hub's component. A member that could not reach even a text as typical as the hub leaves the bucket.
-    """
-    own = F.col("size") - F.col("reach")
-    hub = F.min(record(own=own, node=F.col("node"), component=F.col("component"))).alias("hub")
-    hopeful = _reaches(F.col("reach"), F.col("size") + F.col("hub.own"), threshold)
-    members, _ = compacted(with_group_totals(waiting, "bucket", "node", hub).where(hopeful))
 
-    turn = F.row_number().over(Window.partitionBy("bucket").orderBy(own, "node"))
+def _next_centres(members: DataFrame, stars: int) -> DataFrame:
+    """Each bucket's hub, and up to `stars` members from outside the hub's component."""
+    turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("size") - F.col("reach"), "node"))
     outsiders = members.where("component != hub.component").withColumn("turn", turn).where(F.col("turn") <= stars)
-    centres = members.where("node = hub.node").unionByName(outsiders.drop("turn"))
+    return members.where("node = hub.node").unionByName(outsiders.drop("turn"))
+
 
+def _possible_spokes(members: DataFrame, centres: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of a member and a centre of its bucket that lie in different components and could be linked."""
     others = centres.select("bucket", F.struct("node", "component", "size", "reach").alias("other"))
-    pairs = join_spread(members, others, "bucket", "node")
-    most_common = F.least("reach", "other.reach")
-    possible = _reaches(most_common, F.col("size") + F.col("other.size") - most_common, threshold)
-    spokes = pairs.where(possible).where("component != other.component").selectExpr("node", "other.node AS centre")
-    return spokes, members.drop("hub").join(centres, ["bucket", "node"], "left_anti")
+    possible = _is_enough(F.least("reach", "other.reach"), F.col("size") + F.col("other.size"), threshold)
+    pairs = join_spread(members, others, "bucket", "node").where(possible).where("component != other.component")
+    return pairs.selectExpr("node", "other.node AS centre")

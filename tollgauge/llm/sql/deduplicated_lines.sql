@@ -16,7 +16,8 @@ WITH lines AS (
     QUALIFY row_number() OVER (PARTITION BY one, two, three ORDER BY doc_id, place) > 1
 ), covered AS (
     SELECT doc_id, number, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS span
-    FROM filled SEMI JOIN (SELECT doc_id, unnest([place, place + 1, place + 2]) AS place FROM later) USING (doc_id, place)
+    FROM filled
+    SEMI JOIN (SELECT doc_id, unnest([place, place + 1, place + 2]) AS place FROM later) USING (doc_id, place)
 ), removed AS (
     SELECT doc_id, span, unnest(generate_series(min(number), max(number))) AS number FROM covered GROUP BY doc_id, span
 )

@@ -4,8 +4,9 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), sets AS (
-    SELECT doc_id, CASE WHEN len(words) < 2 THEN words
-                        ELSE list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) END AS shingles
+    SELECT doc_id,
+           CASE WHEN len(words) < 2 THEN words
+                ELSE list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) END AS shingles
     FROM worded
 ), members AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
