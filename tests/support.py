@@ -61,6 +61,11 @@ def trip(pickup="2025-02-03 10:00:00", minutes=15, **changes) -> dict:
     return ordinary | changes
 
 
+def different_trips(count: int, pickup, **changes) -> list[dict]:
+    """Trips that are alike but for their totals, so that none is a copy of another."""
+    return [trip(pickup, total_amount=20 + number / 1000, **changes) for number in range(count)]
+
+
 def arrow_table(schema: dict[str, str], rows) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema, row)) for row in rows]
     return pa.Table.from_pylist(records, pa.schema({name: ARROW_TYPES[kind] for name, kind in schema.items()}))
@@ -104,9 +109,8 @@ def write_tables(folder: Path, trips=(), **tables) -> str:
 def sql_table(data_dir: str, statement: str) -> pa.Table:
     """Run SQL in DuckDB over a data folder. It may use the library's statements as `{name}`."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(expand_sql(statement)).to_arrow_table()
 
 

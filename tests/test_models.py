@@ -11,7 +11,19 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.support import ALSO_OUTSIDE, INSIDE, ZONE, assert_rows, at, frame, sql_rows, trip, trips_frame, tuples
+from tests.support import (
+    ALSO_OUTSIDE,
+    INSIDE,
+    ZONE,
+    assert_rows,
+    at,
+    different_trips,
+    frame,
+    sql_rows,
+    trip,
+    trips_frame,
+    tuples,
+)
 from tollgauge.models import (
     anomalies,
     demand_clusters,
@@ -97,6 +109,24 @@ class TestLeakageRisk:
         scored = leakage_risk.score_leakage_risk(model, trips_frame(spark, ordinary))
         assert leakage_risk.risk_quality(scored).first().mean_risk == pytest.approx(0.2, abs=0.02)
 
+        unbounded = leakage_risk.fit_leakage_risk(trips_frame(spark, ordinary + ordinary[:1] * 900), max_cell_share=1)
+        scored = leakage_risk.score_leakage_risk(unbounded, trips_frame(spark, ordinary + ordinary[:1] * 900))
+        assert leakage_risk.risk_quality(scored).first().mean_risk == pytest.approx(1260 / 2700, abs=0.005)
+
+    def test_a_resend_in_the_scored_months_changes_no_risk_but_rules_the_area_under_the_curve(self, spark):
+        def place(pickup_loc, leaks):
+            return [trip(pickup_loc=pickup_loc, congestion_surcharge=2.5 * (number >= leaks)) for number in range(100)]
+
+        trips = place(1, 80) + place(2, 20)
+        model = leakage_risk.fit_leakage_risk(trips_frame(spark, trips))
+        once, resent = (
+            leakage_risk.score_leakage_risk(model, trips_frame(spark, trips + [trips[100]] * copies))
+            for copies in (0, 900)
+        )
+        assert_rows(resent.distinct(), once.distinct())
+        areas = [leakage_risk.risk_quality(scored).first().area_under_roc for scored in (once, resent)]
+        assert areas == pytest.approx([0.8, 0.44])
+
 
 class TestTravelTime:
     def test_held_out_months_are_predicted_far_better_than_by_the_mean(self, spark, medium_dir):
@@ -128,6 +158,12 @@ class TestTravelTime:
         predicted = dict(tuples(found.select("src_month", "predicted_minutes")))
         assert predicted == pytest.approx({1: 24, 2: 6, 3: 12}, rel=0.15)
 
+    def test_distance_is_learned_even_within_one_route_and_hour(self, spark):
+        trips = [trip(minutes=5 * miles, trip_distance=float(miles)) for miles in range(1, 11)]
+        plausible = plausible_trips(trips_frame(spark, trips * 60))
+        model = travel_time.fit_travel_time(plausible)
+        assert travel_time.predicted_against_actual(model, plausible).first().log_error < 0.01
+
     @pytest.mark.parametrize("training", [[], [trip()]], ids=["no trips", "one trip"])
     def test_there_is_a_prediction_however_little_was_learned(self, spark, training):
         model = travel_time.fit_travel_time(plausible_trips(trips_frame(spark, training)))
@@ -169,7 +205,7 @@ class TestDemandForecast:
     @pytest.mark.parametrize("resent_on", ["2025-07-15", "2025-10-20"])
     def test_a_mass_resend_is_not_taken_for_demand(self, spark, resent_on):
         days = [at("2025-10-31 12:00") - timedelta(back) for back in range(140)]
-        steady = [trip(day, pickup_loc=place) for day in days for place in (1, 2, 2)] * 5
+        steady = [row for day in days for place in (1, 2) for row in different_trips(5 * place, day, pickup_loc=place)]
         forecast = demand_forecast.forecast_month(trips_frame(spark, steady + [trip(resent_on)] * 1000), 2025, 11)
         assert all(predicted == pytest.approx(5 * place, rel=0.05) for place, *_, predicted in tuples(forecast))
 
@@ -178,6 +214,35 @@ class TestDemandForecast:
         forecast = demand_forecast.forecast_month(trips_frame(spark, trips), 2025, 11)
         assert all(predicted == pytest.approx(20 * place, abs=0.1) for place, *_, predicted in tuples(forecast))
 
+    @pytest.mark.parametrize("weeks", [3, 20])
+    @pytest.mark.parametrize(
+        "arrivals",
+        [
+            lambda day: 300 * (day >= at("2025-10-29")),
+            lambda day: 500 * (day >= at("2025-10-11") and day.weekday() == 5),
+        ],
+        ids=["a new stand", "a Saturday venue"],
+    )
+    def test_sudden_real_demand_is_forecast_at_least_as_well_as_by_the_last_week(self, spark, arrivals, weeks):
+        days = [at("2025-11-01 12:00") + timedelta(offset) for offset in range(-7 * weeks, 30)]
+        counts = {(place, day): count for day in days for place, count in ((1, 20), (2, arrivals(day)))}
+        trips = [row for (place, day), count in counts.items() for row in different_trips(count, day, pickup_loc=place)]
+        result = demand_forecast.forecast_month(trips_frame(spark, trips), 2025, 11)
+        *_, actual, forecast = map(np.array, zip(*tuples(result)))
+        assert forecast.sum() == pytest.approx(actual.sum(), rel=0.1)
+        naive_error = sum((arrivals(days[-30 + day]) - arrivals(days[-37 + day % 7])) ** 2 for day in range(30))
+        assert ((forecast - actual) ** 2).sum() <= naive_error
+
+    def test_a_missing_file_is_no_season_but_a_tripling_a_year_ago_is(self, spark):
+        def total(trips_on, absent=None):
+            days = [at("2025-10-31 12:00") - timedelta(back) for back in range(500)]
+            filed = [(day, fleet) for day in days for fleet in ("yellow", "green") if (day.month, fleet) != absent]
+            trips = [row for day, fleet in filed for row in different_trips(trips_on(day), day, fleet=fleet)]
+            return sum(row[3] for row in tuples(demand_forecast.forecast_month(trips_frame(spark, trips), 2025, 11)))
+
+        assert total(lambda day: 50, absent=(9, "green")) == pytest.approx(3000)
+        assert total(lambda day: 150 if day.month == 11 else 50) > 6000
+
 
 class TestDemandClusters:
     @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
@@ -243,6 +308,13 @@ class TestAnomalies:
         assert_rows(scored.where("is_suspect").select("fleet", "reason"), [(reason, reason) for reason in planted])
         assert scored.where("is_ghost").first().score > 4
 
+    def test_a_vendor_that_overcharges_on_a_tenth_of_a_route_cannot_hide_in_its_norm(self, spark):
+        rng = random.Random(7)
+        fares = [(vendor, vendor * rng.uniform(12, 18)) for vendor in [1] * 900 + [4] * 100]
+        trips = [trip(vendor_id=vendor, fare=fare, total_amount=1.3 * fare) for vendor, fare in fares]
+        suspects = anomalies.score_trips(trips_frame(spark, trips)).where("is_suspect")
+        assert tuples(suspects.groupBy("vendor_id", "reason").count()) == [(4, "fare", 100)]
+
     def test_a_few_cents_off_a_flat_fare_are_no_fraud(self, spark):
         trips = [trip()] * 5000 + [trip(fare=15.25, total_amount=20.25), trip(fare=30.0, total_amount=40.0)]
         assert tuples(anomalies.score_trips(trips_frame(spark, trips)).where("is_suspect").select("fare")) == [(30.0,)]
@@ -267,28 +339,39 @@ class TestTollSchedule:
         for day, rainfall in weather:
             for hour, usual in ((3, 100), (18, 400)):
                 now, then = (f"{moment} {hour:02d}:00" for moment in (day, day - timedelta(364)))
-                trips += [trip(then)] * usual + [trip(now)] * int(usual * 0.9 * (1.2 if rainfall else 0.8))
-                trips += [trip(moment, dropoff_loc=ALSO_OUTSIDE) for moment in (now, then)] * usual
+                trips += different_trips(usual, then, congestion_surcharge=0.5)
+                trips += different_trips(int(usual * 0.9 * (1.2 if rainfall else 0.8)), now)
+                for moment in (now, then):
+                    trips += different_trips(usual, moment, dropoff_loc=ALSO_OUTSIDE)
 
         schedule = toll_schedule.recommend_tolls(trips_frame(spark, trips), ZONE, frame(spark, WEATHER, weather))
         cells = {(row.hour, row.rain_level): row for row in schedule.collect()}
 
         assert len(cells) == 24 * 4
         wet_rush, dry_rush, dry_night = cells[18, "heavy"], cells[18, "dry"], cells[3, "dry"]
-        assert wet_rush.price_elasticity == pytest.approx(math.log(0.9) / math.log(17.75 / 15), abs=0.06)
+        assert wet_rush.price_elasticity == pytest.approx(math.log(0.9) / math.log(17.5 / 15), abs=0.06)
+        assert (wet_rush.assumed_step, wet_rush.observed_step) == pytest.approx((2.5, 2.0))
         assert (wet_rush.rain_factor, dry_rush.rain_factor) == pytest.approx((1.2, 0.8), abs=0.03)
         assert cells[18, "light"].rain_factor == 1
-        assert wet_rush.recommended_toll > 2.75 > dry_rush.recommended_toll > dry_night.recommended_toll
+        assert wet_rush.recommended_toll > 2.5 > dry_rush.recommended_toll > dry_night.recommended_toll
         assert wet_rush.trips_at_toll < wet_rush.expected_trips
         assert all(0 <= row.recommended_toll <= 10 and row.recommended_toll % 0.25 == 0 for row in cells.values())
 
     def test_a_mass_resend_on_a_wet_day_does_not_raise_the_toll_for_rain(self, spark):
         weather = [(date(2025, 2, 1) + timedelta(number), 20.0 * (number % 2)) for number in range(84)]
-        steady = [trip(f"{day} 18:00") for day, _ in weather] * 100
-        trips = trips_frame(spark, steady + steady[1:2] * 4200)
+        steady = [row for day, _ in weather for row in different_trips(100, f"{day} 18:00")]
+        trips = trips_frame(spark, steady + steady[100:101] * 4200)
         schedule = toll_schedule.recommend_tolls(trips, ZONE, frame(spark, WEATHER, weather))
         tolls = schedule.where("hour = 18 AND days > 0").select("rain_level", "recommended_toll")
-        assert_rows(tolls, [("dry", 2.75), ("heavy", 2.75)])
+        assert_rows(tolls, [("dry", 2.5), ("heavy", 2.5)])
+
+    def test_late_trips_and_one_very_busy_day_count_in_full_and_the_ceiling_shows(self, spark):
+        weather = [(date(2025, 2, day), 0.0) for day in range(1, 8)]
+        trips = [trip(f"{day} {hour}:00") for day, _ in weather for hour in (11, 18)]
+        trips += [*different_trips(700, "2025-02-03 18:30", src_month=5), trip("2025-12-01 18:00", src_month=2)]
+        inputs = trips_frame(spark, trips), ZONE, frame(spark, WEATHER, weather)
+        busy = toll_schedule.recommend_tolls(*inputs, ceiling=2.0).where("days > 0 AND expected_trips > 0")
+        assert_rows(busy.select("hour", "expected_trips", "at_ceiling"), [(11, 1.0, False), (18, 101.0, True)])
 
     def test_without_trips_todays_toll_stays(self, spark):
         schedule = toll_schedule.recommend_tolls(trips_frame(spark, []), ZONE, frame(spark, WEATHER, []))

@@ -61,6 +61,9 @@ class AuditConfig:
     # Whether a month's latest delivery takes the place of the file that was first published.
     use_corrections: bool = False
 
+    # An output folder of `weather_cache_upsert`, whose merged weather then takes the place of the given one.
+    weather_store: str | None = None
+
     ghost: GhostLimits = GhostLimits()
     plausible: PlausibleLimits = PlausibleLimits()
 

@@ -29,9 +29,15 @@ PRIOR_TRIPS = 20
 # Meters are coarse, so no spread is taken to be below two percent, not even that of a flat fare.
 MIN_VARIANCE = 0.02**2
 
+# The interquartile range of a normal distribution, in standard deviations.
+NORMAL_IQR = 1.349
+
+# Quartiles come from mergeable sketches, whose ranks are off by at most one part in this many.
+SKETCH_ACCURACY = 1000
+
 
 class CityNorm(NamedTuple):
-    """One measure over the whole city: the mean of the routes' means, and two variances."""
+    """One measure over the whole city: the mean of the routes' medians, and two variances."""
 
     mean: float
     between_routes: float
@@ -39,23 +45,27 @@ class CityNorm(NamedTuple):
 
 
 def _route_norms(typical: DataFrame) -> DataFrame:
-    """Per route, its trips and each measure's mean and sum of squared gaps from that mean."""
-    trips = F.count("*")
-    return typical.groupBy(*ROUTE).agg(
-        trips.alias("route_trips"),
-        *(F.avg(f"{name}_value").alias(f"{name}_mean") for name in MEASURES),
-        *((trips * F.var_pop(f"{name}_value")).alias(f"{name}_squares") for name in MEASURES),
-    )
+    """Per route, its trips and each measure's median, and the variance that its interquartile range implies."""
+    norms = [F.count("*").alias("route_trips")]
+    for name in MEASURES:
+        quartiles = F.percentile_approx(f"{name}_value", [0.25, 0.5, 0.75], SKETCH_ACCURACY)
+        variance = ((quartiles[2] - quartiles[0]) / NORMAL_IQR) ** 2
+        norms += [quartiles[1].alias(f"{name}_median"), variance.alias(f"{name}_variance")]
+    return typical.groupBy(*ROUTE).agg(*norms)
 
 
 def _city_norms(routes: DataFrame) -> dict[str, CityNorm]:
-    freedom = F.sum(F.col("route_trips") - 1)
+    freedom = F.col("route_trips") - 1
+
+    def pooled(variance: str) -> Column:
+        return F.try_divide(F.sum(freedom * F.col(variance)), F.sum(freedom))
+
     norms = fixed_rows(
         {
             "measure": name,
-            "mean": F.zeroifnull(F.avg(f"{name}_mean")),
-            "between_routes": at_least(F.var_pop(f"{name}_mean"), MIN_VARIANCE),
-            "within_routes": at_least(F.try_divide(F.sum(f"{name}_squares"), freedom), MIN_VARIANCE),
+            "mean": F.zeroifnull(F.avg(f"{name}_median")),
+            "between_routes": at_least(F.var_pop(f"{name}_median"), MIN_VARIANCE),
+            "within_routes": at_least(pooled(f"{name}_variance"), MIN_VARIANCE),
         }
         for name in MEASURES
     )
@@ -63,28 +73,23 @@ def _city_norms(routes: DataFrame) -> dict[str, CityNorm]:
 
 
 def _deviation(name: str, city: CityNorm) -> Column:
-    """The standard deviations between a trip's measure and what its `peers`, the route's other trips, predict."""
-    value, peers = F.col(f"{name}_value"), F.col("peers")
-    route_mean, route_squares = F.zeroifnull(f"{name}_mean"), F.zeroifnull(f"{name}_squares")
-
-    # Take the trip's own part out of its route's sums.
-    own_gap = F.when(F.col("is_typical"), value - route_mean).otherwise(0.0)
-    peer_sum = peers * route_mean - own_gap
-    peer_squares = at_least(route_squares - own_gap * own_gap * (peers + 1) / at_least(peers, 1), 0.0)
+    """The standard deviations between a trip's measure and its route's norm, which weighs as much as it has `peers`."""
+    peers, median, variance = F.col("peers"), F.zeroifnull(f"{name}_median"), F.zeroifnull(f"{name}_variance")
 
-    # Blend the peers with the city, which weighs more where routes differ little from each other.
+    # Blend the route with the city, which weighs more where routes differ little from each other.
     city_weight = city.within_routes / city.between_routes
-    expected = (peer_sum + city_weight * city.mean) / (peers + city_weight)
+    expected = (peers * median + city_weight * city.mean) / (peers + city_weight)
     error_of_expected = city.within_routes / (peers + city_weight)
-    spread = (peer_squares + PRIOR_TRIPS * city.within_routes) / (at_least(peers - 1, 0) + PRIOR_TRIPS)
-    return (value - expected) / F.sqrt(at_least(spread, MIN_VARIANCE) + error_of_expected)
+    spread = (peers * variance + PRIOR_TRIPS * city.within_routes) / (peers + PRIOR_TRIPS)
+    return (F.col(f"{name}_value") - expected) / F.sqrt(at_least(spread, MIN_VARIANCE) + error_of_expected)
 
 
 def score_trips(trips: DataFrame, config: AuditConfig = DEFAULTS, suspect_above: float = 4.0) -> DataFrame:
     """Add to every trip its deviation from its route's norm in time, distance, fare and extras.
 
-    Norms come from the trips that break no rule, and a trip is left out of its own norm. A route
-    with few trips leans on the city's norm and gets a wider margin; one with none uses it alone.
+    Norms are the quartiles of the trips that break no rule, so fraud on up to a quarter of a route's trips
+    cannot hide by widening them. A route with few other trips leans on the city's norm and gets a wider
+    margin; one with none uses it alone.
 
     `score` is the largest deviation, in standard deviations, and `reason` names its measure.
     `is_suspect` marks the high scores that the ghost rules do not already catch.

@@ -1,98 +1,167 @@
 """A month of daily pickups per location, forecast from the trips before it.
 
-`history` has the `trips` of each pickup location and date, and that date's `age` in days at the
-time of the last known trip.
+One pass reduces the trips to a row per location and date. `days` are the dates whose files were all published, each
+with its `age` before the last of them, and `series` has every location's `trips` on each recent one.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollgauge.config import FLEETS
 from tollgauge.functions import rules
-from tollgauge.functions.arithmetic import at_least, avg_if, sum_if, sum_within
+from tollgauge.functions.arithmetic import at_least, sum_if, sum_within
 from tollgauge.functions.clock import date_of, each_date, month_bounds
-from tollgauge.operators.demand import YEAR_OF_WEEKS, spikes_levelled
-from tollgauge.operators.relational import fixed_rows, overall
+from tollgauge.operators.demand import YEAR_OF_WEEKS, distinct_trips_if, without_resends
+from tollgauge.operators.relational import overall
 from tollgauge.workspace import materialize
 
-LEVEL_DAYS = 56
-HALF_LIFE_WEEKS = 40
+RECENT_DAYS = 112
+HALF_LIFE_WEEKS = 4
+TRIAL_DAYS = 14
 
 # Numbers of imagined ordinary trips, which pull thin evidence toward "no special effect".
 SEASON_PRIOR_TRIPS = 2000
-WEEKDAY_PRIOR_TRIPS = 2000
+WEEKDAY_PRIOR_TRIPS = 100
 
-# The long past may move a location's recent count by at most this many standard deviations.
-MAX_CORRECTION = 2.0
+# The log-odds against a location's demand changing for good on any one day.
+CHANGE_PENALTY = 9.0
 
 
-def _city_trips_per_week(history: DataFrame, first: date, last: date) -> DataFrame:
-    """One value: the recent level, times the step from those weeks into the month a year earlier."""
-    age = F.col("age")
-    is_recent, was_recent = age < LEVEL_DAYS, (age - YEAR_OF_WEEKS).between(0, LEVEL_DAYS - 1)
-    was_in_month = F.date_add("date", YEAR_OF_WEEKS).between(first, last)
-    recent_weeks = at_least((F.max(F.when(is_recent, age)) + 1) / 7, 1.0)
-    days = history.groupBy("date", "age").agg(F.sum("trips").alias("trips"))
-    sums = days.agg(
-        (sum_if(is_recent, "trips") / recent_weeks).alias("level"),
-        sum_if(was_in_month, "trips").alias("actual_then"),
-        (avg_if(was_recent, "trips") * F.count_if(was_in_month)).alias("expected_then"),
-    )
-    level, actual_then, expected_then = map(F.col, sums.columns)
-    season = (actual_then + SEASON_PRIOR_TRIPS) / (expected_then + SEASON_PRIOR_TRIPS)
-    # Demand does not halve or double with the season. Such a step means that a file is missing.
-    is_credible = actual_then.between(expected_then / 2, expected_then * 2)
-    return sums.select(level * F.when(is_credible, season).otherwise(1.0))
-
-
-def _weekly_shares(history: DataFrame) -> DataFrame:
-    """For each location and each of the seven weekdays, its `share` of the city's week."""
-    faded = F.col("trips") * F.pow(0.5, F.floor(F.col("age") / 7) / HALF_LIFE_WEEKS)
-    cells = history.groupBy("pickup_loc").agg(
-        fixed_rows({"weekday": day, "past_on_weekday": sum_if(F.weekday("date") == day, faded)} for day in range(7)),
-        F.sum(faded).alias("past"),
-        sum_if(F.col("age") < LEVEL_DAYS, "trips").alias("recent"),
+def _fading(age: Column) -> Column:
+    return F.pow(0.5, F.floor(age / 7) / HALF_LIFE_WEEKS)
+
+
+def _published_days(history: DataFrame, first: date) -> DataFrame:
+    """The city's `trips` on each day of the months that have a file from as many fleets as the latest month has."""
+    totals = history.groupBy("date").agg(F.sum("trips").alias("trips"), F.bit_or("filed_by").alias("filed_by"))
+    dates = each_date(first - timedelta(2 * YEAR_OF_WEEKS), first - timedelta(1))
+    calendar = history.sparkSession.range(1, numPartitions=1).select(dates.alias("date"))
+    fleets = F.bit_count(F.bit_or("filed_by").over(Window.partitionBy(F.trunc("date", "month"))))
+    filed = calendar.join(totals, "date", "left").withColumn("fleets", fleets).where("fleets > 0")
+
+    whole = Window.partitionBy()
+    days = filed.select(
+        "date",
+        F.zeroifnull("trips").alias("trips"),
+        F.datediff(F.max("date").over(whole), "date").alias("age"),
+        (F.col("fleets") >= F.max_by("fleets", "date").over(whole)).alias("is_complete"),
     )
-    past_on_weekday, past, recent = F.col("past_on_weekday"), F.col("past"), F.col("recent")
+    return days.where(F.col("is_complete") & (F.col("date") >= overall(totals, "min(date)")))
+
 
-    def citywide(value: Column | str) -> Column:
-        return sum_within(value, "weekday")
+def _season(days: DataFrame, first: date, last: date) -> DataFrame:
+    """One value: the step that the city's demand took a year earlier, from the recent weeks into the month."""
+    age_then = F.col("age") - YEAR_OF_WEEKS
+    weight = F.when(age_then.between(0, RECENT_DAYS - 1), _fading(age_then))
+    was_in_month = F.date_add("date", YEAR_OF_WEEKS).between(first, last)
+    expected = F.sum(weight * F.col("trips")) / F.sum(weight) * F.count_if(was_in_month)
+    step = (sum_if(was_in_month, "trips") + SEASON_PRIOR_TRIPS) / (expected + SEASON_PRIOR_TRIPS)
+    return days.agg(F.coalesce(step, F.lit(1.0)))
+
+
+def _recent_series(history: DataFrame, days: DataFrame) -> DataFrame:
+    """Each location's recent days, with the `weekday` and the city's `usual` volume on that weekday."""
+    usual = F.median("trips").over(Window.partitionBy("weekday")) + 1
+    recent = days.where(F.col("age") < RECENT_DAYS).withColumn("weekday", F.weekday("date"))
+    ages = F.explode(F.sequence(F.lit(0), F.lit(RECENT_DAYS - 1)))
+    grid = history.select("pickup_loc").distinct().withColumn("age", ages)
+    dated = grid.join(recent.select("age", "date", "weekday", usual.alias("usual")), "age")
+    return dated.join(history.drop("filed_by"), ["pickup_loc", "date"], "left").fillna(0, ["trips"])
 
-    from_past, margin = past / citywide(past) * citywide(recent), MAX_CORRECTION * F.sqrt(recent + 1)
-    city_pattern = citywide(past_on_weekday) / citywide(past)
-    estimates = cells.withColumns(
+
+def _weighted(series: DataFrame) -> DataFrame:
+    """Add each day's `weight`: its fading, times the probability that the location's demand has not changed since.
+
+    Each day is tried as the first of a new level, by the gain in Poisson likelihood. That gain is discounted as
+    far as the location's counts jump from day to day anyway.
+    """
+    trips, usual, location = F.col("trips"), F.col("usual"), Window.partitionBy("pickup_loc")
+    newest_first = location.orderBy("age")
+    running = series.withColumns(
         {
-            "level": F.greatest(recent - margin, F.least(recent + margin, from_past)),
-            "pattern": (past_on_weekday + WEEKDAY_PRIOR_TRIPS * city_pattern) / (past + WEEKDAY_PRIOR_TRIPS),
+            "trips_since": F.sum(trips).over(newest_first),
+            "usual_since": F.sum(usual).over(newest_first),
+            "next_day": F.lag(trips).over(newest_first),
         }
     )
-    share = F.col("level") / citywide("level") * F.col("pattern")
-    return estimates.select("pickup_loc", "weekday", share.alias("share"))
+    trips_since, usual_since, next_day = F.col("trips_since"), F.col("usual_since"), F.col("next_day")
+
+    def total(value: Column) -> Column:
+        return F.sum(value).over(location)
+
+    def fit(count: Column, exposure: Column) -> Column:
+        return F.zeroifnull(count * F.log(F.try_divide(count, exposure)))
+
+    before = fit(total(trips) - trips_since, total(usual) - usual_since)
+    gain = fit(trips_since, usual_since) + before - fit(total(trips), total(usual))
+    dispersion = at_least(F.try_divide(total((trips - next_day) ** 2), total(trips + next_day)), 1.0)
+    is_oldest = F.col("age") == F.max("age").over(location)
+    tried = running.withColumn("log_odds", F.when(is_oldest, 0.0).otherwise(gain / dispersion - CHANGE_PENALTY))
+    scaled = tried.withColumn("odds", F.exp(F.col("log_odds") - F.max("log_odds").over(location)))
+    unchanged = F.sum("odds").over(location.orderBy(F.desc("age"))) / total(F.col("odds"))
+    return scaled.select(*series.columns, (unchanged * _fading(F.col("age"))).alias("weight"))
+
+
+def _weekday_forecasts(series: DataFrame) -> DataFrame:
+    """Per location and weekday, a blend of its smoothed rate and its last count, by how well each did of late."""
+    trips, usual, weight = F.col("trips"), F.col("usual"), F.col("weight")
+    cell = ("pickup_loc", "weekday")
+    level = sum_within(weight * trips, "pickup_loc") / sum_within(weight * usual, "pickup_loc")
+    seen, expected = sum_within(weight * trips, *cell), level * sum_within(weight * usual, *cell)
+    rivals = {
+        "smoothed": level * usual * (seen + WEEKDAY_PRIOR_TRIPS) / (expected + WEEKDAY_PRIOR_TRIPS),
+        "week_before": F.lead(trips).over(Window.partitionBy(*cell).orderBy("age")),
+    }
+    on_trial = F.col("age") < TRIAL_DAYS
+    misses = (sum_if(on_trial, weight * (trips - F.col(name)) ** 2).alias(f"{name}_miss") for name in rivals)
+    rated = _weighted(series).withColumns(rivals).groupBy(*cell)
+    cells = rated.agg(F.max("smoothed").alias("smoothed"), F.min_by(trips, "age").alias("last"), *misses)
+
+    smoothed_loss, repeated_loss = (sum_within(f"{name}_miss", "pickup_loc") ** 2 for name in rivals)
+    trust_in_last = F.zeroifnull(F.try_divide(smoothed_loss, smoothed_loss + repeated_loss))
+    blend = trust_in_last * F.col("last") + (1 - trust_in_last) * F.col("smoothed")
+    return cells.select(*cell, blend.alias("daily_trips"))
 
 
 def forecast_month(trips: DataFrame, year: int, month: int) -> DataFrame:
     """Forecast and actual pickups for each day of a month and each location that had trips before it.
 
-    The history is what was both published and picked up before the month. A forecast is the city's
-    expected weekly volume times the location's share of it on that weekday. The volume follows the
-    last eight weeks. So do the shares, but where those weeks are too thin to tell, a much longer
-    past refines them.
+    The history is what was both published and picked up before the month. A location's level follows its last
+    sixteen weeks, or only the days since its demand changed, so a new stand is forecast at its new volume. Its
+    weekdays lean on the city's. Where last week's counts have been the better guide, as for a venue with a weekly
+    event, they take over. Last year's step into the month adds the season. A month whose file is missing is left
+    out of all this, and is not taken for a slump.
     """
     first, last = month_bounds(year, month)
+    is_known = rules.filed_up_to(year, month - 1)
+    fleet_bit = F.pow(2, F.array_position(F.lit(list(FLEETS)), F.col("fleet"))).cast("int")
     counts = materialize(
         trips.dropna(subset=["pickup_time", "pickup_loc"])
         .groupBy("pickup_loc", date_of("pickup_time").alias("date"))
-        .agg(F.count("*").alias("actual_trips"), F.count_if(rules.filed_up_to(year, month - 1)).alias("trips"))
+        .agg(
+            F.count("*").alias("actual_trips"),
+            F.count_if(is_known).alias("known_rows"),
+            distinct_trips_if(is_known).alias("known_trips"),
+            F.bit_or(F.when(rules.in_own_month(), fleet_bit)).alias("filed_by"),
+        )
     )
-    known = counts.where((F.col("trips") > 0) & (F.col("date") < first))
-    age = F.datediff(overall(known, "max(date)"), "date")
-    history = known.withColumns({"trips": spikes_levelled("trips", "pickup_loc"), "age": age})
-    days = _weekly_shares(history).withColumn("date", each_date(first, last)).where("weekday(date) = weekday")
-    forecast = days.withColumn("forecast_trips", _city_trips_per_week(history, first, last).scalar() * F.col("share"))
-    actual = counts.where(F.col("date").between(first, last))
-    return forecast.join(actual, ["pickup_loc", "date"], "left").selectExpr(
-        "pickup_loc", "date", "zeroifnull(actual_trips) AS actual_trips", "forecast_trips"
+    demand = without_resends("known_rows", "known_trips", "pickup_loc", F.weekday("date"))
+    known = counts.where((F.col("known_rows") > 0) & (F.col("date") < first))
+    history = materialize(known.select("pickup_loc", "date", "filed_by", demand.alias("trips")))
+    days = materialize(_published_days(history, first))
+
+    forecast = F.round(F.zeroifnull("daily_trips") * _season(days, first, last).scalar(), 6)
+    return (
+        history.select("pickup_loc")
+        .distinct()
+        .withColumn("date", each_date(first, last))
+        .withColumn("weekday", F.weekday("date"))
+        .join(_weekday_forecasts(_recent_series(history, days)), ["pickup_loc", "weekday"], "left")
+        .join(counts.where(F.col("date").between(first, last)), ["pickup_loc", "date"], "left")
+        .fillna(0, ["actual_trips"])
+        .select("pickup_loc", "date", "actual_trips", forecast.alias("forecast_trips"))
     )

@@ -24,10 +24,6 @@ HASHED_FEATURES = 2**14
 # The ridge penalty, as the precision of a normal prior on each coefficient.
 PRIOR_PRECISION = 4.0
 
-# One combination of features, which may be a single trip resent, weighs in the fit like at most this share
-# of all trips. Its rate of leakage is still that of all its trips.
-MAX_CELL_SHARE = 0.02
-
 RISK_BINS = 10_000
 
 
@@ -41,16 +37,20 @@ def _with_features(entering: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_outcomes(cells: DataFrame, all_trips: int) -> DataFrame:
+def _weighted_outcomes(cells: DataFrame, max_weight: float) -> DataFrame:
     """Two rows per combination of features: the `weight` of its leaked trips, with `label` 1, and of the others."""
     trips, leaked = F.col("entering_trips"), F.col("leaked_trips")
-    per_trip = F.least(F.lit(1.0), max(MAX_CELL_SHARE * all_trips, 1.0) / trips)
+    per_trip = F.least(F.lit(1.0), max_weight / trips)
     outcomes = [{"label": 1, "weight": leaked * per_trip}, {"label": 0, "weight": (trips - leaked) * per_trip}]
     return cells.select(*FEATURES, fixed_rows(outcomes)).where("weight > 0")
 
 
-def fit_leakage_risk(entering: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to the trips, counted per combination of features and outcome."""
+def fit_leakage_risk(entering: DataFrame, max_cell_share: float = 0.02) -> PipelineModel:
+    """Fit a logistic regression to the trips, counted per combination of features and outcome.
+
+    One combination, which may be a single trip resent, weighs in the fit like at most `max_cell_share` of all
+    trips. Its rate of leakage is still that of all its trips. At a share of 1, every trip weighs the same.
+    """
     cells = materialize(_with_features(entering).groupBy(*FEATURES).agg(*leak_counts()))
     trips = cells.agg(F.sum("entering_trips")).first()[0] or 1
     # One featureless trip of each outcome keeps the fit finite when the data has only one, or none.
@@ -59,7 +59,8 @@ def fit_leakage_risk(entering: DataFrame) -> PipelineModel:
         FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=HASHED_FEATURES, outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=PRIOR_PRECISION / trips, standardization=False, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(union_by_name([_weighted_outcomes(cells, trips), prior]))
+    outcomes = _weighted_outcomes(cells, max(max_cell_share * trips, 1.0))
+    return Pipeline(stages=stages).fit(union_by_name([outcomes, prior]))
 
 
 def score_leakage_risk(model: PipelineModel, entering: DataFrame) -> DataFrame:

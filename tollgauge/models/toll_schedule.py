@@ -6,16 +6,20 @@ on tables that the calendar bounds.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
-from tollgauge.functions.arithmetic import avg_if, sum_if, sum_within
+from tollgauge.functions.arithmetic import avg_if, looked_up, sum_if, sum_within
 from tollgauge.functions.clock import date_of, hour_of
-from tollgauge.operators.demand import YEAR_OF_WEEKS, spikes_levelled
+from tollgauge.operators.demand import YEAR_OF_WEEKS, distinct_trips_if, without_resends
 from tollgauge.operators.ghosts import without_ghosts
-from tollgauge.operators.populations import compared_trips, mark_zone
+from tollgauge.operators.populations import mark_zone, studied_trips
+from tollgauge.operators.relational import overall
+from tollgauge.operators.revenue import FLEET_TOLLS
 from tollgauge.sources.locations import LocationSet
 from tollgauge.workspace import materialize
 
@@ -36,21 +40,31 @@ PRIOR_ELASTICITY_VARIANCE = 0.3**2
 RAIN_PRIOR_TRIPS = 2000
 
 
-def _hourly_demand(trips: DataFrame, zone: LocationSet, config: AuditConfig) -> DataFrame:
-    """Real, paid trips per date and hour. Rows outside their file's month would fake near-empty days."""
-    real = without_ghosts(compared_trips(trips, config).where("fare > 0").where(rules.in_own_month()), config)
-    tolled = rules.touches_zone()
+def _hourly_demand(trips: DataFrame, zone: LocationSet, config: AuditConfig, tolls: Mapping[str, float]) -> DataFrame:
+    """Real, paid trips per date and hour, late ones included, with the dollars of those that touch the zone.
+
+    A month without a file holds only wrong clocks. Its days would pass for near-empty ones, and are left out.
+    """
+    real = without_ghosts(studied_trips(trips, config).where("fare > 0"), config)
+    groups = {"trips": rules.touches_zone(), "control_trips": ~rules.touches_zone()}
+    dollars = {"fares": "fare", "surcharges": "congestion_surcharge", "tolls": looked_up("fleet", tolls)}
     hourly = (
         mark_zone(real, zone)
         .groupBy(date_of("pickup_time").alias("date"), hour_of("pickup_time").alias("hour"))
         .agg(
-            F.count_if(tolled).alias("trips"),
-            F.count_if(~tolled).alias("control_trips"),
-            avg_if(tolled, "fare").alias("mean_fare"),
+            *(F.count_if(member).alias(name) for name, member in groups.items()),
+            *(distinct_trips_if(member).alias(f"distinct_{name}") for name, member in groups.items()),
+            *(avg_if(rules.touches_zone(), amount).alias(name) for name, amount in dollars.items()),
+            F.bool_or(rules.in_own_month()).alias("has_file"),
         )
     )
-    levelled = hourly.withColumns({count: spikes_levelled(count, "hour") for count in ("trips", "control_trips")})
-    return levelled.withColumn("fares", F.col("trips") * F.col("mean_fare")).drop("mean_fare")
+    month_has_file = F.bool_or("has_file").over(Window.partitionBy(F.trunc("date", "month")))
+    return (
+        hourly.withColumn("has_file", month_has_file)
+        .where("has_file")
+        .withColumns({name: without_resends(name, f"distinct_{name}", "hour") for name in groups})
+        .select("date", "hour", *groups, *((F.col("trips") * F.col(name)).alias(name) for name in dollars))
+    )
 
 
 def _matched_totals(hourly: DataFrame, config: AuditConfig) -> DataFrame:
@@ -63,6 +77,9 @@ def _matched_totals(hourly: DataFrame, config: AuditConfig) -> DataFrame:
         "control_now": sum_if(is_now, "control_trips"),
         "control_then": sum_if(~is_now, "control_trips"),
         "fares_now": sum_if(is_now, "fares"),
+        "tolls_now": sum_if(is_now, "tolls"),
+        "surcharges_now": sum_if(is_now, "surcharges"),
+        "surcharges_then": sum_if(~is_now, "surcharges"),
     }
     pairs = hourly.groupBy(F.when(is_now, day).otherwise(F.date_add(day, YEAR_OF_WEEKS))).agg(
         (F.bool_or(is_now) & F.bool_or(~is_now)).alias("is_matched"),
@@ -71,20 +88,27 @@ def _matched_totals(hourly: DataFrame, config: AuditConfig) -> DataFrame:
     return pairs.where("is_matched").agg(*(F.nullifzero(F.sum(name)).alias(name) for name in sums))
 
 
-def _price_elasticity(hourly: DataFrame, config: AuditConfig) -> DataFrame:
-    """One value: the growth that zone trips lost against other trips, per log unit of added price.
+def _price_response(hourly: DataFrame, config: AuditConfig) -> DataFrame:
+    """One struct. `price_elasticity` is the growth that zone trips lost against others, per log of added price.
 
-    The estimate is weighed against the prior by its Poisson variance, and is never above 0.
+    The added price is the `assumed_step`: the whole toll. The `observed_step` is the change in the mean recorded
+    surcharge. The estimate is weighed against the prior by its Poisson variance, and may have either sign.
     """
     totals = _matched_totals(hourly, config)
-    zone_now, zone_then, control_now, control_then, fares_now = map(F.col, totals.columns)
-    price_step = F.log1p(config.toll_dollars * zone_now / fares_now)
+    zone_now, zone_then, control_now, control_then, fares, tolls, paid_now, paid_then = map(F.col, totals.columns)
+    price_step = F.log1p(tolls / fares)
     demand_step = F.log(zone_now / zone_then) - F.log(control_now / control_then)
     variance = 1 / zone_now + 1 / zone_then + 1 / control_now + 1 / control_then
 
     prior_weight = variance / PRIOR_ELASTICITY_VARIANCE
     estimate = (price_step * demand_step + prior_weight * PRIOR_ELASTICITY) / (price_step**2 + prior_weight)
-    return totals.select(F.least(F.coalesce(estimate, F.lit(PRIOR_ELASTICITY)), F.lit(0.0)))
+    return totals.select(
+        F.struct(
+            F.coalesce(estimate, F.lit(PRIOR_ELASTICITY)).alias("price_elasticity"),
+            (tolls / zone_now).alias("assumed_step"),
+            (F.zeroifnull(paid_now) / zone_now - F.zeroifnull(paid_then) / zone_then).alias("observed_step"),
+        )
+    )
 
 
 def _rain_cells(hourly: DataFrame, weather: DataFrame) -> DataFrame:
@@ -131,27 +155,33 @@ def recommend_tolls(
     config: AuditConfig = DEFAULTS,
     step: float = 0.25,
     ceiling: float = 10.0,
+    tolls: Mapping[str, float] = FLEET_TOLLS,
 ) -> DataFrame:
     """A toll for each hour and level of rain, in multiples of `step` dollars up to `ceiling`.
 
     A trip delays others in proportion to the traffic that it joins, so the toll is set in proportion
-    to the traffic that remains once demand has answered to that toll. The scale is today's toll at
-    the traffic that today's average trip meets. `expected_trips` and `trips_at_toll` are zone trips
-    per hour under today's toll and under the recommended one.
+    to the traffic that remains once demand has answered to that toll. The scale is today's toll, the mean
+    of the fleets' `tolls`, at the traffic that today's average trip meets. `expected_trips` and `trips_at_toll`
+    are zone trips per hour under today's toll and under the recommended one.
+
+    `at_ceiling` marks the tolls that the ceiling holds down. `price_elasticity` rests on the `assumed_step` in price
+    at the toll's start. If the `observed_step` is far from that, the elasticity is an assumption and not a finding.
     """
-    hourly = materialize(_hourly_demand(trips, zone, config))
-    cells = _rain_cells(hourly.where(F.col("date") >= config.toll_start), weather)
+    hourly = materialize(_hourly_demand(trips, zone, config, tolls))
+    since_toll = hourly.where(F.col("date") >= config.toll_start)
+    mean_toll = overall(since_toll, "try_divide(sum(tolls), sum(trips))")
     expected, fare, toll = F.col("expected_trips"), F.col("mean_fare"), F.col("recommended_toll")
     cell_trips = F.col("days") * expected
-    demand = _demand_by_rain(cells).withColumns(
+    demand = _demand_by_rain(_rain_cells(since_toll, weather)).withColumns(
         {
-            "price_elasticity": _price_elasticity(hourly, config).scalar(),
+            "price": _price_response(hourly, config).scalar(),
+            "todays_toll": F.coalesce(mean_toll, F.lit(config.toll_dollars)),
             "usual_load": F.try_divide(sum_within(cell_trips * expected), sum_within(cell_trips)),
         }
     )
 
-    response = F.pow((fare + toll) / (fare + config.toll_dollars), "price_elasticity")
-    warranted_toll = config.toll_dollars * F.coalesce(F.try_divide("trips_at_toll", "usual_load"), F.lit(1.0))
+    response = F.pow((fare + toll) / (fare + F.col("todays_toll")), "price.price_elasticity")
+    warranted_toll = F.col("todays_toll") * F.coalesce(F.try_divide("trips_at_toll", "usual_load"), F.lit(1.0))
     closest_first = Window.partitionBy("hour", "rain_level").orderBy(F.abs(toll - warranted_toll), toll)
     candidates = [float(steps * step) for steps in range(int(ceiling / step) + 1)]
     best = (
@@ -159,6 +189,8 @@ def recommend_tolls(
         .withColumn("trips_at_toll", expected * F.coalesce(response, F.lit(1.0)))
         .withColumn("place", F.row_number().over(closest_first))
         .where("place = 1")
+        .withColumn("revenue_at_toll", toll * F.col("trips_at_toll"))
+        .withColumn("at_ceiling", (toll == candidates[-1]) & (warranted_toll > toll))
     )
-    shown = ("hour", "rain_level", "days", "rain_factor", "price_elasticity", expected, toll, "trips_at_toll")
-    return best.select(*shown).withColumn("revenue_at_toll", toll * F.col("trips_at_toll"))
+    outcome = ("trips_at_toll", "revenue_at_toll", "at_ceiling")
+    return best.select("hour", "rain_level", "days", "rain_factor", "price.*", expected, toll, *outcome)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -13,16 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.clock import hour_of, weekday_of
-from tollgauge.operators.relational import join_summary
+from tollgauge.operators.relational import fixed_rows, join_summary
 from tollgauge.sources.schemas import FILE_PERIOD
 from tollgauge.workspace import materialize
 
 CATEGORIES = ["origin", "destination", "weekday", "daytime"]
 MEASURES = ["log_miles", "log_miles_squared"]
+NUMBERS = [*MEASURES, "log_minutes"]
 
 # The ridge penalty, as the number of trips that a category needs to earn half of its own effect.
 PRIOR_TRIPS = 10.0
 
+# The measures are fitted at this multiple, which all but frees their slopes from the penalty.
+MEASURE_SCALE = 100.0
+SPREAD_WEIGHT = 1e-6
+
 
 class TravelTimeModel(NamedTuple):
     """Log minutes are the intercept, plus a slope times each measure, plus an effect of each category."""
@@ -51,13 +58,35 @@ def _with_features(plausible: DataFrame) -> DataFrame:
     )
 
 
+def _spread_within_cells(cells: DataFrame, scatter: np.ndarray) -> DataFrame:
+    """A few rows of almost no weight that add `scatter` to the regression's sums of products, and move no mean.
+
+    They lie in opposite pairs around one cell, along the principal axes of the scatter.
+    """
+    variances, axes = np.linalg.eigh(scatter)
+    steps = (axes * np.sqrt(variances.clip(0) / (2 * SPREAD_WEIGHT))).T
+    around = fixed_rows(
+        {"trips": SPREAD_WEIGHT, **{name: F.col(name) + offset for name, offset in zip(NUMBERS, step)}}
+        for step in np.concatenate([steps, -steps]).tolist()
+    )
+    return cells.orderBy(*CATEGORIES).limit(1).select(*CATEGORIES, around)
+
+
 def fit_travel_time(plausible: DataFrame) -> TravelTimeModel:
-    """Fit log minutes by ridge regression on the mean trip of each route and time."""
-    means = (F.expr(f"avg({name}) AS {name}") for name in (*MEASURES, "log_minutes"))
-    cells = materialize(_with_features(plausible).groupBy(*CATEGORIES).agg(F.expr("count(*) AS trips"), *means))
-    trips = cells.selectExpr("sum(trips)").first()[0]
+    """Fit log minutes by ridge regression on all trips.
+
+    The trips are summed per route and time. The cells' means, together with the pooled scatter around those
+    means, give the same normal equations as the trips themselves would.
+    """
+    covariances = {f"{one}_by_{other}": F.covar_pop(one, other) for one, other in product(NUMBERS, repeat=2)}
+    moments = {"trips": F.count("*").cast("double"), **{name: F.avg(name) for name in NUMBERS}, **covariances}
+    described = _with_features(plausible).groupBy(*CATEGORIES)
+    cells = materialize(described.agg(*(moment.alias(name) for name, moment in moments.items())))
+    trips, *scatter = cells.selectExpr("sum(trips)", *(f"sum(trips * {name})" for name in covariances)).first()
     if not trips:
         return CITY_PACE
+    rows = cells.drop(*covariances).unionByName(_spread_within_cells(cells, np.reshape(scatter, (len(NUMBERS), -1))))
+    scaled = rows.withColumns({name: F.col(name) * MEASURE_SCALE for name in MEASURES})
     indexes, dummies = ([f"{name}_{suffix}" for name in CATEGORIES] for suffix in ("index", "dummies"))
     stages = [
         StringIndexer(inputCols=CATEGORIES, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
@@ -67,9 +96,9 @@ def fit_travel_time(plausible: DataFrame) -> TravelTimeModel:
             labelCol="log_minutes", weightCol="trips", regParam=PRIOR_TRIPS / trips, standardization=False
         ),
     ]
-    indexer, *_, regression = Pipeline(stages=stages).fit(cells).stages
+    indexer, *_, regression = Pipeline(stages=stages).fit(scaled).stages
     coefficients = iter(regression.coefficients.toArray().tolist())
-    slopes = dict(zip(MEASURES, coefficients))
+    slopes = {name: slope * MEASURE_SCALE for name, slope in zip(MEASURES, coefficients)}
     effects = {name: dict(zip(map(int, labels), coefficients)) for name, labels in zip(CATEGORIES, indexer.labelsArray)}
     return TravelTimeModel(regression.intercept, slopes, effects)
 

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
-from tollgauge.functions.arithmetic import at_least, pct_change
+from tollgauge.functions.arithmetic import pct_change
 from tollgauge.functions.clock import date_of, each_date
+from tollgauge.sources.schemas import TRIP
 from tollgauge.workspace import materialize
 
 # Fifty-two weeks, so that a date is compared with the same weekday.
 YEAR_OF_WEEKS = 364
 
-# A peak that was reached on no more than this many days is an accident, and says nothing about demand.
-SPIKE_DAYS = 3
+# A sketch of 2^14 buckets counts a few hundred trips exactly, and any number within about 0.8%.
+SKETCH_BITS = 14
 
 
 def daily_trips(trips: DataFrame, *keys: str) -> DataFrame:
@@ -24,14 +25,20 @@ def daily_trips(trips: DataFrame, *keys: str) -> DataFrame:
     return trips.groupBy(*keys, date_of("pickup_time").alias("date")).agg(F.expr("count(*) AS trips"))
 
 
-def spikes_levelled(count: str, series: str) -> Column:
-    """A daily `count` as a model should learn from it: at most twice that of a busy day of its `series`.
+def distinct_trips_if(condition: Column) -> Column:
+    """The number of different trips among the rows that meet `condition`, from a sketch, so that none is shuffled."""
+    sketch = F.hll_sketch_agg(F.when(condition, F.xxhash64(*TRIP)), SKETCH_BITS)
+    # Until a sketch is merged with another, if only itself, its estimate depends on the order of the rows.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
-    One trip that was resent a million times would otherwise pass for demand.
+
+def without_resends(rows: str, distinct: str, *series: Column | str) -> Column:
+    """A day's `rows`, had each of its `distinct` trips been sent as often as is usual on the days of its `series`.
+
+    Different trips count in full, however many they are. One trip that was resent a million times counts as one.
     """
-    all_days = Window.partitionBy(series).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busy_day = F.nth_value(count, SPIKE_DAYS + 1).over(all_days.orderBy(F.desc(count)))
-    return F.least(count, 2 * at_least(busy_day, 1))
+    usual_copies = F.percentile_approx(F.try_divide(rows, distinct), 0.5).over(Window.partitionBy(*series))
+    return F.zeroifnull(F.col(distinct) * usual_copies)
 
 
 def weekly_year_on_year(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:

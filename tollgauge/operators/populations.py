@@ -58,6 +58,12 @@ def compared_trips(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFram
     return trips.where(f"src_year IN {config.years}")
 
 
+def studied_trips(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """The trips that were picked up from the earlier compared year to the later one, however late they were filed."""
+    filed_since = trips.where(F.col("src_year") >= config.before_year)
+    return period_filter(filed_since, "pickup_time", date(config.before_year, 1, 1), date(config.after_year + 1, 1, 1))
+
+
 def tolled_trips(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The trips whose surcharge is toll revenue: since the toll began, with either end in the zone."""
     return zone_filter(period_filter(trips, "pickup_time", start=config.toll_start), zone, "touches")

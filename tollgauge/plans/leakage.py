@@ -40,7 +40,7 @@ def top_leakage(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAUL
 def leakage_alert(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The five worst locations with their borough and name, for enforcement staff."""
     data = open_data(spark, data_dir, config)
-    return leakage.leakage_alert(_by_location(data), data.table("zone_lookup"), config)
+    return leakage.leakage_alert(_by_location(data), data.locations(), config)
 
 
 def leakage_overview(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -76,15 +76,17 @@ def leakage_risk_model(
     output_dir: str | None = None,
     config: AuditConfig = DEFAULTS,
     last_training_month: int = 8,
+    max_cell_share: float = 0.02,
 ) -> DataFrame:
     """Learn from the earlier months which entering trips leak, and store a risk for each later one.
 
-    The scores come from the saved model, so they are what any later job that loads it would get.
+    The scores come from the saved model, so they are what any later job that loads it would get. Trips with
+    equal features weigh in the fit like at most `max_cell_share` of all trips; set it to 1 for no bound.
     """
     entering = _entering(open_data(spark, data_dir, config))
     folder = output_dir or new_folder(spark, "risk")
     model_path = f"{folder}/leakage_risk_model"
-    model = leakage_risk.fit_leakage_risk(entering.where(f"src_month <= {last_training_month}"))
+    model = leakage_risk.fit_leakage_risk(entering.where(f"src_month <= {last_training_month}"), max_cell_share)
     model.write().overwrite().save(model_path)
 
     later = entering.where(f"src_month > {last_training_month}")

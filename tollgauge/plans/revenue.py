@@ -8,6 +8,7 @@ from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.models.toll_schedule import recommend_tolls
 from tollgauge.operators import revenue
 from tollgauge.operators.populations import audited_trips, tolled_trips
+from tollgauge.session import size_shuffles
 from tollgauge.sources.inputs import AuditData, open_data
 
 
@@ -23,11 +24,12 @@ def surcharge_revenue(spark: SparkSession, data_dir: str, config: AuditConfig =
 def surcharge_revenue_rollup(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The toll revenue of the 2025 files, with subtotals by fleet, monthly file and pickup borough."""
     data = open_data(spark, data_dir, config)
-    return revenue.revenue_rollup(_tolled(data), data.table("zone_lookup"))
+    return revenue.revenue_rollup(_tolled(data), data.locations())
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Each fleet's reported toll revenue, split into resent copies, refunds, impossible trips and sound ones."""
+    size_shuffles(spark, data_dir)
     return revenue.revenue_reconciliation(_tolled(open_data(spark, data_dir, config)), config)
 
 
@@ -50,7 +52,9 @@ def zone_expansion_candidates(spark: SparkSession, data_dir: str, config: AuditC
     return revenue.expansion_candidates(trips, data.zone, data.table("zone_borders"), config)
 
 
-def weather_toll_schedule(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
-    """A recommended toll for each hour and level of rain, from demand's measured answer to rain and price."""
+def weather_toll_schedule(
+    spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS, step: float = 0.25, ceiling: float = 10.0
+) -> DataFrame:
+    """A recommended toll for each hour and level of rain, with the assumption about price that it rests on."""
     data = open_data(spark, data_dir, config)
-    return recommend_tolls(data.trips(), data.zone, data.weather(), config)
+    return recommend_tolls(data.trips(), data.zone, data.weather(), config, step, ceiling)

@@ -38,6 +38,13 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The modification time and the length of a file or folder, which tell whether it was replaced."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.getModificationTime(), status.getLen()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = _locate(spark, path)

@@ -2,25 +2,50 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULT_ZONE_IDS, DEFAULTS, FLEETS, AuditConfig
 from tollgauge.sources import files, monthly_files
 from tollgauge.sources.formats import scan_csv
-from tollgauge.sources.layouts import Layout, all_trips, canonical_trips, default_surcharge, union_by_name
+from tollgauge.sources.layouts import (
+    Layout,
+    LayoutError,
+    all_trips,
+    canonical_trips,
+    check_layout,
+    conform,
+    default_surcharge,
+    union_by_name,
+)
 from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.month_store import Edition, in_editions, in_months, latest_editions
-from tollgauge.sources.schemas import TABLES, WEATHER, ddl
+from tollgauge.sources.schemas import OPTIONAL_COLUMNS, TABLES, WEATHER, blank, ddl
+from tollgauge.sources.weather_payloads import latest_readings, weather_from_json
+
+log = logging.getLogger(__name__)
 
 LEGACY_TABLE = "yellow_legacy"
 REISSUES_TABLE = "yellow_reissues"
 
 
+@lru_cache(maxsize=64)
+def _stored_columns(spark: SparkSession, path: str, version: object) -> frozenset[str]:
+    """The lower-case column names of one `version` of a table; none for a folder that has no file yet."""
+    try:
+        return frozenset(name.lower() for name in spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return frozenset()
+
+
 class AuditData:
     """A folder with one `NAME.parquet` per table, each a single file or a folder of files.
 
@@ -41,9 +66,32 @@ class AuditData:
         return files.exists(self.spark, self.path(name))
 
     def table(self, name: str) -> DataFrame:
-        """A table under its declared schema, which spares Spark the job that infers one."""
+        """A table under its declared schema."""
+        self.check_columns(name)
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
 
+    def check_columns(self, name: str) -> None:
+        """Raise `LayoutError` if a table lacks a column that findings rest on, and warn if it lacks another.
+
+        Under a declared schema, an absent column would read as null, and come out as a finding of zero.
+        """
+        if not self.has(name):
+            raise FileNotFoundError(f"There is no table {self.path(name)}")
+        stored = _stored_columns(self.spark, self.path(name), files.version(self.spark, self.path(name)))
+        absent = TABLES[name].keys() - stored if stored else set()
+        if required := absent - OPTIONAL_COLUMNS:
+            raise LayoutError(f"{self.path(name)} lacks {', '.join(sorted(required))}")
+        if absent:
+            log.warning("%s lacks %s, which will read as null", self.path(name), ", ".join(sorted(absent)))
+
+    def locations(self) -> DataFrame:
+        """Each location's borough and name, from their table or else from the published `*zone_lookup.csv`."""
+        published = [] if self.has("zone_lookup") else files.glob(self.spark, f"{self.folder}/*zone_lookup.csv")
+        if not published:
+            return self.table("zone_lookup")
+        named = scan_csv(self.spark, published[0]).selectExpr("locationid", "borough", "zone AS zone_name")
+        return conform(named, TABLES["zone_lookup"], strict=True)
+
     def _declared_trips(self, fleet: str) -> DataFrame:
         return self.table(f"{fleet}_trips")
 
@@ -87,13 +135,34 @@ class AuditData:
             return LocationSet(self.config.zone_ids)
         if self.has("toll_zone"):
             return LocationSet.from_table(self.table("toll_zone"))
+        log.warning("Neither the configuration nor %s names the toll zone; using the default one", self.folder)
         return LocationSet(DEFAULT_ZONE_IDS)
 
+    def has_weather(self) -> bool:
+        """Whether there is any source for `weather`."""
+        return bool(self.config.weather_store) or self._has_cached_weather() or self.has("weather_payloads")
+
     def weather(self) -> DataFrame:
-        """Precipitation in millimetres per `date`, from its table or else from `weather*.csv`."""
+        """Precipitation in millimetres per `date`: from the configured store, else the cache, else saved answers."""
+        if store := self.config.weather_store:
+            return self.spark.read.schema(ddl(WEATHER)).parquet(f"{store}/weather_cache").select(*WEATHER)
+        if self._has_cached_weather():
+            return self.cached_weather()
+        if not self.has("weather_payloads"):
+            raise FileNotFoundError(f"There is no weather in {self.folder}")
+        readings = weather_from_json(self.table("weather_payloads")).dropna(subset=["precipitation"])
+        return latest_readings(readings).select(*WEATHER)
+
+    def cached_weather(self) -> DataFrame:
+        """The given weather cache, from its table or else from `weather*.csv`; empty if there is neither."""
         if self.has("weather_cache"):
             return self.table("weather_cache").toDF(*WEATHER)
-        return scan_csv(self.spark, f"{self.folder}/weather*.csv", WEATHER)
+        if self._has_cached_weather():
+            return scan_csv(self.spark, f"{self.folder}/weather*.csv", WEATHER)
+        return blank(self.spark, WEATHER)
+
+    def _has_cached_weather(self) -> bool:
+        return self.has("weather_cache") or bool(files.glob(self.spark, f"{self.folder}/weather*.csv"))
 
     def listing(self) -> DataFrame:
         """The relative `file_path` and the `size_bytes` of each downloaded file."""
@@ -135,6 +204,9 @@ class DownloadedData(AuditData):
         return monthly_files.scan_union_by_name(self.spark, self._layouts, fleet)
 
     def trips_as_recorded(self, fleets: Sequence[str] = FLEETS, legacy: bool = False) -> DataFrame:
+        for layout in self._layouts:
+            if layout.fleet in fleets:
+                check_layout(layout.renamed().rows, allow_text=True)
         return all_trips(Layout(fleet, self.raw_trips(fleet)) for fleet in fleets)
 
     def listing(self) -> DataFrame:

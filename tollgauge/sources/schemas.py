@@ -86,6 +86,12 @@ TABLES: dict[str, Schema] = {
     "zone_borders": {"locationid": "bigint", "neighbour_id": "bigint"},
 }
 
+# Published trip columns that a table may lack. No headline figure rests on them.
+OPTIONAL_COLUMNS = {
+    *OTHER_CHARGES,
+    *("passenger_count", "ratecodeid", "store_and_fwd_flag", "payment_type", "ehail_fee", "trip_type"),
+}
+
 WEATHER: Schema = {"date": "date", "precipitation": "double"}
 
 
