@@ -35,29 +35,28 @@ def test_a_sample_has_its_size_however_the_rows_are_split(spark, value):
 
 def test_copies_cannot_distort_a_small_stratum(spark):
     rows = spark.range(100_000).selectExpr("id < 200 AS resent", "greatest(id, 199) AS value")
-    sample = bernoulli_sample(rows, 0.3, seed=1, strata={"stratum": F.col("resent")})
+    sample = bernoulli_sample(rows, 0.3, seed=1)
     assert is_binomial(sample.where("resent").count(), 200)
 
 
-def test_only_the_cell_of_a_much_resent_row_is_shuffled(spark):
-    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id) AS value")
-    strata = {"tens": F.expr("value % 10"), "sevens": F.expr("value % 7")}
-    with mock.patch.object(sampling, "count_copies", wraps=sampling.count_copies) as counting:
-        sample = tuples(bernoulli_sample(rows, 0.3, seed=1, strata=strata))
-    assert counting.call_args.args[0].count() == 30_000
-    assert sample.count((None,)) == 9_000 and is_binomial(len(sample) - 9_000, 60_000)
-    assert_rows(bernoulli_sample(rows.repartition(5), 0.3, seed=1, strata=strata), sample)
+def test_a_much_resent_row_changes_the_fate_of_no_other_row_whatever_may_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 0)
+    resent = session.range(-30_000, 60_000).selectExpr("IF(id < 0, NULL, id) AS id")
+    plain = tuples(bernoulli_sample(spark.range(60_000), 0.3, seed=1))
+    assert_rows(bernoulli_sample(resent, 0.3, seed=1), plain + [(None,)] * 9_000)
 
 
 def test_a_feed_that_was_resent_whole_is_thinned_in_every_stratum(spark):
-    rows = spark.range(50_000).selectExpr("id div 10 AS value")
-    sample = bernoulli_sample(rows, 0.3, seed=1, strata={"own": F.col("value"), "shared": F.expr("value % 50")})
+    sample = bernoulli_sample(spark.range(50_000).selectExpr("id div 10 AS value"), 0.3, seed=1)
     assert all(is_binomial(kept, 1_000) for _, kept in tuples(sample.groupBy(F.expr("value % 50")).count()))
 
 
-def test_distinct_rows_are_sampled_without_a_shuffle(spark):
-    sample = bernoulli_sample(spark.range(10_000), 0.3, seed=1)
-    assert "Exchange" not in sample._jdf.queryExecution().executedPlan().toString()
+def test_the_rows_of_a_sample_are_read_and_shuffled_once(spark):
+    sample = bernoulli_sample(spark.range(400_000).selectExpr("least(id, 9000) AS value"), 0.3, seed=1)
+    sample.collect()
+    final_plan, _ = sample._jdf.queryExecution().executedPlan().toString().split("Initial Plan")
+    assert final_plan.count("Range (") == 1 and "ReusedExchange" in final_plan
 
 
 @pytest.mark.parametrize(("fraction", "kept"), [(0.0, 0), (1.0, 500)])

@@ -38,8 +38,7 @@ def impute_month(trips: DataFrame, config: AuditConfig = DEFAULTS, times: Sequen
     Every other column is carried along, so `trips` may be in a fleet's published layout if `times`
     names that layout's time columns.
     """
-    strata = {"donor": F.col("src_year"), "donor_day": F.xxhash64("src_year", date_of(times[0]))}
-    kept = bernoulli_sample(_donor_rows(trips, config), looked_up("src_year", dict(config.donors)), config.seed, strata)
+    kept = bernoulli_sample(_donor_rows(trips, config), looked_up("src_year", dict(config.donors)), config.seed)
     moved = shift_years(kept, config.after_year - F.col("src_year"), times)
     return moved.withColumn("donor_year", F.col("src_year")).withColumn("src_year", F.lit(config.after_year))
 

@@ -1,82 +1,42 @@
 """Repeatable random samples of rows that have no key.
 
 A row's luck is a hash of its values, so a sample depends neither on how the input is split nor on
-which tasks were run twice. Identical rows then share one fate, which is harmless for an occasional
-repeat and ruins the sample if a feed resent a trip a million times. Both samplers allow for that.
+which tasks were run twice. Identical rows would then share one fate, which ruins the sample if a feed
+resent a trip a million times. Both samplers therefore count copies first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.functions.statistics import uniform_draw
-from tollgauge.operators.relational import count_copies, fits_broadcast
+from tollgauge.operators.relational import count_copies
 from tollgauge.workspace import materialize
 
 COPIES_PER_PIECE = 100_000
 
-# Standard deviations by which a stratum's count may stray from its expectation.
-BALANCE_LIMIT = 4.5
-
 
 def repeat_rows(rows: DataFrame, times: str, piece_size: int = COPIES_PER_PIECE) -> DataFrame:
-    """Repeat each row as often as its column `times` says, spreading large counts over tasks."""
+    """Repeat each row as often as its column `times` says. Only rows with a large count move, to spread over tasks."""
     spark, count, piece = rows.sparkSession, F.col(times), F.lit(piece_size)
     values = [name for name in rows.columns if name != times]
-    pieces = rows.where(count > 0).withColumn("offset", F.explode(F.sequence(F.lit(0), count - 1, piece)))
+    pieces = rows.where(count > piece).withColumn("offset", F.explode(F.sequence(F.lit(0), count - 1, piece)))
     # Pieces are small until they are unfolded, so Spark would merge them into few tasks if it were left the choice.
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    copies = F.explode(F.sequence(F.lit(1), F.least(count - F.col("offset"), piece)))
-    return pieces.repartition(tasks, *values, "offset").withColumn("copy", copies).select(*values)
-
-
-def _strays(excess: Column, variance: Column) -> Column:
-    """Whether more, or fewer, rows were drawn than independent draws can account for."""
-    return F.abs(excess) > BALANCE_LIMIT * F.sqrt(variance) + 1
-
+    spread = pieces.repartition(tasks, *values, "offset").withColumn(times, F.least(count - F.col("offset"), piece))
+    sized = rows.where(count.between(1, piece)).unionByName(spread.drop("offset"))
+    return sized.withColumn("copy", F.explode(F.sequence(F.lit(1), count))).select(*values)
 
-def _is_balanced(cells: DataFrame, strata: Sequence[str]) -> bool:
-    """Whether the draws in these cells look independent, overall and for every value of each stratum."""
-    margins = cells.groupingSets([[], *([name] for name in strata)], *strata) if strata else cells.groupBy()
-    return margins.agg(_strays(F.sum("excess"), F.sum("variance")).alias("strays")).where("strays").isEmpty()
 
-
-def _thin_copies(rows: DataFrame, chance: Column, draw: Column) -> DataFrame:
-    """Keep n * `chance` of n identical rows, rounded up or down by their `draw`."""
-    return repeat_rows(count_copies(rows).withColumn("copies", F.floor(F.col("copies") * chance + draw)), "copies")
-
-
-def bernoulli_sample(
-    rows: DataFrame, fraction: float | Column, seed: int, strata: Mapping[str, Column] | None = None
-) -> DataFrame:
+def bernoulli_sample(rows: DataFrame, fraction: float | Column, seed: int) -> DataFrame:
     """Keep each row with probability `fraction`, which may be an expression over its columns.
 
-    A first pass checks whether repeated rows distort the size of the sample, overall or for any
-    value of the named `strata` expressions. If not, the sample is a plain filter. If so, copies are
-    counted and thinned, which takes a shuffle: of the cells at fault, a cell being one combination
-    of strata values, or of all rows if repeats are so common that no few cells are to blame.
+    Of n identical rows, n * `fraction` are kept, and their draw settles the part that is not whole. For a row without
+    copies that is a plain coin toss. What becomes of a row depends on no other rows than its own copies.
     """
-    strata = strata or {}
-    chance, draw = F.lit(fraction), uniform_draw(seed, *rows.columns)
-    is_drawn = chance + draw >= 1
-    cells = materialize(
-        rows.groupBy(*(value.alias(name) for name, value in strata.items())).agg(
-            F.sum(is_drawn.cast("int") - chance).alias("excess"), F.sum(chance * (1 - chance)).alias("variance")
-        )
-    )
-    if _is_balanced(cells, list(strata)):
-        return rows.where(is_drawn)
-
-    is_distorted = _strays(F.col("excess"), F.col("variance"))
-    distorted = cells.where(is_distorted).select(F.xxhash64(F.struct(*strata)).alias("distorted_cell"))
-    if not (fits_broadcast(distorted) and _is_balanced(cells.where(~is_distorted), list(strata))):
-        return _thin_copies(rows, chance, draw)
-    in_cell = F.xxhash64(F.struct(*strata.values())) == F.col("distorted_cell")
-    inside, outside = (rows.join(F.broadcast(distorted), in_cell, how) for how in ("left_semi", "left_anti"))
-    return outside.where(is_drawn).unionByName(_thin_copies(inside, chance, draw))
+    kept = F.floor(F.col("copies") * F.lit(fraction) + uniform_draw(seed, *rows.columns))
+    return repeat_rows(count_copies(rows).withColumn("copies", kept), "copies")
 
 
 def sample_per_group(rows: DataFrame, group: str, size: int, seed: int) -> DataFrame:
