@@ -67,15 +67,14 @@ def file_inventory(published: DataFrame) -> DataFrame:
     )
 
 
-def publication_lag(trips: DataFrame, max_months: int = 12) -> DataFrame:
-    """Per fleet, the trips by how many months after their own they were published, and the share known by then.
+def publication_lag(trips: DataFrame) -> DataFrame:
+    """Per fleet, all trips by how many months after their own they were published, and the share known by then.
 
-    A trip that is dated after its file, or more than `max_months` before it, has a wrong clock and is left out.
+    The lag is negative for a trip that is dated after its file. It is null for an undated one, which counts last.
     """
-    lags = trips.withColumn("months_late", rules.months_late()).where(F.col("months_late").between(0, max_months))
-    counts = lags.groupBy("fleet", "months_late").agg(F.expr("count(*) AS trips"))
+    counts = trips.groupBy("fleet", rules.months_late().alias("months_late")).agg(F.expr("count(*) AS trips"))
     fleet = Window.partitionBy("fleet")
-    known = F.sum("trips").over(fleet.orderBy("months_late"))
+    known = F.sum("trips").over(fleet.orderBy(F.asc_nulls_last("months_late")))
     return counts.withColumn("known_share", known / F.sum("trips").over(fleet))
 
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollgauge.functions.rules import any_of
 from tollgauge.sources.layouts import union_by_name
+from tollgauge.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 JOIN_SALTS = 16
@@ -16,6 +19,36 @@ BLOOM_BLOCK_WORDS = 8
 BLOOM_BLOCK_BYTES = 128
 
 
+class Grouping(NamedTuple):
+    """An aggregation that can share a pass with others: which rows are a `member`, and named `keys` and `totals`."""
+
+    member: Column
+    keys: Mapping[str, Column]
+    totals: Mapping[str, Column]
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The aggregation on its own."""
+        groups = rows.where(self.member).groupBy(*(key.alias(name) for name, key in self.keys.items()))
+        return groups.agg(*(total.alias(name) for name, total in self.totals.items()))
+
+
+def aggregate_together(rows: DataFrame, *groupings: Grouping) -> list[DataFrame]:
+    """The result of each grouping, all materialized from one pass over `rows` by grouping sets."""
+    keys, sets, totals = {}, [], []
+    for number, grouping in enumerate(groupings):
+        flagged = {"member": F.lit(True), **grouping.keys}
+        own_keys = {f"{name}_{number}": F.when(grouping.member, key) for name, key in flagged.items()}
+        keys |= own_keys
+        sets.append(list(own_keys))
+        totals += [total.alias(f"{name}_{number}") for name, total in grouping.totals.items()]
+    members = rows.where(any_of(grouping.member for grouping in groupings))
+    table = materialize(members.withColumns(keys).groupingSets(sets, *keys).agg(*totals))
+    return [
+        table.where(f"member_{number}").select(*(table[f"{name}_{number}"].alias(name) for name in (*named, *summed)))
+        for number, (_, named, summed) in enumerate(groupings)
+    ]
+
+
 def top_k(rows: DataFrame, k: int, by: str, tie_break: str) -> DataFrame:
     """The `k` rows with the highest non-null `by`, numbered by `position`. Ties go to the smaller key, null last."""
     top = rows.dropna(subset=[by]).orderBy(F.desc(by), F.asc_nulls_last(tie_break)).limit(k)
@@ -59,10 +92,18 @@ def overall(rows: DataFrame, aggregate: str) -> Column:
 
 
 def with_location_names(rows: DataFrame, locations: DataFrame, location: str) -> DataFrame:
-    """Add `borough` and `zone_name` from the location table; null for a location that it lacks."""
+    """Add `borough` and `zone_name` to totals per location; null for a location that the table lacks."""
     return rows.join(locations.selectExpr(f"locationid AS {location}", "borough", "zone_name"), location, "left")
 
 
+def with_pickup_name(trips: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add the pickup's `zone_name` to trips, of which one location may hold very many."""
+    names = locations.selectExpr("locationid AS pickup_loc", "zone_name")
+    # A row of two numbers is reckoned at 24 bytes, so a name counts as so many rows more.
+    rows = names.selectExpr("count(*) + zeroifnull(sum(octet_length(zone_name))) div 24").first()[0]
+    return join_summary(trips, names, ["pickup_loc"], "left", rows=rows)
+
+
 def fits_broadcast(summary: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, rows: int | None = None) -> bool:
     """Whether a table of numbers, dates and flags is small enough to send to every executor.
 

@@ -16,8 +16,15 @@ from tollgauge.functions import rules
 from tollgauge.functions.arithmetic import avg_if, pct_change, sum_if, sum_within
 from tollgauge.functions.clock import date_of, day_name, hour_of, month_of, weekday_of
 from tollgauge.functions.statistics import uniform_draw
-from tollgauge.operators.populations import compared_trips, mark_zone, period_filter, plausible_trips, zone_filter
-from tollgauge.operators.relational import fixed_rows, side_by_side
+from tollgauge.operators.populations import (
+    ZONE_FLAGS,
+    compared_trips,
+    mark_zone,
+    plausible_trips,
+    studied_trips,
+    trip_metrics,
+)
+from tollgauge.operators.relational import Grouping, fixed_rows, side_by_side
 from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.schemas import ROUTE
 from tollgauge.workspace import materialize
@@ -25,16 +32,26 @@ from tollgauge.workspace import materialize
 PEAK_HOURS = (8, 9, 17, 18)
 
 
+def is_measured(config: AuditConfig) -> Column:
+    """Whether a zone-marked trip with its metrics belongs to the `speed_population`."""
+    in_period = F.col("src_year").isin(*config.years) & month_of("pickup_time").isin(*config.compared_months)
+    return in_period & rules.ends_in_zone() & rules.is_plausible(config.plausible)
+
+
 def speed_population(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Plausible trips of the compared files that began in the compared months and ended in the zone."""
-    inbound = zone_filter(compared_trips(trips, config), zone, "ends_in")
-    return plausible_trips(period_filter(inbound, "pickup_time", months=config.compared_months), config)
+    return trip_metrics(mark_zone(trips, zone)).where(is_measured(config)).drop(*ZONE_FLAGS.values())
+
+
+def grid_cells(member: Column) -> Grouping:
+    """The aggregation behind `velocity_grid`, over the trips that are a `member`."""
+    keys = {"src_year": F.col("src_year"), "dow": weekday_of("pickup_time"), "hour": hour_of("pickup_time")}
+    return Grouping(member, keys, {"trips": F.count("*"), "avg_speed": F.avg("speed_mph")})
 
 
 def velocity_grid(measured: DataFrame) -> DataFrame:
     """Trips and mean speed per file year, pickup weekday (0 is Sunday) and pickup hour."""
-    cells = measured.groupBy("src_year", weekday_of("pickup_time").alias("dow"), hour_of("pickup_time").alias("hour"))
-    return cells.agg(F.expr("count(*) AS trips"), F.expr("avg(speed_mph) AS avg_speed"))
+    return grid_cells(F.lit(True)).of(measured)
 
 
 def velocity_pivot(grid: DataFrame) -> DataFrame:
@@ -74,8 +91,8 @@ def peak_hour_change(
 
 
 def _zone_and_control_trips(trips: DataFrame, zone: LocationSet, config: AuditConfig) -> DataFrame:
-    """Zone-marked plausible trips of the compared files that end in the zone, or else stay clear of it."""
-    measured = mark_zone(plausible_trips(compared_trips(trips, config), config), zone)
+    """Zone-marked plausible trips that end in the zone, or else stay clear of it."""
+    measured = mark_zone(plausible_trips(trips, config), zone)
     return measured.where(rules.ends_in_zone() | rules.avoids_zone())
 
 
@@ -87,7 +104,7 @@ def monthly_trend(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEF
         for group, member in groups.items()
         for year in config.years
     )
-    compared = _zone_and_control_trips(trips, zone, config)
+    compared = _zone_and_control_trips(compared_trips(trips, config), zone, config)
     before, after = config.years
     net_gain = F.expr(f"(zone_{after} - zone_{before}) - (control_{after} - control_{before})")
     return compared.groupBy(month_of("pickup_time").alias("month")).agg(*means).withColumn("net_gain", net_gain)
@@ -118,7 +135,7 @@ def weekly_toll_effect(trips: DataFrame, zone: LocationSet, config: AuditConfig
     Week 0 begins with the toll. Earlier weeks should show no gain, or else the two groups were already
     drifting apart. A gain `stands_out` if it is more than twice their root mean square in size.
     """
-    measured = _zone_and_control_trips(trips, zone, config).dropna(subset=ROUTE).where(rules.in_own_month())
+    measured = _zone_and_control_trips(studied_trips(trips, config), zone, config).dropna(subset=ROUTE)
     groups = {"zone": rules.ends_in_zone(), "control": ~rules.ends_in_zone()}
     zone_gain, control_gain = (F.try_divide(sum_if(test, "gains"), sum_if(test, "trips")) for test in groups.values())
     weeks = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.config import FLEETS
 from tollgauge.operators import quality
+from tollgauge.session import size_shuffles
 from tollgauge.sources.formats import stored
 from tollgauge.sources.inputs import open_data
 from tollgauge.sources.layouts import canonical_trips, check_layout, rename_fleet_columns, union_by_name
@@ -27,7 +28,7 @@ def trip_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     data = open_data(spark, data_dir)
     folder = output_dir or new_folder(spark, "validation")
-    known = LocationSet.from_table(data.table("zone_lookup"))
+    known = LocationSet.from_table(data.locations())
     is_valid = F.col("outcome") == quality.VALID
 
     valid, quarantines = [], []
@@ -61,6 +62,7 @@ def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each distinct trip once, and return those that were published more than once."""
+    size_shuffles(spark, data_dir)
     distinct = quality.distinct_trips(open_data(spark, data_dir).trips())
     folder = output_dir or new_folder(spark, "distinct")
     return stored(distinct, f"{folder}/distinct_trips").where("copies > 1")
@@ -68,6 +70,7 @@ def duplicate_trips(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def reissue_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the latest delivery of a corrected month added or removed. An edit shows as both."""
+    size_shuffles(spark, data_dir)
     data = open_data(spark, data_dir)
     originals = data.trips_as_recorded().where(in_months(edition.month for edition in data.corrections))
     first_published = {edition.month for edition in latest_editions(originals)}

@@ -2,9 +2,9 @@ WITH measured AS (
     SELECT pickup_loc, dropoff_loc, ends_in_zone, ln(speed) AS log_speed,
            floor((date - DATE '2025-01-05') / 7)::INT AS week
     FROM {trip_facts}
-    WHERE fleet = 'yellow' AND src_year IN (2024, 2025) AND plausible
+    WHERE fleet = 'yellow' AND src_year >= 2024 AND plausible
       AND pickup_loc IS NOT NULL AND dropoff_loc IS NOT NULL AND (ends_in_zone OR NOT touches_zone)
-      AND year(date) = src_year AND month(date) = src_month
+      AND year(date) IN (2024, 2025)
 ),
 gains AS (
     SELECT week, ends_in_zone, log_speed - avg(log_speed) FILTER (week < 0) OVER other_weeks AS gain
