@@ -34,6 +34,13 @@ def test_run_passes_further_arguments_to_the_query_and_refuses_unknown_ones(spar
         cli.main([*command, "--set", "share=0.5", "--poll-every", "5 minutes"])
 
 
+def test_an_option_that_the_query_would_ignore_is_refused(tmp_path):
+    config = tmp_path / "audit.json"
+    config.write_text("{}")
+    with pytest.raises(SystemExit, match="publication_lag takes no config, output_dir"):
+        cli.main(["run", "publication_lag", "--data", str(tmp_path), "--config", str(config), "--output", "out"])
+
+
 def test_run_can_keep_a_stream_polling(spark, tmp_path, output_dir):
     command = ["run", "stream_trip_ingest", "--data", write_tables(tmp_path), "--output", output_dir]
     with mock.patch.object(feed, "append_exactly_once", return_value=spark.range(0)) as sink:

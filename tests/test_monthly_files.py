@@ -1,13 +1,18 @@
 """Reading a download folder whose files drift in layout, as published files do."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import INSIDE, OUTSIDE, assert_rows, at
+from tests.support import INSIDE, OUTSIDE, assert_rows, at, trip, write_tables
 from tollgauge import AuditConfig, open_data
 from tollgauge.plans import audit, ingest
+from tollgauge.plans.leakage import leakage_alert
+from tollgauge.plans.revenue import surcharge_revenue
 from tollgauge.sources.formats import READ_ERRORS
+from tollgauge.sources.layouts import LayoutError
 
 
 def write_month(root, fleet, month, unit="us", ids=pa.int64(), suffix="", **optional):
@@ -25,6 +30,7 @@ def write_month(root, fleet, month, unit="us", ids=pa.int64(), suffix="", **opti
     path = root / month[:4] / fleet / f"{fleet}_tripdata_{month}{suffix}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table({**optional, **columns}), path)
+    return path
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +49,7 @@ def downloads(tmp_path_factory):
     (root / "2025/green/green_tripdata_2025-05.parquet.tmp").write_text("an unfinished download")
     (root / "2025/green/yellow_tripdata_2025-06.parquet").write_text("in the wrong folder")
     (root / "weather_2025.csv").write_text("date,precipitation\n2025-03-09,1.5\n2025-12-09,\n")
+    (root / "taxi_zone_lookup.csv").write_text('"LocationID","Borough","Zone"\n1,"North","Hill, East"\n')
     return str(root)
 
 
@@ -61,8 +68,36 @@ def test_inventory_aligns_columns_by_name_and_passes_over_strays(spark, download
             row("green", 2025, 3, 2, 2, 0, 1, 0.0),
         ],
     )
-    assert all(f"2025-0{month}.parquet, which is the stub" in caplog.text for month in (4, 7))
-    assert "2025-06.parquet, whose name does not fit" in caplog.text
+    assert all(f"2025-0{month}.parquet, which is the stub" in caplog.text for month in (4, 6, 7))
+
+
+def test_every_parquet_file_of_a_folder_is_read_and_one_without_a_month_is_an_error(spark, tmp_path):
+    def add(name):
+        write_month(tmp_path, "yellow", "2025-01", suffix="_draft").rename(tmp_path / "2025/yellow" / name)
+
+    for name in ("trips_2025-1", "yellow_tripdata_2025-02-part2", "Yellow_tripdata_2025-03", "04", "a 202512"):
+        add(f"{name}.parquet")
+    inventory = ingest.monthly_file_inventory(spark, str(tmp_path))
+    assert_rows(inventory.select("src_month", "trips"), [(month, 2) for month in (1, 2, 3, 4, 12)])
+    add("trips_2025.parquet")
+    with pytest.raises(LayoutError, match="trips_2025.parquet does not tell its month"):
+        ingest.monthly_file_inventory(spark, str(tmp_path))
+
+
+def test_a_missing_column_is_an_error_and_not_a_revenue_of_zero(spark, tmp_path):
+    monthly = write_month(tmp_path / "downloads", "yellow", "2025-03")
+    table = Path(write_tables(tmp_path / "tables", [trip()]), "yellow_trips.parquet")
+    for folder, path, column in (("downloads", monthly, "DOLocationID"), ("tables", table, "dolocationid")):
+        assert surcharge_revenue(spark, str(tmp_path / folder)).first().trips == 1
+        pq.write_table(pq.read_table(path).drop_columns(column), path)
+        with pytest.raises(LayoutError, match="dropoff_loc is absent|lacks dolocationid"):
+            surcharge_revenue(spark, str(tmp_path / folder))
+
+
+def test_the_alert_takes_names_from_the_published_csv_and_says_which_zone_it_assumed(spark, downloads, caplog):
+    alert = leakage_alert(spark, downloads, AuditConfig(min_location_trips=0))
+    assert_rows(alert.select("pickup_loc", "borough", "zone_name"), [(OUTSIDE, "North", "Hill, East")])
+    assert "using the default one" in caplog.text
 
 
 def test_a_filter_on_the_year_leaves_other_years_out_of_the_plan(spark, downloads):

@@ -63,15 +63,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _query_arguments(query: Callable, options: argparse.Namespace, config: AuditConfig) -> dict[str, Any]:
-    """The query's keyword arguments. The output folder and the configuration go only to a query that takes them."""
-    accepted = inspect.signature(query).parameters.keys() - {"spark", "data_dir"}
-    asked = dict(options.set)
-    if options.poll_every:
-        asked["pace"] = Pace(poll_every=options.poll_every)
-    if unknown := asked.keys() - accepted:
+    """The query's keyword arguments. An option that the query would not use is refused."""
+    offered = {
+        "output_dir": options.output,
+        "config": options.config and config,
+        "pace": options.poll_every and Pace(poll_every=options.poll_every),
+    }
+    asked = {name: value for name, value in offered.items() if value} | dict(options.set)
+    if unknown := asked.keys() - (inspect.signature(query).parameters.keys() - {"spark", "data_dir"}):
         raise ValueError(f"{options.query} takes no {', '.join(sorted(unknown))}")
-    offered = {"output_dir": options.output, "config": config}
-    return {name: value for name, value in offered.items() if name in accepted} | asked
+    return asked
 
 
 def _result(options: argparse.Namespace) -> DataFrame:

@@ -9,7 +9,6 @@ import logging
 import re
 from collections import defaultdict
 from functools import partial
-from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +17,18 @@ from pyspark.sql.types import StructType
 from tollgauge.config import FLEETS
 from tollgauge.sources import files
 from tollgauge.sources.formats import READ_ERRORS
-from tollgauge.sources.layouts import Layout, conform, time_columns, union_by_name
+from tollgauge.sources.layouts import Layout, LayoutError, conform, time_columns, union_by_name
+from tollgauge.sources.month_store import Month
 from tollgauge.sources.schemas import TABLES, blank
 from tollgauge.workspace import run_together
 
 log = logging.getLogger(__name__)
 
-# The published path of a month, from its year, fleet and month number, and the way back from it.
+# The published path of a month, from its year, fleet and month number.
 PATH_FORMAT = "%1$d/%2$s/%2$s_tripdata_%1$d-%3$02d.parquet"
-PATH_PATTERN = re.compile(rf"/(\d+)/({'|'.join(FLEETS)})/\2_tripdata_\1-(?:0[1-9]|1[0-2])(?:_\d+)?\.parquet$")
+
+# Where a file's name may give its month: after a year, or else as its first number.
+MONTH_PATTERNS = (r"(?<!\d)\d{4}[-_. ]?(0?[1-9]|1[0-2])(?!\d)", r"^\D*(0[1-9]|1[0-2])(?!\d)")
 
 
 def scan_parquet(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
@@ -36,11 +38,16 @@ def scan_parquet(spark: SparkSession, *paths: str, schema: StructType | None = N
 
 
 def monthly_paths(spark: SparkSession, root: str) -> list[str]:
-    """The monthly files under `root`. Further files of one month end in `_1`, `_2` and so on."""
-    found = files.glob(spark, f"{root}/[0-9]*/{{{','.join(FLEETS)}}}/*.parquet")
-    for path in filterfalse(PATH_PATTERN.search, found):
-        log.warning("Passing over %s, whose name does not fit its folder", path)
-    return list(filter(PATH_PATTERN.search, found))
+    """Every Parquet file in the year and fleet folders under `root`, whatever its name."""
+    return files.glob(spark, f"{root}/{'[0-9]' * 4}/{{{','.join(FLEETS)}}}/*.parquet")
+
+
+def _month_of(path: str) -> Month:
+    *_, year, fleet, name = path.split("/")
+    for pattern in MONTH_PATTERNS:
+        if found := re.search(pattern, name):
+            return Month(fleet, int(year), int(found[1]))
+    raise LayoutError(f"The name of {path} does not tell its month")
 
 
 def _stored_schema(footer_session: SparkSession, path: str, min_bytes: int) -> StructType | None:
@@ -53,20 +60,15 @@ def _stored_schema(footer_session: SparkSession, path: str, min_bytes: int) -> S
         return None
 
 
-def _with_file_period(rows: DataFrame, year: str) -> DataFrame:
-    # This runs for every row, where a regular expression would cost more than reading the row does.
-    month = f"substr(substring_index(_metadata.file_path, '_tripdata_{year}-', -1), 1, 2)"
-    return rows.withColumns({"src_year": F.lit(int(year)), "src_month": F.expr(f"int({month})")})
-
-
 def scan_layouts(spark: SparkSession, root: str, min_bytes: int) -> list[Layout]:
-    """One lazy scan for each combination of year, fleet and stored schema under `root`.
+    """One lazy scan for each combination of fleet, month and stored schema under `root`.
 
     Spark can merge neither whole numbers with doubles nor nanoseconds with microseconds, so one
-    footer per month is read and months that agree share a scan. The year is a constant of each
-    scan, which lets a filter on `src_year` drop the other years' files from the plan.
+    footer per file is read. Year and fleet come from the folders, and the month from the name. They are
+    constants of each scan, which lets a filter on them drop the other files from the plan.
 
-    An unreadable file is passed over if it has at most `min_bytes`, and is an error otherwise.
+    An unreadable file is passed over if it has at most `min_bytes`, and is an error otherwise. So is a
+    readable file whose name tells no month.
     """
     footer_session = spark.newSession()
     footer_session.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
@@ -76,13 +78,13 @@ def scan_layouts(spark: SparkSession, root: str, min_bytes: int) -> list[Layout]
     groups = defaultdict(list)
     for path, schema in zip(paths, schemas):
         if schema:
-            year, fleet = PATH_PATTERN.search(path).groups()
-            groups[year, fleet, schema].append(path)
+            groups[_month_of(path), schema].append(path)
 
-    return [
-        Layout(fleet, _with_file_period(scan_parquet(spark, *group, schema=schema), year))
-        for (year, fleet, schema), group in groups.items()
-    ]
+    layouts = []
+    for ((fleet, year, month), schema), group in groups.items():
+        period = {"src_year": F.lit(year), "src_month": F.lit(month)}
+        layouts.append(Layout(fleet, scan_parquet(spark, *group, schema=schema).withColumns(period)))
+    return layouts
 
 
 def scan_union_by_name(spark: SparkSession, layouts: list[Layout], fleet: str) -> DataFrame:
