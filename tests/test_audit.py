@@ -29,7 +29,8 @@ def write_result(folder, name, text):
 
 def test_a_full_run_writes_every_result_and_separates_given_from_imputed(spark, medium_dir, finished_run):
     folder, figures = finished_run
-    assert {path.name for path in folder.iterdir()} == RESULTS | {"source_gaps", "unified", "imputed"}
+    written = {path.name for path in folder.iterdir()}
+    assert written == RESULTS | {"source_gaps", "export_outcomes", "unified", "imputed"}
     assert {path.name for path in (folder / "velocity_grid").glob("src_*")} == {"src_year=2024", "src_year=2025"}
 
     names = ("trips_2025", "ghost_count", "revenue_2025", "q1_2024_vol", "q1_2025_vol")
@@ -57,6 +58,24 @@ def test_a_run_stops_at_a_failed_stage_and_a_restart_ends_like_a_clean_run(
     assert "source files are missing" in caplog.text and "source files are undersized" in caplog.text
 
 
+def test_a_failed_ghost_stage_leaves_no_finished_result_from_any_run(spark, medium_dir, finished_run, output_dir):
+    shutil.copytree(finished_run[0], output_dir)
+    with crashing(stages, "write_ghost_log"):
+        audit.full_audit_run(spark, medium_dir, output_dir)
+    assert not any(map(ResultFolder(spark, output_dir).has, RESULTS))
+    assert_rows(audit.full_audit_run(spark, medium_dir, output_dir), finished_run[1])
+
+
+def test_the_series_are_written_without_any_weather(spark, tmp_path, output_dir, caplog):
+    data_dir = write_tables(tmp_path, [trip()])
+    for path in tmp_path.glob("weather_*"):
+        path.unlink()
+    assert rain_elasticity(spark, data_dir, output_dir).count() == 0
+    results = ResultFolder(spark, output_dir)
+    assert [results.scan_table(name).count() for name in ("daily_trips", "monthly_tips")] == [1, 1]
+    assert "There is no weather" in caplog.text
+
+
 def test_a_missing_unfinished_or_damaged_result_blanks_only_its_own_figures(spark, finished_run, output_dir, caplog):
     folder, _ = finished_run
     whole = audit.read_dashboard(ResultFolder(spark, str(folder))).first().asDict()

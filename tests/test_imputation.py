@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, at, crashing, data_files, sql_rows, trip, tuples, write_tables
+from tests.support import assert_rows, at, crashing, data_files, different_trips, sql_rows, trip, tuples, write_tables
 from tollgauge import AuditConfig
 from tollgauge.plans.imputation import (
     imputation_method_comparison,
@@ -58,10 +58,18 @@ def test_the_stand_in_has_the_fleets_own_columns_and_is_written_once(spark, tmp_
     assert set(TABLES["green_trips"]) < set(spark.read.parquet(f"{output_dir}/imputed/green").columns)
 
     written = data_files(output_dir)
-    assert_rows(impute_missing_december(spark, data_dir, output_dir).select("donor_year", "dropoff_time"), expected)
+    assert_rows(impute_missing_december(spark, data_dir, output_dir, KEEP_ALL), imputed)
     assert data_files(output_dir) == written
 
 
+@pytest.mark.parametrize("query", [impute_missing_december, imputed_december_replacement])
+def test_a_rerun_with_other_donors_or_another_seed_equals_a_fresh_run(spark, tmp_path, output_dir, query):
+    data_dir = write_tables(tmp_path, different_trips(40, "2023-12-24") + different_trips(40, "2024-12-24"))
+    query(spark, data_dir, output_dir)
+    for changed in (AuditConfig(seed=1), AuditConfig(donors=((2023, 0.0),))):
+        assert_rows(query(spark, data_dir, output_dir, changed), query(spark, data_dir, config=changed))
+
+
 def test_a_fleet_with_its_december_or_without_a_donor_is_left_alone(spark, tmp_path, output_dir, caplog):
     data_dir = write_tables(tmp_path, [*donors("yellow"), trip("2025-12-01"), donors("green")[1]])
     assert impute_missing_december(spark, data_dir, output_dir, KEEP_ALL).count() == 0

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_rows, at, frame, trip, tuples, write_tables
+from tollgauge import AuditConfig
 from tollgauge.plans import ingest
+from tollgauge.plans.demand import rain_elasticity
 from tollgauge.sources.export_lines import HEADER
 from tollgauge.sources.formats import scan_csv, sink_csv
 from tollgauge.sources.schemas import UNIFIED
@@ -54,7 +56,7 @@ def test_each_year_and_fleet_gets_an_export_that_a_rerun_replaces(spark, tmp_pat
     for _ in range(2):
         assert ingest.unify_trip_files(spark, data_dir, output_dir).count() == 4
 
-    exports = list(Path(output_dir).rglob("*.csv"))
+    exports = list(Path(output_dir, "unified").rglob("*.csv"))
     assert {"/".join(export.parts[-3:-1]) for export in exports} == {
         "src_year=2023/fleet=yellow",
         "src_year=2025/fleet=yellow",
@@ -75,6 +77,9 @@ def test_a_bad_value_or_layout_fails_only_its_own_export(spark, tmp_path, output
     assert_rows(ingest.unify_trip_files(spark, data_dir, output_dir).select("src_year", "fleet"), [(2024, "yellow")])
     assert "No export of yellow 2023: a value does not fit" in caplog.text
     assert "No export of green 2025: fare is absent" in caplog.text
+    assert_rows(scan_csv(spark, f"{output_dir}/unified").select("src_year", "fleet"), [(2024, "yellow")])
+    failed = scan_csv(spark, f"{output_dir}/export_outcomes").where("fault IS NOT NULL")
+    assert_rows(failed.select("src_year", "fleet"), [(2023, "yellow"), (2025, "green")])
 
 
 def test_export_lines_are_accepted_only_in_their_strict_form(spark, tmp_path, output_dir):
@@ -162,3 +167,27 @@ def test_the_latest_weather_wins_and_merging_again_changes_nothing(spark, tmp_pa
         data_dir = write_tables(tmp_path, weather_cache=cache, weather_payloads=offered)
         merged = ingest.weather_cache_upsert(spark, data_dir, output_dir)
         assert_rows(merged, [(date(2025, 1, day), *row) for day, row in enumerate(expected, start=1)])
+
+
+@pytest.mark.parametrize("corrected", [1.0, None])
+def test_a_correction_of_the_given_cache_overrules_the_stored_value(spark, tmp_path, output_dir, corrected):
+    for amount in (9.0, corrected):
+        data_dir = write_tables(tmp_path, weather_cache=[(date(2025, 1, 1), amount)])
+        merged = ingest.weather_cache_upsert(spark, data_dir, output_dir)
+        assert_rows(merged, [(date(2025, 1, 1), amount, None, "kept")])
+
+
+def test_fetched_weather_reaches_the_regression(spark, tmp_path, output_dir):
+    days = [date(2025, 2, day) for day in range(1, 13)]
+    trips = [trip(str(day)) for day in days for _ in range(day.day)]
+    body = answer(json.dumps(list(map(str, days))), json.dumps([2 * day.day for day in days]))
+    cache, payloads = [(day, day.day) for day in days], [(1, at("2026-01-01"), 200, body)]
+    data_dir = write_tables(tmp_path, trips, weather_cache=cache, weather_payloads=payloads)
+    ingest.weather_cache_upsert(spark, data_dir, output_dir)
+
+    def slope(**settings):
+        return rain_elasticity(spark, data_dir, config=AuditConfig(**settings)).first().slope
+
+    assert (slope(), slope(weather_store=output_dir)) == pytest.approx((1.0, 0.5))
+    (tmp_path / "weather_cache.parquet").unlink()
+    assert slope() == pytest.approx(0.5)

@@ -16,7 +16,9 @@ from tests.support import (
     tuples,
     write_tables,
 )
+from tollgauge import AuditConfig
 from tollgauge.plans.store import daily_totals_refresh, reissued_month_upsert, trip_store, trip_store_backfill
+from tollgauge.plans.volume import approx_service_coverage
 from tollgauge.sources import month_store
 from tollgauge.sources.month_store import STORED_TRIP, Edition, Month, MonthStore, ReconciliationError
 from tollgauge.sources.schemas import FILE_PERIOD
@@ -129,3 +131,21 @@ def test_a_second_delivery_replaces_the_first_and_the_original_sums_remain(spark
             daily_totals_refresh(spark, data_dir, output_dir),
             [(date(2025, 2, 10), 1, 0, 2.5, 0.0), (date(2025, 2, day), 0, 2, 0.0, 5.0)],
         )
+
+
+@pytest.mark.parametrize("changed", [AuditConfig(toll_start=date(2025, 2, 11)), AuditConfig(zone_ids=(9,))])
+def test_totals_that_were_stored_under_other_parameters_are_summed_anew(spark, tmp_path, output_dir, changed):
+    reissues = [trip("2025-02-10", delivered_at=at("2026-01-01"))]
+    data_dir = write_tables(tmp_path, [trip("2025-01-10"), trip("2025-02-12")], yellow_reissues=reissues)
+    first = tuples(daily_totals_refresh(spark, data_dir, output_dir))
+    fresh = tuples(daily_totals_refresh(spark, data_dir, config=changed))
+    assert set(first) != set(fresh)
+    assert_rows(daily_totals_refresh(spark, data_dir, output_dir, changed), fresh)
+
+
+def test_only_a_new_month_is_sketched(spark, tmp_path, output_dir):
+    approx_service_coverage(spark, write_tables(tmp_path, [trip()]), output_dir)
+    february = data_files(output_dir)
+    coverage = approx_service_coverage(spark, write_tables(tmp_path, [trip(), trip("2025-03-01")]), output_dir)
+    assert_rows(coverage.where("level = 'total'"), [("total", None, None, 2, 1, 2)])
+    assert february and february < data_files(output_dir)

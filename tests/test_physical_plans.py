@@ -1,13 +1,15 @@
 """Properties of the physical plans that decide how the core queries scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from tests.support import assert_matches_sql
 from tollgauge import catalog, open_data
-from tollgauge.operators import summary
+from tollgauge.operators import fares, summary
 from tollgauge.plans import ghosts, leakage, stages
+from tollgauge.sources import results
 
 ONE_PASS_QUERIES = [
     "border_effect",
@@ -61,6 +63,20 @@ def test_the_summary_reads_only_dropoffs_of_the_earlier_year(spark, small_dir, e
     assert re.findall(r"(\w+):", read) == ["tpep_dropoff_datetime", "dolocationid", "src_year"]
 
 
+def test_all_findings_of_the_full_audit_take_three_passes_besides_the_ghost_log(spark, small_dir, output_dir):
+    data, frame_type = open_data(spark, small_dir), type(spark.range(0))
+    with mock.patch.object(frame_type, "checkpoint", autospec=True, side_effect=frame_type.checkpoint) as computed:
+        with mock.patch.object(results, "sink_csv", wraps=results.sink_csv) as written:
+            stages.write_results(data.trips(), data, results.ResultFolder(spark, output_dir))
+    frames = [call.args[0] for call in computed.call_args_list + written.call_args_list]
+    assert sum(any("yellow_trips" in path for path in rows.inputFiles()) for rows in frames) == 4
+
+
+def test_refunds_are_prefiltered_however_little_may_be_broadcast(spark, small_dir, explain):
+    plan = explain(fares.refund_matching(open_data(spark, small_dir).trips(), max_broadcast_bytes=0))
+    assert "BroadcastHashJoin LeftSemi" in plan
+
+
 def test_leakage_filters_and_columns_reach_the_parquet_reader(spark, small_dir, explain):
     plan = explain(leakage.top_leakage(spark, small_dir))
     pushed, read = (re.search(f"{label}: (.*)", plan)[1] for label in ("PushedFilters", "ReadSchema"))

@@ -7,22 +7,28 @@ from pyspark.sql import functions as F
 
 from tollgauge.functions.arithmetic import sum_or_zero
 from tollgauge.functions.clock import HOUR, slot_of
-from tollgauge.sources.schemas import FILE_PERIOD, ROUTE, blank
+from tollgauge.sources.schemas import FILE_KEY, FILE_PERIOD, ROUTE, blank
 
 # HyperLogLog with 2^14 buckets takes 8 KiB and has a standard error of 0.8%.
 SKETCH_BITS = 14
 SKETCHES = ("routes", "route_hours")
+SKETCH_COLUMNS = {"trips": "bigint", **dict.fromkeys(SKETCHES, "binary")}
+
+
+def served_trips(trips: DataFrame) -> DataFrame:
+    """The trips whose route and hour are known."""
+    return trips.dropna(subset=["pickup_time", *ROUTE])
 
 
 def monthly_sketches(trips: DataFrame) -> DataFrame:
-    """Per month, the exact number of trips and sketches of their routes and route-hours."""
-    served = trips.dropna(subset=["pickup_time", *ROUTE]).select(
-        *FILE_PERIOD,
+    """Per monthly file, the exact number of trips and sketches of their routes and route-hours."""
+    served = served_trips(trips).select(
+        *FILE_KEY,
         F.xxhash64(*ROUTE).alias("routes"),
         F.xxhash64(*ROUTE, slot_of("pickup_time", HOUR)).alias("route_hours"),
     )
     sketches = (F.expr(f"hll_sketch_agg({name}, {SKETCH_BITS}) AS {name}") for name in SKETCHES)
-    return served.groupBy(*FILE_PERIOD).agg(F.expr("count(*) AS trips"), *sketches)
+    return served.groupBy(*FILE_KEY).agg(F.expr("count(*) AS trips"), *sketches)
 
 
 def service_coverage(sketches: DataFrame) -> DataFrame:

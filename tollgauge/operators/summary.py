@@ -12,12 +12,32 @@ from tollgauge.functions import rules
 from tollgauge.functions.arithmetic import avg_if, pct_change, sum_if, sum_or_zero
 from tollgauge.operators.ghosts import top_ghost_vendors
 from tollgauge.operators.populations import audited_trips, mark_zone, trip_metrics
-from tollgauge.operators.relational import as_list, fixed_rows, side_by_side
+from tollgauge.operators.relational import Grouping, aggregate_together, as_list, fixed_rows, side_by_side
 from tollgauge.operators.revenue import toll_paid
+from tollgauge.operators.tips import daily_amounts
 from tollgauge.operators.volume import adds_to_zone_volume
 from tollgauge.sources.layouts import union_by_name
 from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.results import ELASTICITY_LABELS
+from tollgauge.workspace import materialize, run_together
+
+
+def _headline_cells(config: AuditConfig, also_by: Sequence[str]) -> Grouping:
+    year, entering = config.after_year, rules.owes_toll(config)
+    totals = {
+        f"trips_{year}": F.count("*"),
+        "ghost_count": F.count_if(rules.is_ghost(config.ghost)),
+        f"revenue_{year}": sum_or_zero(toll_paid(config)),
+        f"q1_{year}_vol": F.count_if(adds_to_zone_volume(year, config)),
+        "entering_trips": F.count_if(entering),
+        "leaked_trips": F.count_if(entering & rules.leaks()),
+    }
+    return Grouping(F.lit(True), {name: F.col(name) for name in ("vendor_id", "pickup_loc", *also_by)}, totals)
+
+
+def _baseline(marked: DataFrame, config: AuditConfig, also_by: Sequence[str]) -> DataFrame:
+    earlier = marked.where(adds_to_zone_volume(config.before_year, config))
+    return earlier.groupBy(*also_by).agg(F.count("*").alias(f"q1_{config.before_year}_vol"))
 
 
 def headline_totals(
@@ -28,22 +48,23 @@ def headline_totals(
     The earlier year adds only its zone volume. That gets rows of its own, so that just two columns
     of one quarter are read for it.
     """
-    before, after = config.years
-    marked, entering = mark_zone(trips, zone), rules.owes_toll(config)
-    audited = (
-        trip_metrics(audited_trips(marked, config))
-        .groupBy("vendor_id", "pickup_loc", *also_by)
-        .agg(
-            F.count("*").alias(f"trips_{after}"),
-            F.count_if(rules.is_ghost(config.ghost)).alias("ghost_count"),
-            sum_or_zero(toll_paid(config)).alias(f"revenue_{after}"),
-            F.count_if(adds_to_zone_volume(after, config)).alias(f"q1_{after}_vol"),
-            F.count_if(entering).alias("entering_trips"),
-            F.count_if(entering & rules.leaks()).alias("leaked_trips"),
-        )
+    marked = mark_zone(trips, zone)
+    audited = _headline_cells(config, also_by).of(trip_metrics(audited_trips(marked, config)))
+    return union_by_name([audited, _baseline(marked, config, also_by)])
+
+
+def headline_and_daily_totals(
+    trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS, also_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """`headline_totals` and the toll year's `daily_amounts`, materialized from one pass over that year."""
+    marked = mark_zone(trips, zone)
+    audited = trip_metrics(audited_trips(marked, config))
+    (headlines, daily), baseline = run_together(
+        trips.sparkSession,
+        lambda: aggregate_together(audited, _headline_cells(config, also_by), daily_amounts()),
+        lambda: materialize(_baseline(marked, config, also_by)),
     )
-    baseline = marked.where(adds_to_zone_volume(before, config)).groupBy(*also_by)
-    return union_by_name([audited, baseline.agg(F.count("*").alias(f"q1_{before}_vol"))])
+    return union_by_name([headlines, baseline]), daily
 
 
 def headline_figures(totals: DataFrame, config: AuditConfig = DEFAULTS, **parts: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from tollgauge.functions.arithmetic import avg_if
 from tollgauge.functions.clock import date_of
 from tollgauge.operators.populations import compared_trips, plausible_trips
 from tollgauge.operators.regression import least_squares, line_fit
-from tollgauge.operators.relational import with_location_names
+from tollgauge.operators.relational import Grouping, with_location_names
 
 # Trip lengths in miles. The first test that holds names the band.
 DISTANCE_BANDS = {
@@ -26,14 +26,15 @@ DISTANCE_BANDS = {
 }
 
 
-def daily_amounts(trips: DataFrame) -> DataFrame:
+def daily_amounts() -> Grouping:
     """Per pickup date, the number of `trips` and the sums from which any longer period's means follow."""
-    return trips.groupBy(date_of("pickup_time").alias("date")).agg(
-        F.count("*").alias("trips"),
-        F.sum("congestion_surcharge").alias("surcharges"),
-        F.sum(rules.tip_share()).alias("tip_shares"),
-        F.count(rules.tip_share()).alias("trips_with_tip_share"),
-    )
+    totals = {
+        "trips": F.count("*"),
+        "surcharges": F.sum("congestion_surcharge"),
+        "tip_shares": F.sum(rules.tip_share()),
+        "trips_with_tip_share": F.count(rules.tip_share()),
+    }
+    return Grouping(F.lit(True), {"date": date_of("pickup_time")}, totals)
 
 
 def tips_by_month(amounts: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def tips_by_month(amounts: DataFrame) -> DataFrame:
 
 def monthly_tips(trips: DataFrame) -> DataFrame:
     """The mean surcharge and the mean tip percentage per pickup month number, of whatever year."""
-    return tips_by_month(daily_amounts(trips))
+    return tips_by_month(daily_amounts().of(trips))
 
 
 def tip_crowding_out(monthly: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tollgauge.config import DEFAULTS, FLEETS, AuditConfig
 from tollgauge.functions import rules
 from tollgauge.functions.arithmetic import pct_change, sum_if, sum_within
-from tollgauge.functions.clock import month_bounds, wall_clock
+from tollgauge.functions.clock import month_bounds, month_of, wall_clock
 from tollgauge.operators.graph import both_directions, hop_distances, page_rank
-from tollgauge.operators.populations import compared_trips, mark_zone, period_filter
-from tollgauge.operators.relational import fixed_rows, top_k
+from tollgauge.operators.populations import compared_trips, mark_zone
+from tollgauge.operators.relational import Grouping, fixed_rows, top_k
 from tollgauge.sources.locations import LocationSet
 from tollgauge.sources.schemas import ROUTE
 
@@ -48,11 +48,16 @@ def _count_names(config: AuditConfig) -> list[str]:
     return [f"count_{year}" for year in config.years]
 
 
-def _dropoff_counts(trips: DataFrame, config: AuditConfig, *keys: Column | str) -> DataFrame:
+def _dropoff_counts(config: AuditConfig, **keys: Column) -> Grouping:
     """Per key, each compared year's trips that ended in the compared months of any year."""
-    dropoffs = period_filter(compared_trips(trips, config), "dropoff_time", months=config.compared_months)
-    counts = (F.count_if(rules.from_year(year)).alias(f"count_{year}") for year in config.years)
-    return dropoffs.groupBy(*keys).agg(*counts)
+    member = F.col("src_year").isin(*config.years) & month_of("dropoff_time").isin(*config.compared_months)
+    return Grouping(member, keys, {f"count_{year}": F.count_if(rules.from_year(year)) for year in config.years})
+
+
+def dropoff_cells(config: AuditConfig) -> Grouping:
+    """The aggregation behind `dropoffs_by_location`."""
+    unknown_in = F.expr("IF(dropoff_loc IS NULL, src_year, 0)")
+    return _dropoff_counts(config, location_id=F.col("dropoff_loc"), unknown_in=unknown_in)
 
 
 def dropoffs_by_location(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -60,15 +65,18 @@ def dropoffs_by_location(trips: DataFrame, config: AuditConfig = DEFAULTS) -> Da
 
     An unknown location of one year need not be that of the other, so each year's gets its own row.
     """
-    unknown_in = F.expr("IF(dropoff_loc IS NULL, src_year, 0) AS unknown_in")
-    return _dropoff_counts(trips, config, F.expr("dropoff_loc AS location_id"), unknown_in).drop("unknown_in")
+    return dropoff_cells(config).of(trips).drop("unknown_in")
 
 
-def border_effect(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
-    """The change in dropoffs per location. A new location shows 0 percent, a vanished one -100."""
+def with_border_changes(dropoffs: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Add `diff` and `pct_change` to `dropoffs_by_location`. A new location shows 0 percent, a vanished one -100."""
     before, after = _count_names(config)
-    changes = {"diff": F.expr(f"{after} - {before}"), "pct_change": pct_change(before, after)}
-    return dropoffs_by_location(trips, config).withColumns(changes)
+    return dropoffs.withColumns({"diff": F.expr(f"{after} - {before}"), "pct_change": pct_change(before, after)})
+
+
+def border_effect(trips: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """The change in dropoffs per location."""
+    return with_border_changes(dropoffs_by_location(trips, config), config)
 
 
 def top_border_increases(border: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -101,7 +109,8 @@ def border_rings(
 def route_flow_change(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Each route's trips in both years, and its share of the trips from its pickup location."""
     counts = _count_names(config)
-    routes = mark_zone(_dropoff_counts(trips.dropna(subset=ROUTE), config, *ROUTE), zone)
+    by_route = _dropoff_counts(config, **{end: F.col(end) for end in ROUTE})
+    routes = mark_zone(by_route.of(trips.dropna(subset=ROUTE)), zone)
     crossing = rules.first_match(
         {"outside": rules.avoids_zone(), "enters": rules.enters_zone(), "within": rules.ends_in_zone()}, "leaves"
     )

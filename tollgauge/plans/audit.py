@@ -45,16 +45,19 @@ def full_audit_run(
 ) -> DataFrame:
     """Run every stage from raw files to results, and show how much of each headline figure is imputed.
 
-    A failed stage ends the run. A new run on the same folder keeps the imputed months and overwrites
-    everything else. The written figures are checked against the given and the imputed trips.
+    A failed stage ends the run, and no result of a later stage counts as finished, not even one from an earlier
+    run. A year and fleet that cannot be exported ends nothing; `export_outcomes` names it. A new run on the same
+    folder keeps the imputed months and overwrites everything else. The written figures are checked against the
+    given and the imputed trips.
     """
     data = open_data(spark, data_dir, config)
     results = _results(spark, output_dir, config)
+    results.mark_stale()
 
     *_, imputed = run_together(
         spark,
         lambda: stages.report_coverage(data, results),
-        lambda: stages.unify_files(data.layouts(), f"{results.path}/unified"),
+        lambda: stages.write_exports(data, results),
         lambda: stages.impute_missing_month(data, f"{results.path}/imputed"),
     )
     trips = default_surcharge(union_by_name([data.trips_as_recorded(), imputed]))
@@ -127,6 +130,7 @@ def dashboard_figures(
     """Write the audit's results over the given trips, and derive the dashboard's figures from those files."""
     data = open_data(spark, data_dir, config)
     results = _results(spark, output_dir, config)
+    results.mark_stale()
     stages.write_results(data.trips(), data, results)
     return read_dashboard(results)
 

@@ -71,7 +71,7 @@ def rain_elasticity(
     """Write the daily and monthly series and the elasticity, and return the regression of demand on rain."""
     data = open_data(spark, data_dir, config)
     results = ResultFolder(spark, output_dir or new_folder(spark, "audit"), config)
-    return stages.write_economics(data.trips(), data.weather(), results)
+    return stages.write_economics(data.trips(), data, results)
 
 
 def rain_elasticity_by_location(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:

@@ -9,9 +9,10 @@ from tollgauge.config import DEFAULTS, FLEETS, AuditConfig
 from tollgauge.operators import imputation
 from tollgauge.plans import stages
 from tollgauge.plans.store import trip_store
+from tollgauge.session import size_shuffles
 from tollgauge.sources.inputs import open_data
 from tollgauge.sources.layouts import default_surcharge
-from tollgauge.sources.month_store import Edition, MonthStore, in_editions, latest_editions
+from tollgauge.sources.month_store import MonthStore, in_editions, latest_editions
 from tollgauge.sources.schemas import TRIP
 from tollgauge.workspace import new_folder
 
@@ -27,10 +28,9 @@ def impute_missing_december(
 
 def impute_into(store: MonthStore, config: AuditConfig = DEFAULTS) -> None:
     """Add a stand-in to a trip store for each fleet that has the donor months and not the missing one."""
-    finished = store.finished()
-    published = {month for month, edition in finished.items() if not edition.imputed}
+    published = {month for month, edition in store.finished().items() if not edition.imputed}
     targets = filter(None, (stages.month_to_impute(fleet, published, config) for fleet in FLEETS))
-    if due := [Edition(target, imputed=True) for target in targets if target not in finished]:
+    if due := store.due(stages.stand_in(target, config) for target in targets):
         donors = store.read().where(F.col("fleet").isin([edition.month.fleet for edition in due])).drop("delivered_at")
         store.replace(imputation.impute_month(donors, config), due)
 
@@ -40,6 +40,7 @@ def imputed_december_replacement(
 ) -> DataFrame:
     """Fill the trip store, impute December, swap in a delivered December, and say which each fleet now has."""
     data = open_data(spark, data_dir, config).as_first_published()
+    size_shuffles(spark, data_dir)
     store = trip_store(spark, output_dir)
     store.merge(data.trips())
     impute_into(store, config)

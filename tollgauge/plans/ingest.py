@@ -16,6 +16,7 @@ from tollgauge.sources.export_lines import parse_export_lines
 from tollgauge.sources.formats import sink_csv, stored
 from tollgauge.sources.inputs import AuditData, DownloadedData, open_data
 from tollgauge.sources.layouts import rename_fleet_columns, union_by_name
+from tollgauge.sources.results import ResultFolder
 from tollgauge.sources.schemas import FILE_KEY, WEATHER
 from tollgauge.sources.weather_payloads import latest_readings, weather_from_json
 from tollgauge.workspace import materialize, new_folder, run_together
@@ -42,9 +43,9 @@ def monthly_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_trip_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each year and fleet as strictly typed eight-column CSV, and return the exports as read back."""
-    path = f"{output_dir or new_folder(spark, 'exports')}/unified"
-    exports = stages.unify_files(open_data(spark, data_dir).layouts(), path)
-    return stages.scan_exports(spark, path, exports)
+    results = ResultFolder(spark, output_dir or new_folder(spark, "exports"))
+    exports = stages.write_exports(open_data(spark, data_dir), results)
+    return stages.scan_exports(spark, f"{results.path}/unified", exports)
 
 
 def unified_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,15 +81,17 @@ def weather_cache_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge fetched weather into the stored cache, and say for each day what became of the given one.
 
     A stored value remembers when it was fetched, so merging again, or merging older answers, cannot
-    undo a newer value.
+    undo a newer value. For a day that was never fetched, the given cache overrules the stored one. The
+    analyses read the stored cache if `AuditConfig.weather_store` names this `output_dir`.
     """
     data = AuditData(spark, data_dir)
     folder = output_dir or new_folder(spark, "weather")
-    given, readings = data.weather(), materialize(weather_from_json(data.table("weather_payloads")))
+    given, readings = data.cached_weather(), materialize(weather_from_json(data.table("weather_payloads")))
     cache = DatedTable(spark, f"{folder}/weather_cache", CACHED_WEATHER, dated_by="date")
 
     def latest_wins(stored_days: DataFrame, new_days: DataFrame) -> DataFrame:
-        return latest_readings(union_by_name([stored_days, new_days]))
+        unfetched = stored_days.where("fetched_at IS NULL").join(new_days, "date", "left_anti")
+        return latest_readings(union_by_name([stored_days.where("fetched_at IS NOT NULL"), unfetched, new_days]))
 
     def merge() -> None:
         take_in = cache.apply if files.exists(spark, cache.path) else cache.start

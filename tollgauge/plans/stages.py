@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Collection, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -14,15 +15,16 @@ from tollgauge.config import FLEETS, AuditConfig
 from tollgauge.functions.rules import any_of, from_year
 from tollgauge.operators import ghosts, leakage, quality, rain, speed, summary, tips, volume
 from tollgauge.operators.imputation import impute_month
-from tollgauge.operators.populations import audited_trips
-from tollgauge.operators.relational import chronological_order
-from tollgauge.sources import layouts
+from tollgauge.operators.populations import audited_trips, mark_zone, trip_metrics
+from tollgauge.operators.relational import aggregate_together, chronological_order, fixed_rows
+from tollgauge.session import size_shuffles
+from tollgauge.sources import files, layouts
 from tollgauge.sources.formats import scan_csv, sink_csv
 from tollgauge.sources.inputs import AuditData
 from tollgauge.sources.locations import LocationSet
-from tollgauge.sources.month_store import Edition, Month, MonthStore, latest_editions
+from tollgauge.sources.month_store import Edition, Month, MonthStore, basis_of, latest_editions
 from tollgauge.sources.results import ResultFolder
-from tollgauge.sources.schemas import CANONICAL_TRIP, UNIFIED, blank
+from tollgauge.sources.schemas import CANONICAL_TRIP, UNIFIED, WEATHER, blank
 from tollgauge.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -63,11 +65,17 @@ def export_outcomes(published: Sequence[layouts.Layout]) -> DataFrame:
     return per_fault.groupBy(*EXPORT_KEY).agg(F.sum("count").alias("trips"), F.max("fault").alias("fault"))
 
 
+def _set_aside(spark: SparkSession, year_folder: str, fleet: str) -> None:
+    if files.exists(spark, export := f"{year_folder}/fleet={fleet}"):
+        files.rename(spark, export, f"{year_folder}/_stale_{fleet}_{uuid.uuid4().hex[:8]}")
+
+
 def unify_files(published: Sequence[layouts.Layout], path: str) -> list[Export]:
     """Overwrite one eight-column CSV export per year and fleet, and say how each fared.
 
     A first pass finds the years and fleets that cannot be converted. Those are left out, and one
-    job then writes all the others.
+    job then writes all the others. An earlier export whose renewal failed is kept under a name that begins
+    with `_stale`, where no reader takes it for current.
     """
     exports = sorted(Export(*row) for row in export_outcomes(published).collect()) if published else []
     unified = [
@@ -81,13 +89,23 @@ def unify_files(published: Sequence[layouts.Layout], path: str) -> list[Export]:
     for year, fleet, trips, fault in exports:
         if fault:
             log.error("No export of %s %d: %s", fleet, year, fault)
+            _set_aside(published[0].rows.sparkSession, f"{path}/src_year={year}", fleet)
         else:
             log.info("Exported %d trips of %s %d", trips, fleet, year)
     return exports
 
 
+def write_exports(data: AuditData, results: ResultFolder) -> list[Export]:
+    """Write the unified exports, and the table `export_outcomes` with each one's trips and fault."""
+    exports = unify_files(data.layouts(), f"{results.path}/unified")
+    if exports:
+        outcomes = fixed_rows(export._asdict() | {"fault": F.lit(export.fault).cast("string")} for export in exports)
+        results.sink_table("export_outcomes", data.spark.range(1, numPartitions=1).select(outcomes))
+    return exports
+
+
 def scan_exports(spark: SparkSession, path: str, exports: Sequence[Export]) -> DataFrame:
-    """Read back the exports that `unify_files` wrote, but no older one whose renewal failed."""
+    """Read back the exports that `unify_files` wrote."""
     schema = {**EXPORT_KEY, **UNIFIED}
     if all(export.fault for export in exports):
         return blank(spark, schema)
@@ -107,18 +125,24 @@ def month_to_impute(fleet: str, published: Collection[Month], config: AuditConfi
     return target
 
 
+def stand_in(target: Month, config: AuditConfig) -> Edition:
+    """The imputed edition of a month. It is due again if it was stored with other donors or another seed."""
+    return Edition(target, imputed=True, basis=basis_of(config.donors, config.seed, config.use_corrections))
+
+
 def impute_missing_month(data: AuditData, path: str) -> DataFrame:
-    """Store a stand-in, in the fleet's own layout, for each fleet that needs one and has none yet.
+    """Store a stand-in, in the fleet's own layout, for each fleet that needs one and has none by these parameters.
 
     Returns the stand-ins under the common column names, as recorded, with their `donor_year`.
     """
     spark, config = data.spark, data.config
+    size_shuffles(spark, data.folder)
 
     def impute(target: Month) -> DataFrame:
         fleet = target.fleet
         raw = data.raw_trips(fleet).withColumn("fleet", F.lit(fleet))
         store = MonthStore(spark, f"{path}/{fleet}", dict(raw.dtypes, donor_year="int"))
-        if due := store.due([Edition(target, imputed=True)]):
+        if due := store.due([stand_in(target, config)]):
             store.replace(impute_month(raw, config, layouts.time_columns(fleet)), due)
         return layouts.canonical_trips(store.read(), fleet, keep=["donor_year"])
 
@@ -141,41 +165,45 @@ def report_ghost_log(results: ResultFolder) -> None:
     log.info("Flagged %d trips; most by vendor: %s", total, dict(vendors))
 
 
-def write_summary(trips: DataFrame, zone: LocationSet, results: ResultFolder) -> DataFrame:
-    """Write the summary record, and return the `headline_totals` behind it, per `donor_year` if there is one."""
-    origin = [name for name in trips.columns if name == "donor_year"]
-    totals = materialize(summary.headline_totals(trips, zone, results.config, also_by=origin))
+def write_summary(trips: DataFrame, zone: LocationSet, results: ResultFolder) -> None:
+    """Write the summary record alone."""
+    totals = materialize(summary.headline_totals(trips, zone, results.config))
     results.sink_summary_json(summary.impact_summary(totals, results.config))
-    return totals
-
 
-def write_impact(trips: DataFrame, zone: LocationSet, results: ResultFolder) -> DataFrame:
-    """Write the summary, the worst leakage, the velocity grid and the border effect, and return the headline totals."""
-    config = results.config
-    traffic = trips.where(F.col("fleet").isin(*config.traffic_fleets))
 
-    def write_summary_and_leakage() -> DataFrame:
-        totals = write_summary(trips, zone, results)
-        by_location = leakage.leakage_from_totals(totals, "pickup_loc")
-        results.sink_table("top_leakage", leakage.top_leakage(by_location, config))
-        return totals
+def _traffic_totals(trips: DataFrame, zone: LocationSet, config: AuditConfig) -> list[DataFrame]:
+    """The velocity grid and the dropoffs per location, from one pass."""
+    traffic = trip_metrics(mark_zone(trips.where(F.col("fleet").isin(*config.traffic_fleets)), zone))
+    return aggregate_together(traffic, speed.grid_cells(speed.is_measured(config)), volume.dropoff_cells(config))
 
-    def write_velocity() -> None:
-        results.sink_table("velocity_grid", speed.velocity_grid(speed.speed_population(traffic, zone, config)))
 
-    def write_borders() -> None:
-        results.sink_table("border_effect", volume.border_effect(traffic, config))
+def _publish_impact(totals: DataFrame, grid: DataFrame, dropoffs: DataFrame, results: ResultFolder) -> None:
+    config, by_location = results.config, leakage.leakage_from_totals(totals, "pickup_loc")
+    run_together(
+        results.spark,
+        lambda: results.sink_summary_json(summary.impact_summary(totals, config)),
+        lambda: results.sink_table("top_leakage", leakage.top_leakage(by_location, config)),
+        lambda: results.sink_table("velocity_grid", grid),
+        lambda: results.sink_table("border_effect", volume.with_border_changes(dropoffs, config)),
+    )
 
-    totals, *_ = run_together(results.spark, write_summary_and_leakage, write_velocity, write_borders)
-    return totals
 
+def write_impact(trips: DataFrame, zone: LocationSet, results: ResultFolder) -> None:
+    """Write the summary, the worst leakage, the velocity grid and the border effect."""
+    totals, traffic = run_together(
+        results.spark,
+        lambda: materialize(summary.headline_totals(trips, zone, results.config)),
+        lambda: _traffic_totals(trips, zone, results.config),
+    )
+    _publish_impact(totals, *traffic, results)
 
-def write_economics(trips: DataFrame, weather: DataFrame, results: ResultFolder) -> DataFrame:
-    """Write the daily and monthly series, the weather and the elasticity, and return the rain regression.
 
-    All of them follow from one table of sums per day, so the trips are read once.
-    """
-    amounts = materialize(tips.daily_amounts(audited_trips(trips, results.config)))
+def _publish_economics(amounts: DataFrame, data: AuditData, results: ResultFolder) -> DataFrame:
+    if data.has_weather():
+        weather = data.weather()
+    else:
+        log.warning("There is no weather in %s, so the series are written without an elasticity", data.folder)
+        weather = blank(data.spark, WEATHER)
 
     def write_elasticity() -> DataFrame:
         fit = materialize(rain.rain_regression(rain.trips_with_weather(amounts, weather), results.config))
@@ -192,12 +220,27 @@ def write_economics(trips: DataFrame, weather: DataFrame, results: ResultFolder)
     return fit
 
 
+def write_economics(trips: DataFrame, data: AuditData, results: ResultFolder) -> DataFrame:
+    """Write the daily and monthly series, the weather and the elasticity, and return the rain regression.
+
+    All of them follow from one table of sums per day, so the trips are read once. Without any weather, the series
+    are still written, and the regression has no row.
+    """
+    return _publish_economics(materialize(tips.daily_amounts().of(audited_trips(trips, results.config))), data, results)
+
+
 def write_results(trips: DataFrame, data: AuditData, results: ResultFolder) -> DataFrame:
-    """Run the ghost, impact and economics stages side by side, and return the headline totals."""
-    totals, *_ = run_together(
+    """Run the ghost, impact and economics stages, and return the headline totals, per `donor_year` if there is one.
+
+    The passes over the trips run side by side, but a stage publishes only once those before it have succeeded.
+    """
+    zone, config, origin = data.zone, results.config, [name for name in trips.columns if name == "donor_year"]
+    _, (totals, amounts), traffic = run_together(
         results.spark,
-        lambda: write_impact(trips, data.zone, results),
         lambda: write_ghost_log(trips, results),
-        lambda: write_economics(trips, data.weather(), results),
+        lambda: summary.headline_and_daily_totals(trips, zone, config, origin),
+        lambda: _traffic_totals(trips, zone, config),
     )
+    _publish_impact(totals, *traffic, results)
+    _publish_economics(amounts, data, results)
     return totals

@@ -14,7 +14,7 @@ from tollgauge.operators import quality, revenue
 from tollgauge.sources.inputs import open_data
 from tollgauge.sources.layouts import default_surcharge, union_by_name
 from tollgauge.sources.locations import LocationSet
-from tollgauge.sources.month_store import Edition, MonthStore, in_editions, in_months
+from tollgauge.sources.month_store import Edition, MonthStore, basis_of, in_editions, in_months
 from tollgauge.sources.schemas import FILE_KEY, FILE_PERIOD
 from tollgauge.workspace import new_folder
 
@@ -106,10 +106,12 @@ def daily_totals_refresh(
 
     Totals are stored per monthly file and date. A delivery therefore swaps its own file's share of
     every date, stray ones included, and the trips of a file that is already summed are not read.
+    Totals that were stored under another toll date or zone are summed anew.
     """
     data = open_data(spark, data_dir, config).as_first_published()
     folder = output_dir or new_folder(spark, "totals")
-    totals = MonthStore(spark, f"{folder}/daily_totals", {"date": "date", **DAILY_SUMS}, trips_per_row="trips")
+    basis = basis_of(config.toll_start, data.zone.fingerprint())
+    totals = MonthStore(spark, f"{folder}/daily_totals", {"date": "date", **DAILY_SUMS}, "trips", basis)
     add_published_totals(totals, data.trips(), data.zone, config)
     apply_delivered_totals(totals, data.deliveries(), data.zone, config)
     return totals.read().groupBy("date").agg(*(sum_or_zero(name).alias(name) for name in DAILY_SUMS))

@@ -33,7 +33,7 @@ def tip_change_by_distance(spark: SparkSession, data_dir: str, config: AuditConf
 def driver_tip_loss(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The recorded tips that taxi drivers lost, in dollars per fleet and borough."""
     data = open_data(spark, data_dir, config)
-    return tips.tip_loss(data.trips(), data.table("zone_lookup"), config)
+    return tips.tip_loss(data.trips(), data.locations(), config)
 
 
 def tip_surcharge_regression(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:

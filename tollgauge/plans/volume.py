@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.operators import concurrency, coverage, volume
 from tollgauge.operators.populations import zone_filter
-from tollgauge.sources.formats import stored
 from tollgauge.sources.inputs import open_data
+from tollgauge.sources.month_store import MonthStore, in_editions
 from tollgauge.workspace import new_folder
 
 
@@ -32,7 +32,7 @@ def border_ring_effect(spark: SparkSession, data_dir: str, config: AuditConfig =
     """The change in dropoffs by how many borders lie between a location and the zone."""
     data = open_data(spark, data_dir, config)
     trips = data.trips(config.traffic_fleets)
-    return volume.border_rings(trips, data.zone, data.table("zone_borders"), data.table("zone_lookup"), config)
+    return volume.border_rings(trips, data.zone, data.table("zone_borders"), data.locations(), config)
 
 
 def route_flow_change(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
@@ -54,7 +54,10 @@ def zone_trips_in_progress(spark: SparkSession, data_dir: str, config: AuditConf
 
 
 def approx_service_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a sketch per month, and estimate from those the routes and route-hours served in each period."""
-    sketches = coverage.monthly_sketches(open_data(spark, data_dir).trips())
+    """Store a sketch of each new monthly file, and estimate from all the routes and route-hours served per period."""
     folder = output_dir or new_folder(spark, "coverage")
-    return coverage.service_coverage(stored(sketches, f"{folder}/monthly_sketches"))
+    sketches = MonthStore(spark, f"{folder}/monthly_sketches", coverage.SKETCH_COLUMNS, trips_per_row="trips")
+    served = coverage.served_trips(open_data(spark, data_dir).trips())
+    new = sketches.due_among(served)
+    sketches.replace(coverage.monthly_sketches(served.where(in_editions(new))), new)
+    return coverage.service_coverage(sketches.read())

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollgauge.operators.relational import join_summary
+
 MAX_INLINE_IDS = 10_000
 
 
@@ -15,7 +17,8 @@ MAX_INLINE_IDS = 10_000
 class LocationSet:
     """Location ids, held as a list while they are few and as a table beyond that.
 
-    A list becomes an `IN` test, which needs no join and reaches the Parquet reader.
+    A list becomes an `IN` test, which needs no join and reaches the Parquet reader. A table is measured, and
+    is then broadcast or joined with salts.
     """
 
     members: tuple[int, ...] | DataFrame
@@ -32,10 +35,16 @@ class LocationSet:
         if not isinstance(self.members, DataFrame):
             return rows.withColumns({flag: self._listed(location) for location, flag in flags.items()})
         for location, flag in flags.items():
-            joined = rows.join(self.members.toDF(flag), F.col(location) == F.col(flag), "left")
-            rows = joined.withColumn(flag, F.expr(f"IF({location} IS NULL, NULL, {flag} IS NOT NULL)"))
+            joined = join_summary(rows, self.members.toDF(location).withColumn(flag, F.lit(True)), [location], "left")
+            rows = joined.selectExpr(*rows.columns, f"IF({location} IS NULL, NULL, {flag} IS NOT NULL) AS {flag}")
         return rows
 
+    def fingerprint(self) -> list[int]:
+        """A few numbers that tell this set from another."""
+        if isinstance(self.members, DataFrame):
+            return list(self.members.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
+        return sorted(set(self.members))
+
     def _listed(self, location: str) -> Column:
         if not self.members:
             return F.expr(f"IF({location} IS NULL, NULL, false)")

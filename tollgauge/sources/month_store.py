@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from collections import defaultdict
@@ -42,18 +43,26 @@ class Month(NamedTuple):
 
 
 class Edition(NamedTuple):
-    """One version of a monthly file. The first publication has no `delivered_at`."""
+    """One version of a monthly file. The first publication has no `delivered_at`.
+
+    If what is stored for it depends on parameters, `basis` is their `basis_of`.
+    """
 
     month: Month
     trips: int | None = None
     delivered_at: datetime | None = None
     imputed: bool = False
+    basis: str | None = None
 
     @property
     def rank(self) -> tuple[bool, datetime]:
         """Published beats imputed, and a later delivery beats an earlier one."""
         return not self.imputed, self.delivered_at or datetime.min
 
+    def supersedes(self, stored: Edition) -> bool:
+        """Whether this edition ranks higher, or is a stand-in for one that was drawn with other parameters."""
+        return self.rank > stored.rank or (self.imputed and stored.imputed and self.basis != stored.basis)
+
     def to_json(self) -> str:
         """One line of a store's list of finished months."""
         return json.dumps(self._asdict(), default=datetime.isoformat)
@@ -63,7 +72,12 @@ class Edition(NamedTuple):
         """The inverse of `to_json`."""
         entry = json.loads(line)
         delivered_at = entry["delivered_at"] and datetime.fromisoformat(entry["delivered_at"])
-        return cls(Month(*entry["month"]), entry["trips"], delivered_at, entry["imputed"])
+        return cls(Month(*entry["month"]), entry["trips"], delivered_at, entry["imputed"], entry.get("basis"))
+
+
+def basis_of(*parameters: object) -> str:
+    """A digest of the parameters that a stored result was computed with."""
+    return hashlib.sha256(json.dumps(parameters, default=str).encode()).hexdigest()[:16]
 
 
 def latest_editions(trips: DataFrame) -> list[Edition]:
@@ -109,23 +123,35 @@ class MonthStore:
     overwritten by the next run. The store takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Schema = STORED_TRIP, trips_per_row: str = "1"):
-        """`trips_per_row` names the count column of a store that holds totals instead of trips."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Schema = STORED_TRIP,
+        trips_per_row: str = "1",
+        basis: str | None = None,
+    ):
+        """A store of totals names their count column as `trips_per_row`, and their parameters as `basis`.
+
+        It treats a month that was stored on another basis as missing.
+        """
         self.spark = spark
         self.path = path
         self.schema = {**columns, **PARTITIONS}
         self._trips_per_row = trips_per_row
+        self._basis = basis
 
     def finished(self) -> dict[Month, Edition]:
         """The stored edition of each finished month."""
         lists = self._lists()
         lines = files.read_text(self.spark, lists[-1]).splitlines() if lists else []
-        return {edition.month: edition for edition in map(Edition.from_json, lines)}
+        editions = map(Edition.from_json, lines)
+        return {edition.month: edition for edition in editions if self._basis in (None, edition.basis)}
 
     def due(self, editions: Iterable[Edition]) -> list[Edition]:
         """Those of `editions` that would add a month or supersede a stored one."""
         stored = self.finished()
-        return [new for new in editions if new.month not in stored or new.rank > stored[new.month].rank]
+        return [new for new in editions if new.month not in stored or new.supersedes(stored[new.month])]
 
     def due_among(self, trips: DataFrame) -> list[Edition]:
         """The `due` editions that `trips` holds. Files that are already stored are filtered out at the scan."""
@@ -138,7 +164,7 @@ class MonthStore:
 
     def read(self) -> DataFrame:
         """The rows of all finished months."""
-        return self._scan(self.finished())
+        return self._scan(month for month, edition in self.finished().items() if edition.trips)
 
     def replace(self, rows: DataFrame, editions: Sequence[Edition]) -> None:
         """Store `rows` as the whole content of these editions' months, and leave other months alone."""
@@ -149,8 +175,11 @@ class MonthStore:
         untouched = [edition for month, edition in stored.items() if month not in months]
         if len(untouched) < len(stored):
             self._record(untouched)
+        earlier_files = {edition.month: self._files(edition.month) for edition in editions if not edition.trips}
         sink_parquet(conform(rows, self.schema), self.path, list(PARTITIONS), keep_other_partitions=True)
-        self._record(untouched + self._reconciled(editions))
+        # A month that got no rows keeps its earlier files, which must not count.
+        unwritten = {month for month, listed in earlier_files.items() if listed == self._files(month)}
+        self._record(untouched + self._reconciled(editions, months - unwritten))
         log.info("Stored %s in %s", ", ".join(str(edition.month) for edition in editions), self.path)
 
     def merge(self, trips: DataFrame, max_months: int | None = None) -> list[Edition]:
@@ -167,14 +196,17 @@ class MonthStore:
             return blank(self.spark, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(self.path).where(in_months(months))
 
-    def _reconciled(self, editions: Sequence[Edition]) -> list[Edition]:
-        written = self._scan(edition.month for edition in editions)
-        totals = written.groupBy(*FILE_KEY).agg(F.expr(f"sum({self._trips_per_row})"))
+    def _files(self, month: Month) -> list[str]:
+        folder = f"{self.path}/src_year={month.year}/fleet={month.fleet}/src_month={month.month}"
+        return files.glob(self.spark, f"{folder}/*.parquet")
+
+    def _reconciled(self, editions: Sequence[Edition], written: Iterable[Month]) -> list[Edition]:
+        totals = self._scan(written).groupBy(*FILE_KEY).agg(F.expr(f"sum({self._trips_per_row})"))
         counts = defaultdict(int, {Month(*key): count for *key, count in totals.collect()})
         for month, expected, *_ in editions:
             if expected is not None and counts[month] != expected:
                 raise ReconciliationError(f"{month} has {expected} trips, but {counts[month]} were stored")
-        return [edition._replace(trips=counts[edition.month]) for edition in editions]
+        return [new._replace(trips=counts[new.month], basis=self._basis or new.basis) for new in editions]
 
     def _lists(self) -> list[str]:
         return files.glob(self.spark, f"{self.path}/_finished/*.json")

@@ -12,12 +12,14 @@ from tollgauge.sources.schemas import TRIP, WEATHER, Schema, blank, ddl
 
 ELASTICITY_LABELS = ("Correlation", "Slope")
 
+_REPORTS_ON_INPUT = {"source_gaps", "export_outcomes"}
 _PARTITIONS = {"velocity_grid": ("src_year",)}
 
 
 def _csv_schemas(config: AuditConfig) -> dict[str, Schema]:
     return {
         "source_gaps": {"file_path": "string", "size_bytes": "bigint", "status": "string", "for_analysis": "boolean"},
+        "export_outcomes": {"src_year": "int", "fleet": "string", "trips": "bigint", "fault": "string"},
         "ghost_trip_audit": {**TRIP, "duration_min": "bigint", "speed_mph": "double", "fraud_flag": "string"},
         "top_leakage": {
             "position": "int",
@@ -63,8 +65,15 @@ class ResultFolder:
         self._schemas = _csv_schemas(config)
 
     def has(self, name: str) -> bool:
-        """Whether a result was written to the end."""
-        return files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")
+        """Whether a result was written to the end, and has not been marked as stale since."""
+        folder = f"{self.path}/{name}"
+        return files.exists(self.spark, f"{folder}/_SUCCESS") and not files.exists(self.spark, f"{folder}/_STALE")
+
+    def mark_stale(self) -> None:
+        """Let all findings count as missing until they are written again. Their files stay."""
+        for name in {*self._schemas, "summary", "elasticity"} - _REPORTS_ON_INPUT:
+            if self.has(name):
+                files.create_text(self.spark, f"{self.path}/{name}/_STALE")
 
     def _finished(self, name: str) -> str:
         if not self.has(name):
