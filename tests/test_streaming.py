@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, assert_rows, at, crashing, published, trip, trips_frame
+from tollgauge import AuditConfig
 from tollgauge.sources.schemas import TRIP
 from tollgauge.streaming import feed, jobs
 from tollgauge.streaming.feed import Pace
@@ -85,24 +86,40 @@ def test_resent_trips_count_once_even_across_a_crash(spark, inbox, awkward_dir,
     assert_matches_sql(revenue, awkward_dir, "FROM {stream_deduplicated_revenue}")
 
 
-def test_a_late_row_is_compared_with_its_own_original_and_not_with_its_whole_day(spark, output_dir):
+def test_a_late_row_opens_only_its_own_date(spark, output_dir):
     def batch(*trips):
         return trips_frame(spark, trips).select(*TRIP)
 
     january = [trip("2025-01-10", fare=float(fare), vendor_id=None) for fare in range(50)]
     seen = SeenTrips(output_dir)
-    seen.admit(batch(*january), 0)
+    seen.admit(batch(*january, trip("2025-01-11")), 0)
 
     february = batch(trip("2025-02-10"), january[7], january[0] | {"fare": -0.0}, trip("2025-01-10", fare=99.0))
-    assert_rows(seen.possible_originals(february, 1).select("fare"), [(0.0,), (7.0,)])
+    assert ["date=2025-01-10" in path for path in seen.earlier_trips(february, 1).inputFiles()] == [True]
     assert_rows(seen.admit(february, 1).select("fare"), [(15.0,), (99.0,)])
     assert seen.admit(batch(), 2).count() == 0
 
 
+def test_the_segments_of_a_date_are_merged_and_no_trip_is_forgotten(spark, output_dir):
+    seen = SeenTrips(output_dir, max_segments=2)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        batch = trips_frame(spark, [trip(fare=float(fare)) for fare in range(batch_id + 1)]).select(*TRIP)
+        assert_rows(seen.admit(batch, batch_id).select("fare"), [(float(batch_id),)])
+    history = seen.earlier_trips(batch, 5)
+    assert (len(history.inputFiles()), history.count()) == (1, 5)
+
+
+def test_a_stream_refuses_corrections(spark, inbox):
+    with pytest.raises(ValueError, match="cannot apply use_corrections"):
+        jobs.stream_ghost_alerts(spark, inbox.folder, config=AuditConfig(use_corrections=True))
+
+
 def test_a_late_ghost_joins_two_bursts_across_the_turn_of_a_month(spark, inbox, output_dir):
     def bursts_after(*pickups):
         inbox.deliver_trips(*(trip(pickup, trip_distance=0.0, vendor_id=None) for pickup in pickups))
-        return jobs.stream_ghost_bursts(spark, inbox.folder, output_dir).drop("vendor_id", "pickup_loc")
+        returned = jobs.stream_ghost_bursts(spark, inbox.folder, output_dir)
+        assert_rows(spark.read.parquet(f"{output_dir}/ghost_bursts"), returned)
+        return returned.drop("vendor_id", "pickup_loc")
 
     first, second = at("2025-01-31 22:30"), at("2025-01-31 23:30")
     third, too_late = at("2025-02-01 01:30"), at("2025-02-01 02:30:00.000001")

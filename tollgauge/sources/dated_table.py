@@ -43,7 +43,7 @@ def adding(*keys: str) -> Combine:
 
 
 class DatedTable:
-    """An ordinary Parquet table of totals, with one partition and one file per month of one column.
+    """An ordinary Parquet table of totals, partitioned by the month of one column. Tasks share a large month.
 
     Overwriting partitions is not atomic, so the new content of the months is first written aside.
     If a run stops while publishing it, the next change completes that step before its own. The
@@ -95,7 +95,7 @@ class DatedTable:
 
     def _write(self, rows: DataFrame, path: str) -> None:
         dated = rows.selectExpr(*self.schema).withColumn(PERIOD, period_of(self._dated_by))
-        sink_parquet(dated.repartition(PERIOD), path, [PERIOD])
+        sink_parquet(dated.hint("rebalance", PERIOD), path, [PERIOD])
 
     def _publish_staged(self) -> None:
         for marker in files.glob(self.spark, f"{self._staging}/_*.staged"):

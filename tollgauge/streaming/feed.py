@@ -40,6 +40,7 @@ UNTIL_CAUGHT_UP = Pace()
 
 
 def _arriving(data: AuditData, table: str, pace: Pace) -> DataFrame:
+    data.check_columns(table)
     path = data.path(table)
     if files.is_file(data.spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
@@ -51,6 +52,8 @@ def _arriving(data: AuditData, table: str, pace: Pace) -> DataFrame:
 
 def arriving_trips(data: AuditData, pace: Pace = UNTIL_CAUGHT_UP, fleets: Sequence[str] = FLEETS) -> DataFrame:
     """The fleets' trip tables as one stream with the columns of `AuditData.trips`."""
+    if data.config.use_corrections:
+        raise ValueError("A stream takes files as they are first published, and cannot apply use_corrections")
     return default_surcharge(all_trips(Layout(fleet, _arriving(data, f"{fleet}_trips", pace)) for fleet in fleets))
 
 

@@ -13,11 +13,13 @@ from tollgauge.functions.clock import date_of
 from tollgauge.operators.ghosts import ghost_audit
 from tollgauge.operators.leakage import leak_counts
 from tollgauge.operators.populations import audited_trips, entering_trips, plausible_trips, tolled_trips, zone_filter
-from tollgauge.operators.relational import with_location_names
+from tollgauge.operators.relational import with_pickup_name
 from tollgauge.operators.revenue import takings
+from tollgauge.sources import files
 from tollgauge.sources.dated_table import DatedTable, adding
+from tollgauge.sources.formats import sink_parquet
 from tollgauge.sources.inputs import AuditData
-from tollgauge.sources.schemas import FILE_PERIOD, TRIP
+from tollgauge.sources.schemas import FILE_PERIOD, TRIP, ddl
 from tollgauge.streaming import bursts, feed
 from tollgauge.streaming.feed import UNTIL_CAUGHT_UP, Pace, arriving_trips
 from tollgauge.streaming.seen_trips import SeenTrips
@@ -47,7 +49,7 @@ def stream_ghost_alerts(
     """Append an alert to a log for each impossible trip, with the name of its pickup location."""
     data = AuditData(spark, data_dir, config)
     ghosts = ghost_audit(arriving_trips(data, pace), config)
-    named = with_location_names(ghosts, data.table("zone_lookup"), "pickup_loc")
+    named = with_pickup_name(ghosts, data.locations())
     alerts = named.selectExpr(
         "fleet",
         "vendor_id",
@@ -138,7 +140,7 @@ def stream_deduplicated_revenue(
     daily = DatedTable(spark, path, {"date": "date", "trips": "bigint", "revenue": "double"}, dated_by="date")
 
     def add_new_trips(batch: DataFrame, batch_id: int) -> None:
-        added = seen.admit(batch, batch_id).groupBy("date").agg(*takings())
+        added = seen.admit(batch, batch_id).groupBy(date_of("pickup_time").alias("date")).agg(*takings())
         feed.store_batch(daily, adding("date"), added, batch_id)
 
     tolled = tolled_trips(arriving_trips(data, pace), data.zone, config).selectExpr(*TRIP)
@@ -153,14 +155,21 @@ def stream_ghost_bursts(
     config: AuditConfig = DEFAULTS,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Keep the bursts of impossible trips that one vendor logs at one location, at most an hour apart."""
-    path = _table_path(spark, output_dir, "ghost_chains")
-    chains = DatedTable(spark, path, bursts.CHAIN, dated_by="first_pickup")
+    """Keep the bursts of impossible trips that one vendor logs at one location, at most an hour apart.
+
+    Each batch publishes them as the table `ghost_bursts`. The table `ghost_chains` is the job's own state.
+    """
+    folder = output_dir or new_folder(spark, "stream")
+    chains = DatedTable(spark, f"{folder}/ghost_chains", bursts.CHAIN, dated_by="first_pickup")
+    path = f"{folder}/ghost_bursts"
 
     def extend_chains(batch: DataFrame, batch_id: int) -> None:
         feed.store_batch(chains, bursts.join_within_months, bursts.short_chains(batch), batch_id)
+        sink_parquet(bursts.whole_bursts(chains.read()), path)
 
     ghosts = ghost_audit(arriving_trips(AuditData(spark, data_dir, config), pace), config)
     sightings = ghosts.selectExpr(*bursts.SOURCE, "pickup_time")
-    feed.start(sightings.writeStream.foreachBatch(extend_chains), path, pace).awaitTermination()
-    return bursts.whole_bursts(chains.read())
+    feed.start(sightings.writeStream.foreachBatch(extend_chains), chains.path, pace).awaitTermination()
+    if not files.exists(spark, path):
+        sink_parquet(bursts.whole_bursts(chains.read()), path)
+    return spark.read.schema(ddl(bursts.CHAIN)).parquet(path)

@@ -2,60 +2,83 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Iterable
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.functions.clock import date_of
-from tollgauge.operators.demand import daily_trips
 from tollgauge.operators.relational import possible_matches
-from tollgauge.sources.dated_table import PERIOD, period_of
+from tollgauge.sources import files
 from tollgauge.sources.formats import sink_parquet
-from tollgauge.sources.schemas import TRIP, ddl
+from tollgauge.sources.schemas import TRIP, blank, ddl
+
+MAX_SEGMENTS_PER_DATE = 16
 
-_SCHEMA = {**TRIP, "date": "date", PERIOD: "int", "batch": "bigint"}
+_SEGMENT = re.compile(r"/date=([^/]+)/batch=(\d+)/holds=(earlier|own)$")
 
 
 class SeenTrips:
-    """A Parquet table of distinct trips, partitioned by pickup month and by the batch that brought them.
+    """Distinct trips as Parquet, in one folder per pickup date, and sorted by pickup time.
 
-    Without a watermark, Spark's own deduplication would hold every trip in executor state for ever.
-    Copies share their pickup time, so here a batch is compared only with the dates that it contains.
+    Without a watermark, Spark's own deduplication would hold every trip in executor state for ever. Copies share
+    their pickup time, so here a batch opens only the dates that it contains. Each batch adds a segment that `holds`
+    its 'own' new trips. Once a date has too many segments, a batch merges them into one that holds all 'earlier'
+    trips. The older segments are then never read again, and may be expired.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_segments: int = MAX_SEGMENTS_PER_DATE):
         self.path = path
+        self.max_segments = max_segments
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record and return the trips that no earlier batch had, each once, with their pickup `date`.
+        """Record and return the trips that no earlier batch had, each once.
 
-        A replayed batch overwrites its own record and returns the same trips. Pickup times must not
-        be null.
+        A replayed batch overwrites its own record and returns the same trips. Pickup times must not be null.
         """
-        trips = batch.withColumn("seen", F.lit(False))
-        if batch_id > 0:
-            originals = self.possible_originals(batch, batch_id)
-            trips = trips.unionByName(originals.select(*TRIP, F.lit(True).alias("seen")))
-        # One grouping drops both the batch's own repeats and those of earlier trips, where a join would shuffle again.
-        new = trips.groupBy(*TRIP).agg(F.bool_or("seen").alias("seen")).where("NOT seen").drop("seen")
-        dated = new.withColumn("date", date_of("pickup_time"))
-        record = dated.withColumns({PERIOD: period_of("date"), "batch": F.lit(batch_id)})
-        sink_parquet(record, self.path, [PERIOD, "batch"], keep_other_partitions=batch_id > 0)
-        return self._scan(batch.sparkSession).where(F.col("batch") == batch_id)
-
-    def possible_originals(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The trips of earlier batches that this one may repeat.
-
-        A new file is mostly about new dates, but its few late rows touch months of old ones. Those
-        rows pick out their matches during the scan, so that the old months are not shuffled.
-        """
-        arriving = dict(daily_trips(batch).collect())
-        periods = {day.year * 100 + day.month for day in arriving}
-        earlier = self._scan(batch.sparkSession).where(
-            (F.col("batch") < batch_id) & F.col(PERIOD).isin(periods) & F.col("date").isin(list(arriving))
-        )
-        shared_dates = [row.date for row in earlier.select("date").distinct().collect()]
-        overlap = batch.where(date_of("pickup_time").isin(shared_dates))
-        return possible_matches(earlier, overlap, list(TRIP))
-
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ddl(_SCHEMA)).parquet(self.path)
+        spark, unseen = batch.sparkSession, F.lit(False).alias("seen")
+        if batch_id == 0:
+            self._write(batch.distinct(), batch_id, "own")
+        else:
+            batch.persist()
+            try:
+                originals = possible_matches(self.earlier_trips(batch, batch_id), batch, list(TRIP))
+                # One grouping drops the batch's own repeats and those of earlier trips; a join would shuffle again.
+                trips = batch.select(*TRIP, unseen).union(originals.select(*TRIP, F.lit(True))).groupBy(*TRIP)
+                self._write(trips.agg(F.bool_or("seen").alias("seen")).where("NOT seen"), batch_id, "own")
+            finally:
+                batch.unpersist()
+        return self._scan(spark, files.glob(spark, f"{self.path}/date=*/batch={batch_id}/holds=own"))
+
+    def earlier_trips(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The trips that earlier batches brought for this one's pickup dates. Merges dates with too many segments."""
+        spark = batch.sparkSession
+        arriving = {row[0] for row in batch.select(date_of("pickup_time").cast("string")).distinct().collect()}
+        segments = self._live_segments(spark, arriving, batch_id)
+        if scattered := [paths for paths in segments if len(paths) > self.max_segments]:
+            self._write(self._scan(spark, chain(*scattered)), batch_id, "earlier")
+            segments = self._live_segments(spark, arriving, batch_id)
+        return self._scan(spark, chain(*segments))
+
+    def _live_segments(self, spark: SparkSession, dates: set[str], batch_id: int) -> list[list[str]]:
+        """For each of the `dates`, the segments that hold all trips from before a batch exactly once."""
+        matches = map(_SEGMENT.search, files.glob(spark, f"{self.path}/date=*/batch=*/holds=*"))
+        live = defaultdict(list)
+        for batch, holds, date, path in sorted((int(found[2]), found[3], found[1], found.string) for found in matches):
+            if date in dates and (batch, holds) < (batch_id, "own"):
+                live[date] = [path] if holds == "earlier" else [*live[date], path]
+        return list(live.values())
+
+    def _write(self, trips: DataFrame, batch_id: int, holds: str) -> None:
+        place = {"date": date_of("pickup_time"), "batch": F.lit(batch_id), "holds": F.lit(holds)}
+        placed = trips.select(*TRIP).withColumns(place).hint("rebalance", "date")
+        in_order = placed.sortWithinPartitions(*place, "pickup_time")
+        sink_parquet(in_order, self.path, list(place), keep_other_partitions=batch_id > 0)
+
+    @staticmethod
+    def _scan(spark: SparkSession, segments: Iterable[str]) -> DataFrame:
+        paths = list(segments)
+        return spark.read.schema(ddl(TRIP)).parquet(*paths) if paths else blank(spark, TRIP)
