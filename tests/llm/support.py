@@ -6,10 +6,10 @@ import random
 import re
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 
-from tests.support import arrow_table, assert_rows, frame
+from tests import support
+from tests.support import arrow_table, frame
 from tollgauge.llm.sql import expected_sql
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
@@ -63,13 +63,7 @@ def write_corpus(folder: Path, texts=(), labels=(), benchmark=()) -> str:
 
 
 def assert_matches_sql(query, spark, data_dir: str) -> None:
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        expected = connection.sql(expected_sql(query.__name__)).to_arrow_table()
-    actual = query(spark, data_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
-    assert_rows(actual, expected)
+    support.assert_matches_sql(query(spark, data_dir), data_dir, expected_sql(query.__name__))
 
 
 def ascii_words(text: str | None) -> list[str]:
