@@ -36,7 +36,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 def text_or_empty() -> Column:
     """The column `text`, with null as the empty text."""
-    return F.coalesce("text", F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def split_words(text: Column, separators: str) -> Column:
