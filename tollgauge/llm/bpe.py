@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import heapq
 import json
+import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Sequence
+from heapq import heapify, heappop, heappush
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +19,14 @@ from pyspark.sql import functions as F
 from tollgauge.llm.columns import record, with_fields
 from tollgauge.llm.workers import each_value, text_bytes
 
-# The pattern by which byte-level BPE splits a text into words. No merge crosses a word's ends.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The pattern by which byte-level BPE splits a text into words, over letters, numbers and white space.
+WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+CHARACTER_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 
 # The letters and numbers assigned after Unicode 16. The tokenizers library splits them like punctuation.
 RECENT_CHARACTERS = (
-    r"[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢꟱"
-    r"꭬-꭭\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    r"\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
     r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
     r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
     r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
@@ -32,8 +36,9 @@ RECENT_CHARACTERS = (
     r"\U0003D000-\U0003FC3F]"
 )
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 690_000
 MAX_CACHED_LENGTH = 32
+NO_SYMBOL = -1
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -43,6 +48,19 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + number): byte for number, byte in enumerate(hidden)}
 
 
+def _word_pattern() -> re.Pattern[str]:
+    """`WORD_PATTERN` for the basic plane, on which the standard library tests a class by one lookup."""
+    plane = "".join(map(chr, range(0x10000)))
+    runs = {name: regex.findall(f"{member}+", plane) for name, member in CHARACTER_CLASSES.items()}
+    ranges = {name: "".join(f"{run[0]}-{run[-1]}" for run in found) for name, found in runs.items()}
+    return re.compile(WORD_PATTERN.format(**ranges))
+
+
+def _stand_in(rare: regex.Match) -> str:
+    """A plain character of the same class."""
+    return "x" if rare["letter"] else "0" if rare["number"] else "#"
+
+
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     unsupported = [
@@ -66,72 +84,85 @@ class BytePairCodec:
         _require_plain_byte_level(definition)
         vocabulary, alphabet = definition["model"]["vocab"], _byte_alphabet()
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"])
-        self.merges = {
-            (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        # Per token, the rank of its merge with each follower. The last entry is that of `NO_SYMBOL`.
+        self.ranks: list[dict[int, int]] = [{} for _ in range(max(vocabulary.values()) + 2)]
+        self.merged_ids = []
+        for rank, (left, right) in enumerate(pairs):
+            self.ranks[vocabulary[left]][vocabulary[right]] = rank
+            self.merged_ids.append(vocabulary[left + right])
         self.byte_ids = [vocabulary[character] for character in sorted(alphabet, key=alphabet.get)]
         self.special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self.strings = {number: bytes(map(alphabet.get, token)) for token, number in vocabulary.items()}
-        self.strings |= {number: token.encode() for token, number in self.special_ids.items()}
+        strings = {number: bytes(map(alphabet.get, token)) for token, number in vocabulary.items()}
+        strings |= {number: token.encode() for token, number in self.special_ids.items()}
+        self.strings = pa.array([strings.get(number, b"") for number in range(max(strings) + 1)])
 
         longest_first = sorted(self.special_ids, key=len, reverse=True)
-        self.specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self.words = regex.compile(WORD_PATTERN)
-        self.recent = regex.compile(rf"[^\x00-՗](?<={RECENT_CHARACTERS})")
+        self.specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self.words = _word_pattern()
+        beyond_plane = r"(?=[^\x00-\uFFFF])(?:(?P<letter>\p{L})|(?P<number>\p{N})|.)"
+        self.rare = regex.compile(rf"[^\x00-\u0557](?<={RECENT_CHARACTERS}|{beyond_plane})")
         self.cache: dict[str, bytes] = {}
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word. The pair of lowest rank merges first, and the leftmost among equals.
 
-        Symbols form a doubly linked list, and a heap holds the pairs that can merge. An entry is stale, and is
-        skipped, if its place no longer holds the pair that it was made for.
+        Symbols form a doubly linked list, and a heap holds the rank and place of each pair that can merge, as one
+        number. An entry is stale, and is skipped, if its place no longer holds the pair that it was made for.
         """
-        merges, end = self.merges, len(word)
-        symbols: list[int | None] = [*map(self.byte_ids.__getitem__, word), None]
-        before, after = list(range(-1, end)), list(range(1, end + 2))
-        queue = [(merge, place) for place, merge in enumerate(map(merges.get, zip(symbols, symbols[1:]))) if merge]
-        heapq.heapify(queue)
+        ranks, merged_ids, end = self.ranks, self.merged_ids, len(word)
+        # Both ends of the list lead to its last entry, which merges with nothing.
+        symbols = [*map(self.byte_ids.__getitem__, word), NO_SYMBOL]
+        before, after = [*range(-1, end)], [*range(1, end + 2)]
+        queue = [
+            rank * end + place
+            for place in range(end - 1)
+            if (rank := ranks[symbols[place]].get(symbols[place + 1])) is not None
+        ]
+        heapify(queue)
         while queue:
-            merge, place = heapq.heappop(queue)
+            entry = heappop(queue)
+            rank, place = entry // end, entry % end
             partner = after[place]
-            if merges.get((symbols[place], symbols[partner])) is not merge:
+            if ranks[symbols[place]].get(symbols[partner]) != rank:
                 continue
-            left, right = before[place], after[partner]
-            symbols[place], symbols[partner] = merge[1], None
+            left, merged, right = before[place], merged_ids[rank], after[partner]
+            symbols[place], symbols[partner] = merged, NO_SYMBOL
             after[place], before[right] = right, place
-            # Both ends of the list lead to the final None, which merges with nothing.
-            if onward := merges.get((symbols[left], merge[1])):
-                heapq.heappush(queue, (onward, left))
-            if onward := merges.get((merge[1], symbols[right])):
-                heapq.heappush(queue, (onward, place))
-        return [symbol for symbol in symbols if symbol is not None]
+            if (rank := ranks[symbols[left]].get(merged)) is not None:
+                heappush(queue, rank * end + left)
+            if (rank := ranks[merged].get(symbols[right])) is not None:
+                heappush(queue, rank * end + place)
+        return [symbol for symbol in symbols if symbol != NO_SYMBOL]
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a text in UTF-8. Invalid bytes count as U+FFFD."""
-        packed, cached = [], self.cache.get
+        packed = []
         for part in self.specials.split(text.decode(errors="replace")):
             if part in self.special_ids:
                 packed.append(array("i", [self.special_ids[part]]).tobytes())
             else:
-                packed += [cached(word) or self._packed_ids(word) for word in self._split(part)]
+                packed += [self.cache.get(word) or self._packed_ids(word) for word in self._split(part)]
         return np.frombuffer(b"".join(packed), np.intc)
 
-    def decode(self, ids: Iterable[int | None] | None) -> str:
-        """The text of some ids. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
-        return b"".join(filter(None, map(self.strings.get, ids or ()))).decode(errors="replace")
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
+        """The text of some ids. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
+        numbers = np.asarray(ids, np.int64)
+        strings = self.strings.take(numbers[(numbers >= 0) & (numbers < len(self.strings))])
+        # Arrow lays the strings that it gathers end to end in their last buffer.
+        return bytes(strings.buffers()[-1])[: strings.total_values_length].decode(errors="replace")
 
     def _split(self, text: str) -> list[str]:
-        masked, count = self.recent.subn("#", text)
-        if count:
-            return [text[word.start() : word.end()] for word in self.words.finditer(masked)]
+        plain, replaced = self.rare.subn(_stand_in, text)
+        if replaced:
+            return [text[word.start() : word.end()] for word in self.words.finditer(plain)]
         return self.words.findall(text)
 
     def _packed_ids(self, word: str) -> bytes:
+        """Merge a word and remember it. A full cache keeps its older half, since frequent words arrive early."""
         packed = array("i", self.merge(word.encode())).tobytes()
         if len(word) <= MAX_CACHED_LENGTH:
             if len(self.cache) >= MAX_CACHED_WORDS:
-                self.cache.clear()
+                self.cache = dict(islice(self.cache.items(), MAX_CACHED_WORDS // 2))
             self.cache[word] = packed
         return packed
 
@@ -143,7 +174,8 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 def decode_tokens(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add `decoded`, the text of `token_ids`. A null array gives the empty text, and a null or unknown id nothing."""
-    return with_fields(rows, record(decoded=each_value(codec.decode, "string", F.col("token_ids"))))
+    ids = F.array_compact(F.coalesce("token_ids", F.array()))
+    return with_fields(rows, record(decoded=each_value(codec.decode, "string", ids)))
 
 
 def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
