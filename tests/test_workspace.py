@@ -23,9 +23,10 @@ def test_scratch_folders_are_new_and_lie_in_the_configured_folder(spark, tmp_pat
     assert len(folders) == 2 and all(Path(folder).is_relative_to(tmp_path) for folder in folders)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(session_without_setting("yarn"))
+        workspace.shared_folder(session_without_setting(master))
 
 
 def test_a_single_machine_gets_a_temporary_folder():

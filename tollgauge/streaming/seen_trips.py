@@ -65,10 +65,10 @@ class SeenTrips:
 
     def _live_segments(self, spark: SparkSession, dates: set[str], batch_id: int) -> list[list[str]]:
         """For each of the `dates`, the segments that hold all trips from before a batch exactly once."""
-        matches = map(_SEGMENT.search, files.glob(spark, f"{self.path}/date=*/batch=*/holds=*"))
+        matches = map(_SEGMENT.search, files.glob(spark, f"{self.path}/date={{{','.join(dates)}}}/batch=*/holds=*"))
         live = defaultdict(list)
         for batch, holds, date, path in sorted((int(found[2]), found[3], found[1], found.string) for found in matches):
-            if date in dates and (batch, holds) < (batch_id, "own"):
+            if (batch, holds) < (batch_id, "own"):
                 live[date] = [path] if holds == "earlier" else [*live[date], path]
         return list(live.values())
 
