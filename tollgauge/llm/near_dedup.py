@@ -15,6 +15,7 @@ from tollgauge.llm.components import connected_components
 from tollgauge.llm.grouping import DistinctTexts, join_spread, with_group_totals, written
 from tollgauge.llm.minhash import MinHasher
 from tollgauge.llm.workers import each_value, text_bytes
+from tollgauge.operators.relational import possible_matches
 from tollgauge.workspace import materialize
 
 # The stars per bucket, besides the hub's, in the first two sweeps and in each later one. Up to a rank of 1,000,
@@ -102,15 +103,16 @@ def _components_of_buckets(members: DataFrame, sets: DataFrame, threshold: Fract
     """
     spokes = members.where("node != centre")
     components = connected_components(_confirmed(spokes, sets, threshold))
-    unsettled = _in_mixed_buckets(_labelled(spokes, components)).select("node", "component").distinct()
-    waiting = written(_by_rarest_shingles(written(unsettled).join(sets, "node"), threshold))
+    mixed = written(_in_mixed_buckets(_labelled(spokes, components)).select("node", "component").distinct())
+    unsettled = materialize(possible_matches(sets, mixed, ["node"]).join(mixed, "node"))
+    waiting = written(_by_rarest_shingles(unsettled, threshold))
 
     for stars in chain(EARLY_STARS, repeat(LATER_STARS)):
         hopeful = written(_hopeful_members(_labelled(waiting, components), threshold))
         if hopeful.where("component != hub.component").isEmpty():
             break
         centres = _next_centres(hopeful, stars)
-        links = written(_confirmed(_possible_spokes(hopeful, centres, threshold), sets, threshold))
+        links = written(_confirmed(_possible_spokes(hopeful, centres, threshold), unsettled, threshold))
         if not links.isEmpty():
             components = connected_components(components.union(links))
         waiting = hopeful.drop("hub").join(centres, ["bucket", "node"], "left_anti")
@@ -128,7 +130,8 @@ def _is_enough(common: Column, both_sizes: Column, threshold: Fraction) -> Colum
 def _confirmed(spokes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of `node` and `centre` whose full sets are similar enough."""
     candidates = written(spokes.select("node", "centre").distinct())
-    pairs = join_spread(candidates, sets.toDF("centre", "centre_shingles"), "centre", "node").join(sets, "node")
+    centres = sets.selectExpr("node AS centre", "shingles AS centre_shingles")
+    pairs = join_spread(candidates, centres, "centre", "node").join(sets, "node")
     common = F.size(F.array_intersect("shingles", "centre_shingles"))
     linked = _is_enough(common, F.size("shingles") + F.size("centre_shingles"), threshold)
     return pairs.where(linked).select("node", "centre")
