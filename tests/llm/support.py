@@ -16,7 +16,7 @@ DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "
 LABELS = {"doc_id": "bigint", "quality": "int"}
 BENCHMARK = {"item_id": "bigint", "text": "string"}
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "word", "É é ß İ K ΣΑΣ", "a\x00b\xa0c d\x85e\x1cf", "😀 漢字 😀", "\n\n\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "word", "É é ß İ ΣΑΣ", "a\x00b\xa0c\u2003d\x85e\x1cf", "😀 漢字 😀", "\n\n\n"]
 SYLLABLES = "ba be di do fu ga ki lo mu na pe ri so tu vi wa".split()
 
 

@@ -1,4 +1,4 @@
-"""Judge documents by counting rules, and by how much they resemble trusted text."""
+"""Rate documents by counting rules, and by how much they resemble trusted text."""
 
 from __future__ import annotations
 
