@@ -1,12 +1,10 @@
 import math
 from collections import Counter
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, sql_rows, tuples
-from tollgauge.operators import sampling
 from tollgauge.operators.sampling import bernoulli_sample, repeat_rows, sample_per_group
 from tollgauge.plans.ghosts import vendor_audit_sample
 from tollgauge.plans.trips import trip_sample

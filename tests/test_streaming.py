@@ -95,7 +95,7 @@ def test_a_late_row_opens_only_its_own_date(spark, output_dir):
     seen.admit(batch(*january, trip("2025-01-11")), 0)
 
     february = batch(trip("2025-02-10"), january[7], january[0] | {"fare": -0.0}, trip("2025-01-10", fare=99.0))
-    assert ["date=2025-01-10" in path for path in seen.earlier_trips(february, 1).inputFiles()] == [True]
+    assert {Path(path).parts[-4] for path in seen.earlier_trips(february, 1).inputFiles()} == {"date=2025-01-10"}
     assert_rows(seen.admit(february, 1).select("fare"), [(15.0,), (99.0,)])
     assert seen.admit(batch(), 2).count() == 0
 
@@ -106,7 +106,7 @@ def test_the_segments_of_a_date_are_merged_and_no_trip_is_forgotten(spark, outpu
         batch = trips_frame(spark, [trip(fare=float(fare)) for fare in range(batch_id + 1)]).select(*TRIP)
         assert_rows(seen.admit(batch, batch_id).select("fare"), [(float(batch_id),)])
     history = seen.earlier_trips(batch, 5)
-    assert (len(history.inputFiles()), history.count()) == (1, 5)
+    assert (len({Path(path).parent for path in history.inputFiles()}), history.count()) == (1, 5)
 
 
 def test_a_stream_refuses_corrections(spark, inbox):

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tollgauge.functions.statistics import uniform_draw
 from tollgauge.operators.relational import count_copies
-from tollgauge.workspace import materialize
 
 COPIES_PER_PIECE = 100_000
 

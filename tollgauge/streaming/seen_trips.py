@@ -74,8 +74,9 @@ class SeenTrips:
 
     def _write(self, trips: DataFrame, batch_id: int, holds: str) -> None:
         place = {"date": date_of("pickup_time"), "batch": F.lit(batch_id), "holds": F.lit(holds)}
-        placed = trips.select(*TRIP).withColumns(place).hint("rebalance", "date")
-        in_order = placed.sortWithinPartitions(*place, "pickup_time")
+        tasks = trips.sparkSession.sparkContext.defaultParallelism
+        ranges = trips.select(*TRIP).repartitionByRange(tasks, "pickup_time", F.xxhash64(*TRIP))
+        in_order = ranges.withColumns(place).sortWithinPartitions(*place, "pickup_time")
         sink_parquet(in_order, self.path, list(place), keep_other_partitions=batch_id > 0)
 
     @staticmethod
