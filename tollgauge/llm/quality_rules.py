@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.llm.columns import (
     WHITE_SPACE,
+    indexes,
     let,
     merge_windows,
     over_windows,
@@ -35,12 +36,8 @@ def fit_likelihood_ratios(
     """
     if not 0 < buckets <= MAX_BUCKETS or smoothing <= 0:
         raise ValueError(f"There must be 1 to {MAX_BUCKETS} buckets, and some smoothing")
-
-    def counts(docs: DataFrame, name: str) -> DataFrame:
-        grams = docs.select(F.explode(_gram_buckets(_words(), buckets)).alias("bucket"))
-        return grams.groupBy("bucket").agg(F.count("*").alias(name))
-
-    both = materialize(counts(raw, "raw").join(counts(trusted, "trusted"), "bucket", "full").fillna(0))
+    in_raw, in_trusted = _bucket_counts(raw, buckets, "raw"), _bucket_counts(trusted, buckets, "trusted")
+    both = materialize(in_raw.join(in_trusted, "bucket", "full").fillna(0))
     raw_total, trusted_total = both.agg(F.sum("raw"), F.sum("trusted")).first()
     if not raw_total or not trusted_total:
         return [0.0] * buckets
@@ -70,34 +67,53 @@ def apply_quality_rules(
     """
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
 
-    def measures(words: Column) -> Column:
-        summed = F.aggregate(_gram_buckets(words, len(ratios)), F.lit(0.0), lambda sum, gram: sum + F.get(table, gram))
+    def add_ratio(total: Column, gram: Column) -> Column:
+        return total + F.get(table, _bucket(gram, len(ratios)))
+
+    def measures(text: Column) -> Column:
+        words = text.words
+        summed = sum(F.aggregate(grams, F.lit(0.0), add_ratio) for grams in (text.hashes, text.pairs))
         return record(
             n_words=F.size(words).cast("long"),
             word_chars=F.length(F.array_join(words, "")).cast("long"),
             n_symbols=F.regexp_count(text_or_empty(), F.lit(SYMBOLS)).cast("long"),
             n_dup_lines=_repeated_lines().cast("long"),
-            n_repeat_words=_repeated_words(words, window_words),
+            n_repeat_words=_repeated_words(words, text.pairs, window_words),
             log_ratio=summed / F.greatest(2 * F.size(words) - 1, F.lit(1)),
         )
 
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
-    measured = with_fields(docs, let(_words(), measures))
+    measured = with_fields(docs, let(let(_words(), _with_hashes), measures))
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})
 
 
 def _words() -> Column:
-    return split_words(text_or_empty(), r"[\x20\x09-\x0D]+")
+    # Splitting at one plain character is far faster than splitting at a pattern.
+    return split_words(F.regexp_replace(text_or_empty(), r"[\x09-\x0D]", " "), " ")
+
+
+def _bucket(gram: Column, buckets: int) -> Column:
+    return F.pmod(gram, F.lit(buckets)).cast("int")
 
 
-def _gram_buckets(words: Column, buckets: int) -> Column:
+def _bucket_counts(docs: DataFrame, buckets: int, name: str) -> DataFrame:
+    """The grams of `_with_hashes` per bucket, counted as rows, which run in generated code where lambdas do not."""
+    neighbours = docs.select(_words().alias("word")).selectExpr("word", "slice(word, 2, size(word)) AS follower")
+    word, follower = F.xxhash64("word"), F.xxhash64("follower")
+    pair = F.when(F.isnotnull("follower"), F.xxhash64(word, follower))
+    grams = neighbours.select(F.inline(F.arrays_zip("word", "follower"))).select(F.explode(F.array(word, pair)))
+    return grams.toDF("gram").dropna().groupBy(_bucket(F.col("gram"), buckets)).count().toDF("bucket", name)
+
+
+def _with_hashes(words: Column) -> Column:
+    """A struct of the `words`, their `hashes`, and those of the `pairs` that they form with their followers."""
+
     def with_pairs(hashes: Column) -> Column:
-        followers = F.slice(hashes, 2, F.size(hashes))
-        return F.concat(hashes, F.transform(followers, lambda word, i: F.xxhash64(F.get(hashes, i), word)))
+        pairs = F.transform(F.slice(hashes, 2, F.size(hashes)), lambda word, i: F.xxhash64(F.get(hashes, i), word))
+        return record(words=words, hashes=hashes, pairs=pairs)
 
-    grams = let(F.transform(words, lambda word: F.xxhash64(word)), with_pairs)
-    return F.transform(grams, lambda gram: F.pmod(gram, F.lit(buckets)).cast("int"))
+    return let(F.transform(words, lambda word: F.xxhash64(word)), with_pairs)
 
 
 def _surplus(items: Column) -> Column:
@@ -109,9 +125,13 @@ def _repeated_lines() -> Column:
     return _surplus(F.filter(F.split(text_or_empty(), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != ""))
 
 
-def _repeated_words(words: Column, width: int) -> Column:
+def _repeated_words(words: Column, pairs: Column, width: int) -> Column:
     """Sorting puts equal windows side by side. It is spared for a text whose windows all differ in their hashes."""
 
+    def window_hash(start: Column) -> Column:
+        tiles = [F.get(pairs, start + offset) for offset in range(0, width - 1, 2)]
+        return F.xxhash64(*tiles or [F.get(words, start)])
+
     def repeated_starts(windows: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
             return (window.words == F.get(windows, i - 1).words) | (window.words == F.get(windows, i + 1).words)
@@ -121,4 +141,4 @@ def _repeated_words(words: Column, width: int) -> Column:
     phrases = over_windows(words, width, lambda window: F.array_join(window, " "))
     in_order = F.sort_array(F.transform(phrases, lambda phrase, start: record(words=phrase, start=start)))
     covered = total_length(merge_windows(let(in_order, repeated_starts), width))
-    return F.when(_surplus(over_windows(words, width, F.xxhash64)) > 0, covered).otherwise(0)
+    return F.when(_surplus(F.transform(indexes(F.size(words) - width + 1), window_hash)) > 0, covered).otherwise(0)
