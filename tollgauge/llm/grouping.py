@@ -13,6 +13,7 @@ from tollgauge.sources.formats import stored
 from tollgauge.workspace import materialize, new_folder
 
 SALTS = 1024
+ROWS_PER_SALT = 100
 ROWS_PER_TASK = 200_000
 
 
@@ -35,13 +36,17 @@ def with_group_totals(
 
 
 def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Join `rows`, in which a key may be very frequent, to a `table` that has few rows per key.
+    """Join `rows`, in which a key may be very frequent, to a `table` that has a few wide rows per key.
 
-    The table's rows are repeated for just those salts that `rows` has under their key.
+    Only the `SALTS` most frequent keys are salted, each as far as its rows need, and so only their rows of the table
+    are repeated. No other key can hold more than one part in `SALTS` of the rows.
     """
-    salted = rows.withColumn("salt", _salt(spread_by))
-    salts = salted.groupBy(key).agg(F.collect_set("salt").alias("salt"))
-    return salted.join(table.join(salts, key).withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
+    counts = rows.groupBy(key).agg(F.count("*").alias("key_rows")).where(F.col("key_rows") > ROWS_PER_SALT)
+    hot = F.broadcast(counts.orderBy(F.desc("key_rows"), key).limit(SALTS))
+    salts = F.least(F.ceil(F.coalesce("key_rows", F.lit(1)) / ROWS_PER_SALT), F.lit(SALTS))
+    salted = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    repeated = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "salt"]).drop("salt", "key_rows")
 
 
 def text_digest() -> Column:

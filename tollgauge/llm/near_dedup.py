@@ -130,7 +130,7 @@ def _is_enough(common: Column, both_sizes: Column, threshold: Fraction) -> Colum
 def _confirmed(spokes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of `node` and `centre` whose full sets are similar enough."""
     candidates = written(spokes.select("node", "centre").distinct())
-    centres = sets.selectExpr("node AS centre", "shingles AS centre_shingles")
+    centres = possible_matches(sets.selectExpr("node AS centre", "shingles AS centre_shingles"), candidates, ["centre"])
     pairs = join_spread(candidates, centres, "centre", "node").join(sets, "node")
     common = F.size(F.array_intersect("shingles", "centre_shingles"))
     linked = _is_enough(common, F.size("shingles") + F.size("centre_shingles"), threshold)
