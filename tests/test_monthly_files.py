@@ -13,6 +13,7 @@ from tollgauge.plans.leakage import leakage_alert
 from tollgauge.plans.revenue import surcharge_revenue
 from tollgauge.sources.formats import READ_ERRORS
 from tollgauge.sources.layouts import LayoutError
+from tollgauge.sources.results import ResultFolder
 
 
 def write_month(root, fleet, month, unit="us", ids=pa.int64(), suffix="", **optional):
@@ -136,3 +137,41 @@ def test_the_whole_audit_runs_on_a_download_folder(spark, downloads, output_dir)
             ("q1_2025_vol", 3.0, 0.0, 3.0),
         ],
     )
+
+
+def test_the_location_audit_reads_files_of_any_name_and_no_month_is_guessed(spark, tmp_path, output_dir):
+    root = tmp_path / "downloads"
+    for name in ("spring.parquet", "TRIPS_2025-03.PARQUET", "copy [1] {a,b}*.parquet", "50% #2 é.Parquet"):
+        write_month(root, "yellow", "2025-03", congestion_surcharge=[2.5, 0.0]).rename(root / "2025/yellow" / name)
+    write_month(root, "green", "2025-03").rename(root / "2025/green/yellow_tripdata_2024-03.parquet")
+    write_month(root, "green", "2024-03").rename(root / "2024/green/green_tripdata_2025-03.parquet")
+    lookup = 'locationid,borough,zone_name\n1,007," Côte, ""Old""\nMill "\n9,,""\n'
+    (root / "zone_lookup.csv").write_bytes(lookup.encode())
+
+    assert_rows(
+        audit.location_audit(spark, str(root), output_dir, AuditConfig(min_location_trips=4)),
+        [
+            (OUTSIDE, "007", ' Côte, "Old"\nMill ', 5, 0, 10.0, 5, 1, 1),
+            (None, None, None, 5, 5, 0.0, 0, 0, None),
+            (9, None, None, 0, 0, 0.0, 0, 0, None),
+        ],
+    )
+    results = ResultFolder(spark, output_dir)
+    assert_rows(results.scan_table("ghost_trip_audit").select("fraud_flag"), [("Stationary Ride",)] * 5)
+    assert_rows(results.scan_table("top_leakage"), [(1, OUTSIDE, 5, 4, 0.8, 0.2)])
+    trips = open_data(spark, str(root)).trips()
+    for by_month in (trips.where("src_month = 3"), trips.groupBy("src_month").count()):
+        with pytest.raises(READ_ERRORS, match="does not tell its month"):
+            by_month.collect()
+
+
+def test_a_file_that_spark_would_hide_is_an_error(spark, tmp_path):
+    write_month(tmp_path, "green", "2025-01").rename(tmp_path / "2025/green/_january.parquet")
+    with pytest.raises(LayoutError, match="Rename .*_january.parquet"):
+        surcharge_revenue(spark, str(tmp_path))
+
+
+def test_a_lookup_without_names_is_an_error(spark, tmp_path):
+    (tmp_path / "zone_lookup.csv").write_text("LocationID,Borough\n1,North\n")
+    with pytest.raises(LayoutError, match="lacks zone_name"):
+        open_data(spark, str(tmp_path)).locations()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tollgauge.plans import (
     audit,
     demand,
+    drilldown,
     fares,
     ghosts,
     imputation,
@@ -24,11 +25,13 @@ from tollgauge.plans import (
     tips,
     trips,
     volume,
+    weather,
 )
 from tollgauge.streaming import jobs
 
 TOPICS = (
     audit,
+    drilldown,
     ingest,
     quality,
     store,
@@ -41,6 +44,7 @@ TOPICS = (
     volume,
     speed,
     demand,
+    weather,
     tips,
     jobs,
 )

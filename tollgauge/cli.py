@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or show the figures of a finished audit."""
+"""The command line: list the queries, run one, or show and drill into the figures of a finished audit."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -14,9 +15,12 @@ from pyspark.sql import DataFrame
 
 from tollgauge import catalog
 from tollgauge.config import DEFAULTS, AuditConfig
+from tollgauge.operators.drilldown import CELL_KEY, roll_up
 from tollgauge.plans.audit import read_dashboard, read_report
+from tollgauge.plans.drilldown import read_selection
 from tollgauge.session import build_session, size_shuffles
 from tollgauge.sources import files
+from tollgauge.sources.formats import export_csv
 from tollgauge.sources.results import ResultFolder
 from tollgauge.streaming.feed import Pace
 
@@ -33,16 +37,19 @@ def _parameter(text: str) -> tuple[str, Any]:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--config", type=Path, help="JSON file with audit parameters that differ from the defaults")
     shared.add_argument("--master", help="Spark master, if spark-submit does not set one")
-    shared.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder, and show nothing")
     shared.add_argument("--rows", type=int, default=20, help="how many rows to show (default: %(default)s)")
+    saving = shared.add_mutually_exclusive_group()
+    saving.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder, and show nothing")
+    saving.add_argument("--csv", metavar="PATH", help="write the result to this new CSV folder, and show nothing")
+    audited = argparse.ArgumentParser(add_help=False, parents=[shared])
+    audited.add_argument("--config", type=Path, help="JSON file with audit parameters that differ from the defaults")
 
     parser = argparse.ArgumentParser(prog="tollgauge", description="Audit a road toll from taxi trip records.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every query")
 
-    run = commands.add_parser("run", parents=[shared], help="run one query")
+    run = commands.add_parser("run", parents=[audited], help="run one query")
     run.add_argument("query", choices=catalog.queries(), metavar="QUERY", help="a name that `list` shows")
     run.add_argument("--data", required=True, help="folder of input tables or of monthly files")
     run.add_argument("--output", help="folder for the tables that the query stores")
@@ -56,9 +63,16 @@ def _parser() -> argparse.ArgumentParser:
         help="a further argument of the query's function, for example fraction=0.01; may be repeated",
     )
 
-    show = commands.add_parser("show", parents=[shared], help="derive figures from the results of an earlier run")
+    show = commands.add_parser("show", parents=[audited], help="derive figures from the results of an earlier run")
     show.add_argument("view", choices=VIEWS)
     show.add_argument("--output", required=True, help="the output folder of that run")
+
+    drill = commands.add_parser("drill", parents=[shared], help="total a selection of what dashboard_drilldown stored")
+    drill.add_argument("--output", required=True, help="the output folder of that run")
+    drill.add_argument("--first", type=date.fromisoformat, metavar="DATE", help="the first pickup date to include")
+    drill.add_argument("--last", type=date.fromisoformat, metavar="DATE", help="the last pickup date to include")
+    drill.add_argument("--locations", type=int, nargs="+", metavar="ID", help="the pickup locations to include")
+    drill.add_argument("--by", nargs="+", choices=CELL_KEY, default=[], help="give one row per value of these columns")
     return parser
 
 
@@ -76,6 +90,10 @@ def _query_arguments(query: Callable, options: argparse.Namespace, config: Audit
 
 
 def _result(options: argparse.Namespace) -> DataFrame:
+    if options.command == "drill":
+        spark = build_session(options.master)
+        cells = read_selection(spark, options.output, options.first, options.last, options.locations)
+        return roll_up(cells, options.by).orderBy(options.by) if options.by else roll_up(cells)
     config = AuditConfig.from_json(options.config.read_text()) if options.config else DEFAULTS
     if options.command == "show":
         return VIEWS[options.view](ResultFolder(build_session(options.master), options.output, config))
@@ -103,5 +121,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"tollgauge: {error}") from error
     if options.save:
         result.write.parquet(options.save)
+    elif options.csv:
+        export_csv(result, options.csv)
     else:
         result.show(options.rows, truncate=False)

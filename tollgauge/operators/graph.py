@@ -31,13 +31,20 @@ def both_directions(borders: DataFrame) -> DataFrame:
 
 
 def _iterate(
-    values: DataFrame, edges: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame], is_settled: Column
+    values: DataFrame,
+    edges: DataFrame,
+    step: Callable[[DataFrame, DataFrame], DataFrame],
+    is_settled: Column,
+    searches: int = 1,
 ) -> DataFrame:
-    """Replace `values` by `step(values, edges)` until the aggregate `is_settled` holds. Materialize `edges` first."""
+    """Replace `values` by `step(values, edges)` until the aggregate `is_settled` holds. Materialize `edges` first.
+
+    The number of tasks grows with the edges, and with the `searches` that walk them side by side.
+    """
     edge_count = edges.count()
     if fits_broadcast(edges, rows=edge_count):
         edges = F.broadcast(edges)
-    tasks = edge_count // EDGES_PER_TASK + 1
+    tasks = edge_count * searches // EDGES_PER_TASK + 1
     while True:
         for _ in range(STEPS_PER_CHECKPOINT):
             values = step(values.coalesce(tasks), edges)
@@ -46,24 +53,32 @@ def _iterate(
             return values
 
 
-def _spread_minimum(start: DataFrame, edges: DataFrame, cost: int) -> DataFrame:
-    """Lower each `node`'s `value` to that of a neighbour plus `cost`, until nothing changes."""
+def _spread_minimum(start: DataFrame, edges: DataFrame, cost: int, per: Sequence[str] = ()) -> DataFrame:
+    """Lower each `node`'s `value` to that of a neighbour plus `cost`, until nothing changes; apart for each `per`.
+
+    Only a value that has just changed is passed along the edges.
+    """
     node, value = F.col("node"), F.col("value")
     kept = {"node": node, "value": value, "previous": value}
     passed_on = {"node": F.coalesce("dst", node), "value": value + cost, "previous": F.lit(None)}
     offers = fixed_rows([kept, passed_on])
+    changed = ~value.eqNullSafe(F.col("previous"))
 
     def step(values: DataFrame, outgoing: DataFrame) -> DataFrame:
-        offered = values.join(outgoing, "node", "left").select(offers)
-        return offered.groupBy("node").agg(F.min("value").alias("value"), F.min("previous").alias("previous"))
+        offered = values.join(outgoing, (node == F.col("src")) & changed, "left").select(*per, offers)
+        return offered.groupBy(*per, "node").agg(F.min("value").alias("value"), F.min("previous").alias("previous"))
+
+    searches = start.select(*per).distinct().count() if per else 1
+    fresh, outgoing = start.withColumn("previous", F.lit(None)), materialize(edges.select("src", "dst"))
+    return _iterate(fresh, outgoing, step, F.count_if(changed) == 0, searches).drop("previous")
 
-    unchanged = F.count_if(~value.eqNullSafe(F.col("previous"))) == 0
-    return _iterate(start, materialize(edges.selectExpr("src AS node", "dst")), step, unchanged).drop("previous")
 
+def hop_distances(edges: DataFrame, starts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The fewest `hops` from any `node` of `starts` to each node that can be reached.
 
-def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The fewest `hops` from any `node` of `starts` to each node that can be reached."""
-    return _spread_minimum(starts.selectExpr("node", "0 AS value"), edges, cost=1).toDF("node", "hops")
+    Starts that differ in the columns `per` are searched from separately, all in the same steps.
+    """
+    return _spread_minimum(starts.selectExpr(*per, "node", "0 AS value"), edges, 1, per).toDF(*per, "node", "hops")
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:

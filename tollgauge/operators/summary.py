@@ -11,6 +11,7 @@ from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions import rules
 from tollgauge.functions.arithmetic import avg_if, pct_change, sum_if, sum_or_zero
 from tollgauge.operators.ghosts import top_ghost_vendors
+from tollgauge.operators.leakage import leakage_alert, leakage_from_totals
 from tollgauge.operators.populations import audited_trips, mark_zone, trip_metrics
 from tollgauge.operators.relational import Grouping, aggregate_together, as_list, fixed_rows, side_by_side
 from tollgauge.operators.revenue import toll_paid
@@ -79,6 +80,29 @@ def headline_figures(totals: DataFrame, config: AuditConfig = DEFAULTS, **parts:
     )
 
 
+def location_totals(trips: DataFrame, zone: LocationSet, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Each pickup location's part in the toll year's trips, ghosts, revenue and leakage. Null is a location too."""
+    cells = _headline_cells(config, ())._replace(keys={"pickup_loc": F.col("pickup_loc")})
+    return cells.of(trip_metrics(mark_zone(audited_trips(trips, config), zone))).selectExpr(
+        "pickup_loc",
+        f"trips_{config.after_year} AS trips",
+        "ghost_count",
+        f"revenue_{config.after_year} AS revenue",
+        "entering_trips",
+        "leaked_trips",
+    )
+
+
+def location_findings(totals: DataFrame, locations: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """Materialized `location_totals` with names and `alert_position`, and zeros for listed locations without trips."""
+    names = locations.selectExpr(
+        "locationid AS pickup_loc", "nullif(borough, '') AS borough", "nullif(zone_name, '') AS zone_name"
+    )
+    alert = leakage_alert(leakage_from_totals(totals, "pickup_loc"), locations, config)
+    named = names.join(totals, "pickup_loc", "full").fillna(0, totals.drop("pickup_loc").columns)
+    return named.join(alert.selectExpr("pickup_loc", "position AS alert_position"), "pickup_loc", "left")
+
+
 def ghost_summary(totals: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """One record with the sum of the vendors' `ghost_count`, and the `suspicious_vendors` that have most."""
     by_vendor = totals.groupBy("vendor_id").agg(F.expr("sum(ghost_count) AS ghost_count"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.functions.arithmetic import pct_change
-from tollgauge.operators import demand, ghosts, rain, speed, summary, tips, volume
+from tollgauge.operators import demand, ghosts, leakage, rain, speed, summary, tips, volume
 from tollgauge.operators.populations import audited_trips
 from tollgauge.operators.relational import side_by_side
 from tollgauge.plans import stages
@@ -82,6 +82,26 @@ def toll_impact_summary(
     return results.scan_summary_json()
 
 
+def location_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: AuditConfig = DEFAULTS
+) -> DataFrame:
+    """Write the ghost log and the worst leakage, and report ghosts, revenue and the alert by named pickup location.
+
+    It needs neither weather nor the files' months, so it suits a download folder with freely named files.
+    """
+    data = open_data(spark, data_dir, config)
+    trips, zone, locations = data.trips(), data.zone, data.locations()
+    results = _results(spark, output_dir, config)
+    results.mark_stale("ghost_trip_audit", "top_leakage")
+    _, totals = run_together(
+        spark,
+        lambda: stages.write_ghost_log(trips, results),
+        lambda: materialize(summary.location_totals(trips, zone, config)),
+    )
+    results.sink_table("top_leakage", leakage.top_leakage(leakage.leakage_from_totals(totals, "pickup_loc"), config))
+    return summary.location_findings(totals, locations, config)
+
+
 def _panel(results: ResultFolder, schema: Schema, derive: Callable[[], DataFrame]) -> DataFrame:
     """Compute some figures now, so that a fault in their files blanks them and no others."""
     try:

@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, FLEETS, AuditConfig
 from tollgauge.operators import quality
 from tollgauge.plans import stages
-from tollgauge.sources import files
-from tollgauge.sources.dated_table import DatedTable
 from tollgauge.sources.export_lines import parse_export_lines
 from tollgauge.sources.formats import sink_csv, stored
 from tollgauge.sources.inputs import AuditData, DownloadedData, open_data
 from tollgauge.sources.layouts import rename_fleet_columns, union_by_name
 from tollgauge.sources.results import ResultFolder
 from tollgauge.sources.schemas import FILE_KEY, WEATHER
-from tollgauge.sources.weather_payloads import latest_readings, weather_from_json
+from tollgauge.sources.weather_cache import CACHED_WEATHER, merge_weather, report_rejected
+from tollgauge.sources.weather_payloads import weather_from_json
 from tollgauge.workspace import materialize, new_folder, run_together
 
-log = logging.getLogger(__name__)
-
-CACHED_WEATHER = {**WEATHER, "fetched_at": "timestamp_ntz", "payload_id": "bigint", "position": "int"}
-
 
 def source_file_coverage(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """For each monthly file that the audit needs: whether it was downloaded whole, and how many trips it has."""
@@ -36,7 +29,7 @@ def source_file_coverage(spark: SparkSession, data_dir: str, config: AuditConfig
 
 def monthly_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a `{year}/{fleet}/` tree of monthly files with drifting layouts as one table, and describe each file."""
-    data = DownloadedData(spark, data_dir)
+    data = DownloadedData(spark, data_dir, need_months=True)
     fleets = (rename_fleet_columns(data.raw_trips(fleet), fleet).withColumn("fleet", F.lit(fleet)) for fleet in FLEETS)
     return quality.file_inventory(union_by_name(fleets))
 
@@ -60,20 +53,12 @@ def unified_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored(kept, f"{folder}/export_lines", ["status"]).drop("line_text")
 
 
-def _report_rejected(readings: DataFrame, folder: str) -> None:
-    rejected = readings.where("status = 'rejected'").select("payload_id", "fetched_at")
-    path = f"{folder}/rejected_payloads"
-    sink_csv(rejected, path)
-    if count := rejected.count():
-        log.warning("Passed over %d unusable weather payloads, which are listed in %s", count, path)
-
-
 def weather_payload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn saved answers of the weather archive into a CSV of daily rows, and list the unusable answers."""
     readings = materialize(weather_from_json(AuditData(spark, data_dir).table("weather_payloads")))
     folder = output_dir or new_folder(spark, "weather")
     daily = readings.where("status = 'ok'").selectExpr(*CACHED_WEATHER)
-    run_together(spark, lambda: sink_csv(daily, f"{folder}/daily_weather"), lambda: _report_rejected(readings, folder))
+    run_together(spark, lambda: sink_csv(daily, f"{folder}/daily_weather"), lambda: report_rejected(readings, folder))
     return readings.drop("fetched_at")
 
 
@@ -87,18 +72,7 @@ def weather_cache_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     data = AuditData(spark, data_dir)
     folder = output_dir or new_folder(spark, "weather")
     given, readings = data.cached_weather(), materialize(weather_from_json(data.table("weather_payloads")))
-    cache = DatedTable(spark, f"{folder}/weather_cache", CACHED_WEATHER, dated_by="date")
-
-    def latest_wins(stored_days: DataFrame, new_days: DataFrame) -> DataFrame:
-        unfetched = stored_days.where("fetched_at IS NULL").join(new_days, "date", "left_anti")
-        return latest_readings(union_by_name([stored_days.where("fetched_at IS NOT NULL"), unfetched, new_days]))
-
-    def merge() -> None:
-        take_in = cache.apply if files.exists(spark, cache.path) else cache.start
-        take_in(given, latest_wins)
-        cache.apply(readings.dropna(subset=["precipitation"]), latest_wins)
-
-    run_together(spark, merge, lambda: _report_rejected(readings, folder))
+    merged = merge_weather(given, readings, folder)
     before = given.selectExpr("date", "precipitation AS given_value", "true AS was_given")
     action = "IF(was_given, IF(precipitation <=> given_value, 'kept', 'updated'), 'inserted')"
-    return cache.read().join(before, "date", "left").selectExpr(*WEATHER, "payload_id", f"{action} AS action")
+    return merged.join(before, "date", "left").selectExpr(*WEATHER, "payload_id", f"{action} AS action")

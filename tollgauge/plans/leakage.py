@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.models import leakage_risk
-from tollgauge.operators import leakage
+from tollgauge.operators import leakage, through_traffic
 from tollgauge.operators.populations import audited_trips, entering_trips
 from tollgauge.sources.formats import stored
 from tollgauge.sources.inputs import AuditData, open_data
@@ -70,6 +70,13 @@ def leakage_by_zone_edge(spark: SparkSession, data_dir: str, config: AuditConfig
     return leakage.leakage_by_zone_edge(_entering(data), data.zone, data.table("zone_borders"))
 
 
+def zone_through_traffic(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
+    """The routes that start and end outside the zone but whose shortest way leads through it, and the toll missed."""
+    data = open_data(spark, data_dir, config)
+    routes = through_traffic.outside_routes(audited_trips(data.trips(), config), data.zone, config)
+    return through_traffic.crossing_routes(routes, data.zone, data.table("zone_borders"), config)
+
+
 def leakage_risk_model(
     spark: SparkSession,
     data_dir: str,

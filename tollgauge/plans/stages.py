@@ -198,16 +198,24 @@ def write_impact(trips: DataFrame, zone: LocationSet, results: ResultFolder) ->
     _publish_impact(totals, *traffic, results)
 
 
-def _publish_economics(amounts: DataFrame, data: AuditData, results: ResultFolder) -> DataFrame:
-    if data.has_weather():
-        weather = data.weather()
-    else:
-        log.warning("There is no weather in %s, so the series are written without an elasticity", data.folder)
-        weather = blank(data.spark, WEATHER)
+def _weather_if_any(data: AuditData) -> DataFrame:
+    return data.weather() if data.has_weather() else blank(data.spark, WEATHER)
+
+
+def publish_economics(amounts: DataFrame, weather: DataFrame, results: ResultFolder) -> DataFrame:
+    """Write the economics results from materialized `daily_amounts`, and return the rain regression.
+
+    With too few days of weather, no elasticity is written, and that of an earlier run is marked as stale.
+    """
 
     def write_elasticity() -> DataFrame:
         fit = materialize(rain.rain_regression(rain.trips_with_weather(amounts, weather), results.config))
-        results.sink_elasticity_text(fit)
+        if fit.isEmpty():
+            lack = "no weather" if weather.isEmpty() else "too little weather on the days with trips"
+            log.warning("There is %s, so the series in %s are written without an elasticity", lack, results.path)
+            results.mark_stale("elasticity")
+        else:
+            results.sink_elasticity_text(fit)
         return fit
 
     fit, *_ = run_together(
@@ -226,7 +234,8 @@ def write_economics(trips: DataFrame, data: AuditData, results: ResultFolder) ->
     All of them follow from one table of sums per day, so the trips are read once. Without any weather, the series
     are still written, and the regression has no row.
     """
-    return _publish_economics(materialize(tips.daily_amounts().of(audited_trips(trips, results.config))), data, results)
+    amounts = materialize(tips.daily_amounts().of(audited_trips(trips, results.config)))
+    return publish_economics(amounts, _weather_if_any(data), results)
 
 
 def write_results(trips: DataFrame, data: AuditData, results: ResultFolder) -> DataFrame:
@@ -242,5 +251,5 @@ def write_results(trips: DataFrame, data: AuditData, results: ResultFolder) -> D
         lambda: _traffic_totals(trips, zone, config),
     )
     _publish_impact(totals, *traffic, results)
-    _publish_economics(amounts, data, results)
+    publish_economics(amounts, _weather_if_any(data), results)
     return totals

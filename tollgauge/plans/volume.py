@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.config import DEFAULTS, AuditConfig
+from tollgauge.functions.clock import month_bounds
+from tollgauge.models.synthetic_control import volume_counterfactual
 from tollgauge.operators import concurrency, coverage, volume
 from tollgauge.operators.populations import zone_filter
 from tollgauge.sources.inputs import open_data
@@ -18,6 +20,15 @@ def zone_volume_change(spark: SparkSession, data_dir: str, config: AuditConfig =
     return volume.volume_change(volume.zone_volume(data.trips(), data.zone, config), config)
 
 
+def zone_volume_counterfactual(
+    spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS, last_month: int = 11
+) -> DataFrame:
+    """Daily dropoffs in the zone, beside those that comparable locations suggest there would be without the toll."""
+    data = open_data(spark, data_dir, config)
+    (first, _), (_, last) = month_bounds(config.before_year, 1), month_bounds(config.after_year, last_month)
+    return volume_counterfactual(data.trips(), data.zone, data.table("zone_borders"), first, last, config)
+
+
 def border_effect(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The yellow fleet's first-quarter dropoffs per location, before and under the toll."""
     return volume.border_effect(open_data(spark, data_dir, config).trips(config.traffic_fleets), config)

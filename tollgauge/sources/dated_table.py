@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,16 +58,24 @@ class DatedTable:
         self._dated_by = dated_by
         self._staging = f"{path}.staging"
 
-    def read(self) -> DataFrame:
-        """All stored rows, or none before the first write."""
-        return self._scan(self.spark, self.path).drop(PERIOD)
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The stored rows, or none before the first write. Bounds are inclusive, and other months are not opened."""
+        rows, day = self._scan(self.spark, self.path), F.col(self._dated_by).cast("date")
+        if first:
+            rows = rows.where((F.col(PERIOD) >= first.year * 100 + first.month) & (day >= first))
+        if last:
+            rows = rows.where((F.col(PERIOD) <= last.year * 100 + last.month) & (day <= last))
+        return rows.drop(PERIOD)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table, along with any change that was left unpublished."""
+        if files.exists(self.spark, self._staging):
+            self._write(blank(rows.sparkSession, self.schema), self._staging)
+        self._write(rows, self.path)
 
     def start(self, changes: DataFrame, combine: Combine) -> None:
         """Begin the table anew, as if `changes` were applied to an empty one."""
-        nothing = blank(changes.sparkSession, self.schema)
-        if files.exists(self.spark, self._staging):
-            self._write(nothing, self._staging)
-        self._write(combine(nothing, changes), self.path)
+        self.overwrite(combine(blank(changes.sparkSession, self.schema), changes))
 
     def apply(self, changes: DataFrame, combine: Combine, change_id: object = None) -> None:
         """Replace the months that `changes` touch by `combine(their stored rows, changes)`.

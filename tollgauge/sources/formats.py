@@ -41,10 +41,27 @@ def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+def _write_csv(writer: DataFrameWriter, path: str) -> None:
+    exact = writer.option("timestampNTZFormat", CSV_TIME_FORMAT)
+    exact.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def sink_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), keep_other_partitions: bool = False) -> None:
     """Overwrite a folder of CSV files with headers, or only the partitions that occur in `rows`."""
-    writer = overwriting(rows, partition_by, keep_other_partitions).option("timestampNTZFormat", CSV_TIME_FORMAT)
-    writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    _write_csv(overwriting(rows, partition_by, keep_other_partitions), path)
+
+
+def export_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files with headers. A path that is taken is an error, and stays as it is."""
+    _write_csv(rows.write, path)
+
+
+def scan_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a lookup CSV with a header, and keep each field as its exact text. An empty one is null.
+
+    Fields may span lines, so each file is read by one task.
+    """
+    return spark.read.csv(path, header=True, escape='"', multiLine=True, mode="FAILFAST")
 
 
 def scan_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULT_ZONE_IDS, DEFAULTS, FLEETS, AuditConfig
 from tollgauge.sources import files, monthly_files
-from tollgauge.sources.formats import scan_csv
+from tollgauge.sources.formats import scan_csv, scan_csv_text
 from tollgauge.sources.layouts import (
     Layout,
     LayoutError,
@@ -89,7 +89,9 @@ class AuditData:
         published = [] if self.has("zone_lookup") else files.glob(self.spark, f"{self.folder}/*zone_lookup.csv")
         if not published:
             return self.table("zone_lookup")
-        named = scan_csv(self.spark, published[0]).selectExpr("locationid", "borough", "zone AS zone_name")
+        named = scan_csv_text(self.spark, files.literal(published[0])).withColumnRenamed("zone", "zone_name")
+        if absent := TABLES["zone_lookup"].keys() - {name.lower() for name in named.columns}:
+            raise LayoutError(f"{published[0]} lacks {', '.join(sorted(absent))}")
         return conform(named, TABLES["zone_lookup"], strict=True)
 
     def _declared_trips(self, fleet: str) -> DataFrame:
@@ -191,11 +193,18 @@ class CorrectedData(AuditData):
 
 
 class DownloadedData(AuditData):
-    """A folder whose trips are monthly files under `{year}/{fleet}/`. Other tables lie beside them."""
+    """A folder whose trips are monthly files under `{year}/{fleet}/`. Other tables lie beside them.
+
+    With `need_months`, a file whose name tells no month is refused before any trip is read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, config: AuditConfig = DEFAULTS, need_months: bool = False):
+        super().__init__(spark, folder, config)
+        self._need_months = need_months
 
     @cached_property
     def _layouts(self) -> list[Layout]:
-        return monthly_files.scan_layouts(self.spark, self.folder, self.config.min_file_bytes)
+        return monthly_files.scan_layouts(self.spark, self.folder, self.config.min_file_bytes, self._need_months)
 
     def layouts(self) -> list[Layout]:
         return self._layouts

@@ -10,7 +10,7 @@ import re
 from collections import defaultdict
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,6 @@ from tollgauge.config import FLEETS
 from tollgauge.sources import files
 from tollgauge.sources.formats import READ_ERRORS
 from tollgauge.sources.layouts import Layout, LayoutError, conform, time_columns, union_by_name
-from tollgauge.sources.month_store import Month
 from tollgauge.sources.schemas import TABLES, blank
 from tollgauge.workspace import run_together
 
@@ -27,48 +26,57 @@ log = logging.getLogger(__name__)
 # The published path of a month, from its year, fleet and month number.
 PATH_FORMAT = "%1$d/%2$s/%2$s_tripdata_%1$d-%3$02d.parquet"
 
+PARQUET_NAMES = "*.[pP][aA][rR][qQ][uU][eE][tT]"
+
 # Where a file's name may give its month: after a year, or else as its first number.
 MONTH_PATTERNS = (r"(?<!\d)\d{4}[-_. ]?(0?[1-9]|1[0-2])(?!\d)", r"^\D*(0[1-9]|1[0-2])(?!\d)")
 
 
 def scan_parquet(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
     """Read Parquet files, or the Parquet files in folders, and pass over files of other kinds."""
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
+    reader = spark.read.option("pathGlobFilter", PARQUET_NAMES)
     return (reader.schema(schema) if schema else reader).parquet(*paths)
 
 
 def monthly_paths(spark: SparkSession, root: str) -> list[str]:
     """Every Parquet file in the year and fleet folders under `root`, whatever its name."""
-    return files.glob(spark, f"{root}/{'[0-9]' * 4}/{{{','.join(FLEETS)}}}/*.parquet")
+    return files.glob(spark, f"{root}/{'[0-9]' * 4}/{{{','.join(FLEETS)}}}/{PARQUET_NAMES}")
+
+
+def _month_in(name: str) -> int | None:
+    return next((int(found[1]) for pattern in MONTH_PATTERNS if (found := re.search(pattern, name))), None)
 
 
-def _month_of(path: str) -> Month:
-    *_, year, fleet, name = path.split("/")
-    for pattern in MONTH_PATTERNS:
-        if found := re.search(pattern, name):
-            return Month(fleet, int(year), int(found[1]))
-    raise LayoutError(f"The name of {path} does not tell its month")
+def _untold_month(path: str, need_months: bool) -> Column:
+    """A `src_month` that stops any job that reads it. Spark prunes it from the plans of all others."""
+    fault = f"The name of {path} does not tell its month"
+    if need_months:
+        raise LayoutError(fault)
+    return F.raise_error(fault).cast("int")
 
 
 def _stored_schema(footer_session: SparkSession, path: str, min_bytes: int) -> StructType | None:
     try:
-        return scan_parquet(footer_session, path).schema
-    except READ_ERRORS:
-        if files.size(footer_session, path) > min_bytes:
-            raise
-        log.warning("Passing over %s, which is the stub of a failed download", path)
-        return None
+        return scan_parquet(footer_session, files.literal(path)).schema
+    except READ_ERRORS as error:
+        if files.size(footer_session, path) <= min_bytes:
+            log.warning("Passing over %s, which is the stub of a failed download", path)
+            return None
+        if path.rpartition("/")[2].startswith(("_", ".")):
+            raise LayoutError(f"Rename {path}: Spark reads no file whose name begins with '_' or '.'") from error
+        raise
 
 
-def scan_layouts(spark: SparkSession, root: str, min_bytes: int) -> list[Layout]:
+def scan_layouts(spark: SparkSession, root: str, min_bytes: int, need_months: bool = False) -> list[Layout]:
     """One lazy scan for each combination of fleet, month and stored schema under `root`.
 
     Spark can merge neither whole numbers with doubles nor nanoseconds with microseconds, so one
     footer per file is read. Year and fleet come from the folders, and the month from the name. They are
     constants of each scan, which lets a filter on them drop the other files from the plan.
 
-    An unreadable file is passed over if it has at most `min_bytes`, and is an error otherwise. So is a
-    readable file whose name tells no month.
+    An unreadable file is passed over if it has at most `min_bytes`, and is an error otherwise. A file whose
+    name tells no month is read like any other. Its month is never guessed: a job that uses it fails, and
+    `need_months` raises that error at once.
     """
     footer_session = spark.newSession()
     footer_session.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
@@ -78,12 +86,14 @@ def scan_layouts(spark: SparkSession, root: str, min_bytes: int) -> list[Layout]
     groups = defaultdict(list)
     for path, schema in zip(paths, schemas):
         if schema:
-            groups[_month_of(path), schema].append(path)
+            *_, year, fleet, name = path.split("/")
+            groups[fleet, int(year), _month_in(name), schema].append(path)
 
     layouts = []
-    for ((fleet, year, month), schema), group in groups.items():
-        period = {"src_year": F.lit(year), "src_month": F.lit(month)}
-        layouts.append(Layout(fleet, scan_parquet(spark, *group, schema=schema).withColumns(period)))
+    for (fleet, year, month, schema), group in groups.items():
+        period = {"src_year": F.lit(year), "src_month": F.lit(month) if month else _untold_month(group[0], need_months)}
+        rows = scan_parquet(spark, *map(files.literal, group), schema=schema)
+        layouts.append(Layout(fleet, rows.withColumns(period)))
     return layouts
 
 

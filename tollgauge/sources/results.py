@@ -69,9 +69,9 @@ class ResultFolder:
         folder = f"{self.path}/{name}"
         return files.exists(self.spark, f"{folder}/_SUCCESS") and not files.exists(self.spark, f"{folder}/_STALE")
 
-    def mark_stale(self) -> None:
-        """Let all findings count as missing until they are written again. Their files stay."""
-        for name in {*self._schemas, "summary", "elasticity"} - _REPORTS_ON_INPUT:
+    def mark_stale(self, *names: str) -> None:
+        """Let the named findings, or else all, count as missing until they are written again. Their files stay."""
+        for name in names or {*self._schemas, "summary", "elasticity"} - _REPORTS_ON_INPUT:
             if self.has(name):
                 files.create_text(self.spark, f"{self.path}/{name}/_STALE")
 
