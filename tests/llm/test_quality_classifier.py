@@ -3,9 +3,18 @@ import zlib
 import numpy as np
 import pytest
 
-from tests.llm.support import corpus, junk, prose, read_rows, records
+from tests.llm.support import corpus, junk, prose, read_rows, records, words
 from tests.support import frame
-from tollgauge.llm.byte_network import FILTER_BYTES, ByteNetwork, chunks, initial_weights, layers
+from tollgauge.llm.byte_network import (
+    ECHO,
+    ECHO_REACH,
+    FILTER_BYTES,
+    ByteNetwork,
+    chunks,
+    initial_weights,
+    layers,
+    with_echoes,
+)
 from tollgauge.llm.quality_classifier import score_quality, train_quality_model
 from tollgauge.llm.queries import quality_scores
 from tollgauge.llm.training import SHARDS, TrainingSample
@@ -21,6 +30,17 @@ def test_every_stretch_that_a_filter_reads_lies_whole_in_some_chunk(length):
     assert all(tuple(text[start : start + FILTER_BYTES]) in seen for start in range(length - FILTER_BYTES + 1))
 
 
+@pytest.mark.parametrize("period", [1, 3, ECHO_REACH, ECHO_REACH + 1])
+@pytest.mark.parametrize("length", [0, 1, 7, 8, 9, 100])
+def test_a_byte_is_an_echo_if_the_eight_that_end_in_it_stood_shortly_before(period, length):
+    text = (bytes(range(period)) * length)[:length]
+
+    def repeats(end):
+        return end >= 8 and text[end - 8 : end] in text[max(end - 8 - ECHO_REACH, 0) : end - 1]
+
+    assert with_echoes(text).tolist() == [ECHO if repeats(end) else byte for end, byte in enumerate(text, 1)]
+
+
 def test_the_gradient_matches_finite_differences_in_every_layer():
     generator, text = np.random.default_rng(1), prose(120, 1).encode()
     weights = initial_weights(1) + generator.normal(0, 0.1, len(initial_weights(1)))
@@ -46,6 +66,17 @@ def test_the_network_learns_junk_reads_to_the_end_and_ignores_partitioning(spark
     assert 0 <= empty["score"] == null["score"] <= 1
 
 
+def test_a_few_examples_teach_the_network_that_repeating_any_good_word_is_junk(spark):
+    def stammered(seed):
+        """Made-up prose, spoiled on purpose by saying each word five times."""
+        return " ".join(word for word in words(30, seed) for _ in range(5))
+
+    rows = [(prose(150, seed), 1) for seed in range(100)] + [(stammered(seed), 0) for seed in range(4)]
+    model = train_quality_model(frame(spark, EXAMPLES, rows), passes=3)
+    unseen = [*map(stammered, range(200, 220)), *(prose(count, 300 + count) for count in range(1, 200, 10))]
+    assert [row["predicted"] for row in records(score_quality(corpus(spark, unseen), model))] == [0] * 20 + [1] * 20
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], (0.5, 1)), ([0, 0], (0.25, 0)), ([1, 1], (0.75, 1))])
 def test_without_both_labels_every_text_gets_the_smoothed_share(spark, labels, expected):
     model = train_quality_model(frame(spark, EXAMPLES, [("text", label) for label in labels]))

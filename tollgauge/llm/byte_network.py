@@ -16,10 +16,13 @@ HIDDEN = 16
 CHUNK_BYTES = 256
 CHUNK_STRIDE = 240
 CHUNKS_AT_ONCE = 16
-BEYOND_TEXT = 256
+ECHO_REACH = 32
+
+# The symbols that follow those of the 256 bytes.
+BEYOND_TEXT, ECHO = 256, 257
 
 SHAPES = {
-    "filters": (FILTER_BYTES, BEYOND_TEXT + 1, FILTERS),
+    "filters": (FILTER_BYTES, ECHO + 1, FILTERS),
     "hidden": (FILTERS, HIDDEN),
     "hidden_bias": (HIDDEN,),
     "output": (2, HIDDEN),
@@ -42,10 +45,25 @@ def initial_weights(seed: int) -> np.ndarray:
     return weights
 
 
+def with_echoes(text: bytes) -> np.ndarray:
+    """The bytes of a text, with `ECHO` for the last of any eight that also stand up to `ECHO_REACH` bytes earlier.
+
+    A filter's peak is the same for one occurrence of a word as for twenty in a row. The filters have read such
+    bytes already, and from this symbol they can learn what repetition means.
+    """
+    symbols = np.frombuffer(text, np.uint8).astype(np.int16)
+    grams = np.ndarray(max(len(text) - 7, 0), np.uint64, text, strides=(1,)).copy()
+    repeated = np.zeros(len(grams), bool)
+    for distance in range(1, min(ECHO_REACH + 1, len(grams))):
+        repeated[distance:] |= grams[distance:] == grams[:-distance]
+    symbols[7:][repeated] = ECHO
+    return symbols
+
+
 def chunks(text: bytes) -> Iterator[np.ndarray]:
     """Overlapping chunks that cover a text and its two ends, a few at a time, as the columns of a matrix."""
     margin = np.full(FILTER_BYTES - 1, BEYOND_TEXT, np.int16)
-    symbols = np.concatenate([margin, np.frombuffer(text, np.uint8), margin])
+    symbols = np.concatenate([margin, with_echoes(text), margin])
     windows = sliding_window_view(symbols, min(CHUNK_BYTES, len(symbols)))
     starts = np.append(np.arange(0, len(windows) - 1, CHUNK_STRIDE), len(windows) - 1)
     for first in range(0, len(starts), CHUNKS_AT_ONCE):
