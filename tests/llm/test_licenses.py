@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 
@@ -18,7 +19,7 @@ NOTICES = {
 }
 
 
-def brute_force(text, templates, threshold):
+def brute_force(text, templates, threshold, windows=True):
     def bigrams(passage):
         found = re.findall(r"\w+", passage)
         return set(zip(found, found[1:]))
@@ -26,7 +27,24 @@ def brute_force(text, templates, threshold):
     def closest(own):
         return min((-2 * len(own & bigrams(text)) / (len(own) + len(bigrams(text))), name) for name, text in templates)
 
-    passages = [text, *text.split("\n"), *text.split("\n\n")]
+    def matching_windows(words):
+        for start, end in itertools.combinations(range(len(words) + 1), 2):
+            own, scores = bigrams(" ".join(words[start:end])), []
+            for name, template in templates:
+                if len(template.split()) == end - start:
+                    other, cut_off = bigrams(template), tuple(template.split()[-2:]) not in own
+                    dice = 2 * len(own & other) / (len(own) + len(other))
+                    scores.append((-dice, name, cut_off, len(own ^ other) - len(own & other)))
+            order, name, cut_off, rank = min(scores, default=(0, None, None, None))
+            if -order >= threshold and not (cut_off and any(s[0] == order and s[1] != name for s in scores)):
+                yield rank, start, end, order == -1
+
+    words, taken = text.split(), []
+    for _, start, end, exact in sorted(matching_windows(words)) if windows else []:
+        if exact or all(2 * (min(end, last) - max(start, first)) <= end - start for first, last in taken):
+            taken.append((start, end))
+
+    passages = [text, *text.split("\n"), *text.split("\n\n"), *(" ".join(words[start:end]) for start, end in taken)]
     matches = [match for passage in passages if -(match := closest(bigrams(passage)))[0] >= threshold]
     dice, name = min(matches, default=(None, None))
     return sorted({name for _, name in matches}), name, dice and -dice
@@ -41,7 +59,9 @@ def test_pruning_loses_no_match_that_comparing_with_every_template_finds(spark):
     templates = [(f"L{number}", line(14, "abcd")) for number in range(12)]
     texts = ["".join(line(8, "abcde") + generator.choice(["\n", "\n\n"]) for _ in range(4)) for _ in range(150)]
     expected = [brute_force(text, templates, 0.625) for text in texts]
-    assert 20 < sum(bool(names) for names, _, _ in expected) < 140
+    without_windows = sum(bool(brute_force(text, templates, 0.625, windows=False)[0]) for text in texts)
+    assert 20 < without_windows < 140
+    assert without_windows < sum(bool(names) for names, _, _ in expected) < len(texts)
     found = records(scan_licenses(corpus(spark, texts), templates, 0.625))
     assert [(row["licenses"], row["license"], row["dice"]) for row in found] == expected
 
@@ -63,6 +83,33 @@ def test_full_texts_are_found_rewrapped_commented_and_amid_prose(spark):
     assert [row["licenses"] for row in records(scan_licenses(corpus(spark, list(cases))))] == list(cases.values())
 
 
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_every_licence_and_notice_is_found_in_long_prose_without_blank_lines(spark, gap):
+    names, texts = zip(*standard_templates())
+    docs = [gap.join([prose(400, 1), *filter(None, text.split("\n")), prose(400, 2)]) for text in texts]
+    found = records(scan_licenses(corpus(spark, docs)))
+    assert [(row["licenses"], row["license"], row["dice"]) for row in found] == [([name], name, 1) for name in names]
+
+
+def test_windows_find_edited_and_adjacent_licences_and_name_no_other(spark):
+    def amid_prose(text):
+        return " ".join([prose(400, 1), *text.split(), prose(400, 2)])
+
+    # The edits to these licences are made up for the test.
+    cases = {
+        amid_prose(FULL_TEXTS["GPL-3.0"].replace("useful,", "useful to some people,")): ["GPL-3.0"],
+        amid_prose(FULL_TEXTS["MIT"].replace("free of charge", "all rights reserved")): ["All-Rights-Reserved", "MIT"],
+        amid_prose(f"{FULL_TEXTS['BSD-2-Clause']} {FULL_TEXTS['BSD-3-Clause']}"): ["BSD-2-Clause", "BSD-3-Clause"],
+        amid_prose(" ".join(NOTICES)): sorted(NOTICES.values()),
+        f"Released under the MIT License. {prose(400, 3)} All rights reserved.": ["All-Rights-Reserved", "MIT"],
+        amid_prose("This project is licensed under the terms of the MIT license."): ["MIT"],
+        "This project is licensed under the terms of the GPLv3.": ["GPL-3.0"],
+        amid_prose("This work is licensed under the rules of the guild."): [],
+        amid_prose("The doves were released under the bridge."): [],
+    }
+    assert [row["licenses"] for row in records(scan_licenses(corpus(spark, list(cases))))] == list(cases.values())
+
+
 @pytest.mark.parametrize("templates", [[], [("A", None), ("B", "word")]])
 def test_useless_templates_match_nothing(spark, templates):
     assert [row["license"] for row in records(scan_licenses(corpus(spark, ["word", ""]), templates))] == [None, None]

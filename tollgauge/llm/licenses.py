@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 from typing import Any
@@ -10,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgauge.llm.columns import let, over_windows, record, split_words, text_or_empty, with_fields
+from tollgauge.llm.columns import indexes, let, over_windows, record, split_words, text_or_empty, with_fields
 from tollgauge.llm.license_templates import standard_templates
 
 MAX_TEMPLATE_BYTES = 4 * 2**20
@@ -30,6 +31,11 @@ def scan_licenses(
     lines and the spelling "licence" do not count. A passage is compared only with templates whose size allows
     the `threshold`, and stands for the closest one that reaches it.
 
+    To find a licence that no line break sets off, a window of as many words as each template has slides over the
+    whole text. A window that reaches the `threshold` with such a template is a passage too, with two exceptions
+    for inexact ones, which would name the wrong licence: a better window covers most of it, or it fits several
+    licences equally and lacks the template's last words, as does "This work is licensed under the ...".
+
     Adds `licenses`, the sorted distinct names found, and the `license` and `dice` of the closest match. Ties go
     to the name that sorts first. A text without a match, such as a null or empty one, gets an empty list and two
     nulls. A template of under two words matches nothing. A row's result depends on its text alone.
@@ -42,12 +48,26 @@ def scan_licenses(
         raise ValueError(f"The templates exceed {MAX_TEMPLATE_BYTES} bytes; scan with a part of them at a time")
     listed = _constant(given, "array<struct<license: string, text: string>>")
     texts = docs.sparkSession.range(1).select(F.inline(listed))
-    whole = _bigrams(F.flatten(F.flatten(_word_hashes())))
-    prepared = texts.select("license", whole.alias("bigrams"), F.size(_word_hashes()).alias("paragraphs")).collect()
+    whole = F.flatten(F.flatten(_word_hashes()))
+    prepared = texts.select(
+        "license",
+        _bigrams(whole).alias("bigrams"),
+        F.try_element_at(_bigram_sequence(whole), F.lit(-1)).alias("ending"),
+        F.size(whole).alias("words"),
+        F.size(_word_hashes()).alias("paragraphs"),
+    ).collect()
 
     index = _TemplateIndex([row.asDict() for row in prepared if row.bigrams], Fraction(threshold).limit_denominator())
     run_lengths = sorted({1, *(row.paragraphs for row in prepared if row.bigrams)})
-    passages = let(_word_hashes(), lambda paragraphs: _passages(paragraphs, run_lengths))
+
+    def with_windows(paragraphs: Column) -> Column:
+        def unless_hopeless(words: Column) -> Column:
+            every = F.concat(_passages(paragraphs, run_lengths), index.windows(words))
+            return F.when(index.could_match(words), every).otherwise(F.array())
+
+        return let(F.flatten(F.flatten(paragraphs)), unless_hopeless)
+
+    passages = let(_word_hashes(), with_windows)
     matches = F.array_compact(F.transform(passages, lambda words: let(_bigrams(words), index.closest)))
 
     def summary(found: Column) -> Column:
@@ -62,12 +82,37 @@ class _TemplateIndex:
 
     def __init__(self, templates: list[dict[str, Any]], threshold: Fraction):
         sieve = [0] * SIEVE_WORDS
-        for bigram in {bigram for template in templates for bigram in template["bigrams"]}:
+        bigrams = sorted({bigram for template in templates for bigram in template["bigrams"]})
+        for bigram in bigrams:
             sieve[(bigram >> 5) % SIEVE_WORDS] |= 1 << (bigram & 31)
         self.sieve = _constant(sieve, "array<long>")
+        self.bigrams = _constant(bigrams, "array<long>")
         self.templates = _constant(templates, "array<struct<license: string, bigrams: array<long>>>")
         self.threshold = threshold
 
+        groups = {}
+        for template in templates:
+            # Even a passage that holds nothing else must share this many bigrams with the template.
+            needed = math.ceil(len(template["bigrams"]) * threshold / (2 - threshold))
+            group = groups.setdefault(template["words"], {"words": template["words"], "needed": needed, "members": []})
+            group["needed"] = min(group["needed"], needed)
+            group["members"].append(template)
+        members = "array<struct<license: string, bigrams: array<long>, ending: long>>"
+        self.groups = _constant(list(groups.values()), f"array<struct<words: int, needed: int, members: {members}>>")
+        self.least_needed = min((group["needed"] for group in groups.values()), default=1)
+
+    def could_match(self, words: Column) -> Column:
+        """Whether a text holds enough of some template's bigrams. If it does not, none of its passages does."""
+
+        def among(known: Column) -> Column:
+            def held(template: Column) -> Column:
+                shared = F.size(F.array_intersect(known, template.bigrams))
+                return let(shared, lambda common: self._reaches(common, common + F.size(template.bigrams)))
+
+            return (F.size(known) >= self.least_needed) & F.exists(self.templates, held)
+
+        return let(F.array_intersect(self.bigrams, _bigram_sequence(words)), among)
+
     def closest(self, bigrams: Column) -> Column:
         """The closest template's `license`, with minus its coefficient as `order`; null if none is close enough.
 
@@ -94,6 +139,65 @@ class _TemplateIndex:
 
         return let(F.size(F.filter(bigrams, self._passes_sieve)), among_possible)
 
+    def windows(self, words: Column) -> Column:
+        """The words of each window that is a passage.
+
+        Only windows and templates that cannot reach the threshold are skipped: a window in which too few bigrams
+        pass the sieve, and a template of which the whole text holds too few.
+        """
+
+        def matches(sequence: Column) -> Column:
+            def around(hits: Column) -> Column:
+                return let(
+                    F.array_distinct(F.transform(hits, lambda hit: sequence[hit])),
+                    lambda known: F.transform(self.groups, lambda group: self._slide(group, sequence, hits, known)),
+                )
+
+            passing = F.filter(indexes(F.size(sequence)), lambda place: self._passes_sieve(sequence[place]))
+            return F.flatten(let(passing, around))
+
+        chosen = let(let(_bigram_sequence(words), matches), _best_windows)
+        return F.transform(chosen, lambda window: F.slice(words, window.start + 1, window.end - window.start))
+
+    def _slide(self, group: Column, sequence: Column, hits: Column, known: Column) -> Column:
+        """The windows that match one of a `group` of templates of the same length."""
+
+        def held(template: Column) -> Column:
+            return F.size(F.array_intersect(known, template.bigrams)) >= group.needed
+
+        def at(starts: Column) -> Column:
+            def against(templates: Column) -> Column:
+                found = F.transform(starts, lambda start: self._window_match(sequence, start, group.words, templates))
+                return F.when(F.size(templates) > 0, F.array_compact(found))
+
+            return F.when(F.size(starts) > 0, let(F.filter(group.members, held), against))
+
+        return F.coalesce(let(_dense_starts(hits, group.needed, group.words - 1, F.size(sequence)), at), F.array())
+
+    def _window_match(self, sequence: Column, start: Column, words: Column, templates: Column) -> Column:
+        """A window's place, and as `order` its unshared less its shared bigrams; null if it names no licence."""
+
+        def judged(bigrams: Column) -> Column:
+            def compared(template: Column) -> Column:
+                both = F.size(bigrams) + F.size(template.bigrams)
+
+                def scored(common: Column) -> Column:
+                    window = record(order=both - 3 * common, start=start, end=start + words, exact=both == 2 * common)
+                    cut_off = ~F.array_contains(bigrams, template.ending)
+                    score = record(order=-2 * common / both, license=template.license, cut_off=cut_off, window=window)
+                    return F.when(self._reaches(common, both), score)
+
+                return let(F.size(F.array_intersect(template.bigrams, bigrams)), scored)
+
+            return let(F.sort_array(F.array_compact(F.transform(templates, compared))), decided)
+
+        def decided(scores: Column) -> Column:
+            best = F.get(scores, 0)
+            tied = F.exists(scores, lambda other: (other.order == best.order) & (other.license != best.license))
+            return F.when(~(best.cut_off & tied), best.window)
+
+        return let(F.array_distinct(F.slice(sequence, start + 1, words - 1)), judged)
+
     def _passes_sieve(self, bigram: Column) -> Column:
         word = F.get(self.sieve, F.shiftright(bigram, 5).bitwiseAND(SIEVE_WORDS - 1).cast("int"))
         return F.getbit(word, bigram.bitwiseAND(31).cast("int")) == 1
@@ -127,5 +231,35 @@ def _passages(lines_by_paragraph: Column, run_lengths: list[int]) -> Column:
     return F.concat(F.flatten(lines_by_paragraph), let(paragraphs, longer_passages))
 
 
+def _dense_starts(hits: Column, needed: Column, width: Column, length: Column) -> Column:
+    """The start of every window of `width` among `length` places that holds `needed` of the sorted `hits`, or more."""
+
+    def with_first_hit(number: Column) -> Column:
+        after_previous = F.coalesce(F.get(hits, number - 1) + 1, F.lit(0))
+        first = F.greatest(after_previous, hits[number + needed - 1] - width + 1)
+        last = F.least(hits[number], length - width)
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+    dense = F.filter(indexes(F.size(hits) - needed + 1), lambda first: hits[first + needed - 1] - hits[first] < width)
+    return F.flatten(F.transform(dense, with_first_hit))
+
+
+def _best_windows(windows: Column) -> Column:
+    """Take windows, best first, but no inexact one of which more than half lies in a window already taken."""
+
+    def take(taken: Column, window: Column) -> Column:
+        def covers(other: Column) -> Column:
+            overlap = F.least(window.end, other.end) - F.greatest(window.start, other.start)
+            return 2 * overlap > window.end - window.start
+
+        return F.when(window.exact | ~F.exists(taken, covers), F.concat(F.array(window), taken)).otherwise(taken)
+
+    return F.aggregate(F.sort_array(windows), F.slice(windows, 1, 0), take)
+
+
+def _bigram_sequence(words: Column) -> Column:
+    return over_windows(words, 2, F.xxhash64)
+
+
 def _bigrams(words: Column) -> Column:
-    return F.array_distinct(over_windows(words, 2, F.xxhash64))
+    return F.array_distinct(_bigram_sequence(words))
