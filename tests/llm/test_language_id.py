@@ -57,6 +57,13 @@ def test_fewer_than_two_languages_leave_no_choice(spark, rows, expected):
     assert (row["lang_pred"], row["score"]) == expected
 
 
+def test_a_language_whose_rows_are_mostly_copies_is_learned(spark):
+    rows = [(prose(40, seed, syllables(seed % 2)), f"l{seed % 2}") for seed in range(40)]
+    model = train_language_model(frame(spark, EXAMPLES, rows + rows[:1] * 5000), rows_per_label=10)
+    unseen = corpus(spark, [prose(40, 100, syllables(language)) for language in range(2)])
+    assert [row["lang_pred"] for row in records(identify_languages(unseen, model))] == ["l0", "l1"]
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(medium_dir, "documents")}
     result = records(document_languages(spark, medium_dir))

@@ -91,6 +91,20 @@ def test_the_sample_is_bounded_per_label_and_every_shard_has_each_label(spark):
     assert sample.counts == {0: 3, 1: 1000} and rare == 1 and 70 <= common * SHARDS <= 100
 
 
+def test_copies_neither_shrink_nor_change_the_sample(spark):
+    def summary(rows):
+        sample = TrainingSample(frame(spark, EXAMPLES, rows), "quality", 20, seed=0)
+        means = sample.average(
+            lambda texts, labels: np.append(np.bincount(labels, minlength=3), sum(zlib.crc32(t) % 997 for t in texts))
+        )
+        return sample.labels, (means * SHARDS).tolist()
+
+    distinct = [(f"text {label} {number}", label) for label, size in enumerate((8, 60, 60)) for number in range(size)]
+    labels, totals = summary(distinct + [("text 0 0", 0), ("text 1 0", 1)] * 5000)
+    assert (labels, totals[:3]) == ([0, 1, 2], [8, 20, 20])
+    assert (labels, totals) == summary(distinct)
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
     truth = {row["doc_id"]: row["quality"] for row in read_rows(medium_dir, "labels")}
     result = records(quality_scores(spark, medium_dir))

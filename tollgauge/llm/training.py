@@ -15,13 +15,16 @@ from tollgauge.workspace import materialize
 
 SHARDS = 4
 MAX_LABELS = 1000
+# A draw aims at more texts than it keeps, so that chance alone seldom calls for another.
+HEADROOM = 1.25
+SPARE_TEXTS = 16
 
 
 class TrainingSample:
-    """Up to `rows_per_label` distinct texts of each label, dealt into shards that each hold all labels.
+    """`rows_per_label` distinct texts of each label, or all if it has fewer, in shards that each hold all labels.
 
-    Texts are drawn by their hash, so the sample depends neither on the order of the rows nor on their partitions,
-    and a text counts once however many copies it has. Rows with a null label are left out, and a null text is
+    The texts with the smallest hashes are kept, so the sample depends neither on the order of the rows, nor on their
+    partitions, nor on how many copies a text has. Rows with a null label are left out, and a null text is
     empty. `counts` has the rows of each label before sampling, and `labels` the sorted labels of the sample.
     """
 
@@ -36,22 +39,18 @@ class TrainingSample:
         if not self.counts:
             return
 
-        shares = {name: rows_per_label / count for name, count in self.counts.items()}
-        share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("label")]
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / 2.0**53
-        # The first test needs no label, so Spark applies it to the texts before any join that brings the labels.
-        drawn = labelled.where(draw < max(shares.values())).where(draw < share).distinct()
-
-        same_label = Window.partitionBy("label")
-        ranked = drawn.withColumns(
-            {"rank": F.row_number().over(same_label.orderBy(draw, "text")) - 1, "peers": F.count("*").over(same_label)}
-        )
-        # A label with fewer texts than there are shards repeats them.
-        shard = F.explode(F.sequence(F.col("rank") % SHARDS, F.lit(SHARDS - 1), F.col("peers").cast("int")))
-        dealt = ranked.where(F.col("rank") < rows_per_label).withColumn("shard", shard)
-        in_order = dealt.repartitionById(SHARDS, "shard").sortWithinPartitions("rank", "label")
-        self._rows = materialize(in_order.select("text", "label"))
-        self.labels = sorted(row.label for row in self._rows.select("label").distinct().collect())
+        # Row counts give only a first guess at the share to draw: copies leave a label short, and its share grows.
+        wanted = HEADROOM * rows_per_label + SPARE_TEXTS
+        shares = {name: wanted / count for name, count in self.counts.items()}
+        while True:
+            self._rows = materialize(_draw(labelled, shares, rows_per_label, seed))
+            sizes = dict(self._rows.groupBy("label").agg(F.max("rank") + 1).collect())
+            short = [name for name, share in shares.items() if share < 1 and sizes.get(name, 0) < rows_per_label]
+            if not short:
+                break
+            for name in short:
+                shares[name] *= wanted / sizes.get(name, 1)
+        self.labels = sorted(sizes)
 
     def average(self, compute: Callable[[list[bytes], list[Any]], np.ndarray]) -> np.ndarray:
         """The mean over the shards of `compute(texts, labels)`, flattened. Each shard is one task."""
@@ -66,6 +65,24 @@ class TrainingSample:
         return np.mean([np.frombuffer(row["values"], np.float32) for row in results], axis=0)
 
 
+def _draw(labelled: DataFrame, shares: dict[Any, float], rows_per_label: int, seed: int) -> DataFrame:
+    """The first `rows_per_label` distinct texts within each label's share of the hashes, one shard per partition."""
+    share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("label")]
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / 2.0**53
+    # The first test needs no label, so Spark applies it to the texts before any join that brings the labels.
+    drawn = labelled.where(draw < max(shares.values())).where(draw < share).distinct()
+
+    same_label = Window.partitionBy("label")
+    ranked = drawn.withColumns(
+        {"rank": F.row_number().over(same_label.orderBy(draw, "text")) - 1, "peers": F.count("*").over(same_label)}
+    )
+    # A label with fewer texts than there are shards repeats them.
+    shard = F.explode(F.sequence(F.col("rank") % SHARDS, F.lit(SHARDS - 1), F.col("peers").cast("int")))
+    dealt = ranked.where(F.col("rank") < rows_per_label).withColumn("shard", shard)
+    in_order = dealt.repartitionById(SHARDS, "shard").sortWithinPartitions("rank", "label")
+    return in_order.select("text", "label", "rank")
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(logits / 2)
