@@ -1,11 +1,12 @@
 import hashlib
 import random
 import re
+from unittest import mock
 
 import pytest
 
 from tests.llm.support import BENCHMARK, ODD_TEXTS, assert_matches_sql, corpus, prose, records, spans, write_corpus
-from tests.support import frame
+from tests.support import assert_rows, frame
 from tollgauge.llm import decontamination
 from tollgauge.llm.decontamination import cut_hit_spans, drop_contaminated, find_contamination
 from tollgauge.llm.queries import benchmark_contamination
@@ -57,6 +58,49 @@ def test_equal_hashes_alone_make_no_hit(spark, monkeypatch):
     assert [row["n_hit"] for row in records(marked)] == [0, 2]
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20], ids=["joined", "broadcast"])
+def test_windows_are_built_only_around_words_of_the_benchmark(spark, max_broadcast_bytes):
+    item, build = prose(13, 1), decontamination._document_windows
+    docs = corpus(spark, [prose(2000, 2), f"{prose(1000, 3)} {item} {prose(1000, 4)}"])
+    with mock.patch.object(decontamination, "_document_windows", wraps=build) as built:
+        marked = find_contamination(docs, frame(spark, BENCHMARK, [(1, item)]), max_broadcast_bytes=max_broadcast_bytes)
+    assert [row["n_hit"] for row in records(marked)] == [0, 13]
+    assert build(*built.call_args.args).count() == 7
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20], ids=["joined", "broadcast"])
+def test_an_item_of_any_length_is_found_at_any_place(spark, max_broadcast_bytes):
+    items = {width: " ".join(f"w{width}n{number}" for number in range(width)) for width in range(1, 15)}
+    starts = range(decontamination.WINDOWS_PER_BLOCK + 10)
+    cases = [(width, start, after) for width in items for start in starts for after in (0, 9)]
+    docs = corpus(spark, ["x " * start + items[width].upper() + ", y" * after for width, start, after in cases])
+    marked = find_contamination(docs, frame(spark, BENCHMARK, items.items()), max_broadcast_bytes=max_broadcast_bytes)
+    found = [(spans(row["hit_spans"]), row["item_ids"]) for row in records(marked)]
+    assert found == [([(start, start + width)], [width]) for width, start, _ in cases]
+
+
+@pytest.mark.parametrize("language", ["en", "tr", "lt"])
+def test_only_ascii_letters_match_in_either_case_whatever_the_locale(spark, language):
+    items = [(1, "i é"), (2, "k"), (3, "aΣ b"), (4, "j\u0301")]
+    texts = {"I-é": [1], "i É": [], "K": [2], "\N{KELVIN SIGN}": [], "AΣ.B": [3], "aς b": [], "J\u0301": [4]}
+    locales = spark.sparkContext._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(language))
+    try:
+        rows = records(find_contamination(corpus(spark, texts), frame(spark, BENCHMARK, items)))
+    finally:
+        locales.setDefault(usual)
+    assert [row["item_ids"] for row in rows] == list(texts.values())
+
+
+def test_null_and_repeated_ids_and_texts_keep_their_own_results(spark):
+    hit, clean, empty = ("...One, two; three", 3, 2), ("one three!", 2, 0), (None, 0, 0)
+    expected = [(1, *hit), (1, *hit), (1, *clean), (None, *hit), (None, *empty), (2, *empty), (3, "", 0, 0)]
+    benchmark = frame(spark, BENCHMARK, [(None, "one two"), (None, "one two"), (5, None)])
+    marked = find_contamination(corpus(spark, [row[:2] for row in expected]), benchmark)
+    assert_rows(marked.select("doc_id", "text", "n_words", "n_hit"), expected)
+
+
 def test_item_ids_are_digested_in_the_order_of_strings(spark, tmp_path):
     data_dir = write_corpus(tmp_path, [(1, "x y"), (2, "z")], benchmark=[(9, "x"), (10, "y"), (10, "x y")])
     digests = [row["items_sha256"] for row in records(benchmark_contamination(spark, data_dir))]

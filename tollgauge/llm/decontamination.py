Decontamination: build word windows only where they can match

Symptom: benchmark_contamination took 480 CPU seconds a GB, three quarters of them in the stage that builds and hashes windows.
Evidence: On 0.51 GB that stage took 188 task seconds; it lower-cased every text one character at a time, then sliced and hashed every word 13 times.
Fix: Hash the seven words that seven neighbouring windows share, build these windows only if the benchmark holds those words, and apply the exact lower-casing only to verify a hash match.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 677 -> 271 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4926 -> 1052 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 63 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 306 -> 209 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -25,6 +25,7 @@ from tollgauge.workspace import materialize
 # All of ASCII but its letters and digits.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WINDOWS_PER_BLOCK = 128
+INDEX_BYTES_PER_BLOOM_BYTE = 16
 
 
 def find_contamination(
@@ -41,6 +42,9 @@ def find_contamination(
     The items' windows are broadcast by hash if they measure at most `max_broadcast_bytes`, and are joined behind
     a Bloom filter otherwise. Either way, each hit is verified on the words themselves.
 
+    Neighbouring windows overlap: a run of seven 13-word windows has seven words in common, its core. The windows of
+    a run are built only if its core may occur in an item, since none of them can match otherwise.
+
     Adds `n_words`, `hit_spans` (half-open spans of word numbers from 0), `n_hit`, the sorted distinct `item_ids` that
     were hit, and `contaminated`: whether there are hits and they make up `min_percent` of the words. A null text
     has no words. An item with a null id gives hits but is not listed. A row's result depends on its text alone.
@@ -48,18 +52,23 @@ def find_contamination(
     if window_words < 1:
         raise ValueError("A window needs at least one word")
     index = materialize(_item_windows(benchmark, window_words))
-    entry_bytes = 64 + 16 * (F.size("item_words") + F.size("item_ids")) + F.octet_length(F.to_json(F.struct("*")))
-    widths, index_bytes = index.agg(F.collect_set(F.size("item_words")), F.sum(entry_bytes)).first()
+    entry_bytes = 64 + 16 * (F.col("width") + F.size("item_ids")) + F.octet_length(F.to_json(F.struct("*")))
+    widths, index_bytes = index.agg(F.collect_set("width"), F.sum(entry_bytes)).first()
 
-    windows = _document_windows(docs, sorted(widths) or [window_words])
+    runs, cores = _document_runs(docs, sorted(widths) or [window_words]), _item_cores(index)
     if (index_bytes or 0) <= max_broadcast_bytes:
+        windows = _document_windows(runs.join(F.broadcast(cores.distinct()), "core", "left_semi"))
         matches = windows.join(F.broadcast(index), "hash")
     else:
-        matches = join_spread(materialize(possible_matches(windows, index, ["hash"])), index, "hash", "digest")
+        # The two filters share the bound on broadcasts.
+        bloom_bytes = min(index_bytes // INDEX_BYTES_PER_BLOOM_BYTE, MAX_BROADCAST_BYTES // 2)
+        windows = _document_windows(possible_matches(runs, cores, ["core"], bloom_bytes))
+        likely = materialize(possible_matches(windows, index, ["hash"], bloom_bytes))
+        matches = join_spread(likely, index, "hash", "digest")
     # A plain equality would become part of the join key, and the words of every window would be copied.
-    hits = matches.where(F.array_contains(F.array("item_words"), F.col("words")))
+    hits = matches.where(F.array_contains(F.array("item_phrase"), _lower_ascii(F.col("phrase"))))
     hits_by_text = hits.groupBy("digest").agg(
-        F.collect_set(record(start=F.col("start"), end=F.col("start") + F.size("item_words"))).alias("hits"),
+        F.collect_set(record(start=F.col("start"), end=F.col("start") + F.col("width"))).alias("hits"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
 
@@ -101,25 +110,57 @@ def cut_hit_spans(marked: DataFrame) -> DataFrame:
     return marked.withColumn("text", F.when(F.size(spans) > 0, shortened).otherwise(text))
 
 
-def _words() -> Column:
-    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    return split_words(lowered, f"[{SEPARATORS}]+")
+def _words(text: Column) -> Column:
+    return split_words(text, f"[{SEPARATORS}]+")
+
+
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _phrase(words: Column | str, start: Column, length: Column) -> Column:
+    """`length` words from number `start`, joined by spaces."""
+    return F.concat_ws(" ", F.slice(words, start + 1, length))
+
+
+def _caseless_hash(phrase: Column) -> Column:
+    """Equal wherever `_lower_ascii` is, but much cheaper. The collation keeps the JVM's locale out of it."""
+    return F.xxhash64(F.lower(F.collate(phrase, "UNICODE")).cast("binary"))
+
+
+def _run_length() -> Column:
+    """How many consecutive windows of a `width` are tested as one."""
+    return F.expr("int((width + 1) div 2)")
+
+
+def _core_hash(words: Column | str, start: Column) -> Column:
+    """The hash of as many words from `start` as the windows of a run have in common."""
+    return _caseless_hash(_phrase(words, start, F.col("width") - _run_length() + 1))
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct window once, as `item_words` with its `hash` and the `item_ids` that have it."""
+    """Each distinct window once, as `item_phrase` with its `width`, its `hash` and the `item_ids` that have it."""
 
     def windows_of(words: Column) -> Column:
         is_short = F.size(words).between(1, window_words)
         return F.when(is_short, F.array(words)).otherwise(over_windows(words, window_words, lambda window: window))
 
-    windows = benchmark.select("item_id", F.explode(let(_words(), windows_of)).alias("item_words"))
-    index = windows.groupBy("item_words").agg(F.collect_set("item_id").alias("item_ids"))
-    return index.withColumn("hash", F.xxhash64("item_words"))
+    lowered = _words(_lower_ascii(text_or_empty()))
+    windows = benchmark.select("item_id", F.explode(let(lowered, windows_of)).alias("words"))
+    phrases = windows.groupBy(F.concat_ws(" ", "words").alias("item_phrase"), F.size("words").alias("width"))
+    index = phrases.agg(F.collect_set("item_id").alias("item_ids"))
+    return index.withColumn("hash", _caseless_hash(F.col("item_phrase")))
+
+
+def _item_cores(index: DataFrame) -> DataFrame:
+    """The `core` that each of the items' windows would have at each place in a run."""
+    places = index.select("width", F.split("item_phrase", " ").alias("words"))
+    steps = places.withColumn("step", F.explode(indexes(_run_length())))
+    return steps.select(_core_hash("words", F.col("step")).alias("core"))
 
 
-def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
-    """Every window of each of the `widths`, with its `start`, `words` and `hash`.
+def _document_runs(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """Every window of each of the `widths`, in runs from `first` to `last` of a `block`, with the hash of their `core`.
 
     Texts are first cut into overlapping blocks, so that no window's row ever carries all words of a long text.
     """
@@ -130,9 +171,17 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
         return F.transform(offsets, lambda offset: record(offset=offset, block=F.slice(words, offset + 1, length)))
 
     # As an output of the generator, the digest is computed once per text and not once per block.
-    texts = docs.select(F.inline(F.array(record(digest=text_digest(), blocks=let(_words(), blocks_of)))))
+    texts = docs.select(F.inline(F.array(record(digest=text_digest(), blocks=let(_words(text_or_empty()), blocks_of)))))
     blocks = texts.select("digest", F.inline_outer("blocks")).withColumn("width", F.explode(F.lit(widths)))
-    fitting = F.least(F.size("block") - F.col("width") + 1, F.lit(WINDOWS_PER_BLOCK))
-    windows = blocks.withColumn("step", F.explode(indexes(fitting)))
-    located = windows.selectExpr("digest", "offset + step AS start", "slice(block, step + 1, width) AS words")
-    return located.withColumn("hash", F.xxhash64("words"))
+    final = F.least(F.size("block") - F.col("width"), F.lit(WINDOWS_PER_BLOCK - 1))
+    runs = blocks.withColumn("first", F.explode(F.when(final >= 0, F.sequence(F.lit(0), final, _run_length()))))
+    core_start = F.col("first") + _run_length() - 1
+    return runs.withColumns({"last": F.least(core_start, final), "core": _core_hash("block", core_start)})
+
+
+def _document_windows(runs: DataFrame) -> DataFrame:
+    """Every window of the runs, with its `start`, `phrase` and `hash`."""
+    windows = runs.withColumn("step", F.explode(F.sequence("first", "last")))
+    phrase = _phrase("block", F.col("step"), F.col("width"))
+    located = windows.select("digest", F.expr("offset + step AS start"), phrase.alias("phrase"))
+    return located.withColumn("hash", _caseless_hash(F.col("phrase")))
