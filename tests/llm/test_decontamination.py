@@ -79,6 +79,13 @@ def test_an_item_of_any_length_is_found_at_any_place(spark, max_broadcast_bytes)
     assert found == [([(start, start + width)], [width]) for width, start, _ in cases]
 
 
+def test_texts_are_split_once_and_cut_into_runs_within_one_generated_stage(spark, capsys):
+    decontamination._document_runs(spark.range(3).selectExpr("string(id) AS text"), [2, 13]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("split(") == 1
+    assert all("*(1) " in step for step in plan.strip().splitlines()[1:])
+
+
 @pytest.mark.parametrize("language", ["en", "tr", "lt"])
 def test_only_ascii_letters_match_in_either_case_whatever_the_locale(spark, language):
     items = [(1, "i é"), (2, "k"), (3, "aΣ b"), (4, "j\u0301")]

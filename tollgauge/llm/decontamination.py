Decontamination: cut texts into blocks without a lambda

Symptom: The window stage of benchmark_contamination still took 79 task seconds on 0.51 GB, although it built few windows.
Evidence: The blocks came from a transform lambda, which Spark interprets; it split the stage's generated code in pieces and copied every word into nested arrays.
Fix: Explode the block offsets and slice each block as a plain column, so that scan, split, hashing and joins run as one generated stage.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 677 -> 271 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4926 -> 1052 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 63 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 306 -> 209 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -19,7 +19,7 @@ from tollgauge.llm.columns import (
     total_length,
 )
 from tollgauge.llm.grouping import DistinctTexts, join_spread, text_digest
-from tollgauge.operators.relational import MAX_BROADCAST_BYTES, possible_matches
+from tollgauge.operators.relational import MAX_BROADCAST_BYTES, fixed_rows, possible_matches
 from tollgauge.workspace import materialize
 
 # All of ASCII but its letters and digits.
@@ -164,16 +164,15 @@ def _document_runs(docs: DataFrame, widths: list[int]) -> DataFrame:
 
     Texts are first cut into overlapping blocks, so that no window's row ever carries all words of a long text.
     """
-
-    def blocks_of(words: Column) -> Column:
-        offsets = F.sequence(F.lit(0), F.size(words), F.lit(WINDOWS_PER_BLOCK))
-        length = WINDOWS_PER_BLOCK + max(widths) - 1
-        return F.transform(offsets, lambda offset: record(offset=offset, block=F.slice(words, offset + 1, length)))
-
-    # As an output of the generator, the digest is computed once per text and not once per block.
-    texts = docs.select(F.inline(F.array(record(digest=text_digest(), blocks=let(_words(text_or_empty()), blocks_of)))))
-    blocks = texts.select("digest", F.inline_outer("blocks")).withColumn("width", F.explode(F.lit(widths)))
-    final = F.least(F.size("block") - F.col("width"), F.lit(WINDOWS_PER_BLOCK - 1))
+    # As outputs of a generator, the digest and the words are computed once per text and not once per block.
+    texts = docs.select(fixed_rows([{"digest": text_digest(), "words": _words(text_or_empty())}]))
+    offsets = texts.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(WINDOWS_PER_BLOCK))))
+    by_width = (
+        {"width": width, "block": F.slice("words", F.col("offset") + 1, WINDOWS_PER_BLOCK + width - 1)}
+        for width in widths
+    )
+    blocks = offsets.select("digest", "offset", fixed_rows(by_width))
+    final = F.size("block") - F.col("width")
     runs = blocks.withColumn("first", F.explode(F.when(final >= 0, F.sequence(F.lit(0), final, _run_length()))))
     core_start = F.col("first") + _run_length() - 1
     return runs.withColumns({"last": F.least(core_start, final), "core": _core_hash("block", core_start)})
