@@ -100,6 +100,14 @@ def test_only_ascii_letters_match_in_either_case_whatever_the_locale(spark, lang
     assert [row["item_ids"] for row in rows] == list(texts.values())
 
 
+def test_words_end_at_exactly_the_listed_ascii_separators(spark):
+    assert "-" not in decontamination.SEPARATORS
+    texts = [f"{chr(code)}a{chr(code)}b{chr(code) * 2}" for code in range(300)]
+    rows = records(find_contamination(corpus(spark, texts), frame(spark, BENCHMARK, [(1, "a b")])))
+    found = [(row["n_words"], row["n_hit"], row["item_ids"]) for row in rows]
+    assert found == [brute_force(text, [(1, "a b")], 13) for text in texts]
+
+
 def test_null_and_repeated_ids_and_texts_keep_their_own_results(spark):
     hit, clean, empty = ("...One, two; three", 3, 2), ("one three!", 2, 0), (None, 0, 0)
     expected = [(1, *hit), (1, *hit), (1, *clean), (None, *hit), (None, *empty), (2, *empty), (3, "", 0, 0)]

Decontamination: find and count words with one cheaper pattern

Symptom: Counting words took benchmark_contamination as long as its whole search for windows, 51 against 53 task seconds on 0.51 GB.
Evidence: Java tests each character against the four separator ranges in turn, and regexp_count with the negated ranges profiled slower than splitting the same texts.
Fix: List the separators singly, which Java looks up in a table, and count the words of the same split that the windows use.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 677 -> 271 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4926 -> 1052 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 63 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 306 -> 209 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -22,8 +22,8 @@ from tollgauge.llm.grouping import DistinctTexts, join_spread, text_digest
 from tollgauge.operators.relational import MAX_BROADCAST_BYTES, fixed_rows, possible_matches
 from tollgauge.workspace import materialize
 
-# All of ASCII but its letters and digits.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but its letters and digits. Java looks listed characters up in a table, but tests ranges one by one.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WINDOWS_PER_BLOCK = 128
 INDEX_BYTES_PER_BLOOM_BYTE = 16
 
@@ -72,7 +72,7 @@ def find_contamination(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
 
-    texts = DistinctTexts(docs, F.regexp_count(text_or_empty(), F.lit(f"[^{SEPARATORS}]+")).cast("long"))
+    texts = DistinctTexts(docs, F.size(_words(text_or_empty())).cast("long"))
     findings = texts.table.join(hits_by_text, "digest", "left").select(
         "text_no",
         F.col("summary").alias("n_words"),
