@@ -2,16 +2,18 @@ import json
 import logging
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_rows, at, frame, trip, tuples, write_tables
 from tollgauge import AuditConfig
-from tollgauge.plans import ingest
+from tollgauge.plans import ingest, stages
 from tollgauge.plans.demand import rain_elasticity
 from tollgauge.sources.export_lines import HEADER
 from tollgauge.sources.formats import scan_csv, sink_csv
+from tollgauge.sources.results import ResultFolder
 from tollgauge.sources.schemas import UNIFIED
 
 FIELDS = ["2022-03-13T02:30:00", "2022-03-13T02:45:00.5", "1", "-2", "1.50", "7", "-9.25", "2.5"]
@@ -82,6 +84,36 @@ def test_a_bad_value_or_layout_fails_only_its_own_export(spark, tmp_path, output
     assert_rows(failed.select("src_year", "fleet"), [(2023, "yellow"), (2025, "green")])
 
 
+def export_outcomes(spark, output_dir):
+    return ResultFolder(spark, output_dir).scan_table("export_outcomes")
+
+
+def test_only_layouts_that_may_fail_are_read_before_the_export(spark, tmp_path, output_dir):
+    nulls = trip(None, pickup_loc=None, dropoff_loc=None, trip_distance=None, fare=None, congestion_surcharge=None)
+    trips = [trip(), trip(), nulls, trip("2023-12-02"), trip(fleet="green")]
+    data_dir = write_tables(tmp_path, trips, yellow_legacy=[trip("2023-01-02")])
+    with mock.patch.object(stages, "export_outcomes", wraps=stages.export_outcomes) as checked:
+        assert ingest.unify_trip_files(spark, data_dir, output_dir).count() == 6
+    read = [path for call in checked.call_args_list for layout in call.args[0] for path in layout.rows.inputFiles()]
+    assert [Path(path).name for path in read] == ["yellow_legacy.parquet"]
+    expected = [(2023, "yellow", 2, None), (2025, "yellow", 3, None), (2025, "green", 1, None)]
+    assert_rows(export_outcomes(spark, output_dir), expected)
+
+
+def test_a_failed_export_counts_the_trips_of_all_its_layouts(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, [trip("2023-12-02")] * 2, yellow_legacy=[trip("2023-01-02", pickup_loc=1e30)])
+    assert ingest.unify_trip_files(spark, data_dir, output_dir).isEmpty()
+    assert_rows(export_outcomes(spark, output_dir), [(2023, "yellow", 3, "a value does not fit its type")])
+
+
+@pytest.mark.parametrize("table", ["yellow_trips", "yellow_legacy"])
+def test_a_trip_without_a_year_stops_the_job_before_any_export(spark, tmp_path, output_dir, table):
+    data_dir = write_tables(tmp_path, **{table: [trip(), trip(src_year=None)]})
+    with pytest.raises(Exception, match="A trip has no src_year"):
+        ingest.unify_trip_files(spark, data_dir, output_dir)
+    assert not list(Path(output_dir).glob("unified/src_year=*"))
+
+
 def test_export_lines_are_accepted_only_in_their_strict_form(spark, tmp_path, output_dir):
     quoted = ",".join(f'"{field}"' for field in FIELDS)
     accepted = [line(), quoted, ",,,,,,,", line(pickup_loc=str(-(2**63)), fare='""')]

@@ -72,6 +72,22 @@ def test_inventory_aligns_columns_by_name_and_passes_over_strays(spark, download
     assert all(f"2025-0{month}.parquet, which is the stub" in caplog.text for month in (4, 6, 7))
 
 
+def test_one_bad_month_bars_the_export_of_its_year_and_fleet_alone(spark, tmp_path, output_dir):
+    write_month(tmp_path, "yellow", "2024-01", ids=pa.int32())
+    write_month(tmp_path, "yellow", "2025-01", unit="ns")
+    write_month(tmp_path, "green", "2024-01", ids=pa.float64())
+    bad = write_month(tmp_path, "yellow", "2024-02")
+    pq.write_table(pq.read_table(bad).drop_columns("fare_amount"), bad)
+
+    exported = ingest.unify_trip_files(spark, str(tmp_path), output_dir)
+    assert_rows(exported.select("src_year", "fleet"), [(2024, "green"), (2025, "yellow")] * 2)
+    assert not Path(output_dir, "unified/src_year=2024/fleet=yellow").exists()
+    assert_rows(
+        ResultFolder(spark, output_dir).scan_table("export_outcomes"),
+        [(2024, "green", 2, None), (2024, "yellow", 4, "fare is absent"), (2025, "yellow", 2, None)],
+    )
+
+
 def test_every_parquet_file_of_a_folder_is_read_and_one_without_a_month_is_an_error(spark, tmp_path):
     def add(name):
         write_month(tmp_path, "yellow", "2025-01", suffix="_draft").rename(tmp_path / "2025/yellow" / name)

@@ -1,7 +1,15 @@
+from collections import Counter
+
 import pytest
 
 from tests.support import assert_rows, frame, tuples
-from tollgauge.operators.relational import join_summary, possible_matches, side_by_side
+from tollgauge.operators.relational import (
+    MAX_OBSERVED_KEYS,
+    ObservedCounts,
+    join_summary,
+    possible_matches,
+    side_by_side,
+)
 from tollgauge.sources.locations import LocationSet
 
 
@@ -33,3 +41,11 @@ def test_a_prefilter_of_any_size_loses_no_match(spark, max_bytes, most_strangers
     passed = possible_matches(rows, rows.where("id < 1000"), ["key"], max_bytes)
     matches, strangers = passed.selectExpr("count_if(id < 1000)", "count_if(id >= 1000)").first()
     assert matches == 1000 and strangers <= most_strangers
+
+
+@pytest.mark.parametrize("distinct_keys", [0, 1, MAX_OBSERVED_KEYS, MAX_OBSERVED_KEYS + 1, 5 * MAX_OBSERVED_KEYS])
+def test_observed_counts_are_exact_for_any_number_of_keys(spark, distinct_keys):
+    keys = [key - 7 for key in range(distinct_keys) for _ in range(key % 5 + 1 if key else 2000)]
+    counter = ObservedCounts(frame(spark, "key int", zip(keys)).repartition(5), "key")
+    counter.observed.write.format("noop").mode("overwrite").save()
+    assert counter.get() == Counter(keys)

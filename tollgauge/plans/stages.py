@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from tollgauge.functions.rules import any_of, from_year
 from tollgauge.operators import ghosts, leakage, quality, rain, speed, summary, tips, volume
 from tollgauge.operators.imputation import impute_month
 from tollgauge.operators.populations import audited_trips, mark_zone, trip_metrics
-from tollgauge.operators.relational import aggregate_together, chronological_order, fixed_rows
+from tollgauge.operators.relational import ObservedCounts, aggregate_together, chronological_order, fixed_rows
 from tollgauge.session import size_shuffles
 from tollgauge.sources import files, layouts
 from tollgauge.sources.formats import scan_csv, sink_csv
@@ -30,6 +31,7 @@ from tollgauge.workspace import materialize, run_together
 log = logging.getLogger(__name__)
 
 EXPORT_KEY = {"src_year": "int", "fleet": "string"}
+WHOLE_NUMBER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 
 
 class Export(NamedTuple):
@@ -50,8 +52,24 @@ def report_coverage(data: AuditData, results: ResultFolder) -> None:
         log.warning("%d source files are %s; see %s/source_gaps", count, status, results.path)
 
 
+def _in_exports(keys: Iterable[tuple[int, str]]) -> Column:
+    return any_of(from_year(year) & (F.col("fleet") == fleet) for year, fleet in keys)
+
+
 def _in_written(exports: Sequence[Export]) -> Column:
-    return any_of(from_year(year) & (F.col("fleet") == fleet) for year, fleet, _, fault in exports if not fault)
+    return _in_exports((year, fleet) for year, fleet, _, fault in exports if not fault)
+
+
+def _may_fail(layout: layouts.Layout) -> bool:
+    """Whether any row of a layout could have a `conversion_fault`. Whole numbers always convert."""
+    renamed = layout.renamed().rows
+    converted_types = {kind for name, kind in renamed.dtypes if kind != UNIFIED.get(name, kind)}
+    return bool(layouts.layout_fault(renamed, allow_text=True) or converted_types - WHOLE_NUMBER_TYPES)
+
+
+def _export_rows(layout: layouts.Layout) -> DataFrame:
+    fleet, rows = layout.renamed()
+    return layouts.standardize(rows, fleet, keep=["src_year"]).withColumn("fleet", F.lit(fleet))
 
 
 def export_outcomes(published: Sequence[layouts.Layout]) -> DataFrame:
@@ -73,19 +91,26 @@ def _set_aside(spark: SparkSession, year_folder: str, fleet: str) -> None:
 def unify_files(published: Sequence[layouts.Layout], path: str) -> list[Export]:
     """Overwrite one eight-column CSV export per year and fleet, and say how each fared.
 
-    A first pass finds the years and fleets that cannot be converted. Those are left out, and one
-    job then writes all the others. An earlier export whose renewal failed is kept under a name that begins
-    with `_stale`, where no reader takes it for current.
+    A first pass over the layouts that may fail finds the years and fleets that cannot be converted. Those are left
+    out, and one job then writes all the others and counts the trips of the remaining layouts. An earlier export whose
+    renewal failed is kept under a name that begins with `_stale`, where no reader takes it for current.
     """
-    exports = sorted(Export(*row) for row in export_outcomes(published).collect()) if published else []
-    unified = [
-        layouts.standardize(rows, fleet, keep=["src_year"]).withColumn("fleet", F.lit(fleet))
-        for fleet, rows in map(layouts.Layout.renamed, published)
-        if not layouts.layout_fault(rows, allow_text=True)
-    ]
-    if unified:
-        convertible = layouts.union_by_name(unified).where(_in_written(exports))
+    doubtful = [layout for layout in published if _may_fail(layout)]
+    checked = [Export(*row) for row in export_outcomes(doubtful).collect()] if doubtful else []
+    totals = Counter({(year, fleet): trips for year, fleet, trips, _ in checked})
+    faults = {(year, fleet): fault for year, fleet, _, fault in checked if fault}
+
+    sound = [layout for layout in published if not _may_fail(layout)]
+    counters = [(layout.fleet, ObservedCounts(_export_rows(layout), "src_year")) for layout in sound]
+    usable = [layout for layout in doubtful if not layouts.layout_fault(layout.renamed().rows, allow_text=True)]
+    if unified := [*map(_export_rows, usable), *(counter.observed for _, counter in counters)]:
+        known_year = F.coalesce("src_year", F.raise_error("A trip has no src_year"))
+        convertible = layouts.union_by_name(unified).withColumn("src_year", known_year).where(~_in_exports(faults))
         sink_csv(convertible, path, list(EXPORT_KEY), keep_other_partitions=True)
+    for fleet, counter in counters:
+        totals.update({(year, fleet): trips for year, trips in counter.get().items()})
+
+    exports = sorted(Export(*key, trips, faults.get(key)) for key, trips in totals.items())
     for year, fleet, trips, fault in exports:
         if fault:
             log.error("No export of %s %d: %s", fleet, year, fault)
