@@ -1,11 +1,15 @@
 import logging
+from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, trip, trips_frame, tuples, write_tables
+from tests.support import assert_rows, at, data_files, trip, trips_frame, tuples, write_tables
 from tollgauge.operators import ghosts
 from tollgauge.plans.ghosts import ghost_trip_audit
 from tollgauge.plans.trips import all_trips_view, clean_trips
+from tollgauge.sources import formats
+from tollgauge.sources.month_store import ReconciliationError
 
 # Pickup, dropoff, miles and fare, and then the expected minutes, speed and label.
 BOUNDARY_CASES = [
@@ -93,6 +97,39 @@ def test_clean_trips_and_their_log_split_the_input(spark, tmp_path, output_dir):
     assert_rows(removed.select("fraud_flag"), [label for label in labels if label != ("OK",)])
 
 
+def test_reconciling_clean_trips_scans_no_rows(spark, tmp_path, output_dir, capsys):
+    frame_type = type(spark.range(0))
+    with mock.patch.object(frame_type, "count", autospec=True, side_effect=frame_type.count) as counted:
+        clean_trips(spark, write_tables(tmp_path, [trip(), ghost()]), output_dir)
+    assert counted.call_count == 2
+    for call in counted.call_args_list:
+        call.args[0].groupBy().count().explain("formatted")
+        assert "PushedAggregation: [COUNT(*)]" in capsys.readouterr().out
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+@pytest.mark.parametrize(("copies", "ghost_copies"), [(0, 0), (2, 0), (0, 2), (2, 3)])
+def test_repeated_null_and_absent_trips_reconcile(spark, tmp_path, output_dir, caplog, copies, ghost_copies):
+    caplog.set_level(logging.INFO, "tollgauge")
+    all_null = dict.fromkeys(trip()) | {"fleet": "green"}
+    data_dir = write_tables(tmp_path, [trip(), all_null] * copies + [ghost(vendor_id=None)] * ghost_copies)
+    assert clean_trips(spark, data_dir, output_dir).count() == 2 * copies
+    assert f"Kept {2 * copies} trips and removed {ghost_copies}" in caplog.text
+
+
+@pytest.mark.parametrize("table", ["clean_trips", "removed_trips"])
+def test_a_file_that_is_lost_after_writing_fails_the_reconciliation(spark, tmp_path, output_dir, table):
+    sink_parquet = formats.sink_parquet
+
+    def lose_a_file(rows, path, partition_by):
+        sink_parquet(rows, path, partition_by)
+        if path.endswith(table):
+            max(data_files(path), key=lambda file: file.stat().st_size).unlink()
+
+    with mock.patch.object(formats, "sink_parquet", lose_a_file), pytest.raises(ReconciliationError, match="Of 2"):
+        clean_trips(spark, write_tables(tmp_path, [trip(), ghost()]), output_dir)
+
+
 def test_the_audited_trips_are_open_to_sql_users(spark, tmp_path):
     trips = [trip(congestion_surcharge=None), trip(fleet="green"), trip("2024-05-01")]
     all_trips_view(spark, write_tables(tmp_path, trips))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tollgauge.config import DEFAULTS, AuditConfig
 from tollgauge.operators import ghosts, populations
 from tollgauge.operators.imputation import shift_years
 from tollgauge.operators.sampling import bernoulli_sample
 from tollgauge.session import size_shuffles
-from tollgauge.sources.formats import stored
+from tollgauge.sources.formats import stored, stored_count
 from tollgauge.sources.inputs import open_data
 from tollgauge.sources.month_store import ReconciliationError
 from tollgauge.sources.schemas import FILE_PERIOD, ROUTE, TRIP
@@ -47,15 +48,20 @@ def trip_rule_flags(
 def clean_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
-    """Store all trips except the impossible ones, log those, and check that the two add up to the input."""
+    """Store all trips except the impossible ones, log those, and check that the two add up to the input.
+
+    The input is counted while it is cleaned, and the two tables by the files that were stored.
+    """
     trips = open_data(spark, data_dir, config).trips().selectExpr("src_year", *TRIP)
     folder = output_dir or new_folder(spark, "clean")
-    clean, removed = run_together(
+    clean_path, log_path, seen = f"{folder}/clean_trips", f"{folder}/removed_trips", Observation()
+    counted = trips.observe(seen, F.count("*").alias("trips"))
+    clean, _ = run_together(
         spark,
-        lambda: stored(ghosts.without_ghosts(trips, config), f"{folder}/clean_trips", BY_YEAR_AND_FLEET),
-        lambda: stored(ghosts.ghost_audit(trips, config), f"{folder}/removed_trips"),
+        lambda: stored(ghosts.without_ghosts(counted, config), clean_path, BY_YEAR_AND_FLEET),
+        lambda: stored(ghosts.ghost_audit(trips, config), log_path),
     )
-    given, kept, logged = run_together(spark, trips.count, clean.count, removed.count)
+    given, kept, logged = seen.get["trips"], stored_count(spark, clean_path), stored_count(spark, log_path)
     if kept + logged != given:
         raise ReconciliationError(f"Of {given} trips, {kept} were kept and {logged} logged")
     log.info("Kept %d trips and removed %d", kept, logged)
