@@ -2,6 +2,7 @@ import logging
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, data_files, trip, trips_frame, tuples, write_tables
@@ -130,6 +131,11 @@ def test_a_file_that_is_lost_after_writing_fails_the_reconciliation(spark, tmp_p
         clean_trips(spark, write_tables(tmp_path, [trip(), ghost()]), output_dir)
 
 
+def test_trips_reconcile_in_a_session_that_was_joined_with_cluster_settings(spark, tmp_path, output_dir):
+    joined = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), {"spark.executor.memory": "4g"})
+    assert clean_trips(joined, write_tables(tmp_path, [trip(), ghost()]), output_dir).count() == 1
+
+
 def test_the_audited_trips_are_open_to_sql_users(spark, tmp_path):
     trips = [trip(congestion_surcharge=None), trip(fleet="green"), trip("2024-05-01")]
     all_trips_view(spark, write_tables(tmp_path, trips))
